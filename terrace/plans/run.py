@@ -1,0 +1,42 @@
+"""What all jobs share: the identity of a run, and running independent writes at the same time."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+from terrace.sources.commit_log import Marks
+
+
+@dataclass(frozen=True)
+class Run:
+    """One execution of a job. Its id and clock are stamped on the rows that it writes.
+
+    The clock also decides which pickups lie in the future. Fixing both makes a run repeatable.
+    ``backfill`` names the backfill, if any, of which the run is one attempt.
+    """
+
+    run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
+    clock: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
+    backfill: str | None = None
+
+    def progress(self, months: Iterable[str]) -> Marks:
+        """Marks which say, in the commit that writes them, that the backfill has done ``months``."""
+        return {f"backfill/{month}": self.backfill for month in months} if self.backfill else {}
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions together, so that one fills the slots another leaves idle.
+
+    Returns their results in order. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
