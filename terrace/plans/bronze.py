@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from terrace.functions.months import require_month, well_formed
 from terrace.operators.conform import name_collisions
 from terrace.operators.joins import collect_small
 from terrace.operators.schema import union_vintages
-from terrace.plans.run import Run
+from terrace.plans.run import Run, side_by_side
 from terrace.sources.landing import MonthlyFiles
 from terrace.sources.table import Table
 from terrace.sources.warehouse import Warehouse
@@ -62,9 +63,9 @@ def ingest_months(
         return Ingest(0, {})
     run = run or Run()
 
+    files = side_by_side(warehouse.spark, *(partial(source.read, warehouse.spark, month) for month in months))
     loads, collisions = [], {}
-    for month in months:
-        raw = source.read(warehouse.spark, month)
+    for month, raw in zip(months, files):
         collisions |= name_collisions(raw.columns, SOURCE_ALIASES)
         loads.append(to_bronze(raw, source.location(month), month, run))
     for name, spellings in collisions.items():

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from terrace.sources.commit_log import Marks
 
+_MAX_CONCURRENT_STEPS = 8
+
 
 @dataclass(frozen=True)
 class Run:
@@ -37,6 +39,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised once all steps have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_STEPS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

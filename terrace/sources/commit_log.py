@@ -12,11 +12,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from terrace.sources.literals import empty_frame
 from terrace.sources.storage import Folder
 
 _AUDIT_COLUMNS = (
     "commit_number bigint, kind string, run_id string, committed_at timestamp_ntz, "
-    "partitions array<string>, added_rows bigint, removed_rows bigint, table_rows bigint"
+    "partitions array<string>, added_rows bigint, removed_rows bigint, table_rows bigint, "
+    "parts array<struct<partition: string, folder: string, rows: bigint>>"
 )
 
 Marks = dict[str, str | int]
@@ -100,7 +102,9 @@ class CommitLog:
             )
 
     def read(self) -> DataFrame:
-        """The audit columns of all commits."""
+        """All commits, without the columns and layout that each one states."""
+        if self.count() == 0:
+            return empty_frame(self._spark, _AUDIT_COLUMNS)
         return self._spark.read.schema(_AUDIT_COLUMNS).json(self._folder.location)
 
     @staticmethod

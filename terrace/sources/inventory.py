@@ -1,0 +1,54 @@
+"""A warehouse's own commits and folders, in the shape that the snapshot audits take.
+
+Jobs never delete what they replace. Handing these two frames to
+:func:`terrace.plans.expiry.plan_expiry` and :func:`terrace.reports.snapshots.unmatched_files` tells
+which folders the storage's owner may remove. A published folder counts as one file.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from terrace.sources import schemas
+from terrace.sources.literals import empty_frame
+from terrace.sources.table import WRITE_ID, Table
+from terrace.sources.warehouse import Warehouse
+
+
+def _commits(name: str, table: Table) -> DataFrame:
+    number = F.col("commit_number")
+    return table.log.read().select(
+        F.xxhash64(F.lit(name), number),
+        F.when(number > 1, F.xxhash64(F.lit(name), number - 1)),
+        F.lit(name),
+        "committed_at",
+        F.when(F.col("kind") == "append", "append").otherwise("overwrite"),
+        "added_rows",
+        "removed_rows",
+        F.transform("parts", lambda part: F.concat(F.lit(f"{table.data_location}/"), part["folder"])),
+    )
+
+
+def _folders(name: str, table: Table) -> DataFrame:
+    files = table.spark.read.load(table.location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    folder = F.regexp_extract("path", rf"/({WRITE_ID}=[^/]+(?:/[^/=]+=[^/]+)?)/", 1)
+    return (
+        files.groupBy(F.concat(F.lit(f"{table.data_location}/"), folder))
+        .agg(F.lit(name), F.sum("length"), F.max("modificationTime").alias("modified"))
+        .withColumn("modified", F.convert_timezone(None, F.lit("UTC"), "modified"))
+    )
+
+
+def warehouse_snapshots(warehouse: Warehouse) -> DataFrame:
+    """One row per commit of every table, with the folders that it reads. Times are in UTC."""
+    frames = (_commits(name, warehouse.table(name)) for name in warehouse.table_names())
+    return reduce(DataFrame.union, frames, empty_frame(warehouse.spark, schemas.SNAPSHOTS))
+
+
+def warehouse_listing(warehouse: Warehouse) -> DataFrame:
+    """One row per data folder in storage, published or not, with its size. Times are in UTC."""
+    frames = (_folders(name, warehouse.table(name)) for name in warehouse.table_names())
+    return reduce(DataFrame.union, frames, empty_frame(warehouse.spark, schemas.FILE_LISTING))

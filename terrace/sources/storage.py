@@ -12,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_of = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_of(self.location)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,11 +30,15 @@ class Folder:
         matches = self._fs.globStatus(self._path_of(self._root, pattern))
         return 0 if matches is None else len(matches)
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries."""
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+
     def read_text(self, name: str) -> str:
         """Return the content of a small text file."""
         stream = self._fs.open(self._path_of(self._root, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

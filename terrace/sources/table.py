@@ -31,8 +31,8 @@ WRITE_ID = "_write"
 FILE = "_file"
 POSITION = "_position"
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPE = "~"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+ESCAPE = "~"
 _LISTING = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 Partitions = Collection[str | None]
@@ -74,15 +74,14 @@ def partition_label(layout: Layout) -> Column:
     return value.cast("string")
 
 
-def escape_label(label: Column) -> Column:
+def _escaped(label: Column) -> Column:
     """Spell in hex any label that would not survive as a folder name, such as empty text."""
     plain = label.rlike(r"\A[0-9A-Za-z][0-9A-Za-z._-]*\z")
-    return F.when(plain, label).otherwise(F.concat(F.lit(_ESCAPE), F.hex(label)))
+    return F.when(plain, label).otherwise(F.concat(F.lit(ESCAPE), F.hex(label)))
 
 
-def unescape_label(name: Column) -> Column:
-    """Undo :func:`escape_label`."""
-    return F.when(name.startswith(_ESCAPE), F.unhex(F.substr(name, F.lit(2))).cast("string")).otherwise(name)
+def _unescaped(name: Column) -> Column:
+    return F.when(name.startswith(ESCAPE), F.unhex(F.substr(name, F.lit(2))).cast("string")).otherwise(name)
 
 
 class Table:
@@ -112,6 +111,10 @@ class Table:
             raise MissingTableError(f"there is no table at {self.location}")
         return head
 
+    def history(self) -> DataFrame:
+        """What each commit added and replaced, newest first."""
+        return self.log.read().drop("parts").sort(F.desc("commit_number"))
+
     def marks(self) -> Marks:
         """The notes that jobs have stored with their commits."""
         head = self.log.latest()
@@ -166,9 +169,9 @@ class Table:
 
     @staticmethod
     def _with_labels(rows: DataFrame, layout: Layout, parts: Iterable[Part]) -> DataFrame:
-        if not any(f"={_ESCAPE}" in part.folder for part in parts):
+        if not any(f"={ESCAPE}" in part.folder for part in parts):
             return rows
-        return rows.withColumn(layout.partition_by[0], unescape_label(F.col(layout.partition_by[0])))
+        return rows.withColumn(layout.partition_by[0], _unescaped(F.col(layout.partition_by[0])))
 
     # Writing in one step
 
@@ -331,7 +334,7 @@ class Table:
             rows = rows.hint("rebalance", *layout.partition_by)
         for name in layout.partition_by[:1]:
             if isinstance(rows.schema[name].dataType, StringType):
-                rows = rows.withColumn(name, escape_label(F.col(name)))
+                rows = rows.withColumn(name, _escaped(F.col(name)))
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         return rows
@@ -339,7 +342,7 @@ class Table:
     @staticmethod
     def _part(folder: str, layout: Layout, label: str | None, rows: int) -> Part:
         if layout.partition_by:
-            folder += f"/{layout.partition_by[0]}={_NULL_FOLDER if label is None else label}"
-        if label and label.startswith(_ESCAPE):
+            folder += f"/{layout.partition_by[0]}={NULL_FOLDER if label is None else label}"
+        if label and label.startswith(ESCAPE):
             label = bytes.fromhex(label[1:]).decode()
         return Part(label, folder, rows)

@@ -27,6 +27,10 @@ class Warehouse:
         """The table of this name. ``layout`` only matters to the write that creates it."""
         return Table(self.spark, f"{self.location}/{name}", layout)
 
+    def table_names(self) -> list[str]:
+        """The tables that have been published to."""
+        return [name for name in Folder(self.spark, self.location).names() if self.table(name).exists()]
+
     @property
     def bronze(self) -> Table:
         """Trips as delivered, under conformed names and with lineage."""
