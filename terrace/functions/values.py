@@ -19,6 +19,15 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def is_positive(value: Column) -> Column:
+    """True above zero and for NaN.
+
+    NaN is named because Parquet's statistics leave it out: a bare comparison would let the scan skip
+    a block in which NaN is the only match.
+    """
+    return (value > 0) | F.isnan(value)
+
+
 def row_hash(columns: Iterable[str]) -> Column:
     """A 64-bit hash of several columns that tells ``(1, null)`` from ``(null, 1)``."""
     values = [named(name) for name in columns]

@@ -59,15 +59,16 @@ def load_status(bronze: DataFrame, as_of: datetime | None = None) -> DataFrame:
     typed = with_silver_types(bronze)
     valid, valid_rows = F.col("_valid"), F.col("valid_rows")
     tiny = F.least("total_amount", "trip_distance") < SMALLEST_AMOUNT
+    ahead = no_future_timestamps("pickup_ts", as_of).offends
     counts = (
-        typed.withColumn("_valid", is_valid(trip_rules(typed)))
+        typed.withColumns({"_valid": is_valid(trip_rules(typed)), "_ahead": ahead})
         .groupBy(*LOAD)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(valid).alias("valid_rows"),
             F.count_if(valid & F.col("vendor_id").isNull()).alias("null_vendor_rows"),
             F.count_if(valid & tiny).alias("tiny_rows"),
-            F.count_if(valid & no_future_timestamps("pickup_ts", as_of).offends).alias("future_rows"),
+            F.count_if(valid & F.col("_ahead")).alias("future_rows"),
         )
     )
     few_null_vendors = F.try_divide("null_vendor_rows", valid_rows) <= MAX_NULL_VENDOR_RATE

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.clock import elapsed_minutes, elapsed_tenths
 from terrace.functions.months import month_label, month_number_of
+from terrace.functions.values import is_positive
 from terrace.operators import gate
 from terrace.operators.conform import cast_columns, conform_columns, typed_columns
 from terrace.operators.rules import Rules, valid_rows
@@ -75,8 +76,8 @@ def trip_rules(trips: DataFrame) -> Rules:
         "pickup_before_dropoff": pickup < dropoff,
         "passengers_min": typed["passenger_count"] >= MIN_PASSENGERS,
         "passengers_max": typed["passenger_count"] <= MAX_PASSENGERS,
-        "distance_positive": typed["trip_distance"] > 0,
-        "total_positive": typed["total_amount"] > 0,
+        "distance_positive": is_positive(typed["trip_distance"]),
+        "total_positive": is_positive(typed["total_amount"]),
     }
 
 

@@ -26,7 +26,7 @@ MALFORMED_MONTHS = ["", " 2023-08", "2023-08\n", "２０２３-08", "2023-13", "
 NUMBERS_AS_TEXT = [
     *("1", " 2.9", "+3\t", "007", "-.5", ".75", "7.", "\n4\r", "2147483647", "2147483648", "-2147483648.9"),
     *("1.25e1", "1E-2", "NaN", "-inf", "Infinity", "1e", "1f", "0x10", "1_000", "1,5", "$4", "１２", "1 2", "1.2.3"),
-    *(".", "-", "", " ", " 1", "9" * 30, "?" * 5000, None),
+    *(".", "-", "", " ", "\N{NO-BREAK SPACE}1", "9" * 30, "?" * 5000, None),
 ]
 
 # Among them a time before 1970 and one that New York's clocks skipped.

@@ -10,11 +10,14 @@ import pyarrow as pa
 
 
 def sql_session(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB session with a view for every exported table."""
+    """An in-memory DuckDB session with a copy of every exported table.
+
+    Views would not do: DuckDB trusts Parquet's minimum and maximum, which say nothing of NaN.
+    """
     session = duckdb.connect()
     for export in Path(data_dir).glob("*.parquet"):
         files = export / "*.parquet" if export.is_dir() else export
-        session.read_parquet(str(files)).create_view(export.stem)
+        session.read_parquet(str(files)).create(export.stem)
     return session
 
 

@@ -13,8 +13,8 @@ from terrace.operators.dedup import keep_best
 from terrace.operators.rules import rejected_rows, valid_rows
 from terrace.plans.silver import to_silver
 from terrace.sources import schemas
-from terrace.trips import SOURCE_ALIASES, trip_rules, under_bronze_names
-from tests.builders import NOON, RUN, column_of, delivered, frame, rows_of, trip
+from terrace.trips import SOURCE_ALIASES, trip_rules, under_bronze_names, valid_trips
+from tests.builders import NOON, RUN, column_of, delivered, frame, rows_of, trip, write_file
 
 
 @pytest.mark.parametrize(
@@ -69,6 +69,11 @@ def test_every_row_is_either_valid_or_rejected_with_its_reasons(spark):
     assert column_of(rejected_rows(bronze, trip_rules(bronze)), "reasons") == sorted(r for _, r in cases if r)
 
 
+def test_nan_total_is_valid_even_in_a_file_of_refunds(spark, tmp_path):
+    write_file(tmp_path / "refunds.parquet", [trip(total_amount=-5.0), trip(total_amount=math.nan)], schemas.BRONZE)
+    assert valid_trips(spark.read.parquet(str(tmp_path))).count() == 1
+
+
 def test_survivor_is_one_whole_row_whatever_the_input_order(spark):
     rows = [(None, 1.0, "a"), (None, math.nan, "b"), (None, None, "z"), (1, 2.0, "c"), (1, 2.0, "d"), (2, None, None)]
     for seed in range(3):

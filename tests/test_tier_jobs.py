@@ -175,9 +175,12 @@ def test_backfill_resumes_after_a_crash_at_any_commit(spark, warehouse, source,
 
     reopened = Warehouse(spark, str(tmp_path / "warehouse"))
     assert backfill(reopened, source, MONTHS, replace(RERUN, backfill="history")).blocked == [FEBRUARY]
-    heads = [reopened.table(name).head() for name in reopened.table_names()]
-    assert [head.commit_number for head in heads] == [1] * 5
-    assert sum(head.run_id == RUN.run_id for head in heads) == commits_before_crash
+    writers = [[RUN.run_id]] * commits_before_crash + [[RERUN.run_id]] * (5 - commits_before_crash)
+    if commits_before_crash == 4:
+        # Gold is unfinished until both marts are published, so both are built again.
+        writers[3] = [RUN.run_id, RERUN.run_id]
+    in_commit_order = (reopened.bronze, reopened.violations, reopened.silver, reopened.revenue, reopened.durations)
+    assert [column_of(table.history(), "run_id") for table in in_commit_order] == writers
     counts = rows_of(tier_status(reopened), MONTH, "bronze_rows", "silver_rows", "gold_trips")
     assert counts == [(JANUARY, 4, 2, 2), (FEBRUARY, 2, 0, 0), (MARCH, 1, 1, 1)]
 
