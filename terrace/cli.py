@@ -1,7 +1,7 @@
 """Run the jobs of a trip warehouse from a shell or a scheduler.
 
-Every job prints its report as one line of JSON. The exit status is 1 if data failed a gate or a test,
-and 2 for wrong arguments. Arguments can be kept in a file and passed as @FILE.
+A job prints its report as one line of JSON, or as a table. The exit status is 1 if data failed a gate
+or a test, and 2 for wrong arguments. Arguments can be kept in a file and passed as @FILE.
 """
 
 from __future__ import annotations
@@ -11,143 +11,42 @@ import dataclasses
 import json
 import logging
 import shlex
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.functions.months import month_range, require_month
-from terrace.operators.gate import GateError, Violation
-from terrace.plans import backfill, bronze, corrections, data_tests, expiry, gold, maintenance, silver
-from terrace.plans.run import Run
+from terrace.commands import JOBS
+from terrace.operators.gate import GateError
 from terrace.queries.index import all_queries
-from terrace.sources import inventory, schemas
-from terrace.sources.catalog import register_warehouse
-from terrace.sources.landing import MonthlyFiles
+from terrace.run import Run
+from terrace.session import start_session
 from terrace.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
-from terrace.streaming import counters, tiers
-from terrace.streaming.inbox import Inbox
 
 logger = logging.getLogger(__name__)
 
-Job = Callable[[Warehouse, Run, argparse.Namespace], object]
-
-# Each stream with the schema of the files that it takes.
-STREAMS = {
-    "ingest": (tiers.ingest_to_bronze, schemas.FEED),
-    "promote": (tiers.promote_to_live_silver, schemas.BRONZE),
-    "correct": (tiers.apply_corrections, schemas.CORRECTIONS),
-    "revenue": (counters.maintain_zone_revenue, schemas.SILVER),
-    "hourly-activity": (counters.count_hourly_activity, schemas.FEED),
-    "load-gate": (counters.watch_loads, schemas.BRONZE),
-}
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", maxsplit=1)
+    return key, value
 
-def _promote(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> list[silver.Promotion]:
-    promotions = silver.promote_months(warehouse, args.month, run)
-    blocked = [promotion for promotion in promotions if not promotion.published]
-    if blocked:
-        found = (Violation(f"{p.month} {v.check}", v.detail) for p in blocked for v in p.error.violations)
-        raise GateError(found, subject="promotion")
-    return promotions
 
+def _session_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--master", help="Spark master; default: that of spark-submit, else all local cores")
+    options.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    options.add_argument("--rows", type=int, default=40, help="how many rows of a resulting table to print")
+    options.add_argument("--output", help="write a resulting table as Parquet to this new folder instead")
+    return options
 
-def _backfill(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> backfill.Backfill:
-    months, attempt = month_range(args.first, args.last), dataclasses.replace(run, backfill=args.name)
-    return backfill.backfill(warehouse, args.source, months, attempt, through=args.through, widen=args.widen)
 
-
-def _test_marts(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFrame:
-    report = data_tests.run_mart_tests(warehouse)
-    if error := report.error():
-        raise error
-    return report.results
-
-
-def _correct(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> corrections.Merge:
-    changes = warehouse.spark.read.schema(schemas.CORRECTIONS).parquet(args.changes)
-    merge = corrections.merge_corrections(warehouse, changes, run)
-    gold.build_gold(warehouse, merge.months, run)
-    return merge
-
-
-def _plan_expiry(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> DataFrame:
-    snapshots, listing = inventory.warehouse_snapshots(warehouse), inventory.warehouse_listing(warehouse)
-    return expiry.plan_expiry(warehouse, snapshots, listing, args.before, run)
-
-
-def _stream(warehouse: Warehouse, run: Run, args: argparse.Namespace) -> dict[str, int]:
-    start, schema = STREAMS[args.name]
-    query = start(warehouse, Inbox(args.inbox, schema, args.checkpoint, args.files_per_batch, args.poll_every), run.run_id)
-    query.awaitTermination()
-    return {"last_batch": query.lastProgress.batchId}
-
-
-def _add_tier_jobs(add_job: Callable[[str, str, Job], argparse.ArgumentParser]) -> None:
-    source = {"type": MonthlyFiles, "required": True, "help": "location of a month's file, with {month} in it"}
-    month = {"type": require_month, "metavar": "YYYY-MM"}
-    widen = {"action": "store_true", "help": "accept columns that differ from the table's"}
-
-    job = add_job(
-        "ingest",
-        "load a monthly file into bronze",
-        lambda w, run, a: bronze.ingest_month(w, a.source, a.month, run, append=a.append, widen=a.widen),
-    )
-    job.add_argument("--source", **source)
-    job.add_argument("--month", required=True, **month)
-    job.add_argument("--append", action="store_true", help="keep the month's earlier loads")
-    job.add_argument("--widen", **widen)
-
-    job = add_job("promote", "clean and gate bronze months into silver", _promote)
-    job.add_argument("--month", nargs="+", help="default: all months in bronze", **month)
-
-    job = add_job("gold", "replace months in both marts", lambda w, run, a: gold.build_gold(w, a.month, run))
-    job.add_argument("--month", nargs="+", required=True, **month)
-
-    job = add_job(
-        "run-month", "take a month through all tiers", lambda w, run, a: backfill.run_month(w, a.source, a.month, run)
-    )
-    job.add_argument("--source", **source)
-    job.add_argument("--month", default=backfill.DEFAULT_MONTH, **month)
-
-    job = add_job("backfill", "take a range of months through all tiers", _backfill)
-    job.add_argument("--source", **source)
-    job.add_argument("--first", required=True, **month)
-    job.add_argument("--last", required=True, **month)
-    job.add_argument("--name", help="give the same name again to resume after a stop")
-    job.add_argument("--through", choices=backfill.TIERS, default="gold", help="the last tier to write")
-    job.add_argument("--widen", **widen)
-
-    add_job("refresh", "redo the months that got a new load", lambda w, run, a: backfill.refresh_stale_months(w, run))
-    add_job("quarantine", "split off bronze's invalid rows", lambda w, run, a: silver.quarantine_invalid_rows(w, run))
-    add_job("rebuild-marts", "rebuild both marts in full", lambda w, run, a: gold.rebuild_marts(w, run))
-    add_job("test-marts", "run the data tests on silver and both marts", _test_marts)
-
-    job = add_job("correct", "merge corrections into silver and rebuild their months in gold", _correct)
-    job.add_argument("--changes", required=True, help="Parquet file or folder of corrections")
-
-    job = add_job("stream", "take up arriving files, exactly once", _stream)
-    job.add_argument("name", choices=STREAMS)
-    job.add_argument("--inbox", required=True, help="folder in which the files arrive")
-    job.add_argument("--checkpoint", required=True, help="folder in which this stream keeps its place")
-    job.add_argument("--files-per-batch", type=int)
-    job.add_argument("--poll-every", help="keep running at this interval, such as '1 minute'")
-
-
-def _add_upkeep_jobs(add_job: Callable[[str, str, Job], argparse.ArgumentParser]) -> None:
-    moment = {"type": datetime.fromisoformat, "required": True, "metavar": "ISO_TIME"}
-
-    job = add_job("compact", "merge a table's small files", lambda w, run, a: maintenance.compact(w.table(a.table), run))
-    job.add_argument("table")
-
-    job = add_job("rollback", "remove later bronze loads", lambda w, run, a: maintenance.roll_back_bronze(w, a.to, run))
-    job.add_argument("--to", **moment)
-
-    job = add_job("history", "show a table's commits", lambda w, run, a: w.table(a.table).history())
-    job.add_argument("table")
-
-    job = add_job("plan-expiry", "list the folders that only old commits use; deletes nothing", _plan_expiry)
-    job.add_argument("--before", **moment)
+def _warehouse_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="folder or URI that holds the namespaces")
+    options.add_argument("--namespace", default=DEFAULT_NAMESPACE)
+    options.add_argument("--run-id", help="default: a new UUID")
+    options.add_argument("--clock", type=datetime.fromisoformat, metavar="ISO_TIME", help="default: now, in UTC")
+    return options
 
 
 def command_line() -> argparse.ArgumentParser:
@@ -156,53 +55,33 @@ def command_line() -> argparse.ArgumentParser:
     parser.convert_arg_line_to_args = lambda line: shlex.split(line, comments=True)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_command(name: str, summary: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--master", help="Spark master; default: that of spark-submit, else all local cores")
-        command.add_argument("--rows", type=int, default=40, help="how many rows of a table to print")
-        return command
-
-    def add_job(name: str, summary: str, job: Job) -> argparse.ArgumentParser:
-        command = add_command(name, summary)
-        command.set_defaults(job=job)
-        command.add_argument("--warehouse", required=True, help="folder or URI that holds the namespaces")
-        command.add_argument("--namespace", default=DEFAULT_NAMESPACE)
-        command.add_argument("--run-id", help="default: a new UUID")
-        command.add_argument("--clock", type=datetime.fromisoformat, metavar="ISO_TIME", help="default: now, in UTC")
-        command.add_argument("--register", action="store_true", help="then expose all tables in the Spark catalog")
-        return command
-
-    _add_tier_jobs(add_job)
-    _add_upkeep_jobs(add_job)
-
-    commands.add_parser("queries", help="list the reports and rehearsals that run on exported tables")
-    query = add_command("query", "run one of them")
+    job_options = [_warehouse_options(), _session_options()]
+    for name, job in JOBS.items():
+        command = commands.add_parser(name, parents=job_options, help=job.action.__doc__)
+        for argument, spec in job.arguments.items():
+            command.add_argument(argument, **spec)
+
+    commands.add_parser("queries", help="List the reports and rehearsals that run on exported tables.")
+    query = commands.add_parser("query", parents=[_session_options()], help="Run one of them.")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of exported tables")
-    query.add_argument("--output", help="write the whole result as Parquet to this new folder")
     return parser
 
 
-def _session(args: argparse.Namespace) -> SparkSession:
-    builder = SparkSession.builder.appName(f"terrace {args.command}").config("spark.ui.enabled", False)
-    return (builder.master(args.master) if args.master else builder).getOrCreate()
+def _execute(spark: SparkSession, args: argparse.Namespace) -> object:
+    if args.command == "query":
+        return all_queries()[args.name](spark, args.data)
+    given = {name: value for name, value in (("run_id", args.run_id), ("clock", args.clock)) if value}
+    return JOBS[args.command].action(Warehouse(spark, args.warehouse, args.namespace), Run(**given), args)
 
 
-def _execute(args: argparse.Namespace) -> object:
-    if args.command == "query":
-        result = all_queries()[args.name](_session(args), args.data)
-        if args.output is None:
-            return result
+def _report(result: object, args: argparse.Namespace) -> None:
+    if not isinstance(result, DataFrame):
+        print(json.dumps(result, default=dataclasses.asdict))
+    elif args.output:
         result.write.parquet(args.output)
-        return {"written_to": args.output}
-
-    warehouse = Warehouse(_session(args), args.warehouse, args.namespace)
-    given = {name: value for name, value in (("run_id", args.run_id), ("clock", args.clock)) if value}
-    try:
-        return args.job(warehouse, Run(**given), args)
-    finally:
-        if args.register:
-            register_warehouse(warehouse)
+    else:
+        result.show(args.rows, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -215,13 +94,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
     logging.getLogger("terrace").setLevel(logging.INFO)
+    spark = start_session(f"terrace {args.command}", args.master, dict(args.conf))
     try:
-        result = _execute(args)
+        _report(_execute(spark, args), args)
     except GateError as error:
         logger.error("%s", error)
         return 1
-    if isinstance(result, DataFrame):
-        result.show(args.rows, truncate=False)
-    else:
-        print(json.dumps(result, default=dataclasses.asdict))
     return 0

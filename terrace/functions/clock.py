@@ -3,6 +3,8 @@
 Meters report wall-clock times without a zone. Several Spark functions (``date_trunc``,
 ``date_format``, ``timestampdiff``) first move such a value into the session's zone, which shifts
 times that fall into a daylight-saving gap. Nothing here depends on the session's zone.
+
+Durations are spelled in SQL, so that catalog views and DataFrames share one definition.
 """
 
 from __future__ import annotations
@@ -12,10 +14,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from terrace.functions.rounding import divide_half_up
+from terrace.functions.values import quoted
 
 MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_TENTH_MINUTE = 6
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -23,32 +24,32 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def _fraction_of_second(moment: Column) -> Column:
-    return F.extract(F.lit("second"), moment) % 1
+def _fraction_of_second(moment: str) -> str:
+    return f"(extract(SECOND FROM {moment}) % 1)"
 
 
-def epoch_seconds(moment: Column) -> Column:
-    """Whole seconds since 1970, floored."""
-    seconds = F.unix_timestamp(moment)
-    # unix_timestamp cuts towards zero, so earlier times lose their fraction first.
-    whole = moment - F.make_dt_interval(secs=_fraction_of_second(moment))
-    return F.when(seconds > 0, seconds).otherwise(F.unix_timestamp(whole))
+def _epoch_seconds(moment: str) -> str:
+    # unix_timestamp cuts towards zero, so times before 1970 lose their fraction first.
+    whole = f"{moment} - make_dt_interval(0, 0, 0, {_fraction_of_second(moment)})"
+    return f"if(unix_timestamp({moment}) > 0, unix_timestamp({moment}), unix_timestamp({whole}))"
 
 
-def epoch_micros(moment: Column) -> Column:
-    """Microseconds since 1970."""
-    fraction = (_fraction_of_second(moment) * MICROS_PER_SECOND).cast("bigint")
-    return epoch_seconds(moment) * MICROS_PER_SECOND + fraction
+def epoch_micros(column: str) -> Column:
+    """A timestamp column as microseconds since 1970."""
+    moment = quoted(column)
+    fraction = F.expr(_fraction_of_second(moment)) * MICROS_PER_SECOND
+    return F.expr(_epoch_seconds(moment)) * MICROS_PER_SECOND + fraction.cast("bigint")
 
 
-def elapsed_tenths(start: Column, end: Column) -> Column:
+def elapsed_tenths_sql(start_column: str, end_column: str) -> str:
     """Tenths of a minute between two times, each floored to seconds; halves go away from zero."""
-    return divide_half_up(epoch_seconds(end) - epoch_seconds(start), SECONDS_PER_TENTH_MINUTE)
+    start, end = quoted(start_column), quoted(end_column)
+    return f"div({_epoch_seconds(end)} - {_epoch_seconds(start)} + if({end} < {start}, -3, 3), 6)"
 
 
-def elapsed_minutes(start: Column, end: Column) -> Column:
-    """:func:`elapsed_tenths` as minutes with one decimal."""
-    return elapsed_tenths(start, end) / 10
+def elapsed_minutes_sql(start_column: str, end_column: str) -> str:
+    """:func:`elapsed_tenths_sql` as minutes with one decimal."""
+    return f"{elapsed_tenths_sql(start_column, end_column)} / 10"
 
 
 def floor_to_hour(moment: Column) -> Column:

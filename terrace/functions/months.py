@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def require_month(label: str) -> str:
     return label
 
 
+def require_months(labels: Iterable[str]) -> list[str]:
+    """Return the distinct ``labels`` in order, or raise :class:`MalformedMonthError` if any is no month."""
+    return sorted({require_month(label) for label in labels})
+
+
 def month_range(first: str, last: str) -> list[str]:
     """List the calendar months from ``first`` to ``last``, both included."""
     start, stop = (int(m[:4]) * 12 + int(m[5:]) - 1 for m in map(require_month, (first, last)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.values import is_finite, lookup
 from terrace.models.features import DISTANCE_BANDS, LOG_STEPS, distance_band, in_log_steps, log_of
-from terrace.operators.joins import collect_small
+from terrace.operators.bounded import collect_small
 from terrace.operators.quantiles import quantiles_of_counts
 from terrace.trips import MONTHLY_TRIP_KEY, duration_minutes
 

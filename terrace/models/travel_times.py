@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.values import lookup
 from terrace.models.features import LOG_STEPS, distance_band, in_log_steps, log_of
-from terrace.operators.joins import collect_small
+from terrace.operators.bounded import collect_small
 from terrace.operators.paths import MAX_BROADCAST_LEGS, cheapest_chains
 from terrace.operators.quantiles import exact_quantiles, quantiles_of_counts
 from terrace.sources.scratch import materialize

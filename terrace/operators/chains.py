@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.operators.joins import broadcast_if_small
+from terrace.operators.bounded import broadcast_if_small
 from terrace.sources.scratch import materialize
 
 MAX_NODES_PER_TASK = 20_000

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from terrace.operators.joins import broadcast_if_small, join_null_safe
+from terrace.operators.bounded import broadcast_if_small
+from terrace.operators.joins import join_null_safe
 from terrace.operators.shipping import ship_with_tasks
 from terrace.sources.scratch import materialize
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampNTZType, TimestampType
 
 from terrace.operators import gate
-from terrace.operators.joins import collect_small
+from terrace.operators.bounded import collect_small
 from terrace.sources.literals import empty_frame
 
 # Every declaration becomes an expression of one query plan.

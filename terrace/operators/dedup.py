@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.values import named
+from terrace.functions.values import quoted
 from terrace.operators.joins import times_first
 
 
@@ -33,7 +33,7 @@ def keep_best(
         raise ValueError(f"the key {list(key)} is not among the columns {frame.columns}")
 
     rest = [name for name in dict.fromkeys([*prefer, *frame.columns]) if name not in present]
-    best = F.max(F.struct(*map(named, rest))).alias("_best")
-    grouped = frame.groupBy(*times_first(frame, present)).agg(best, F.count("*").alias("_copies"))
-    columns = [named(name) if name in present else F.col("_best")[name].alias(name) for name in frame.columns]
-    return grouped.select(*columns, *([F.col("_copies").alias(count_as)] if count_as else []))
+    best, copies = F.max(F.struct(*map(quoted, rest))), F.count("*")
+    survivors = frame.groupBy(*map(quoted, times_first(frame, present))).agg(best.alias("_best"), copies.alias("_copies"))
+    counted = [F.col("_copies").alias(count_as)] if count_as else []
+    return survivors.select("*", "_best.*").select(*map(quoted, frame.columns), *counted)

@@ -8,19 +8,20 @@ a gate go into the same ``agg``::
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
 from terrace.functions.rounding import divide_half_up
 from terrace.functions.values import named
-from terrace.operators.joins import collect_small
+from terrace.operators.bounded import collect_small
 from terrace.sources.literals import literal_frame
 
 # The wording of violations, as format strings.
@@ -153,11 +154,12 @@ def evaluate(
     return counts.select(*groups, F.inline(F.array(*outcomes)))
 
 
-def errors_by_group(outcomes: DataFrame, by: str) -> dict[str, GateError]:
-    """Turn the result of :func:`evaluate` into one error per failing group."""
-    found: dict[str, list[Violation]] = {}
-    for group, *violation in collect_small(outcomes.where(~F.col("passed")).select(by, "check_name", "detail")):
-        found.setdefault(group, []).append(Violation(*violation))
+def errors_by_group(outcomes: Iterable[Row], by: str) -> dict[str, GateError]:
+    """Turn the collected result of :func:`evaluate` into one error per failing group."""
+    found: dict[str, list[Violation]] = defaultdict(list)
+    for outcome in outcomes:
+        if not outcome.passed:
+            found[outcome[by]].append(Violation(outcome.check_name, outcome.detail))
     return {group: GateError(violations, subject=group) for group, violations in found.items()}
 
 

@@ -1,41 +1,22 @@
-"""Joins on keys that may be null, and guards for everything that has to be small."""
+"""Joins on natural keys, in which null equals null."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ten thousand years of months: no list of partitions, loads or checks should come near it.
-MAX_COLLECTED_ROWS = 120_000
-MAX_BROADCAST_ROWS = 500_000
+from terrace.functions.values import row_hash
+from terrace.operators.bounded import MAX_BROADCAST_ROWS
 
 
-class TooManyRowsError(RuntimeError):
-    """A list that has to be small, such as that of a table's months, is not."""
+class KeySplit(NamedTuple):
+    """Stored rows that may share their key with an incoming row, and those that certainly do not."""
 
-
-def collect_small(frame: DataFrame, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
-    """Fetch all rows of a summary, refusing rather than cutting one that is too large."""
-    rows = frame.take(max_rows + 1)
-    if len(rows) > max_rows:
-        raise TooManyRowsError(f"expected at most {max_rows} rows of {frame.columns}")
-    return rows
-
-
-def distinct_labels(frame: DataFrame, column: str) -> list[str | None]:
-    """The values of a partition column in ascending order, null last."""
-    labels = [row[0] for row in collect_small(frame.select(column).distinct())]
-    return sorted(labels, key=lambda label: (label is None, label))
-
-
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow, already materialized frame and mark it for broadcast only if it is small.
-
-    A larger one is joined by a shuffle, whose skewed partitions Spark splits at run time.
-    """
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
+    touched: DataFrame
+    untouched: DataFrame
 
 
 def times_first(frame: DataFrame, key: Sequence[str]) -> list[str]:
@@ -52,3 +33,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     if how in ("full", "right"):
         joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def split_by_keys(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    incoming_rows: int,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> KeySplit:
+    """Set aside the stored rows that a small delivery cannot affect, so that a merge need not shuffle them.
+
+    Only a 64-bit hash of each incoming key is broadcast. A collision merely sends one more row through
+    the merge. Above ``max_broadcast_rows`` nothing is broadcast and all stored rows count as touched.
+    """
+    if incoming_rows > max_broadcast_rows:
+        return KeySplit(touched=stored, untouched=stored.where(F.lit(False)))
+    # Equal numbers hash differently in different types.
+    keys = incoming.select(*(F.col(name).try_cast(stored.schema[name].dataType).alias(name) for name in key))
+    hashes = F.broadcast(keys.select(row_hash(key).alias("_key_hash")))
+    matches = row_hash(key) == F.col("_key_hash")
+    return KeySplit(stored.join(hashes, matches, "left_semi"), stored.join(hashes, matches, "left_anti"))

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrace.operators.bounded import broadcast_if_small
 from terrace.operators.components import BLOCK_EDGES, connected_components
-from terrace.operators.joins import broadcast_if_small
 from terrace.sources.scratch import materialize
 
 _CELLS_PER_TILE = 32

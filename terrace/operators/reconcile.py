@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.operators.joins import collect_small
+from terrace.operators.bounded import collect_small
 
 
 def in_shared_partitions(left: DataFrame, right: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:

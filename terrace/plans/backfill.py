@@ -1,22 +1,23 @@
-"""Take months through all tiers: a single one, a whole history, or those that have gone stale."""
+"""Take months from their files through all tiers: a single one, or a whole history that may be interrupted."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass, field, replace
-from datetime import datetime
+from dataclasses import dataclass, field
+from enum import IntEnum
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.months import is_month
-from terrace.operators.joins import collect_small
+from terrace.operators.bounded import distinct_labels
 from terrace.plans.bronze import ingest_month, ingest_months
-from terrace.plans.corrections import CORRECTION_SOURCE
+from terrace.plans.corrections import apply_ledger
 from terrace.plans.gold import MartRows, build_gold
-from terrace.plans.run import Run
 from terrace.plans.silver import promote_month, promote_months
+from terrace.run import Run, side_by_side
 from terrace.sources.landing import MonthlyFiles
 from terrace.sources.literals import empty_frame
 from terrace.sources.table import Table
@@ -26,7 +27,19 @@ from terrace.trips import MONTH
 logger = logging.getLogger(__name__)
 
 DEFAULT_MONTH = "2024-01"
-TIERS = ("bronze", "silver", "gold")
+
+_STATUS_COLUMNS = f"""
+    {MONTH} string, bronze_rows bigint, silver_rows bigint, gold_trips bigint,
+    bronze_run_id string, silver_run_id string
+"""
+
+
+class Tier(IntEnum):
+    """The tiers in the order in which a month passes them."""
+
+    BRONZE = 1
+    SILVER = 2
+    GOLD = 3
 
 
 @dataclass(frozen=True)
@@ -39,10 +52,12 @@ class TierRows:
 
 
 @dataclass
-class Backfill:
-    """The months that one attempt wrote per tier, and those that it had to leave out."""
+class Progress:
+    """The months that were written to each tier, and those that had to be left out."""
 
-    written: dict[str, list[str]] = field(default_factory=lambda: {tier: [] for tier in TIERS})
+    bronze: list[str] = field(default_factory=list)
+    silver: list[str] = field(default_factory=list)
+    gold: list[str] = field(default_factory=list)
     blocked: list[str] = field(default_factory=list)
     malformed: list[str | None] = field(default_factory=list)
 
@@ -52,20 +67,34 @@ def run_month(
 ) -> TierRows:
     """Take one month from its file to both marts. Each tier reads the stored one before it.
 
-    A tier that fails, the gate included, raises and so stops the later ones.
+    A tier that fails, the gate included, raises and so stops the later ones. Corrections that the
+    month has had before are applied again.
     """
     run = run or Run()
-    return TierRows(
-        bronze=ingest_month(warehouse, source, month, run).rows,
-        silver=promote_month(warehouse, month, run).kept_rows,
-        gold=build_gold(warehouse, [month], run),
-    )
+    ingest = ingest_month(warehouse, source, month, run)
+    promotion = promote_month(warehouse, month, run)
+    apply_ledger(warehouse, [month], run)
+    return TierRows(ingest.rows, promotion.kept_rows, build_gold(warehouse, [month], run))
+
 
+def stored_progress(warehouse: Warehouse, name: str) -> Progress:
+    """What all attempts at the backfill ``name`` have finished, according to the tables' commit logs."""
 
-def _open_months(table: Table, months: list[str], run: Run) -> list[str]:
-    """Those of ``months`` that no attempt at this run's backfill has committed to ``table``."""
-    marks = table.marks().items()
-    return [month for month in months if not run.progress([month]).items() <= marks]
+    def months_in(table: Table) -> list[str]:
+        if table.log.count() == 0:
+            return []
+        commits = table.log.read().where(F.col("notes")["backfill"] == name)
+        return distinct_labels(commits.select(F.explode("partitions").alias(MONTH)), MONTH)
+
+    # The duration mart is published last, so a month that it has is in both marts.
+    bronze, silver, gold, blocked = side_by_side(
+        warehouse.spark,
+        lambda: months_in(warehouse.bronze),
+        lambda: months_in(warehouse.silver),
+        lambda: months_in(warehouse.durations),
+        lambda: months_in(warehouse.violations),
+    )
+    return Progress(bronze, silver, gold, blocked)
 
 
 def backfill(
@@ -74,91 +103,69 @@ def backfill(
     months: Iterable[str | None],
     run: Run | None = None,
     *,
-    through: str = "gold",
+    name: str | None = None,
+    stop_after: tuple[str, Tier] | None = None,
     months_per_wave: int = 12,
     widen: bool = False,
-) -> Backfill:
+) -> Progress:
     """Take any set of months from their files to gold, a wave of months per Spark job.
 
     Malformed months are reported and skipped. A month that fails the gate stops at bronze and
-    blocks no other. Every tier replaces its months, so a second backfill doubles nothing.
-
-    Progress is part of the commits that publish the rows. After a stop, run again with the same
-    ``Run.backfill`` name, which defaults to the run id: finished tiers are kept and the rest is done.
-
-    :param through: the last tier to write.
-    :param months_per_wave: how much work a stop can lose at most.
+    blocks no other. Every tier replaces its months, so a second backfill doubles nothing. Returns
+    what this attempt wrote, and all months that are blocked.
+
+    :param name: recorded with every commit; by default the run id. After a crash or a stop, run again
+        under the same name: finished tiers are kept and the rest is done.
+    :param stop_after: a planned stop. Earlier months are finished, this month goes as far as this
+        tier, and later ones are left to the next attempt.
+    :param months_per_wave: how much work a crash can lose at most.
     """
-    last_tier = TIERS.index(through)
     run = run or Run()
-    run = replace(run, backfill=run.backfill or run.run_id)
+    name = name or run.run_id
+    run = run.noting(backfill=name)
     labels = list(dict.fromkeys(months))
-    report = Backfill(malformed=[label for label in labels if not is_month(label)])
-    if report.malformed:
-        logger.warning("skipping the malformed months %a", report.malformed)
+    earlier = stored_progress(warehouse, name)
+    progress = Progress(blocked=list(earlier.blocked), malformed=[label for label in labels if not is_month(label)])
+    if progress.malformed:
+        logger.warning("skipping the malformed months %a", progress.malformed)
 
-    wanted = sorted(filter(is_month, labels))
-    for start in range(0, len(wanted), months_per_wave):
-        wave = wanted[start : start + months_per_wave]
+    def due(wave: Iterable[str], tier: Tier, settled: list[str]) -> list[str]:
+        return [month for month in wave if month not in settled and (stop_after is None or (month, tier) <= stop_after)]
 
-        to_load = _open_months(warehouse.bronze, wave, run)
+    for wave in batched(sorted(filter(is_month, labels)), months_per_wave):
+        to_load = due(wave, Tier.BRONZE, earlier.bronze)
         ingest_months(warehouse, source, to_load, run, widen=widen)
-        report.written["bronze"] += to_load
-
-        if last_tier >= TIERS.index("silver"):
-            unjudged = _open_months(warehouse.violations, _open_months(warehouse.silver, wave, run), run)
-            report.written["silver"] += [p.month for p in promote_months(warehouse, unjudged, run) if p.published]
-            report.blocked += _open_months(warehouse.silver, wave, run)
+        progress.bronze += to_load
 
-        if last_tier >= TIERS.index("gold"):
-            # The duration mart is published last, so a month that it has is in both.
-            to_build = _open_months(warehouse.durations, [m for m in wave if m not in report.blocked], run)
-            build_gold(warehouse, to_build, run)
-            report.written["gold"] += to_build
-    return report
+        for promotion in promote_months(warehouse, due(wave, Tier.SILVER, earlier.silver + earlier.blocked), run):
+            (progress.silver if promotion.published else progress.blocked).append(promotion.month)
 
+        to_build = due(wave, Tier.GOLD, earlier.gold + progress.blocked)
+        apply_ledger(warehouse, to_build, run)
+        build_gold(warehouse, to_build, run)
+        progress.gold += to_build
+    return progress
 
-def _latest_per_month(rows: DataFrame, column: str) -> dict[str, datetime]:
-    latest = collect_small(rows.groupBy(MONTH).agg(F.max(column)))
-    return {month: moment for month, moment in latest if is_month(month)}
 
-
-def refresh_stale_months(
-    warehouse: Warehouse, run: Run | None = None, *, bronze: DataFrame | None = None
-) -> dict[str, str]:
-    """Promote again, and rebuild gold for, the months that got a load after their last promotion.
-
-    Returns for every month of either tier ``refreshed``, ``blocked`` by the gate, or ``current``.
-    """
-    run = run or Run()
-    loaded = _latest_per_month(warehouse.bronze.read() if bronze is None else bronze, "_ingested_at")
-    promoted = {}
-    if warehouse.silver.exists():
-        # A trip that a correction inserted says nothing about when its month was promoted.
-        from_bronze = warehouse.silver.read().where(F.col("_source_uri") != CORRECTION_SOURCE)
-        promoted = _latest_per_month(from_bronze, "_silver_at")
-    stale = [month for month in loaded if month not in promoted or loaded[month] > promoted[month]]
-
-    promotions = promote_months(warehouse, stale, run, bronze=bronze)
-    build_gold(warehouse, [p.month for p in promotions if p.published], run)
-    outcomes = dict.fromkeys(sorted({*loaded, *promoted}), "current")
-    return outcomes | {p.month: "refreshed" if p.published else "blocked" for p in promotions}
+def _rows_and_last_run(rows: DataFrame, tier: str, run_column: str, time_column: str) -> DataFrame:
+    # Counting per run first keeps the pass over the trips a plain hash aggregation.
+    runs = rows.groupBy(MONTH, run_column).agg(F.count("*").alias("rows"), F.max(time_column).alias("at"))
+    return runs.groupBy(MONTH).agg(
+        F.sum("rows").alias(f"{tier}_rows"), F.max_by(run_column, "at").alias(f"{tier}_run_id")
+    )
 
 
 def tier_status(warehouse: Warehouse) -> DataFrame:
     """Per stored month, the trips in each tier and the run that last wrote bronze and silver."""
-    trips = F.count("*")
-    summaries = [
-        (warehouse.bronze, trips.alias("bronze_rows"), F.max_by("_run_id", "_ingested_at").alias("bronze_run_id")),
-        (warehouse.silver, trips.alias("silver_rows"), F.max_by("_silver_run_id", "_silver_at").alias("silver_run_id")),
-        (warehouse.revenue, F.sum("trip_count").alias("gold_trips")),
-    ]
-    status = empty_frame(
-        warehouse.spark,
-        f"{MONTH} string, bronze_rows bigint, silver_rows bigint, gold_trips bigint, "
-        "bronze_run_id string, silver_run_id string",
-    )
-    for table, *figures in summaries:
-        if table.exists():
-            status = status.unionByName(table.read().groupBy(MONTH).agg(*figures), allowMissingColumns=True)
+    tiers = []
+    if warehouse.bronze.exists():
+        tiers.append(_rows_and_last_run(warehouse.bronze.read(), "bronze", "_run_id", "_ingested_at"))
+    if warehouse.silver.exists():
+        tiers.append(_rows_and_last_run(warehouse.silver.read(), "silver", "_silver_run_id", "_silver_at"))
+    if warehouse.revenue.exists():
+        tiers.append(warehouse.revenue.read().groupBy(MONTH).agg(F.sum("trip_count").alias("gold_trips")))
+
+    status = empty_frame(warehouse.spark, _STATUS_COLUMNS)
+    for tier in tiers:
+        status = status.unionByName(tier, allowMissingColumns=True)
     return status.groupBy(MONTH).agg(*(F.max(name).alias(name) for name in status.columns[1:])).fillna(0)

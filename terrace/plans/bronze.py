@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -11,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
-from terrace.functions.months import require_month, well_formed
+from terrace.functions.months import require_months, well_formed
+from terrace.operators.bounded import collect_small
 from terrace.operators.conform import name_collisions
-from terrace.operators.joins import collect_small
 from terrace.operators.schema import union_vintages
-from terrace.plans.run import Run, side_by_side
+from terrace.run import Run, side_by_side
 from terrace.sources.landing import MonthlyFiles
 from terrace.sources.table import Table
 from terrace.sources.warehouse import Warehouse
-from terrace.trips import MONTH, SOURCE_ALIASES, under_bronze_names
+from terrace.trips import LOAD, MONTH, SOURCE_ALIASES, under_bronze_names
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ def ingest_months(
     month. With ``append`` the stored rows stay. Files whose columns differ from the table's, or from
     each other's, are refused unless ``widen`` is set.
     """
-    months = sorted({require_month(month) for month in months})
+    months = require_months(months)
     if not months:
         return Ingest(0, {})
     run = run or Run()
@@ -73,9 +74,9 @@ def ingest_months(
 
     rows = union_vintages(loads, widen=widen)
     if append:
-        commit = warehouse.bronze.append(rows, run.run_id, widen=widen)
+        commit = warehouse.bronze.append(rows, run, widen=widen)
     else:
-        commit = warehouse.bronze.replace(rows, months, run.run_id, widen=widen, marks=run.progress(months))
+        commit = warehouse.bronze.replace(rows, months, run, widen=widen)
     logger.info("run %s loaded %d rows of %s into bronze", run.run_id, commit.added_rows, months)
     return Ingest(commit.added_rows, collisions)
 
@@ -94,15 +95,21 @@ def ingest_month(
 
 
 def publish_loads(bronze: DataFrame, table: Table) -> int:
-    """Move an append-only bronze history to ``table``, where each load replaces its month.
+    """Move an append-only bronze history to a new ``table``, where each load replaces its month.
 
     All loads are written in one pass and then published oldest first, so that the commit log tells
     what each one added and replaced. Malformed months are skipped. Returns the table's commit count.
     """
+    if table.exists():
+        raise ValueError(f"the table {table.name} has a history already")
     rows = bronze.where(well_formed(F.col(MONTH)))
-    load = (MONTH, "_run_id")
-    staged = table.stage_each(rows, by=load)
-    arrivals = rows.groupBy(*load).agg(F.min("_ingested_at").alias("arrived")).select("arrived", *load)
-    for _, month, run_id in sorted(collect_small(arrivals)):
-        table.publish(staged[month, run_id], run_id, replacing=[month])
+    staged, loads = side_by_side(
+        table.spark,
+        lambda: table.stage_versions(rows, by="_run_id"),
+        lambda: collect_small(rows.groupBy(*LOAD).agg(F.min("_ingested_at").alias("arrived")).select("arrived", *LOAD)),
+    )
+    month_rows: Counter[str] = Counter()
+    for _, month, run_id in sorted(loads):
+        commit = table.publish(staged[month, run_id], Run(run_id), removed_rows=month_rows[month])
+        month_rows[month] = commit.added_rows
     return table.log.count()

@@ -1,23 +1,22 @@
-"""Late corrections: merge them into silver and restate the revenue that was already published."""
+"""Merge late corrections into silver: update, insert and delete trips by their natural key."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
 from terrace.functions.months import well_formed
+from terrace.operators.bounded import MAX_BROADCAST_ROWS, distinct_labels, rows_per_label
 from terrace.operators.changes import DELETED, EFFECT, INSERTED, KEPT, UPDATED, apply_changes, surviving_rows
 from terrace.operators.dedup import keep_best
-from terrace.operators.joins import broadcast_if_small, distinct_labels, join_null_safe
+from terrace.operators.joins import split_by_keys
 from terrace.operators.rules import Rules, rejected_rows, valid_rows
-from terrace.plans.run import Run, side_by_side
-from terrace.reports.marts import ZONE_MONTH, zone_revenue
-from terrace.sources.scratch import materialize
+from terrace.run import Run, side_by_side
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
 from terrace.trips import MONTH, MONTHLY_TRIP_KEY, TRIP_VALUES, trip_rules
 
@@ -28,22 +27,22 @@ LEDGER_TABLE, REJECTS_TABLE = "corrections_ledger", "corrections_rejected"
 # The _source_uri of a trip that no file delivered.
 CORRECTION_SOURCE = "terrace:correction"
 
+# Of several changes to a trip the one that was made last wins, whenever it was delivered.
 _CHANGE_ORDER = ("changed_at", "change_id")
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did to silver, and how many new changes it set aside."""
+    """What a merge did to silver, the months in which it did so, and how many new changes it set aside."""
 
     inserted: int = 0
     updated: int = 0
     deleted: int = 0
-    months: Sequence[str] = ()
+    months: list[str] = field(default_factory=list)
     set_aside: int = 0
 
-
-def _is_delete() -> Column:
-    return F.col("change_kind") == "delete"
+    def __add__(self, other: Merge) -> Merge:
+        return Merge(**{name: value + getattr(other, name) for name, value in vars(self).items()})
 
 
 def change_rules(changes: DataFrame) -> Rules:
@@ -63,21 +62,27 @@ def counting_changes(changes: DataFrame) -> DataFrame:
 
 
 def winning_changes(counting: DataFrame) -> DataFrame:
-    """Per trip the change that was made last, whenever it was delivered."""
+    """The one change per trip that decides what becomes of it."""
     return keep_best(counting, MONTHLY_TRIP_KEY, _CHANGE_ORDER)
 
 
-def _merged(silver: DataFrame, winners: DataFrame, run: Run) -> DataFrame:
+def with_corrections(silver: DataFrame, winners: DataFrame, run: Run) -> DataFrame:
+    """:func:`terrace.operators.changes.apply_changes` for trips. An inserted trip gets the lineage of ``run``."""
     run_id, clock = F.lit(run.run_id), wall_clock(run.clock)
-    lineage = {
-        "_source_uri": F.lit(CORRECTION_SOURCE),
-        "_run_id": run_id,
-        "_ingested_at": clock,
-        "_silver_run_id": run_id,
-        "_silver_at": clock,
-    }
-    sets = (*TRIP_VALUES, "change_id")
-    return apply_changes(silver, winners, MONTHLY_TRIP_KEY, sets=sets, deletes=_is_delete(), defaults=lineage)
+    return apply_changes(
+        silver,
+        winners,
+        MONTHLY_TRIP_KEY,
+        sets=(*TRIP_VALUES, "change_id"),
+        deletes=F.col("change_kind") == "delete",
+        defaults={
+            "_source_uri": F.lit(CORRECTION_SOURCE),
+            "_run_id": run_id,
+            "_ingested_at": clock,
+            "_silver_run_id": run_id,
+            "_silver_at": clock,
+        },
+    )
 
 
 def _set_aside(warehouse: Warehouse, changes: DataFrame, run: Run) -> int:
@@ -86,7 +91,7 @@ def _set_aside(warehouse: Warehouse, changes: DataFrame, run: Run) -> int:
     rejected = rejected_rows(changes, change_rules(changes)).distinct()
     if rejects.exists():
         rejected = rejected.join(rejects.read(), "change_id", "left_anti")
-    return rejects.append(rejected, run.run_id).added_rows
+    return rejects.append(rejected, run).added_rows
 
 
 def _enter_in_ledger(warehouse: Warehouse, changes: DataFrame, run: Run) -> list[str]:
@@ -95,47 +100,59 @@ def _enter_in_ledger(warehouse: Warehouse, changes: DataFrame, run: Run) -> list
     months = distinct_labels(counting, MONTH)
     if months:
         ledger = warehouse.table(LEDGER_TABLE)
-        base = ledger.log.latest()
-        known = counting if base is None else counting.unionByName(ledger.read(months, at=base))
-        ledger.replace(winning_changes(known), months, run.run_id, based_on=base)
+        base = ledger.log.count()
+        known = counting.unionByName(ledger.read(months)) if ledger.exists() else counting
+        ledger.replace(winning_changes(known), months, run, based_on=base)
     return months
 
 
-def apply_ledger(warehouse: Warehouse, months: Sequence[str], run: Run | None = None) -> Merge:
-    """Bring ``months`` of silver in line with all corrections known so far.
-
-    Only months in which a row changes are replaced. Run this after promoting a corrected month
-    again, since promotion starts over from bronze.
-    """
-    if not months:
-        return Merge()
-    run = run or Run()
-    silver = warehouse.silver
-    base = silver.head()
-    merged = _merged(silver.read(months, at=base), warehouse.table(LEDGER_TABLE).read(months), run)
+def _merge_months(warehouse: Warehouse, months: list[str], change_count: int, run: Run) -> Merge:
+    """Rewrite ``months`` with their ledger entries in one job, and publish those in which a row changed."""
+    silver, winners = warehouse.silver, warehouse.table(LEDGER_TABLE).read(months)
+    base = silver.log.count()
+    stored = split_by_keys(silver.read(months), winners, MONTHLY_TRIP_KEY, change_count, MAX_BROADCAST_ROWS)
+    merged = with_corrections(stored.touched, winners, run)
     if len(months) > 1:
         merged = merged.hint("rebalance", MONTH)
 
     # Counted in the writing tasks, where Spark does not count a retry twice.
     effect, effects = F.col(EFFECT), Observation()
-    counted = merged.observe(
+    merged = merged.observe(
         effects,
         *(F.count_if(effect == name).alias(name) for name in (INSERTED, UPDATED, DELETED)),
         F.sort_array(F.collect_set(F.when(effect != KEPT, F.col(MONTH)))).alias("months"),
     )
-    staged = silver.stage(surviving_rows(counted), partitions=months, widen=True)
+    rows = surviving_rows(merged).unionByName(stored.untouched, allowMissingColumns=True)
+    staged = silver.stage(rows, months, widen=True)
     merge = Merge(**effects.get)
     if merge.months:
-        silver.publish(staged.only(merge.months), run.run_id, replacing=merge.months, based_on=base)
+        silver.publish(staged.only(merge.months), run, based_on=base)
     return merge
 
 
+def apply_ledger(warehouse: Warehouse, months: Collection[str], run: Run | None = None) -> Merge:
+    """Bring ``months`` of silver in line with all corrections known so far.
+
+    Promotion starts over from bronze, so this also follows whenever a month is promoted again. Few
+    changes are merged in one job that shuffles only the trips they name; many, a month at a time.
+    """
+    ledger = warehouse.table(LEDGER_TABLE)
+    change_counts = rows_per_label(ledger.read(months), MONTH) if ledger.exists() else None
+    if not change_counts:
+        return Merge()
+    run = run or Run()
+    if change_counts.total() <= MAX_BROADCAST_ROWS:
+        return _merge_months(warehouse, list(change_counts), change_counts.total(), run)
+    merges = (_merge_months(warehouse, [month], count, run) for month, count in sorted(change_counts.items()))
+    return sum(merges, Merge())
+
+
 def merge_corrections(warehouse: Warehouse, changes: DataFrame, run: Run | None = None) -> Merge:
-    """Update, insert and delete silver trips by their natural key.
+    """Apply a delivery of changes to silver, which gains the column ``change_id``.
 
     A ledger remembers the winning change per trip, so an old change that is delivered late never
     undoes a newer one, not even a delete. Every step can be repeated: merging the same changes
-    again, or after a failure halfway, changes nothing twice. Silver gains the column ``change_id``.
+    again, or after a failure halfway, changes nothing twice.
     """
     run = run or Run()
     set_aside, merge = side_by_side(
@@ -153,47 +170,3 @@ def corrected_trips(warehouse: Warehouse) -> DataFrame:
     silver = warehouse.silver.read()
     change_id = F.col("change_id") if "change_id" in silver.columns else F.lit(None).cast("bigint")
     return silver.select(*MONTHLY_TRIP_KEY, *TRIP_VALUES, change_id.alias("change_id"))
-
-
-def restate_revenue(
-    warehouse: Warehouse, changes: DataFrame, run: Run | None = None, *, silver: DataFrame | None = None
-) -> DataFrame:
-    """Recompute the revenue mart for the zone-months that ``changes`` touch, and for no others.
-
-    Silver itself is not written, and may or may not hold the changes yet. A group that is left
-    without trips disappears. Returns the groups whose published figures changed.
-    """
-    run = run or Run()
-    counting = counting_changes(changes)
-    groups = materialize(counting.select(*ZONE_MONTH).distinct())
-    months, touched = distinct_labels(groups, MONTH), broadcast_if_small(groups)
-    ledger = warehouse.table(LEDGER_TABLE)
-    if ledger.exists():
-        counting = counting.unionByName(join_null_safe(ledger.read(months), touched, ZONE_MONTH, "left_semi"))
-
-    silver = warehouse.silver.read(months) if silver is None else silver.where(F.col(MONTH).isin(months))
-    affected = join_null_safe(silver, touched, ZONE_MONTH, "left_semi")
-    recomputed = zone_revenue(surviving_rows(_merged(affected, winning_changes(counting), run)))
-
-    mart = warehouse.revenue
-    base = mart.head()
-    before = mart.read(months, at=base)
-    if months:
-        unaffected = join_null_safe(before, touched, ZONE_MONTH, "left_anti")
-        mart.replace(unaffected.unionByName(recomputed), months, run.run_id, based_on=base, rebalance=True)
-    return changed_figures(before, mart.read(months))
-
-
-def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The zone-months whose trips or revenue differ between two states of the revenue mart."""
-
-    def figures(mart: DataFrame, when: str) -> DataFrame:
-        return mart.select(*ZONE_MONTH, "trip_count", "total_revenue").toDF(
-            *ZONE_MONTH, f"trips_{when}", f"revenue_{when}"
-        )
-
-    both = join_null_safe(figures(before, "before"), figures(after, "after"), ZONE_MONTH, "full")
-    names = ("trips_before", "trips_after", "revenue_before", "revenue_after")
-    return both.select(*ZONE_MONTH, *(F.coalesce(name, F.lit(0)).alias(name) for name in names)).where(
-        (F.col("trips_before") != F.col("trips_after")) | (F.col("revenue_before") != F.col("revenue_after"))
-    )

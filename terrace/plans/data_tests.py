@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.operators.bounded import collect_small
 from terrace.operators.gate import Check, GateError, Violation, evaluate, row_check
-from terrace.operators.joins import collect_small
 from terrace.sources.scratch import materialize
 from terrace.sources.warehouse import Warehouse
 from terrace.trips import MONTH, ZONE

@@ -7,11 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.months import month_number, require_month, well_formed
-from terrace.plans.run import Run
-from terrace.reports.marts import DURATION_LEVELS, ZONE_MONTH
+from terrace.functions.months import month_number, require_months, well_formed
+from terrace.reports.marts import DURATION_LEVELS
+from terrace.run import Run
 from terrace.sources.warehouse import Warehouse
-from terrace.trips import MONTH, ZONE, duration_tenths
+from terrace.trips import MONTH, ZONE, ZONE_MONTH, duration_tenths
 
 SUMMARY_TABLE = "duration_summaries"
 
@@ -30,7 +30,7 @@ def store_duration_summaries(
 
     Given ``months`` are replaced alone; without them the table is rebuilt from all well-formed ones.
     """
-    months = None if months is None else [require_month(month) for month in months]
+    months = None if months is None else require_months(months)
     run = run or Run()
     trips = warehouse.silver.read(months) if silver is None else silver
     trips = trips.where(well_formed(F.col(MONTH)) if months is None else F.col(MONTH).isin(months))
@@ -39,7 +39,7 @@ def store_duration_summaries(
         F.kll_sketch_agg_double(duration_tenths() / 10, _SKETCH_WIDTH).alias("minutes"),
     )
     table = warehouse.table(SUMMARY_TABLE)
-    commit = table.rebuild(summaries, run.run_id) if months is None else table.replace(summaries, months, run.run_id)
+    commit = table.rebuild(summaries, run) if months is None else table.replace(summaries, months, run)
     return commit.added_rows
 
 

@@ -7,15 +7,15 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from terrace.functions.months import require_month
-from terrace.plans.run import Run, side_by_side
-from terrace.reports.marts import both_marts, staging_trips, zone_durations, zone_revenue
+from terrace.functions.months import require_months
+from terrace.functions.values import quoted
+from terrace.reports.marts import STAGING_COLUMNS, both_marts, staging_trips, zone_durations, zone_revenue
+from terrace.run import Run, side_by_side
 from terrace.sources import schemas
 from terrace.sources.literals import empty_frame
 from terrace.sources.warehouse import Warehouse
-from terrace.trips import MONTH
+from terrace.trips import in_months
 
 logger = logging.getLogger(__name__)
 
@@ -31,18 +31,18 @@ class MartRows:
 
 
 def _publish_marts(warehouse: Warehouse, trips: DataFrame, months: list[str] | None, run: Run) -> MartRows:
-    """Write both marts before publishing either, so that a failure leaves them in step."""
-    how = {"fresh": True} if months is None else {"partitions": months}
+    """Write both marts before publishing either, so that a failed write leaves them in step."""
     revenue, durations = side_by_side(
         warehouse.spark,
-        lambda: warehouse.revenue.stage(zone_revenue(trips), **how),
-        lambda: warehouse.durations.stage(zone_durations(trips), **how),
+        lambda: warehouse.revenue.stage(zone_revenue(trips), months),
+        lambda: warehouse.durations.stage(zone_durations(trips), months),
     )
-    marks = run.progress(months or ())
-    warehouse.revenue.publish(revenue, run.run_id, replacing=months, marks=marks)
-    warehouse.durations.publish(durations, run.run_id, replacing=months, marks=marks)
-    logger.info("run %s wrote %d revenue and %d duration rows", run.run_id, revenue.rows, durations.rows)
-    return MartRows(revenue.rows, durations.rows)
+    rows = MartRows(
+        revenue=warehouse.revenue.publish(revenue, run).added_rows,
+        durations=warehouse.durations.publish(durations, run).added_rows,
+    )
+    logger.info("run %s wrote %d revenue and %d duration rows", run.run_id, rows.revenue, rows.durations)
+    return rows
 
 
 def build_gold(
@@ -52,22 +52,31 @@ def build_gold(
 
     :param silver: trips to use in place of the warehouse's own silver table.
     """
-    months = sorted({require_month(month) for month in months})
+    months = require_months(months)
     if not months:
         return MartRows(0, 0)
-    trips = warehouse.silver.read(months) if silver is None else silver.where(F.col(MONTH).isin(months))
+    trips = warehouse.silver.read(months) if silver is None else in_months(silver, months)
     return _publish_marts(warehouse, trips, months, run or Run())
 
 
-def publish_staging_view(silver: DataFrame, name: str = STAGING_VIEW) -> DataFrame:
-    """Publish the trip-level view under ``name``, replacing an earlier one. It stores no rows."""
-    staging_trips(silver).createOrReplaceTempView(name)
-    return silver.sparkSession.table(name)
+def publish_staging_view(warehouse: Warehouse) -> DataFrame:
+    """Publish the trip-level view over silver in the catalog, replacing an earlier one. It stores no rows."""
+    view = f"{quoted(warehouse.namespace)}.{STAGING_VIEW}"
+    warehouse.spark.sql(
+        f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(STAGING_COLUMNS)} FROM {warehouse.silver.entry.identifier}"
+    )
+    return warehouse.spark.table(view)
+
+
+def publish_session_view(silver: DataFrame) -> DataFrame:
+    """Publish the same view for this session alone, over silver rows that are in no warehouse."""
+    staging_trips(silver).createOrReplaceTempView(STAGING_VIEW)
+    return silver.sparkSession.table(STAGING_VIEW)
 
 
 def rebuild_marts(warehouse: Warehouse, run: Run | None = None, *, silver: DataFrame | None = None) -> MartRows:
     """Publish the staging view and rebuild both gold tables from it, discarding what they held."""
-    staging = publish_staging_view(warehouse.silver.read() if silver is None else silver)
+    staging = publish_staging_view(warehouse) if silver is None else publish_session_view(silver)
     return _publish_marts(warehouse, staging, None, run or Run())
 
 

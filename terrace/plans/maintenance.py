@@ -5,18 +5,19 @@ from __future__ import annotations
 import logging
 import math
 from datetime import datetime
-from itertools import accumulate
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
 from terrace.functions.values import row_hash
-from terrace.operators.joins import collect_small, distinct_labels, join_null_safe
-from terrace.plans.run import Run, side_by_side
-from terrace.sources.commit_log import Layout
-from terrace.sources.literals import literal_frame
-from terrace.sources.table import FILE, POSITION, Table, partition_label
+from terrace.operators.bounded import collect_small, distinct_labels
+from terrace.run import Run, side_by_side
+from terrace.sources.catalog import Layout
+from terrace.sources.listing import live_files
+from terrace.sources.staging import Staged
+from terrace.sources.table import LayoutError, Table
 from terrace.sources.warehouse import Warehouse
 from terrace.trips import MONTH
 
@@ -24,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Neighbouring rows of a file are moved and compared in blocks of this many.
+# The order of a file is checked in blocks of this many neighbouring rows.
 _BLOCK_ROWS = 4096
 
 
@@ -32,60 +33,60 @@ class VerificationError(RuntimeError):
     """Rewritten files do not hold the rows that they should. Nothing was published."""
 
 
-def _fingerprints(rows: DataFrame, layout: Layout) -> set[tuple]:
-    """Per partition, the number of rows and an order-independent sum of their hashes."""
-    content = F.sum(row_hash(rows.columns).cast("decimal(38,0)"))
-    return set(map(tuple, collect_small(rows.groupBy(partition_label(layout)).agg(F.count("*"), content))))
+def _fingerprint(rows: DataFrame) -> Row:
+    """The number of rows and an order-independent sum of their hashes."""
+    return rows.agg(F.count("*"), F.sum(row_hash(rows.columns).cast("decimal(38,0)"))).first()
 
 
-def _rewrite_into(table: Table, file_counts: dict[str | None, int], run: Run) -> None:
-    """Rewrite each given partition into that many files, one per task, and verify it."""
-    base = table.head()
-    partitions, counts = list(file_counts), list(file_counts.values())
-    tasks = literal_frame(
-        table.spark,
-        list(zip(partitions, accumulate(counts, initial=0), counts)),
-        "_label string, _first_task int, _tasks int",
-    )
-    rows = table.read(partitions, at=base, positions=True).withColumn("_label", partition_label(base.layout))
-    # A row's place decides its task. Unlike its values, that spreads even identical rows evenly,
-    # and unlike a random number it is the same when a lost task runs again.
-    block = F.xxhash64(FILE, F.floor(F.col(POSITION) / _BLOCK_ROWS))
-    task = (F.col("_first_task") + F.pmod(block, F.col("_tasks"))).cast("int")
-    spread = join_null_safe(rows, F.broadcast(tasks), ["_label"]).repartitionById(sum(counts), task)
+def _repack(table: Table, partitions: list[str | None] | None, files: int) -> Staged:
+    """Stage the same rows in fewer files. Tasks take over whole input files, so nothing is shuffled."""
+    stored = table.read(partitions)
+    staged = table.stage(stored.coalesce(files), partitions)
+    if _fingerprint(staged.read()) != _fingerprint(stored):
+        raise VerificationError(f"compacting {partitions or 'all'} of {table.name} would change rows")
+    return staged
 
-    staged, expected = side_by_side(
-        table.spark,
-        lambda: table.stage(spread.to(base.schema)),
-        lambda: _fingerprints(table.read(partitions, at=base), base.layout),
-    )
-    if _fingerprints(table.read(at=staged), base.layout) != expected:
-        raise VerificationError(f"compacting {partitions} of {table.location} would change rows")
-    table.publish(staged, run.run_id, replacing=partitions, based_on=base)
+
+def _crowded_partitions(table: Table, target_bytes: int) -> dict[str | None, int]:
+    """The partitions whose files average under half of ``target_bytes``, and the files that would do."""
+    sizes = collect_small(live_files(table).groupBy("partition").agg(F.count("*"), F.sum("length")))
+    return {
+        partition: math.ceil(size / target_bytes)
+        for partition, files, size in sizes
+        if files > math.ceil(2 * size / target_bytes)
+    }
 
 
 def compact(table: Table, run: Run | None = None, target_bytes: int = TARGET_FILE_BYTES) -> list[str | None]:
-    """Rewrite the partitions whose files average under half of ``target_bytes``, and return them.
+    """Rewrite the partitions that have too many small files, and return them.
 
-    The new files replace the old ones in one commit and only after their rows have been verified, so
+    A partition switches to its new files in one step and only after their rows have been verified, so
     an interruption loses and doubles nothing. Compacting again rewrites nothing.
     """
     run = run or Run()
+    definition = table.definition()
+    if definition.layout.partition_by and not definition.replaceable_by:
+        raise LayoutError(f"the partitions of {table.name} cannot be replaced one by one")
+
+    def repack(partition: str | None, files: int) -> Staged:
+        return _repack(table, [partition] if definition.replaceable_by else None, files)
+
+    # Merged files compress better, so a partition may fit into still fewer after a first pass.
     rewritten: dict[str | None, int] = {}
     while True:
-        sizes = table.files().groupBy(partition_label(table.head().layout)).agg(F.count("*"), F.sum("length"))
-        # Merged files compress better, so a partition may fit into still fewer after a first pass.
+        base = table.log.count()
         crowded = {
-            partition: wanted
-            for partition, files, size in collect_small(sizes)
-            if files > math.ceil(2 * size / target_bytes)
-            and (wanted := math.ceil(size / target_bytes)) < rewritten.get(partition, files)
+            partition: files
+            for partition, files in _crowded_partitions(table, target_bytes).items()
+            if files < rewritten.get(partition, math.inf)
         }
         if not crowded:
-            logger.info("run %s compacted %s of %s", run.run_id, list(rewritten), table.location)
-            return sorted(rewritten, key=str)
-        _rewrite_into(table, crowded, run)
+            break
+        for staged in side_by_side(table.spark, *(partial(repack, *entry) for entry in crowded.items())):
+            table.publish(staged, run, based_on=base, removed_rows=staged.written.rows)
         rewritten |= crowded
+    logger.info("run %s compacted %d partition(s) of %s", run.run_id, len(rewritten), table.name)
+    return sorted(rewritten, key=str)
 
 
 def roll_back_bronze(warehouse: Warehouse, to: datetime, run: Run | None = None) -> list[str]:
@@ -96,11 +97,11 @@ def roll_back_bronze(warehouse: Warehouse, to: datetime, run: Run | None = None)
     """
     run = run or Run()
     bronze = warehouse.bronze
-    base = bronze.head()
+    base = bronze.log.count()
     later = F.col("_ingested_at") > wall_clock(to)
-    months = distinct_labels(bronze.read(at=base).where(later), MONTH)
+    months = distinct_labels(bronze.read().where(later), MONTH)
     if months:
-        bronze.replace(bronze.read(months, at=base).where(~later), months, run.run_id, based_on=base)
+        bronze.replace(bronze.read(months).where(~later), months, run, based_on=base)
     logger.info("run %s rolled bronze back to %s; promote %s again", run.run_id, to, months)
     return months
 
@@ -111,16 +112,19 @@ def change_layout(table: Table, rows: DataFrame, layout: Layout, run: Run | None
     ``rows`` may be read from the table itself. Readers are switched over only once the written files
     are known to hold as many rows per partition as ``rows`` does.
     """
-    run = run or Run()
-    base = table.log.latest()
+
+    def rows_per_partition(frame: DataFrame) -> set[Row]:
+        return set(collect_small(frame.groupBy(*layout.partition_by).count()))
+
+    base = table.log.count()
     staged, expected = side_by_side(
         table.spark,
-        lambda: table.stage(rows, fresh=True, layout=layout, rebalance=True),
-        lambda: dict(collect_small(rows.groupBy(partition_label(layout)).count())),
+        lambda: table.stage(rows, partitions=None, layout=layout, rebalance=True),
+        lambda: rows_per_partition(rows),
     )
-    if {part.partition: part.rows for part in staged.parts} != expected:
-        raise VerificationError(f"the new layout of {table.location} would change its row counts")
-    return table.publish(staged, run.run_id, replacing=None, based_on=base).added_rows
+    if rows_per_partition(staged.read()) != expected:
+        raise VerificationError(f"the new layout of {table.name} would change its row counts")
+    return table.publish(staged, run or Run(), based_on=base).added_rows
 
 
 def with_order_breaks(table: Table) -> DataFrame:
@@ -129,15 +133,16 @@ def with_order_breaks(table: Table) -> DataFrame:
     ``out_of_order`` is false throughout if all files keep the table's sort order. Files are read in
     blocks that overlap by one row, so a large file does not go through one task.
     """
-    layout = table.head().layout
+    layout = table.definition().layout
     columns = list(dict.fromkeys([*layout.partition_by, *layout.sort_by]))
-    own_block, next_block = (F.floor((F.col(POSITION) + step) / _BLOCK_ROWS) for step in (0, 1))
-    blocks = F.explode(F.sequence(own_block, next_block)).alias("_block")
+    placed = table.read().select(
+        *columns, F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_position")
+    )
+    own_block, next_block = (F.floor((F.col("_position") + step) / _BLOCK_ROWS) for step in (0, 1))
     sort_key = F.struct(*layout.sort_by)
-    predecessor = F.lag(sort_key).over(Window.partitionBy(FILE, "_block").orderBy(POSITION))
+    predecessor = F.lag(sort_key).over(Window.partitionBy("_file", "_block").orderBy("_position"))
     return (
-        table.read(positions=True)
-        .select(*columns, F.xxhash64(FILE).alias(FILE), POSITION, blocks)
+        placed.withColumn("_block", F.explode(F.sequence(own_block, next_block)))
         .withColumn("out_of_order", (sort_key < predecessor).eqNullSafe(True))
         .where(F.col("_block") == own_block)
         .select(*columns, "out_of_order")

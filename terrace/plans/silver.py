@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
-from terrace.functions.months import is_month, require_month
+from terrace.functions.months import is_month, require_months
+from terrace.operators.bounded import collect_small, rows_per_label
 from terrace.operators.dedup import keep_best
 from terrace.operators.gate import GateError, errors_by_group, evaluate
-from terrace.operators.joins import collect_small
 from terrace.operators.rules import rejected_rows, valid_rows
-from terrace.plans.run import Run, side_by_side
+from terrace.run import Run, side_by_side
 from terrace.sources.literals import literal_frame
 from terrace.sources.warehouse import Warehouse
-from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, silver_checks, trip_rules, valid_trips
+from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, in_months, silver_checks, trip_rules, valid_trips
 
 logger = logging.getLogger(__name__)
 
 VALID_TABLE, QUARANTINE_TABLE = "trips_valid", "trips_quarantine"
 
+# A month of this many rows fills good-sized files by itself.
+LARGE_MONTH_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Promotion:
@@ -61,6 +64,19 @@ def to_silver(bronze: DataFrame, run: Run) -> DataFrame:
     return with_silver_lineage(keep_best(valid_trips(bronze), MONTHLY_TRIP_KEY, SURVIVOR_ORDER), run)
 
 
+def _one_month_per_task(cleaned: DataFrame, month_rows: Mapping[str, int]) -> DataFrame:
+    """The given months of ``cleaned``, so arranged that a task does not write a small file for each of them.
+
+    Deduplication scatters a month over all tasks. A large month therefore gets a shuffle to itself:
+    its filter is pushed down to the scan. Only the small ones share one and are gathered again.
+    """
+    large = [month for month, rows in month_rows.items() if rows >= LARGE_MONTH_ROWS]
+    small = [month for month in month_rows if month not in large]
+    shares = [in_months(cleaned, [month]) for month in large]
+    rest = in_months(cleaned, small)
+    return reduce(DataFrame.union, shares, rest.hint("rebalance", MONTH) if len(small) > 1 else rest)
+
+
 def promote_months(
     warehouse: Warehouse,
     months: Iterable[str] | None = None,
@@ -76,36 +92,29 @@ def promote_months(
 
     :param bronze: rows to promote in place of the warehouse's own bronze table.
     """
-    months = None if months is None else sorted({require_month(month) for month in months})
+    months = None if months is None else require_months(months)
     if months == []:
         return []
     run = run or Run()
-    if bronze is None:
-        bronze, bronze_rows = warehouse.bronze.read(months), warehouse.bronze.row_counts()
-    else:
-        wanted = bronze if months is None else bronze.where(F.col(MONTH).isin(months))
-        bronze_rows = Counter(dict(collect_small(wanted.groupBy(MONTH).count())))
+    bronze = warehouse.bronze.read(months) if bronze is None else in_months(bronze, months)
+    bronze_rows = rows_per_label(bronze, MONTH)
     months = months or sorted(filter(is_month, bronze_rows))
 
-    silver = warehouse.silver
-    cleaned = to_silver(bronze.where(F.col(MONTH).isin(months)), run)
-    staged = silver.stage(cleaned, partitions=months, rebalance=len(months) > 1, widen=True)
-    outcomes = evaluate(silver.read(at=staged), silver_checks(run.clock), by=MONTH, expected=months)
+    cleaned = _one_month_per_task(to_silver(bronze, run), {month: bronze_rows[month] for month in months})
+    staged = warehouse.silver.stage(cleaned, months, widen=True)
+    empty_months = [month for month in months if month not in staged.written.partitions]
+    outcomes = collect_small(evaluate(staged.read(), silver_checks(run.clock), by=MONTH, expected=empty_months))
     errors = errors_by_group(outcomes, MONTH)
 
     if errors:
         _record_violations(warehouse, errors, run)
-    passed = [month for month in months if month not in errors]
-    if passed:
-        silver.publish(staged.only(passed), run.run_id, replacing=passed, marks=run.progress(passed))
-
-    promotions = [Promotion(m, bronze_rows[m], staged.only([m]).rows, errors.get(m)) for m in months]
-    for done in promotions:
-        logger.info("%s: %d rows (%.1f%%) are invalid or repeated", done.month, done.dropped_rows, done.dropped_pct)
-        if done.published:
-            logger.info("%s: run %s wrote %d rows to silver", done.month, run.run_id, done.kept_rows)
-        else:
-            logger.warning("%s", done.error)
+    if passed := [month for month in months if month not in errors]:
+        warehouse.silver.publish(staged.only(passed), run)
+
+    kept_rows = {outcome[MONTH]: outcome.total_rows for outcome in outcomes}
+    promotions = [Promotion(month, bronze_rows[month], kept_rows[month], errors.get(month)) for month in months]
+    for promotion in promotions:
+        _log(promotion, run)
     return promotions
 
 
@@ -119,11 +128,20 @@ def promote_month(
     return promotion
 
 
+def _log(promotion: Promotion, run: Run) -> None:
+    month = promotion.month
+    logger.info("%s: %d rows (%.1f%%) are invalid or repeated", month, promotion.dropped_rows, promotion.dropped_pct)
+    if promotion.published:
+        logger.info("%s: run %s wrote %d rows to silver", month, run.run_id, promotion.kept_rows)
+    else:
+        logger.warning("%s", promotion.error)
+
+
 def _record_violations(warehouse: Warehouse, errors: dict[str, GateError], run: Run) -> None:
     found = [(month, *violation) for month, error in errors.items() for violation in error.violations]
-    rows = literal_frame(warehouse.spark, found, f"{MONTH} string, check_name string, detail string")
+    rows = literal_frame(warehouse.spark, found, f"{MONTH} string, check_name string, detail string").coalesce(1)
     stamped = rows.withColumns({"run_id": F.lit(run.run_id), "checked_at": wall_clock(run.clock)})
-    warehouse.violations.append(stamped, run.run_id, marks=run.progress(errors))
+    warehouse.violations.append(stamped, run)
 
 
 def quarantine_invalid_rows(
@@ -139,10 +157,12 @@ def quarantine_invalid_rows(
     valid, quarantine = warehouse.table(VALID_TABLE), warehouse.table(QUARANTINE_TABLE)
     accepted, rejected = side_by_side(
         warehouse.spark,
-        lambda: valid.stage(valid_rows(bronze, rules), fresh=True),
-        lambda: quarantine.stage(rejected_rows(bronze, rules), fresh=True),
+        lambda: valid.stage(valid_rows(bronze, rules), partitions=None),
+        lambda: quarantine.stage(rejected_rows(bronze, rules), partitions=None, rebalance=True),
     )
-    valid.publish(accepted, run.run_id, replacing=None)
-    quarantine.publish(rejected, run.run_id, replacing=None)
-    logger.info("run %s found %d valid rows and quarantined %d", run.run_id, accepted.rows, rejected.rows)
-    return {VALID_TABLE: accepted.rows, QUARANTINE_TABLE: rejected.rows}
+    rows = {
+        VALID_TABLE: valid.publish(accepted, run).added_rows,
+        QUARANTINE_TABLE: quarantine.publish(rejected, run).added_rows,
+    }
+    logger.info("run %s split bronze into %s", run.run_id, rows)
+    return rows

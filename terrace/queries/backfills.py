@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.months import is_month
+from terrace.operators.bounded import distinct_labels, rows_per_label
 from terrace.operators.gate import GateError
-from terrace.operators.joins import distinct_labels
-from terrace.plans import backfill as jobs
+from terrace.plans import backfill, refresh
 from terrace.plans.gold import read_marts
 from terrace.queries.sandbox import FIRST_RUN, SECOND_RUN, landed, sandbox
 from terrace.sources.exports import Exports
 from terrace.sources.literals import literal_frame
+from terrace.sources.warehouse import Warehouse
 from terrace.trips import MONTH, SOURCE_MONTH
 
 
-def run_month_end_to_end(spark: SparkSession, data_dir: str, *, month: str = jobs.DEFAULT_MONTH) -> DataFrame:
+def run_month_end_to_end(spark: SparkSession, data_dir: str, *, month: str = backfill.DEFAULT_MONTH) -> DataFrame:
     """Take one month from its file to gold and return both marts; they are empty if the gate stopped it."""
     warehouse = sandbox(spark)
     with suppress(GateError):
-        jobs.run_month(warehouse, landed(Exports(spark, data_dir).feed(), [month]), month, FIRST_RUN)
+        backfill.run_month(warehouse, landed(Exports(spark, data_dir).feed(), [month]), month, FIRST_RUN)
     return read_marts(warehouse)
 
 
@@ -31,7 +31,7 @@ def backfill_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every delivered month and return both marts, which hold the months that passed the gate."""
     feed, warehouse = Exports(spark, data_dir).feed(), sandbox(spark)
     months = distinct_labels(feed, SOURCE_MONTH)
-    jobs.backfill(warehouse, landed(feed, months), months, FIRST_RUN)
+    backfill.backfill(warehouse, landed(feed, months), months, FIRST_RUN)
     return read_marts(warehouse)
 
 
@@ -40,20 +40,19 @@ def resume_backfill_after_stop(spark: SparkSession, data_dir: str, *, stop_at: s
     feed, warehouse = Exports(spark, data_dir).feed(), sandbox(spark)
     months = list(filter(is_month, distinct_labels(feed, SOURCE_MONTH)))
     source = landed(feed, months)
-    first, second = (replace(run, backfill="history") for run in (FIRST_RUN, SECOND_RUN))
+    backfill.backfill(warehouse, source, months, FIRST_RUN, name="history", stop_after=(stop_at, backfill.Tier.BRONZE))
 
-    jobs.backfill(warehouse, source, [month for month in months if month <= stop_at], first, through="bronze")
-    jobs.backfill(warehouse, source, [month for month in months if month < stop_at], first)
-    jobs.backfill(warehouse, source, months, second)
-    return jobs.tier_status(warehouse)
+    reopened = Warehouse(spark, warehouse.location, warehouse.namespace)
+    backfill.backfill(reopened, source, months, SECOND_RUN, name="history")
+    return backfill.tier_status(reopened)
 
 
 def refresh_stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the months that got a load after their promotion, with each month's rows before and after."""
     exports = Exports(spark, data_dir)
     warehouse = sandbox(spark, silver=exports.silver())
-    rows_before = warehouse.silver.row_counts()
-    outcomes = jobs.refresh_stale_months(warehouse, FIRST_RUN, bronze=exports.bronze())
+    rows_before = rows_per_label(warehouse.silver.read(), MONTH)
+    outcomes = refresh.refresh_stale_months(warehouse, FIRST_RUN, bronze=exports.bronze())
     report = literal_frame(
         spark,
         [(month, outcome, rows_before[month]) for month, outcome in outcomes.items()],

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.plans.corrections import corrected_trips, merge_corrections, restate_revenue
+from terrace.plans.corrections import corrected_trips, merge_corrections
+from terrace.plans.restatement import restate_revenue
 from terrace.queries.sandbox import FIRST_RUN, SECOND_RUN, sandbox
 from terrace.reports.marts import zone_revenue
 from terrace.sources.exports import Exports
@@ -21,5 +22,5 @@ def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the revenue mart, update it for the corrections, and list the figures that change."""
     exports, warehouse = Exports(spark, data_dir), sandbox(spark)
-    warehouse.revenue.rebuild(zone_revenue(exports.silver()), FIRST_RUN.run_id)
+    warehouse.revenue.rebuild(zone_revenue(exports.silver()), FIRST_RUN)
     return restate_revenue(warehouse, exports.corrections(), SECOND_RUN, silver=exports.silver())

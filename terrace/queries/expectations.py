@@ -22,7 +22,7 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, data_dir: str, *, month: str = "2023-09") -> DataFrame:
     """Train a duration model on the earlier months, store it, and score the trips of ``month`` with it."""
     silver, stored = Exports(spark, data_dir).silver(), sandbox(spark).table("duration_model", UNPARTITIONED)
-    stored.rebuild(travel_times.train_duration_model(silver.where(F.col(MONTH) < month)), FIRST_RUN.run_id)
+    stored.rebuild(travel_times.train_duration_model(silver.where(F.col(MONTH) < month)), FIRST_RUN)
     return silver.where(F.col(MONTH) == month).select(
         *TRIP_KEY,
         duration_minutes().alias("actual_minutes"),

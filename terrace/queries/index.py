@@ -7,7 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.queries import audits, backfills, corrections, expectations, ingestion, marts, promotion, quality, streams, upkeep
+from terrace.queries import (
+    audits,
+    backfills,
+    corrections,
+    expectations,
+    ingestion,
+    marts,
+    promotion,
+    quality,
+    streams,
+    upkeep,
+)
 
 _TOPICS = (ingestion, promotion, backfills, marts, quality, audits, corrections, upkeep, streams, expectations)
 

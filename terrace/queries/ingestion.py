@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from terrace.functions.money import money_sum
 from terrace.functions.months import is_month
+from terrace.operators.bounded import distinct_labels
 from terrace.operators.conform import cast_failures, conformed_name
-from terrace.operators.joins import distinct_labels
 from terrace.operators.profile import filled_counts
 from terrace.operators.schema import compare_schemas
 from terrace.plans.bronze import ingest_month, ingest_months, to_bronze
@@ -67,7 +67,7 @@ def ingest_legacy_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, warehouse = Exports(spark, data_dir).legacy_feed(), sandbox(spark)
     months = list(filter(is_month, distinct_labels(feed, SOURCE_MONTH)))
     ingest_months(warehouse, landed(feed, months), months, FIRST_RUN)
-    warehouse.bronze.create_if_absent(to_bronze(feed.drop(SOURCE_MONTH), "", "", FIRST_RUN).schema, FIRST_RUN.run_id)
+    warehouse.bronze.create_if_absent(to_bronze(feed.drop(SOURCE_MONTH), "", "", FIRST_RUN).schema, FIRST_RUN)
     return warehouse.bronze.read()
 
 
@@ -80,8 +80,8 @@ def append_across_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
     legacy, current = under_bronze_names(exports.legacy_feed()), under_bronze_names(exports.feed())
     table = sandbox(spark).table("trips_all_vintages", UNPARTITIONED)
-    table.append(legacy, FIRST_RUN.run_id)
-    table.append(current, SECOND_RUN.run_id, widen=True)
+    table.append(legacy, FIRST_RUN)
+    table.append(current, SECOND_RUN, widen=True)
 
     difference, name = compare_schemas(legacy.schema, current.schema), F.col("column_name")
     found_in = F.when(name.isin(*difference.missing), "legacy").when(name.isin(*difference.added), "current")

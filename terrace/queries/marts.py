@@ -15,7 +15,7 @@ from terrace.sources.exports import Exports
 
 def staging_trips_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the trip-level view over silver, with each trip's duration, and return its rows."""
-    return gold.publish_staging_view(Exports(spark, data_dir).silver())
+    return gold.publish_session_view(Exports(spark, data_dir).silver())
 
 
 def zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,16 @@
 """The results of :mod:`terrace.queries.promotion` in DuckDB SQL."""
 
-from terrace.queries.sql_fragments import AS_OF, CLEANED_BRONZE, KEY, VALID, VALID_BRONZE, descending, is_month, typed, verdicts
+from terrace.queries.sql_fragments import (
+    AS_OF,
+    CLEANED_BRONZE,
+    KEY,
+    VALID,
+    VALID_BRONZE,
+    descending,
+    is_month,
+    typed,
+    verdicts,
+)
 
 _RULES = {
     "pickup_present": "pickup_ts IS NOT NULL",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.months import month_range
+from terrace.operators.bounded import collect_small
 from terrace.operators.declared_checks import run_declared_checks
 from terrace.operators.gate import GateError, enforce, errors_by_group, evaluate
 from terrace.operators.profile import profile_columns
@@ -16,10 +17,10 @@ from terrace.plans.gold import rebuild_marts
 from terrace.plans.silver import to_silver
 from terrace.queries.sandbox import AS_OF, FIRST_RUN, sandbox
 from terrace.reports import estimates, monitors
-from terrace.reports.marts import ZONE_MONTH, zone_revenue
+from terrace.reports.marts import zone_revenue
 from terrace.sources.exports import Exports
 from terrace.sources.scratch import materialize
-from terrace.trips import MONTH, SOURCE_MONTH, silver_checks
+from terrace.trips import MONTH, SOURCE_MONTH, ZONE_MONTH, in_months, silver_checks
 
 logger = logging.getLogger(__name__)
 
@@ -38,9 +39,9 @@ def gate_violation_report(
     All checks run first; then one error per failing month is logged.
     """
     months = month_range(first_month, last_month)
-    bronze = Exports(spark, data_dir).bronze().where(F.col(MONTH).isin(months))
+    bronze = in_months(Exports(spark, data_dir).bronze(), months)
     outcomes = materialize(evaluate(bronze, silver_checks(AS_OF), by=MONTH, expected=months))
-    for error in errors_by_group(outcomes, MONTH).values():
+    for error in errors_by_group(collect_small(outcomes), MONTH).values():
         logger.warning("%s", error)
     return outcomes.where(~F.col("passed")).select(MONTH, "check_name", "detail")
 

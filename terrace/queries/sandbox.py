@@ -2,31 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+import uuid
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from terrace.functions.months import is_month
-from terrace.plans.run import Run
+from terrace.operators.bounded import collect_small
+from terrace.operators.joins import join_null_safe
+from terrace.run import Run
 from terrace.sources.landing import MonthlyFiles, split_by_month
-from terrace.sources.scratch import scratch_folder
+from terrace.sources.literals import literal_frame
+from terrace.sources.scratch import scratch_folder, scratch_root
 from terrace.sources.warehouse import Warehouse
 
 # Rehearsals run at a fixed time and under fixed ids, so that their results can be compared.
 AS_OF = datetime(2024, 7, 1)
 FIRST_RUN, SECOND_RUN = Run("run-1", AS_OF), Run("run-2", AS_OF)
 
+_FRAGMENT_ROWS = 250_000
+
 
 def sandbox(spark: SparkSession, *, bronze: DataFrame | None = None, silver: DataFrame | None = None) -> Warehouse:
-    """A new warehouse in the scratch space, starting with copies of the given tiers."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "sandbox"))
-    for table, rows in ((warehouse.bronze, bronze), (warehouse.silver, silver)):
-        if rows is not None:
-            table.append(rows, run_id="copy")
+    """A warehouse in the scratch space, under a namespace of its own, with copies of the given tiers."""
+    warehouse = Warehouse(spark, scratch_root(spark), f"sandbox_{uuid.uuid4().hex}")
+    if bronze is not None:
+        warehouse.bronze.append(bronze, Run("copy"))
+    if silver is not None:
+        warehouse.silver.append(silver, Run("copy"))
     return warehouse
 
 
 def landed(feed: DataFrame, months: Iterable[str | None]) -> MonthlyFiles:
     """The well-formed ``months`` of an exported feed, as the monthly files in which they once came."""
     return split_by_month(feed, filter(is_month, months), scratch_folder(feed.sparkSession, "landing"))
+
+
+def in_fragments(export: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal an exported table out so that no task, and hence no file written from it, mixes values of ``by``.
+
+    A large group is spread over many tasks by the rows' places in their files, which stay the same
+    when a lost task runs again.
+    """
+    allotments, task_count = [], 0
+    for *group, rows in collect_small(export.groupBy(*by).count()):
+        tasks = math.ceil(rows / _FRAGMENT_ROWS)
+        allotments.append((*group, task_count, tasks))
+        task_count += tasks
+
+    schema = StructType([export.schema[name] for name in by]).add("_first_task", "integer").add("_tasks", "integer")
+    placed = export.withColumn("_place", F.col("_metadata.row_index"))
+    allotted = join_null_safe(placed, F.broadcast(literal_frame(export.sparkSession, allotments, schema)), by)
+    task = F.col("_first_task") + F.col("_place") % F.col("_tasks")
+    return allotted.repartitionById(max(task_count, 1), task.cast("int")).select(*export.columns)

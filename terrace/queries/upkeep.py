@@ -12,10 +12,12 @@ from terrace.functions.money import exact_total, merge_totals, rounded
 from terrace.plans import maintenance
 from terrace.plans.bronze import publish_loads
 from terrace.plans.expiry import plan_expiry
-from terrace.queries.sandbox import FIRST_RUN, SECOND_RUN, sandbox
+from terrace.queries.sandbox import FIRST_RUN, SECOND_RUN, in_fragments, sandbox
 from terrace.reports import snapshots
-from terrace.sources.commit_log import Layout
+from terrace.sources.catalog import Layout
 from terrace.sources.exports import Exports
+from terrace.sources.listing import live_files
+from terrace.sources.scratch import materialize
 from terrace.trips import MONTH, PICKUP_MONTH, ZONE, pickup_month
 
 
@@ -28,8 +30,8 @@ def append_sorted(spark: SparkSession, data_dir: str, *, split_at: datetime = da
     bronze, warehouse = Exports(spark, data_dir).bronze(), sandbox(spark)
     early = F.col("_ingested_at") < wall_clock(split_at)
     table = warehouse.table("trips_by_zone", Layout(partition_by=(MONTH,), sort_by=(ZONE, "pickup_ts")))
-    table.append(bronze.where(early), FIRST_RUN.run_id)
-    warehouse.table("trips_by_zone", Layout(partition_by=("vendor_id",))).append(bronze.where(~early), SECOND_RUN.run_id)
+    table.append(bronze.where(early), FIRST_RUN)
+    warehouse.table("trips_by_zone", Layout(partition_by=("vendor_id",))).append(bronze.where(~early), SECOND_RUN)
     return (
         maintenance.with_order_breaks(table)
         .groupBy(ZONE, MONTH)
@@ -59,7 +61,7 @@ def commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollback_bronze(spark: SparkSession, data_dir: str, *, to: datetime = datetime(2023, 10, 10)) -> DataFrame:
     """Remove the later loads from a copy of bronze, and show per month what is left and what changed."""
     warehouse = sandbox(spark, bronze=Exports(spark, data_dir).bronze())
-    before = warehouse.bronze.read().groupBy(MONTH).agg(F.count("*").alias("rows_before"))
+    before = materialize(warehouse.bronze.read().groupBy(MONTH).agg(F.count("*").alias("rows_before")))
     changed = maintenance.roll_back_bronze(warehouse, to, FIRST_RUN)
     after = (
         warehouse.bronze.read()
@@ -91,15 +93,16 @@ def repartition_by_pickup_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store bronze as one small append per load and payment type, compact it, and count rows and files."""
-    bronze, table = Exports(spark, data_dir).bronze(), sandbox(spark).bronze
-    table.create_if_absent(bronze.schema, FIRST_RUN.run_id)
-    for fragment in table.stage_each(bronze, by=["_run_id", "payment_type"]).values():
-        table.publish(fragment, FIRST_RUN.run_id)
-
-    files_before = table.files().groupBy(MONTH).agg(F.count("*").alias("files_before"))
-    maintenance.compact(table, SECOND_RUN)
-    files_after = table.files().groupBy(MONTH).agg(F.count("*").alias("files_after"))
+    """Store bronze in small files, one or more per load and payment type, compact it, and count rows and files."""
+    bronze = Exports(spark, data_dir).bronze()
+    table = sandbox(spark, bronze=in_fragments(bronze, by=["_run_id", "payment_type"])).bronze
+
+    def file_counts(name: str) -> DataFrame:
+        return live_files(table).groupBy("partition").count().toDF(MONTH, name)
+
+    files_before = file_counts("files_before")
+    maintenance.compact(table, FIRST_RUN)
+    files_after = file_counts("files_after")
 
     versions = table.read().groupBy(*bronze.columns).count()
     rows = versions.groupBy(MONTH).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))

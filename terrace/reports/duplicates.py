@@ -54,8 +54,8 @@ def resent_trips(trips: DataFrame, seconds: float = 5) -> DataFrame:
     clusters = near_clusters(
         trips.select(*TRIP_KEY),
         by=("vendor_id", *ROUTE),
-        x=epoch_micros(F.col("pickup_ts")),
-        y=epoch_micros(F.col("dropoff_ts")),
+        x=epoch_micros("pickup_ts"),
+        y=epoch_micros("dropoff_ts"),
         reach=round(seconds * MICROS_PER_SECOND),
     )
     first_times = (F.col("first")[name].alias(f"first_{name}") for name in ("pickup_ts", "dropoff_ts"))

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.months import month_number, month_number_of
-from terrace.operators.joins import broadcast_if_small, join_null_safe, times_first
+from terrace.operators.bounded import broadcast_if_small
+from terrace.operators.joins import join_null_safe, times_first
 from terrace.operators.reconcile import compare_bags, in_shared_partitions
-from terrace.reports.marts import ZONE_MONTH
 from terrace.sources.scratch import materialize
-from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SOURCE_MONTH, TRIP_VALUES, under_bronze_names, valid_trips
-
-LOAD = (MONTH, "_run_id")
+from terrace.trips import (
+    LOAD,
+    MONTH,
+    MONTHLY_TRIP_KEY,
+    SOURCE_MONTH,
+    TRIP_VALUES,
+    ZONE_MONTH,
+    under_bronze_names,
+    valid_trips,
+)
 
 
 def redelivery_changes(feed: DataFrame, bronze: DataFrame) -> DataFrame:

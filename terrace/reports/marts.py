@@ -12,15 +12,17 @@ from terrace.functions.months import month_number
 from terrace.operators.dedup import keep_best
 from terrace.operators.joins import join_null_safe
 from terrace.operators.quantiles import exact_quantiles, quantiles_of_counts
-from terrace.trips import MONTH, ROUTE, TRIP_KEY, TRIP_VALUES, ZONE, duration_minutes, duration_tenths
+from terrace.trips import DURATION_MINUTES_SQL, MONTH, ROUTE, TRIP_KEY, TRIP_VALUES, ZONE, ZONE_MONTH, duration_tenths
 
-ZONE_MONTH = (ZONE, MONTH)
 DURATION_LEVELS = {"p50_minutes": 0.50, "p75_minutes": 0.75, "p95_minutes": 0.95}
 
+# The select list of the staging view.
+STAGING_COLUMNS = (*TRIP_KEY, *TRIP_VALUES, MONTH, f"{DURATION_MINUTES_SQL} AS duration_minutes")
+
 
 def staging_trips(silver: DataFrame) -> DataFrame:
     """The columns that analysts need of each trip, with its duration and without lineage."""
-    return silver.select(*TRIP_KEY, *TRIP_VALUES, MONTH, duration_minutes().alias("duration_minutes"))
+    return silver.selectExpr(*STAGING_COLUMNS)
 
 
 def revenue_totals(trips: DataFrame, by: Sequence[str | Column]) -> DataFrame:

@@ -1,60 +1,150 @@
-"""Make a warehouse's tables queryable by name, for SQL users and BI tools that share the metastore.
-
-Each table becomes an external table over all its folders, and a view that admits the published ones.
-Replacing the view moves readers to the newest commit in one step. No rows are copied.
-"""
+"""The DDL that the jobs need. All tables are external, so no statement here touches a data file."""
 
 from __future__ import annotations
 
-import zlib
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql.types import StringType
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StringType, StructType
 
+from terrace.functions.values import quoted
 from terrace.sources.storage import Folder
-from terrace.sources.table import ESCAPE, NULL_FOLDER, WRITE_ID, Table
-from terrace.sources.warehouse import Warehouse
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def register_table(table: Table, namespace: str, name: str) -> None:
-    """Point the view ``namespace.name`` at the table's newest commit, creating whatever is absent."""
-    spark, head = table.spark, table.head()
-    partition_by = ", ".join(map(_quoted, (WRITE_ID, *head.layout.partition_by)))
-    definition = (
-        f"({head.schema.toDDL()}, {WRITE_ID} STRING) USING parquet "
-        f"PARTITIONED BY ({partition_by}) LOCATION {_text(table.data_location)}"
-    )
-    # New columns or a new layout get a new external table, so the old view works until it is replaced.
-    files = f"{_quoted(namespace)}.{_quoted(f'{name}_files_{zlib.crc32(definition.encode()):08x}')}"
-    Folder(spark, table.data_location).create()
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {files} {definition}")
-    spark.catalog.recoverPartitions(files)
-
-    columns = {column: _quoted(column) for column in head.schema.names}
-    folder = f"'{WRITE_ID}=' || {WRITE_ID}"
-    for column in head.layout.partition_by[:1]:
-        label = columns[column]
-        folder += f" || {_text(f'/{column}=')} || coalesce(string({label}), '{NULL_FOLDER}')"
-        if isinstance(head.schema[column].dataType, StringType):
-            columns[column] = f"if(startswith({label}, '{ESCAPE}'), string(unhex(substr({label}, 2))), {label}) AS {label}"
-    published = ", ".join(_text(part.folder) for part in head.parts) or "NULL"
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{_quoted(name)} AS "
-        f"SELECT {', '.join(columns.values())} FROM {files} WHERE {folder} IN ({published})"
-    )
-
-
-def register_warehouse(warehouse: Warehouse) -> list[str]:
-    """Register every table under the warehouse's namespace, and return their names."""
-    names = warehouse.table_names()
-    for name in names:
-        register_table(warehouse.table(name), warehouse.namespace, name)
-    return names
+
+# Table properties. The column order is kept because the catalog moves partition columns to the end.
+COLUMN_ORDER_PROPERTY, SORT_ORDER_PROPERTY = "terrace.columns", "terrace.sort_by"
+
+
+class NameConflictError(ValueError):
+    """The catalog already uses a name for something that does not belong to this warehouse."""
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The columns by which a table is partitioned, and those by which each of its files ascends."""
+
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class Definition:
+    """The columns and layout of the Parquet files in a folder."""
+
+    schema: StructType
+    layout: Layout
+    folder: str
+
+    @property
+    def label_columns(self) -> list[str]:
+        """The partition columns that hold text."""
+        return [name for name in self.layout.partition_by if isinstance(self.schema[name].dataType, StringType)]
+
+    @property
+    def replaceable_by(self) -> str | None:
+        """The column whose partitions can be replaced one by one: the only partition column, if it is text."""
+        return self.label_columns[0] if len(self.layout.partition_by) == len(self.label_columns) == 1 else None
+
+
+def create_namespace(spark: SparkSession, namespace: str, folder: Folder) -> None:
+    """Create a namespace over ``folder`` if it is absent. One that lies elsewhere is refused."""
+    folder.create()
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :folder", {"folder": folder.location})
+    registered = Folder(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
+    if registered.location != folder.location:
+        raise NameConflictError(f"the namespace {namespace} lies at {registered.location}, not {folder.location}")
+
+
+class CatalogEntry:
+    """What the catalog knows of one Parquet table."""
+
+    def __init__(self, spark: SparkSession, namespace: str, name: str):
+        self._spark = spark
+        self._namespace, self._name = namespace, name
+        self.identifier = f"{quoted(namespace)}.{quoted(name)}"
+
+    def exists(self) -> bool:
+        """Tell whether the table is registered. Catalog errors are not mistaken for absence."""
+        return self._spark.catalog.tableExists(self.identifier)
+
+    def definition(self) -> Definition:
+        """The table's columns, in the order in which they were given, its layout and its folder."""
+        details = self._describe()
+        if (details["type"], details.get("provider", "").lower()) != ("EXTERNAL", "parquet"):
+            raise NameConflictError(f"{self.identifier} is not an external Parquet table")
+        column_order, sort_by = (
+            json.loads(details.get("table_properties", {}).get(name, "[]"))
+            for name in (COLUMN_ORDER_PROPERTY, SORT_ORDER_PROPERTY)
+        )
+        columns = self._spark.table(self.identifier).schema
+        return Definition(
+            schema=StructType([columns[name] for name in dict.fromkeys([*column_order, *columns.names])]),
+            layout=Layout(tuple(details.get("partition_columns", ())), tuple(sort_by)),
+            folder=details["location"],
+        )
+
+    def partitions(self) -> list[str]:
+        """The partitions of a partitioned table, spelled like their folders: ``column=value``."""
+        return [row.partition for row in self._spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
+
+    def partition_folder(self, column: str, value: str) -> str:
+        """The folder from which one partition is read."""
+        return self._describe(f"PARTITION ({quoted(column)} = :value)", value=value)["location"]
+
+    def _describe(self, clause: str = "", **arguments: str) -> dict:
+        statement = f"DESCRIBE EXTENDED {self.identifier} {clause} AS JSON"
+        [(details,)] = self._spark.sql(statement, arguments).collect()
+        return json.loads(details)
+
+    def create(self, definition: Definition) -> None:
+        """Register a new table. A partitioned one starts without partitions."""
+        layout = definition.layout
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, layout.partition_by))})" if layout.partition_by else ""
+        Folder(self._spark, definition.folder).create()
+        self._spark.sql(
+            f"""
+            CREATE TABLE {self.identifier} ({definition.schema.toDDL()})
+            USING parquet {partitioning} LOCATION :folder
+            TBLPROPERTIES ('{COLUMN_ORDER_PROPERTY}' = :column_order, '{SORT_ORDER_PROPERTY}' = :sort_order)
+            """,
+            {
+                "folder": definition.folder,
+                "column_order": json.dumps(definition.schema.names),
+                "sort_order": json.dumps(layout.sort_by),
+            },
+        )
+
+    def create_or_replace(self, definition: Definition) -> None:
+        """Register a folder that is already filled. It gets the table's name once all partitions are in."""
+        draft = CatalogEntry(self._spark, self._namespace, f"{self._name}__draft")
+        self._spark.sql(f"DROP TABLE IF EXISTS {draft.identifier}")
+        draft.create(definition)
+        if definition.layout.partition_by:
+            self._spark.catalog.recoverPartitions(draft.identifier)
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        self._spark.sql(f"ALTER TABLE {draft.identifier} RENAME TO {self.identifier}")
+
+    def add_columns(self, columns: StructType) -> None:
+        """Add columns, which are null in the stored rows."""
+        self._spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({columns.toDDL()})")
+
+    def set_folder(self, folder: str) -> None:
+        """Point the table at ``folder``. Existing partitions keep their own."""
+        self._spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION :folder", {"folder": folder})
+
+    def point_partitions(self, column: str, writes: Mapping[str, str]) -> None:
+        """Point each partition value at its subfolder of the given write, adding partitions that are new.
+
+        Each partition changes in one step, so a reader sees all of its old rows or all of its new ones.
+        """
+        known = set(self.partitions())
+        for value, write in writes.items():
+            folder = Folder(self._spark, f"{write}/{column}={value}")
+            folder.create()
+            partition = f"PARTITION ({quoted(column)} = :value)"
+            change = f"{partition} SET" if f"{column}={value}" in known else f"ADD {partition}"
+            self._spark.sql(
+                f"ALTER TABLE {self.identifier} {change} LOCATION :folder", {"value": value, "folder": folder.location}
+            )

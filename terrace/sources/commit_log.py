@@ -1,56 +1,38 @@
-"""The commit log of a table: an append-only JSON table with one row per successful write.
+"""The audit trail of a table: an append-only JSON table with one row per successful write.
 
-Besides the audit figures, a row names the folders that make up the table from then on. A row is a
-file of its own that appears in one step and is never changed.
+A row is a small file of its own that is added after the write has succeeded, and never changed.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from terrace.sources.catalog import Definition, Layout
 from terrace.sources.literals import empty_frame
 from terrace.sources.storage import Folder
 
-_AUDIT_COLUMNS = (
-    "commit_number bigint, kind string, run_id string, committed_at timestamp_ntz, "
-    "partitions array<string>, added_rows bigint, removed_rows bigint, table_rows bigint, "
-    "parts array<struct<partition: string, folder: string, rows: bigint>>"
-)
+CREATE, APPEND, REPLACE, REBUILD = "create", "append", "replace", "rebuild"
 
-Marks = dict[str, str | int]
+_AUDIT_COLUMNS = """
+    commit_number bigint, kind string, run_id string, committed_at timestamp_ntz, partitions array<string>,
+    added_rows bigint, removed_rows bigint, table_rows bigint, notes map<string, string>
+"""
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table in a way that this write would undo."""
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's files are arranged. The first partition column is the unit of replacement."""
-
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-
-
-@dataclass(frozen=True)
-class Part:
-    """The rows that one write put into one partition."""
-
-    partition: str | None
-    folder: str
-    rows: int
+    """Another job has written to the table in the meantime."""
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One row of the log.
+    """What one write did.
 
-    ``marks`` are notes that jobs store together with their rows, such as the last batch of a
-    stream, and are carried from commit to commit.
+    ``table`` is the table's definition afterwards, and ``folder`` that of the rows which replaced others.
     """
 
     commit_number: int
@@ -61,15 +43,9 @@ class Commit:
     added_rows: int
     removed_rows: int
     table_rows: int
-    columns: dict
-    layout: Layout
-    parts: tuple[Part, ...]
-    marks: Marks
-
-    @property
-    def schema(self) -> StructType:
-        """The table's columns as of this commit."""
-        return StructType.fromJson(self.columns)
+    notes: dict[str, str]
+    table: Definition
+    folder: str | None
 
 
 class CommitLog:
@@ -80,33 +56,36 @@ class CommitLog:
         self._folder = Folder(spark, location)
 
     def count(self) -> int:
-        """The number of commits so far."""
+        """The number of commits so far, which is also the number of the newest."""
         return self._folder.count("[0-9]*.json")
 
+    def read(self) -> DataFrame:
+        """The audit figures of all commits."""
+        if self.count() == 0:
+            return empty_frame(self._spark, _AUDIT_COLUMNS)
+        return self._spark.read.schema(_AUDIT_COLUMNS).json(self._folder.location)
+
+    def newest_first(self, after: int = 0) -> Iterator[Commit]:
+        """The commits with a number above ``after``."""
+        for number in range(self.count(), after, -1):
+            row = json.loads(self._folder.read_text(_file_name(number)))
+            yield Commit(**{**row, "table": _parse_definition(**row["table"])})
+
     def latest(self) -> Commit | None:
         """The newest commit, or ``None`` before the first."""
-        number = self.count()
-        if number == 0:
-            return None
-        row = json.loads(self._folder.read_text(self._file_name(number)))
-        row["layout"] = Layout(**{key: tuple(names) for key, names in row["layout"].items()})
-        row["parts"] = tuple(Part(**part) for part in row["parts"])
-        return Commit(**row)
+        return next(self.newest_first(), None)
 
     def add(self, commit: Commit) -> None:
         """Append ``commit``, unless another writer has taken its number."""
-        line = json.dumps(asdict(commit)) + "\n"
-        if not self._folder.create_text(self._file_name(commit.commit_number), line):
-            raise ConcurrentWriteError(
-                f"commit {commit.commit_number} already exists in {self._folder.location}"
-            )
+        line = json.dumps(asdict(commit), default=StructType.jsonValue) + "\n"
+        if not self._folder.create_text(_file_name(commit.commit_number), line):
+            raise ConcurrentWriteError(f"commit {commit.commit_number} already exists in {self._folder.location}")
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
 
-    def read(self) -> DataFrame:
-        """All commits, without the columns and layout that each one states."""
-        if self.count() == 0:
-            return empty_frame(self._spark, _AUDIT_COLUMNS)
-        return self._spark.read.schema(_AUDIT_COLUMNS).json(self._folder.location)
 
-    @staticmethod
-    def _file_name(number: int) -> str:
-        return f"{number:010d}.json"
+def _parse_definition(schema: dict, layout: dict, folder: str) -> Definition:
+    partition_by, sort_by = tuple(layout["partition_by"]), tuple(layout["sort_by"])
+    return Definition(StructType.fromJson(schema), Layout(partition_by, sort_by), folder)

@@ -1,0 +1,43 @@
+"""Partition labels as folder names.
+
+Spark stores empty text as the null partition, and whether other scripts survive in a folder name
+depends on each executor's locale. A label that is not plain is therefore stored in hex behind a
+tilde, so that a malformed month is neither lost nor merged with another. Real months are plain.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+ESCAPE = "~"
+
+_PLAIN = r"[0-9A-Za-z][0-9A-Za-z._-]*"
+
+
+def stored_label(label: str | None) -> str:
+    """The name under which a partition is stored."""
+    if label is None:
+        return NULL_LABEL
+    return label if re.fullmatch(_PLAIN, label) else ESCAPE + label.encode().hex().upper()
+
+
+def original_label(stored: str) -> str | None:
+    """The inverse of :func:`stored_label`."""
+    if stored == NULL_LABEL:
+        return None
+    return bytes.fromhex(stored.removeprefix(ESCAPE)).decode() if stored.startswith(ESCAPE) else stored
+
+
+def escaped(label: Column) -> Column:
+    """:func:`stored_label` for a column. Null stays null."""
+    return F.when(label.rlike(rf"\A{_PLAIN}\z"), label).otherwise(F.concat(F.lit(ESCAPE), F.hex(label)))
+
+
+def unescaped(stored: Column) -> Column:
+    """The inverse of :func:`escaped`."""
+    decoded = F.unhex(F.substr(stored, F.lit(len(ESCAPE) + 1))).cast("string")
+    return F.when(stored.startswith(ESCAPE), decoded).otherwise(stored)

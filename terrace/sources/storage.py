@@ -8,14 +8,19 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the local disk, HDFS or an object store."""
+    """A folder on the local disk, HDFS or an object store. ``location`` is its full URI.
+
+    PySpark has no file API of its own. Going through the session's Hadoop file system means that
+    the same schemes and credentials apply as to Spark's readers and writers.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location.rstrip("/")
         self._jvm = spark._jvm
         self._path_of = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_of(self.location)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._path_of(location)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._fs.makeQualified(given)
+        self.location = self._root.toString()
 
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
@@ -38,7 +43,7 @@ class Folder:
         """Return the content of a small text file."""
         stream = self._fs.open(self._path_of(self._root, name))
         try:
-            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 

@@ -1,41 +1,35 @@
-"""Write, audit, publish: Parquet tables that never show a half-written month.
+"""Write, audit, publish: replace months of a Parquet table without ever showing a half-written one.
 
-Spark writes every batch into a folder of its own, where it can be read and checked but is not yet
-part of the table. One row in the commit log then publishes it::
+A table is an ordinary external table in Spark's catalog, so SQL and any engine that shares the
+metastore can read it. Appending is an ``INSERT INTO``. Replacing writes to a new folder, which can
+be checked at leisure, and then points the partition there with ``ALTER TABLE ... SET LOCATION``::
 
-    <table>/data/_write=<id>/_partition_month=2024-01/part-....parquet
+    <table>/data/<write>/_partition_month=2024-01/part-....parquet
     <table>/commits/0000000001.json
 
-A job that fails before that row leaves the table as it was. Replaced folders are only left out of
-later commits and never deleted, so running queries keep working.
+The rows are written once and never moved, which matters on object stores. A job that fails before
+the switch leaves the month as it was, and queries that are running keep their files.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
+from terrace.functions.values import named
+from terrace.operators.bounded import collect_small
 from terrace.operators.schema import agreed_schema, compare_schemas, fit_schema
-from terrace.sources.commit_log import Commit, CommitLog, ConcurrentWriteError, Layout, Marks, Part
-from terrace.sources.literals import empty_frame
-from terrace.sources.storage import Folder
+from terrace.run import Run, utc_now
+from terrace.sources.catalog import CatalogEntry, Definition, Layout
+from terrace.sources.commit_log import APPEND, CREATE, REBUILD, REPLACE, Commit, CommitLog, ConcurrentWriteError
+from terrace.sources.labels import ESCAPE, original_label, stored_label, unescaped
+from terrace.sources.staging import Partitions, Staged, Written, within, write_in_layout
 
-WRITE_ID = "_write"
-FILE = "_file"
-POSITION = "_position"
-
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-ESCAPE = "~"
-_LISTING = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-
-Partitions = Collection[str | None]
+_VERSION = "_version"
 
 
 class MissingTableError(LookupError):
@@ -43,306 +37,255 @@ class MissingTableError(LookupError):
 
 
 class LayoutError(ValueError):
-    """A write does not suit the way in which the table is partitioned."""
-
-
-@dataclass(frozen=True)
-class Staged:
-    """Rows that are written but not yet published."""
-
-    schema: StructType
-    layout: Layout
-    parts: tuple[Part, ...]
-
-    @property
-    def rows(self) -> int:
-        """The number of rows written."""
-        return sum(part.rows for part in self.parts)
-
-    def only(self, partitions: Partitions) -> Staged:
-        """The share of this write that lies in ``partitions``."""
-        return replace(self, parts=_within(self.parts, partitions))
-
-
-def _within(parts: Iterable[Part], partitions: Partitions | None) -> tuple[Part, ...]:
-    return tuple(part for part in parts if partitions is None or part.partition in partitions)
-
-
-def partition_label(layout: Layout) -> Column:
-    """The partition that a row lies in, as text; null in a table without partitions."""
-    value = F.col(layout.partition_by[0]) if layout.partition_by else F.lit(None)
-    return value.cast("string")
-
-
-def _escaped(label: Column) -> Column:
-    """Spell in hex any label that would not survive as a folder name, such as empty text."""
-    plain = label.rlike(r"\A[0-9A-Za-z][0-9A-Za-z._-]*\z")
-    return F.when(plain, label).otherwise(F.concat(F.lit(ESCAPE), F.hex(label)))
-
-
-def _unescaped(name: Column) -> Column:
-    return F.when(name.startswith(ESCAPE), F.unhex(F.substr(name, F.lit(2))).cast("string")).otherwise(name)
+    """A request does not suit the way in which the table is partitioned."""
 
 
 class Table:
-    """A stored table. ``layout`` applies when a write creates it; later writes keep the stored one.
+    """A stored table, to which one job at a time should write.
 
-    One job at a time should commit to a table. A second one is detected wherever the file system
-    refuses to rename onto an existing file.
+    ``layout`` applies when a write creates the table; later writes keep the stored one. Writes take
+    two options:
+
+    ``widen``
+        accept columns that differ from the stored ones, see :func:`terrace.operators.schema.agreed_schema`;
+    ``rebalance``
+        shuffle by partition first, for rows that would otherwise give a small file per task and
+        partition. Spark splits a large partition over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, namespace: str, name: str, location: str, layout: Layout):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self.data_location = f"{self.location}/data"
-        self.log = CommitLog(spark, f"{self.location}/commits")
+        self.name = name
+        self.data_location = f"{location}/data"
+        self.entry = CatalogEntry(spark, namespace, name)
+        self.log = CommitLog(spark, f"{location}/commits")
         self._first_layout = layout
 
-    # Reading
-
     def exists(self) -> bool:
-        """Tell whether anything was ever published. Storage errors are not mistaken for absence."""
-        return self.log.count() > 0
-
-    def head(self) -> Commit:
-        """The newest commit."""
-        head = self.log.latest()
-        if head is None:
-            raise MissingTableError(f"there is no table at {self.location}")
-        return head
-
-    def history(self) -> DataFrame:
-        """What each commit added and replaced, newest first."""
-        return self.log.read().drop("parts").sort(F.desc("commit_number"))
-
-    def marks(self) -> Marks:
-        """The notes that jobs have stored with their commits."""
-        head = self.log.latest()
-        return head.marks if head else {}
-
-    def row_counts(self) -> Counter[str | None]:
-        """Rows per partition, from the log."""
-        head, counts = self.log.latest(), Counter()
-        for part in head.parts if head else ():
-            counts[part.partition] += part.rows
-        return counts
-
-    def read(
-        self,
-        partitions: Partitions | None = None,
-        *,
-        at: Commit | Staged | None = None,
-        positions: bool = False,
-    ) -> DataFrame:
-        """The published rows, or those of an earlier commit or a staged write.
+        """Tell whether the table has been written."""
+        return self.entry.exists() or self._register_again()
 
-        Only the folders of ``partitions`` are listed. ``positions`` adds each row's file and its
-        place in it.
-        """
-        at = at or self.head()
-        parts = _within(at.parts, partitions)
-        if not parts:
-            rows = empty_frame(self.spark, at.schema)
-            place = {FILE: F.lit(""), POSITION: F.lit(0).cast("bigint")}
+    def definition(self) -> Definition:
+        """The table's columns and layout."""
+        if not self.exists():
+            raise MissingTableError(f"the table {self.entry.identifier} has not been written yet")
+        return self.entry.definition()
+
+    def partitions(self) -> list[str | None]:
+        """The labels of a table that is partitioned by one text column. Emptied partitions stay listed."""
+        return [original_label(folder.partition("=")[2]) for folder in self.entry.partitions()]
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The table's rows, or those of ``partitions``, as they are when the frame is computed."""
+        definition = self.definition()
+        # Spark caches file listings, which would hide what other sessions have appended.
+        self.spark.catalog.refreshTable(self.entry.identifier)
+        rows = self.spark.table(self.entry.identifier)
+        if partitions is None:
+            folders = self.entry.partitions() if definition.label_columns else []
         else:
-            rows = self._scan([part.folder for part in parts], at.schema)
-            place = {FILE: F.col("_metadata.file_path"), POSITION: F.col("_metadata.row_index")}
-        schema = at.schema
-        if positions:
-            rows = rows.withColumns(place)
-            schema = StructType(list(schema)).add(FILE, "string").add(POSITION, "long")
-        return self._with_labels(rows, at.layout, parts).to(schema)
-
-    def files(self) -> DataFrame:
-        """One row per published file, with its partition column, ``path`` and ``length``."""
-        head = self.head()
-        partition = head.layout.partition_by[:1]
-        schema = StructType([*StructType.fromDDL(_LISTING), *(head.schema[name] for name in partition)])
-        folders = [part.folder for part in head.parts]
-        listing = self._scan(folders, schema, "binaryFile") if folders else empty_frame(self.spark, schema)
-        return self._with_labels(listing, head.layout, head.parts).select(*partition, "path", "length")
-
-    def _scan(self, folders: Sequence[str], schema: StructType, kind: str = "parquet") -> DataFrame:
-        reader = self.spark.read.format(kind).option("basePath", self.data_location)
-        reader = reader.schema(StructType(list(schema)).add(WRITE_ID, "string"))
-        return reader.load([f"{self.data_location}/{folder}" for folder in folders])
-
-    @staticmethod
-    def _with_labels(rows: DataFrame, layout: Layout, parts: Iterable[Part]) -> DataFrame:
-        if not any(f"={ESCAPE}" in part.folder for part in parts):
-            return rows
-        return rows.withColumn(layout.partition_by[0], _unescaped(F.col(layout.partition_by[0])))
+            folders = map(stored_label, partitions)
+            rows = rows.where(within(self._partition_column(definition), partitions))
+        if any(ESCAPE in folder for folder in folders):
+            rows = rows.withColumns({name: unescaped(named(name)) for name in definition.label_columns})
+        return rows.to(definition.schema)
+
+    def create_if_absent(self, schema: StructType, run: Run) -> None:
+        """Create the table without rows, so that it can be read before any arrive."""
+        if not self.exists():
+            self._record(CREATE, run, self._make_room(schema.toNullable(), run))
 
-    # Writing in one step
+    def append(self, rows: DataFrame, run: Run, *, widen: bool = False, rebalance: bool = False) -> Commit:
+        """Add ``rows``, creating the table if it is absent. Columns match by name."""
+        definition = self._make_room(self._next_definition(rows, widen).schema, run)
 
-    def create_if_absent(self, schema: StructType, run_id: str) -> None:
-        """Publish the table without rows, so that it can be read before any arrive."""
-        if not self.exists():
-            self.publish(Staged(schema.toNullable(), self._first_layout, ()), run_id)
+        def insert(arranged: DataFrame) -> None:
+            arranged.to(self.spark.table(self.entry.identifier).schema).write.insertInto(self.entry.identifier)
 
-    def append(self, rows: DataFrame, run_id: str, *, marks: Marks | None = None, **how) -> Commit:
-        """Add ``rows``, creating the table if it is absent. ``how`` goes to :meth:`stage`."""
-        return self.publish(self.stage(rows, **how), run_id, marks=marks)
+        written = write_in_layout(fit_schema(rows, definition.schema), definition, insert, rebalance)
+        return self._record(APPEND, run, definition, written.partitions, added_rows=written.rows)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Partitions,
-        run_id: str,
+        run: Run,
         *,
-        marks: Marks | None = None,
-        based_on: Commit | None = None,
-        **how,
+        widen: bool = False,
+        rebalance: bool = False,
+        based_on: int | None = None,
     ) -> Commit:
         """Make ``rows`` the whole content of ``partitions``; one that gets no rows is emptied."""
-        staged = self.stage(rows, partitions=partitions, **how)
-        return self.publish(staged, run_id, replacing=partitions, marks=marks, based_on=based_on)
-
-    def rebuild(self, rows: DataFrame, run_id: str, *, marks: Marks | None = None, **how) -> Commit:
-        """Make ``rows``, with their columns, the whole content of the table."""
-        return self.publish(self.stage(rows, fresh=True, **how), run_id, replacing=None, marks=marks)
+        return self.publish(self.stage(rows, partitions, widen=widen, rebalance=rebalance), run, based_on=based_on)
 
-    # Writing in two steps
+    def rebuild(self, rows: DataFrame, run: Run) -> Commit:
+        """Make ``rows``, with whatever columns they have, the whole content of the table."""
+        return self.publish(self.stage(rows, partitions=None), run)
 
     def stage(
         self,
         rows: DataFrame,
+        partitions: Partitions | None,
         *,
-        partitions: Partitions | None = None,
-        rebalance: bool = False,
         widen: bool = False,
-        fresh: bool = False,
+        rebalance: bool = False,
         layout: Layout | None = None,
     ) -> Staged:
-        """Write ``rows`` to a new folder without publishing them.
-
-        :param partitions: the only partitions that the rows may fall into.
-        :param rebalance: shuffle by partition first, for rows that would otherwise give a small
-            file per task and partition. Spark splits large partitions over many tasks.
-        :param widen: accept columns that differ from the stored ones, see
-            :func:`terrace.operators.schema.agreed_schema`.
-        :param fresh: ignore the stored columns, for a write that will replace the whole table.
-        :param layout: a deliberate new layout, likewise only for replacing the whole table.
-        """
-        rows, layout = self._prepare(rows, widen, fresh, layout)
-        if partitions is not None and not layout.partition_by:
-            raise LayoutError(f"the table at {self.location} is not partitioned")
-        schema = rows.schema.toNullable()
-        folder = f"{WRITE_ID}={uuid.uuid4().hex}"
-        arranged, written = self._arrange(rows, layout, rebalance), Observation()
-        label = partition_label(layout)
-        counted = arranged.observe(
-            written,
-            F.count("*").alias("rows"),
-            F.count(label).alias("labelled"),
-            F.min(label).alias("first"),
-            F.max(label).alias("last"),
-        )
-        counted.write.partitionBy(*layout.partition_by).parquet(f"{self.data_location}/{folder}")
+        """Write the new content of ``partitions`` without publishing it.
 
-        seen = written.get
-        if seen["rows"] == 0:
-            counts = []
-        elif seen["first"] == seen["last"] and seen["labelled"] in (0, seen["rows"]):
-            counts = [(seen["first"], seen["rows"])]
-        else:
-            counts = self._scan([folder], schema).groupBy(label).count().collect()
-        staged = Staged(schema, layout, tuple(self._part(folder, layout, *row) for row in counts))
-        if partitions is not None and staged.only(partitions) != staged:
-            raise LayoutError(f"some rows lie outside the partitions {list(partitions)}")
-        return staged
-
-    def stage_each(self, rows: DataFrame, by: Sequence[str]) -> dict[tuple, Staged]:
-        """Stage one write per value of the ``by`` columns, such as per load, in a single pass."""
-        rows, layout = self._prepare(rows, widen=False, fresh=False, layout=None)
-        schema, prefix = rows.schema.toNullable(), uuid.uuid4().hex
-        tagged = rows.withColumn(WRITE_ID, F.concat(F.lit(prefix), F.md5(F.to_json(F.struct(*by)))))
-        nested = Layout((*layout.partition_by, WRITE_ID), layout.sort_by)
-        writer = self._arrange(tagged, nested, rebalance=True).write.mode("append")
-        writer.partitionBy(WRITE_ID, *layout.partition_by).parquet(self.data_location)
-
-        pattern, parts = f"{WRITE_ID}={prefix}*", defaultdict(list)
-        if Folder(self.spark, self.data_location).count(pattern):
-            counts = self._scan([pattern], schema).groupBy(WRITE_ID, partition_label(layout), *by)
-            for write_id, label, *key, count in counts.count().collect():
-                parts[tuple(key)].append(self._part(f"{WRITE_ID}={write_id}", layout, label, count))
-        return {key: Staged(schema, layout, tuple(found)) for key, found in parts.items()}
+        With ``None`` for ``partitions`` the rows are to replace the whole table. Only then may they
+        bring any columns, and a new ``layout``.
+        """
+        if partitions is None:
+            layout = layout or (self.definition().layout if self.exists() else self._first_layout)
+            definition = Definition(rows.schema.toNullable(), layout, self._new_folder())
+            return Staged(self.spark, definition, None, self._write_folder(rows, definition, rebalance))
+
+        if layout is not None:
+            raise LayoutError(f"only a rebuild may change the layout of {self.name}")
+        definition = self._next_definition(rows, widen)
+        column = self._partition_column(definition)
+        written = self._write_folder(fit_schema(rows, definition.schema), definition, rebalance)
+        if strays := written.partitions.difference(partitions):
+            raise LayoutError(f"rows with {column} {sorted(strays, key=str)} lie outside the partitions to replace")
+        return Staged(self.spark, definition, frozenset(partitions), written)
+
+    def stage_versions(self, rows: DataFrame, by: str) -> dict[tuple[str | None, str], Staged]:
+        """Stage in a single pass one replacement per partition and value of ``by``, a text column without nulls."""
+        definition = self._next_definition(rows, widen=False)
+        column = self._partition_column(definition)
+        tagged = fit_schema(rows, definition.schema).withColumn(_VERSION, F.md5(by))
+        everything = self.stage(tagged, None, layout=Layout((_VERSION, column), definition.layout.sort_by))
+
+        versions = {}
+        for version, label, value, count in collect_small(everything.read().groupBy(_VERSION, column, by).count()):
+            folder = f"{everything.definition.folder}/{_VERSION}={version}"
+            share, labels = Definition(definition.schema, definition.layout, folder), frozenset([label])
+            versions[label, value] = Staged(self.spark, share, labels, Written(count, labels))
+        return versions
 
     def publish(
-        self,
-        staged: Staged,
-        run_id: str,
-        *,
-        replacing: Partitions | None = (),
-        marks: Marks | None = None,
-        based_on: Commit | None = None,
+        self, staged: Staged, run: Run, *, based_on: int | None = None, removed_rows: int | None = None
     ) -> Commit:
-        """Add a staged write to the table in one step.
+        """Switch readers over to a staged write, creating the table if it is absent.
 
-        :param replacing: the partitions whose stored rows go; ``None`` for all of them.
-        :param based_on: the commit whose rows the write was derived from. The write is refused if
-            the replaced partitions have changed since.
+        :param based_on: for rows that were derived from the table itself, its commit count when they
+            were read. They are refused if what they replace has changed since.
+        :param removed_rows: the number of rows that they replace, if the caller has counted them.
         """
-        head = self.log.latest()
-        stored = head.parts if head else ()
-        removed = _within(stored, replacing)
-        kept = tuple(part for part in stored if replacing is not None and part.partition not in replacing)
-        if based_on is not None and removed != _within(based_on.parts, replacing):
-            raise ConcurrentWriteError(f"{self.location} changed after commit {based_on.commit_number}")
-        if head and replacing is not None:
-            kept = self._carried_over(replace(head, parts=kept), staged)
+        if based_on is not None:
+            self._refuse_if_changed(staged.replaces, since=based_on)
+        if staged.replaces is None:
+            return self._publish_whole(staged, run)
+
+        definition, folder = self._make_room(staged.definition.schema, run), staged.definition.folder
+        if removed_rows is None:
+            occupied = staged.replaces.intersection(self.partitions())
+            removed_rows = self.read(occupied).count() if occupied else 0
+        self._point(definition, dict.fromkeys(staged.replaces, folder))
+        return self._record(REPLACE, run, definition, staged.replaces, staged.written.rows, removed_rows, folder)
+
+    def _publish_whole(self, staged: Staged, run: Run) -> Commit:
+        new, previous = staged.definition, self.log.latest()
+        old = self.definition() if self.exists() else None
+        partitions = staged.written.partitions.union(self.partitions() if old and old.replaceable_by else ())
+
+        can_be_pointed = new.replaceable_by or not new.layout.partition_by
+        if old and can_be_pointed and (old.schema, old.layout) == (new.schema, new.layout):
+            self.entry.set_folder(new.folder)
+            self._point(new, dict.fromkeys(partitions, new.folder))
+        else:
+            self.entry.create_or_replace(new)
+        removed_rows = previous.table_rows if previous else 0
+        return self._record(REBUILD, run, new, partitions, staged.written.rows, removed_rows, new.folder)
 
-        commit = Commit(
-            commit_number=head.commit_number + 1 if head else 1,
-            kind="rebuild" if replacing is None else "replace" if replacing else "append",
-            run_id=run_id,
-            committed_at=datetime.now(UTC).replace(tzinfo=None).isoformat(),
-            partitions=sorted({part.partition for part in (*removed, *staged.parts)}, key=str),
-            added_rows=staged.rows,
-            removed_rows=sum(part.rows for part in removed),
-            table_rows=sum(part.rows for part in kept) + staged.rows,
-            columns=staged.schema.jsonValue(),
-            layout=staged.layout,
-            parts=(*kept, *staged.parts),
-            marks={**(head.marks if head else {}), **(marks or {})},
-        )
-        self.log.add(commit)
-        return commit
+    def _next_definition(self, rows: DataFrame, widen: bool) -> Definition:
+        """A new folder, with the columns and layout under which ``rows`` can join the stored ones."""
+        if not self.exists():
+            return Definition(rows.schema.toNullable(), self._first_layout, self._new_folder())
+        stored = self.entry.definition()
+        return Definition(agreed_schema(stored.schema, rows.schema, widen=widen), stored.layout, self._new_folder())
 
-    def _carried_over(self, kept: Commit, staged: Staged) -> tuple[Part, ...]:
-        """The stored parts that stay, rewritten if widening turned one of their columns into text."""
-        difference = compare_schemas(kept.schema, staged.schema)
-        if staged.layout != kept.layout:
-            raise LayoutError(f"only a rebuild may change the layout of {self.location}")
+    def _make_room(self, schema: StructType, run: Run) -> Definition:
+        """Create or widen the table so that it has the columns of ``schema``."""
+        if not self.exists():
+            definition = Definition(schema, self._first_layout, self._new_folder())
+            self.entry.create(definition)
+            return definition
+
+        stored = self.entry.definition()
+        difference = compare_schemas(stored.schema, schema)
+        if not difference:
+            return stored
         if difference.missing:
-            raise ConcurrentWriteError(f"{self.location} has gained the columns {difference.missing}")
-        if difference.retyped and kept.parts:
-            return self.stage(fit_schema(self.read(at=kept), staged.schema), fresh=True).parts
-        return kept.parts
-
-    def _prepare(
-        self, rows: DataFrame, widen: bool, fresh: bool, layout: Layout | None
-    ) -> tuple[DataFrame, Layout]:
-        head = self.log.latest()
-        if head and not fresh:
-            rows = fit_schema(rows, agreed_schema(head.schema, rows.schema, widen=widen))
-        return rows, layout or (head.layout if head else self._first_layout)
+            raise ConcurrentWriteError(f"{self.name} has gained the columns {difference.missing}")
+        if difference.retyped:
+            self.rebuild(fit_schema(self.read(), schema), Run(run.run_id, run.clock))
+        else:
+            self.entry.add_columns(StructType([schema[name] for name in difference.added]))
+        return self.entry.definition()
 
-    @staticmethod
-    def _arrange(rows: DataFrame, layout: Layout, rebalance: bool) -> DataFrame:
-        if rebalance:
-            rows = rows.hint("rebalance", *layout.partition_by)
-        for name in layout.partition_by[:1]:
-            if isinstance(rows.schema[name].dataType, StringType):
-                rows = rows.withColumn(name, _escaped(F.col(name)))
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        return rows
+    def _new_folder(self) -> str:
+        return f"{self.data_location}/{uuid.uuid4().hex}"
 
     @staticmethod
-    def _part(folder: str, layout: Layout, label: str | None, rows: int) -> Part:
-        if layout.partition_by:
-            folder += f"/{layout.partition_by[0]}={NULL_FOLDER if label is None else label}"
-        if label and label.startswith(ESCAPE):
-            label = bytes.fromhex(label[1:]).decode()
-        return Part(label, folder, rows)
+    def _write_folder(rows: DataFrame, definition: Definition, rebalance: bool) -> Written:
+        def save(arranged: DataFrame) -> None:
+            arranged.write.partitionBy(*definition.layout.partition_by).parquet(definition.folder)
+
+        return write_in_layout(rows, definition, save, rebalance)
+
+    def _partition_column(self, definition: Definition) -> str:
+        if definition.replaceable_by is None:
+            raise LayoutError(f"{self.name} is not partitioned by a single text column")
+        return definition.replaceable_by
+
+    def _point(self, definition: Definition, writes: dict[str | None, str]) -> None:
+        if writes:
+            by_value = {stored_label(label): folder for label, folder in writes.items()}
+            self.entry.point_partitions(self._partition_column(definition), by_value)
+
+    def _refuse_if_changed(self, partitions: frozenset[str | None] | None, since: int) -> None:
+        for commit in self.log.newest_first(after=since):
+            if partitions is None or partitions.intersection(commit.partitions):
+                raise ConcurrentWriteError(f"run {commit.run_id} changed {self.name} after commit {since}")
+
+    def _record(
+        self,
+        kind: str,
+        run: Run,
+        definition: Definition,
+        partitions: Partitions = (),
+        added_rows: int = 0,
+        removed_rows: int = 0,
+        folder: str | None = None,
+    ) -> Commit:
+        previous = self.log.latest()
+        commit = Commit(
+            commit_number=previous.commit_number + 1 if previous else 1,
+            kind=kind,
+            run_id=run.run_id,
+            committed_at=utc_now().isoformat(),
+            partitions=sorted(partitions, key=str),
+            added_rows=added_rows,
+            removed_rows=removed_rows,
+            table_rows=(previous.table_rows if previous else 0) + added_rows - removed_rows,
+            notes=dict(run.notes),
+            table=definition,
+            folder=folder,
+        )
+        self.log.add(commit)
+        return commit
+
+    def _register_again(self) -> bool:
+        """Without a metastore, the catalog starts empty in every session. Tell it what the log says."""
+        latest = self.log.latest()
+        if latest is None:
+            return False
+        writes: dict[str | None, str] = {}
+        for commit in takewhile(lambda commit: commit.kind != REBUILD, self.log.newest_first()):
+            if commit.kind == REPLACE:
+                writes = dict.fromkeys(commit.partitions, commit.folder) | writes
+        self.entry.create_or_replace(latest.table)
+        self._point(latest.table, writes)
+        return True

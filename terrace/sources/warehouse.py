@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
-from terrace.sources.commit_log import Layout
+from terrace.sources.catalog import Layout, create_namespace
 from terrace.sources.storage import Folder
 from terrace.sources.table import Table
 from terrace.trips import MONTH
@@ -15,43 +17,49 @@ DEFAULT_NAMESPACE = "trips"
 
 
 class Warehouse:
-    """A namespace of tables under ``<location>/<namespace>``, which is created if absent."""
+    """A namespace in Spark's catalog whose tables lie under ``<location>/<namespace>``.
+
+    Opening it creates the namespace if absent and registers the tables that the catalog does not know,
+    so that ``SELECT * FROM <namespace>.zone_revenue`` works with or without a metastore.
+    """
 
     def __init__(self, spark: SparkSession, location: str, namespace: str = DEFAULT_NAMESPACE):
         self.spark = spark
+        self.location = location
         self.namespace = namespace
-        self.location = f"{location.rstrip('/')}/{namespace}"
-        Folder(spark, self.location).create()
+        self._folder = Folder(spark, f"{location}/{namespace}")
+        create_namespace(spark, namespace, self._folder)
+        self.table_names()
 
     def table(self, name: str, layout: Layout = BY_MONTH) -> Table:
         """The table of this name. ``layout`` only matters to the write that creates it."""
-        return Table(self.spark, f"{self.location}/{name}", layout)
+        return Table(self.spark, self.namespace, name, f"{self._folder.location}/{name}", layout)
 
     def table_names(self) -> list[str]:
-        """The tables that have been published to."""
-        return [name for name in Folder(self.spark, self.location).names() if self.table(name).exists()]
+        """The tables that have been written, all of which are in the catalog afterwards."""
+        return [name for name in self._folder.names() if self.table(name).exists()]
 
-    @property
+    @cached_property
     def bronze(self) -> Table:
         """Trips as delivered, under conformed names and with lineage."""
         return self.table("trips_bronze")
 
-    @property
+    @cached_property
     def silver(self) -> Table:
         """Typed, valid trips, each once per month, of months that passed the gate."""
         return self.table("trips_silver")
 
-    @property
+    @cached_property
     def revenue(self) -> Table:
         """Gold: trips and revenue per pickup zone and month."""
         return self.table("zone_revenue")
 
-    @property
+    @cached_property
     def durations(self) -> Table:
         """Gold: duration percentiles per pickup zone and month."""
         return self.table("zone_duration_percentiles")
 
-    @property
+    @cached_property
     def violations(self) -> Table:
         """Every violation that has kept a month out of silver."""
-        return self.table("gate_violations", UNPARTITIONED)
+        return self.table("gate_violations")

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrace.functions.clock import floor_to_hour
+from terrace.operators.bounded import rows_per_label
 from terrace.operators.gate import no_future_timestamps
-from terrace.operators.joins import distinct_labels, join_null_safe
+from terrace.operators.joins import join_null_safe, split_by_keys
 from terrace.operators.rules import is_valid
-from terrace.reports.lineage import LOAD
 from terrace.reports.marts import zone_revenue
-from terrace.sources.commit_log import Layout
+from terrace.run import Run
+from terrace.sources.catalog import Layout
 from terrace.sources.table import Table
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
 from terrace.streaming.inbox import Batch, Inbox
 from terrace.trips import (
+    LOAD,
     MAX_NULL_VENDOR_RATE,
     PICKUP_MONTH,
     SMALLEST_AMOUNT,
@@ -32,13 +34,17 @@ from terrace.trips import (
 )
 
 LIVE_REVENUE_TABLE, LOAD_STATUS_TABLE = "zone_revenue_live", "load_status"
-HOURLY_TABLE, COUNTED_TRIPS_TABLE = "zone_hourly_activity", "zone_hourly_counted_trips"
+HOURLY_TABLE, SEEN_TRIPS_TABLE = "zone_hourly_activity", "zone_hourly_seen_trips"
 
 
 def _mirror(summary: DataFrame, inbox: Inbox, table: Table, run_id: str) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate with few groups. Publishing twice does no harm."""
-    table.create_if_absent(summary.schema, run_id)
-    return inbox.start(summary, lambda batch: table.rebuild(batch.rows, run_id), mode="complete")
+
+    def publish(batch: Batch) -> None:
+        table.rebuild(batch.rows, Run(run_id).noting(batch=batch.name))
+
+    table.create_if_absent(summary.schema, Run(run_id))
+    return inbox.start(summary, publish, mode="complete")
 
 
 def maintain_zone_revenue(warehouse: Warehouse, inbox: Inbox, run_id: str) -> StreamingQuery:
@@ -83,34 +89,30 @@ def watch_loads(warehouse: Warehouse, inbox: Inbox, run_id: str, as_of: datetime
     return _mirror(load_status(inbox.stream(warehouse.spark), as_of), inbox, table, run_id)
 
 
+def _trips_per_hour(keys: DataFrame) -> DataFrame:
+    hour_start = floor_to_hour(F.col("pickup_ts")).alias("hour_start")
+    return keys.groupBy(PICKUP_MONTH, ZONE, hour_start).agg(F.count("*").alias("trip_count"))
+
+
 def count_hourly_activity(warehouse: Warehouse, inbox: Inbox, run_id: str) -> StreamingQuery:
     """Count distinct valid trips per zone and pickup hour, straight from the arriving feed.
 
     A watermark would lose late trips, and pickups dated far ahead would push it past every real hour.
-    The keys that were counted are kept in a table instead of in executor memory. A batch consults only
-    the pickup months that it touches, appends the keys that are new and adds them to their hours.
+    The keys seen so far are kept in a table instead of in executor memory. A batch appends the keys
+    that are new and recounts the pickup months that it touches; both steps can be repeated.
     """
     layout = Layout(partition_by=(PICKUP_MONTH,))
-    counted, hours = warehouse.table(COUNTED_TRIPS_TABLE, layout), warehouse.table(HOURLY_TABLE, layout)
+    seen, hours = warehouse.table(SEEN_TRIPS_TABLE, layout), warehouse.table(HOURLY_TABLE, layout)
     trips = valid_trips(under_bronze_names(inbox.stream(warehouse.spark))).select(*TRIP_KEY, pickup_month())
 
-    def one_each(keys: DataFrame) -> DataFrame:
-        hour_start = floor_to_hour(F.col("pickup_ts")).alias("hour_start")
-        return keys.select(PICKUP_MONTH, ZONE, hour_start, F.lit(1).cast("bigint").alias("trip_count"))
-
     def publish(batch: Batch) -> None:
-        if batch.is_in(counted):
-            return
-        known = counted.read(distinct_labels(batch.rows, PICKUP_MONTH))
-        new = counted.stage(join_null_safe(batch.rows.distinct(), known, TRIP_KEY, "left_anti"), rebalance=True)
-        # The keys are published last, so a repeated batch finds the same trips to be new.
-        if not batch.is_in(hours):
-            months = [part.partition for part in new.parts]
-            entries = hours.read(months).unionByName(one_each(counted.read(at=new)))
-            revised = entries.groupBy(PICKUP_MONTH, ZONE, "hour_start").agg(F.sum("trip_count").alias("trip_count"))
-            hours.replace(revised, months, run_id, marks=batch.marks, rebalance=True)
-        counted.publish(new, run_id, marks=batch.marks)
-
-    counted.create_if_absent(trips.schema, run_id)
-    hours.create_if_absent(one_each(trips).schema, run_id)
+        run = Run(run_id).noting(batch=batch.name)
+        month_rows = rows_per_label(batch.rows, PICKUP_MONTH)
+        months = list(month_rows)
+        known = split_by_keys(seen.read(months), batch.rows, TRIP_KEY, month_rows.total()).touched
+        seen.append(join_null_safe(batch.rows.distinct(), known, TRIP_KEY, "left_anti"), run, rebalance=True)
+        hours.replace(_trips_per_hour(seen.read(months)), months, run, rebalance=True)
+
+    seen.create_if_absent(trips.schema, Run(run_id))
+    hours.create_if_absent(_trips_per_hour(trips).schema, Run(run_id))
     return inbox.start(trips, publish)

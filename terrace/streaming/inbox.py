@@ -1,43 +1,30 @@
-"""A folder of arriving files as a stream, and what it takes to publish each batch exactly once."""
+"""A folder of arriving files as a stream of micro-batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import Future
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from terrace.sources.commit_log import Marks
-from terrace.sources.table import Table
+DEFAULT_FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch.
 
-    After a failure Spark hands the last batch over again. A write that cannot simply be repeated
-    commits :attr:`marks` together with its rows, and is skipped if :meth:`is_in` finds them.
+    After a failure Spark hands the last batch over again, under the same ``name``. Publishing a batch
+    must therefore be repeatable. ``may_repeat`` marks the only one for which that can happen: the
+    first after a start.
     """
 
     rows: DataFrame
-    stream_id: str
-    number: int
-
-    @property
-    def marks(self) -> Marks:
-        """What a commit has to note to count as holding this batch."""
-        return {self._mark: self.number}
-
-    def is_in(self, table: Table) -> bool:
-        """Tell whether ``table`` already holds this batch."""
-        return table.marks().get(self._mark, -1) >= self.number
-
-    @property
-    def _mark(self) -> str:
-        return f"stream/{self.stream_id}"
+    name: str
+    may_repeat: bool
 
 
 @dataclass(frozen=True)
@@ -45,7 +32,7 @@ class Inbox:
     """Parquet files that arrive in ``folder`` or below it, as one job consumes them.
 
     :param checkpoint: where the job remembers which files it has taken. Every job needs its own.
-    :param files_per_batch: the most files to take at once; by default all that are waiting.
+    :param files_per_batch: the most files to take at once; the rest wait for the next batch.
     :param poll_every: an interval such as ``"1 minute"`` to keep running. By default the job stops
         once it has taken all files that were there at its start.
     """
@@ -53,26 +40,21 @@ class Inbox:
     folder: str
     schema: StructType | str
     checkpoint: str
-    files_per_batch: int | None = None
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH
     poll_every: str | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The arriving rows, under the declared schema."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        reader = spark.readStream.schema(self.schema)
+        return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch).parquet(self.folder)
 
     def start(self, rows: DataFrame, publish: Callable[[Batch], object], mode: str = "append") -> StreamingQuery:
         """Start handing the batches of ``rows``, which derive from :meth:`stream`, to ``publish``."""
-        stream_id: Future[str] = Future()
+        since_start = count()
+
+        def hand_over(batch: DataFrame, number: int) -> None:
+            publish(Batch(batch, f"{self.checkpoint}#{number}", may_repeat=next(since_start) == 0))
+
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        query = (
-            rows.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(lambda batch, number: publish(Batch(batch, stream_id.result(), number)))
-            .start()
-        )
-        stream_id.set_result(str(query.id))
-        return query
+        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).foreachBatch(hand_over).start()

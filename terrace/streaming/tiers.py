@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrace.functions.months import well_formed
+from terrace.operators.bounded import collect_small, distinct_labels
 from terrace.operators.dedup import keep_best
-from terrace.operators.joins import collect_small
+from terrace.operators.joins import split_by_keys
 from terrace.operators.rules import is_valid
 from terrace.plans.bronze import to_bronze
 from terrace.plans.corrections import merge_corrections
-from terrace.plans.run import Run, side_by_side
 from terrace.plans.silver import with_silver_lineage
+from terrace.run import Run, side_by_side
 from terrace.sources.table import Table
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
 from terrace.streaming.inbox import Batch, Inbox
@@ -21,33 +22,45 @@ from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SOURCE_MONTH, SURVIVOR_ORDER,
 
 MALFORMED_TABLE, LIVE_SILVER_TABLE = "trips_malformed_month", "trips_silver_live"
 
-_DROPPED_MARK = "invalid_rows_dropped"
+
+def _take_back(rows: DataFrame, bronze: Table, quarantine: Table, run: Run) -> None:
+    """Remove whatever an interrupted attempt has appended of the files that ``rows`` come from."""
+    month = F.when(well_formed(F.col(MONTH)), F.col(MONTH))
+    deliveries = rows.select("_source_uri", MONTH).distinct()
+    # A batch has a bounded number of files, and there are only so many well-formed months.
+    files, months = deliveries.agg(F.collect_set("_source_uri"), F.collect_set(month)).first()
+    repeated = F.col("_source_uri").isin(files)
+
+    if stored_in := distinct_labels(bronze.read(months).where(repeated), MONTH):
+        bronze.replace(bronze.read(stored_in).where(~repeated), stored_in, run)
+    if not quarantine.read().where(repeated).isEmpty():
+        quarantine.rebuild(quarantine.read().where(~repeated), run)
 
 
 def ingest_to_bronze(warehouse: Warehouse, inbox: Inbox, run_id: str) -> StreamingQuery:
-    """Append arriving feed files to bronze. Rows whose ``source_month`` is malformed are quarantined."""
+    """Append arriving feed files to bronze. Rows whose ``source_month`` is malformed are quarantined.
+
+    Every row names the file that it came from, which is how a repeated batch avoids doubling it.
+    """
     bronze, quarantine = warehouse.bronze, warehouse.table(MALFORMED_TABLE, UNPARTITIONED)
     arriving = inbox.stream(warehouse.spark).withColumn("_file_read", F.col("_metadata.file_path"))
 
-    def loaded(rows: DataFrame) -> DataFrame:
-        return to_bronze(rows, F.col("_file_read"), F.col(SOURCE_MONTH), Run(run_id)).drop("_file_read", SOURCE_MONTH)
+    def loaded(rows: DataFrame, run: Run) -> DataFrame:
+        return to_bronze(rows, F.col("_file_read"), F.col(SOURCE_MONTH), run).drop("_file_read", SOURCE_MONTH)
 
     def publish(batch: Batch) -> None:
-        rows, accepted = loaded(batch.rows), well_formed(F.col(MONTH))
-
-        def append_once(table: Table, share: DataFrame) -> None:
-            if not batch.is_in(table):
-                table.append(share, run_id, marks=batch.marks)
-
+        run = Run(run_id).noting(batch=batch.name)
+        rows, accepted = loaded(batch.rows, run), well_formed(F.col(MONTH))
+        if batch.may_repeat:
+            _take_back(rows, bronze, quarantine, run)
         side_by_side(
-            rows.sparkSession,
-            lambda: append_once(bronze, rows.where(accepted)),
-            lambda: append_once(quarantine, rows.where(~accepted)),
+            warehouse.spark,
+            lambda: bronze.append(rows.where(accepted), run),
+            lambda: quarantine.append(rows.where(~accepted), run),
         )
 
-    schema = loaded(arriving).schema
-    bronze.create_if_absent(schema, run_id)
-    quarantine.create_if_absent(schema, run_id)
+    for table in (bronze, quarantine):
+        table.create_if_absent(loaded(arriving, Run(run_id)).schema, Run(run_id))
     return inbox.start(arriving, publish)
 
 
@@ -55,38 +68,37 @@ def promote_to_live_silver(warehouse: Warehouse, inbox: Inbox, run_id: str) -> S
     """Upsert arriving bronze rows into a typed, valid and deduplicated table that has no monthly gate.
 
     A better copy may come at any time, so no watermark could ever close a trip. The stored table is
-    therefore the only state, and a batch rewrites just the months in which it has a valid row.
+    therefore the only state. A batch rewrites the months in which it has a valid row, and shuffles
+    just the stored trips that it has a copy of. Upserting a batch twice changes no trip.
     """
     live = warehouse.table(LIVE_SILVER_TABLE)
     arriving = inbox.stream(warehouse.spark)
 
-    def cleaned(rows: DataFrame) -> DataFrame:
-        return with_silver_lineage(valid_trips(rows), Run(run_id))
+    def cleaned(rows: DataFrame, run: Run) -> DataFrame:
+        return with_silver_lineage(valid_trips(rows), run)
 
     def publish(batch: Batch) -> None:
-        if batch.is_in(live):
-            return
-        base = live.head()
         tally = collect_small(batch.rows.groupBy(MONTH, is_valid(trip_rules(batch.rows))).count())
-        months = [month for month, valid, _ in tally if valid]
-        dropped = base.marks.get(_DROPPED_MARK, 0) + sum(rows for _, valid, rows in tally if not valid)
-        copies = live.read(months, at=base).unionByName(cleaned(batch.rows))
-        live.replace(
-            keep_best(copies, MONTHLY_TRIP_KEY, SURVIVOR_ORDER),
-            months,
-            run_id,
-            marks={**batch.marks, _DROPPED_MARK: dropped},
-            based_on=base,
-            rebalance=len(months) > 1,
-        )
+        valid_rows = {month: rows for month, valid, rows in tally if valid}
+        run = Run(run_id).noting(batch=batch.name, invalid_rows=sum(rows for _, valid, rows in tally if not valid))
+
+        base, months, incoming = live.log.count(), list(valid_rows), cleaned(batch.rows, run)
+        stored = split_by_keys(live.read(months), incoming, MONTHLY_TRIP_KEY, sum(valid_rows.values()))
+        best = keep_best(stored.touched.unionByName(incoming), MONTHLY_TRIP_KEY, SURVIVOR_ORDER)
+        if len(months) > 1:
+            best = best.hint("rebalance", MONTH)
+        live.replace(stored.untouched.unionByName(best), months, run, based_on=base)
 
-    live.create_if_absent(cleaned(arriving).schema, run_id)
+    live.create_if_absent(cleaned(arriving, Run(run_id)).schema, Run(run_id))
     return inbox.start(arriving, publish)
 
 
 def invalid_rows_dropped(warehouse: Warehouse) -> int:
-    """How many rows :func:`promote_to_live_silver` has dropped so far, each counted once."""
-    return warehouse.table(LIVE_SILVER_TABLE).marks().get(_DROPPED_MARK, 0)
+    """How many rows :func:`promote_to_live_silver` has dropped so far. A repeated batch counts once."""
+    notes = F.col("notes")
+    commits = warehouse.table(LIVE_SILVER_TABLE).log.read()
+    batches = commits.select(notes["batch"], notes["invalid_rows"].cast("bigint").alias("rows")).distinct()
+    return batches.agg(F.sum("rows")).first()[0] or 0
 
 
 def apply_corrections(warehouse: Warehouse, inbox: Inbox, run_id: str) -> StreamingQuery:
@@ -95,4 +107,8 @@ def apply_corrections(warehouse: Warehouse, inbox: Inbox, run_id: str) -> Stream
     The merge's ledger remembers deletions across batches and restarts, and merging a batch a second
     time changes nothing.
     """
-    return inbox.start(inbox.stream(warehouse.spark), lambda batch: merge_corrections(warehouse, batch.rows, Run(run_id)))
+
+    def publish(batch: Batch) -> None:
+        merge_corrections(warehouse, batch.rows, Run(run_id).noting(batch=batch.name))
+
+    return inbox.start(inbox.stream(warehouse.spark), publish)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.clock import elapsed_minutes, elapsed_tenths
+from terrace.functions.clock import elapsed_minutes_sql, elapsed_tenths_sql
 from terrace.functions.months import month_label, month_number_of
 from terrace.functions.values import is_positive
 from terrace.operators import gate
@@ -21,6 +22,10 @@ PICKUP_MONTH = "pickup_month"
 ZONE = "pickup_location_id"
 ROUTE = (ZONE, "dropoff_location_id")
 
+# The grain of the gold marts, and what identifies one load of bronze.
+ZONE_MONTH = (ZONE, MONTH)
+LOAD = (MONTH, "_run_id")
+
 # The publisher's column names that have a warehouse name of their own, in file order.
 SOURCE_ALIASES = {
     "VendorID": "vendor_id",
@@ -55,6 +60,13 @@ MIN_PASSENGERS, MAX_PASSENGERS = 1, 8
 SMALLEST_AMOUNT = 0.01
 MAX_NULL_VENDOR_RATE = 0.05
 
+DURATION_MINUTES_SQL = elapsed_minutes_sql("pickup_ts", "dropoff_ts")
+
+
+def in_months(trips: DataFrame, months: Iterable[str] | None) -> DataFrame:
+    """The rows that were delivered in ``months``; all of them for ``None``."""
+    return trips if months is None else trips.where(F.col(MONTH).isin(list(months)))
+
 
 def under_bronze_names(raw: DataFrame) -> DataFrame:
     """Rename the publisher's columns; values and types stay as they are."""
@@ -105,12 +117,12 @@ def silver_checks(as_of: datetime) -> list[gate.Check]:
 
 def duration_tenths() -> Column:
     """A trip's duration in whole tenths of a minute."""
-    return elapsed_tenths(F.col("pickup_ts"), F.col("dropoff_ts"))
+    return F.expr(elapsed_tenths_sql("pickup_ts", "dropoff_ts"))
 
 
 def duration_minutes() -> Column:
     """A trip's duration in minutes, to one decimal."""
-    return elapsed_minutes(F.col("pickup_ts"), F.col("dropoff_ts"))
+    return F.expr(DURATION_MINUTES_SQL)
 
 
 def pickup_month() -> Column:

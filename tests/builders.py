@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from terrace.plans.run import Run
+from terrace.run import Run
 from terrace.sources import schemas
 from terrace.sources.landing import MonthlyFiles
+from terrace.sources.warehouse import Warehouse
 from terrace.trips import SOURCE_ALIASES
 
 NOON = datetime(2024, 1, 10, 12)
@@ -85,6 +87,18 @@ def monthly_files(folder: Path, trips_by_month: Mapping[str, list[dict]]) -> Mon
     return MonthlyFiles(f"{folder}/trips_{{month}}.parquet")
 
 
+def new_warehouse(spark: SparkSession, folder: Path) -> Warehouse:
+    """An empty warehouse under a namespace that no other test uses."""
+    return Warehouse(spark, str(folder), f"test_{uuid.uuid4().hex}")
+
+
+def restarted(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new process without a metastore would find it: only its files are left."""
+    for name in warehouse.table_names():
+        warehouse.spark.sql(f"DROP TABLE {warehouse.namespace}.{name}")
+    return Warehouse(warehouse.spark, warehouse.location, warehouse.namespace)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, (result.select(*columns) if columns else result).collect())

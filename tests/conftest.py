@@ -6,28 +6,30 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from terrace.session import start_session
 from terrace.sources.warehouse import Warehouse
 from tests.awkward_exports import write_awkward_exports
+from tests.builders import new_warehouse
+from tests.comparing import sql_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
-        "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.codegen.cache.maxEntries": 5000,
-        "spark.python.sql.dataFrameDebugging.enabled": False,
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = start_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -36,7 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return new_warehouse(spark, tmp_path / "warehouse")
 
 
 @pytest.fixture(scope="session")
@@ -57,7 +59,13 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_awkward_exports(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the three folders of exports in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def duckdb_session(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """The tables of ``data_dir`` in DuckDB."""
+    return sql_session(data_dir)

@@ -12,10 +12,12 @@ from tests.builders import change, column_of, delivered, monthly_files, trip, wr
 
 
 @pytest.fixture
-def terrace(spark, tmp_path, capsys):
+def terrace(warehouse, tmp_path, capsys):
     """Runs a command against one warehouse, whose settings lie in a file, and returns what it printed."""
     settings = tmp_path / "local.args"
-    settings.write_text(f"# Shared by all jobs\n--warehouse {tmp_path}/warehouse\n--namespace shell --clock 2024-07-01\n")
+    settings.write_text(
+        f"# Shared by all jobs\n--warehouse {warehouse.location}\n--namespace {warehouse.namespace} --clock 2024-07-01\n"
+    )
 
     def run(*arguments, status=0):
         assert main([*map(str, arguments), f"@{settings}"]) == status
@@ -29,7 +31,7 @@ def template(spark, tmp_path):
     return monthly_files(tmp_path, {"2024-01": [trip(1), trip(1), trip(2)], "2024-02": [trip(3, vendor_id=None)]}).template
 
 
-def test_tier_by_tier(spark, terrace, template, tmp_path):
+def test_tier_by_tier(spark, warehouse, terrace, template, tmp_path):
     for _ in range(2):
         assert json.loads(terrace("ingest", "--source", template, "--month", "2024-01", "--append"))["rows"] == 3
     assert json.loads(terrace("compact", "trips_bronze")) == ["2024-01"]
@@ -39,11 +41,13 @@ def test_tier_by_tier(spark, terrace, template, tmp_path):
     assert "nightly" in terrace("history", "trips_silver")
 
     write_file(tmp_path / "changes.parquet", [change(1, "delete", 2)], schemas.CORRECTIONS)
-    assert json.loads(terrace("correct", "--changes", tmp_path / "changes.parquet", "--register"))["deleted"] == 1
-    assert column_of(spark.table("shell.zone_revenue"), "trip_count") == [1]
+    assert json.loads(terrace("correct", "--changes", tmp_path / "changes.parquet"))["deleted"] == 1
+    assert column_of(spark.table(f"{warehouse.namespace}.zone_revenue"), "trip_count") == [1]
     assert "percentile_order" in terrace("test-marts")
     assert json.loads(terrace("rollback", "--to", "2024-06-30")) == ["2024-01"]
-    assert "trips_bronze" in terrace("plan-expiry", "--before", "2999-01-01")
+    assert "trips_bronze" in terrace("unused-files", "trips_bronze")
+    assert "nightly" in terrace("status")
+    assert "|12.0" in terrace("sql", f"SELECT total_revenue FROM {warehouse.namespace}.zone_revenue")
 
 
 def test_all_tiers_at_once_and_the_status_of_a_failed_gate(terrace, template, caplog):

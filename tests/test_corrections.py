@@ -7,9 +7,11 @@ from datetime import datetime
 import pytest
 
 from terrace.plans import corrections, gold
-from terrace.plans.backfill import refresh_stale_months
 from terrace.plans.corrections import Merge, merge_corrections
+from terrace.plans.refresh import refresh_stale_months
+from terrace.plans.restatement import restate_revenue
 from terrace.reports.marts import zone_revenue
+from terrace.run import Run
 from terrace.sources import schemas
 from terrace.trips import MONTH
 from tests.builders import RERUN, RUN, change, column_of, frame, rows_of, trip
@@ -19,11 +21,13 @@ from tests.builders import RERUN, RUN, change, column_of, frame, rows_of, trip
 def changes(spark, warehouse):
     """Fills silver with four trips, and builds frames of corrections to them."""
     trips = [trip(1, tip_amount=2.0), trip(2, pickup_location_id=None), trip(3), trip(4, "2024-02")]
-    warehouse.silver.append(frame(spark, trips, schemas.SILVER), "copy")
+    warehouse.silver.append(frame(spark, trips, schemas.SILVER), Run("copy"))
     return lambda *rows: frame(spark, rows, schemas.CORRECTIONS)
 
 
-def test_merge_updates_inserts_deletes_and_sets_aside(warehouse, changes):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_merge_updates_inserts_deletes_and_sets_aside(warehouse, changes, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(corrections, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     void = change(5, "void", 3)
     delivery = changes(
         change(1, "upsert", 1, total_amount=20.0, fare_amount=None),
@@ -35,7 +39,7 @@ def test_merge_updates_inserts_deletes_and_sets_aside(warehouse, changes):
         change(6, "upsert", 3, month="2024-1", passenger_count=0),
     )
     assert merge_corrections(warehouse, delivery, RUN) == Merge(1, 1, 1, months=["2024-01"], set_aside=2)
-    assert warehouse.silver.head().partitions == ["2024-01"]
+    assert warehouse.silver.log.latest().partitions == ["2024-01"]
     assert rows_of(warehouse.silver.read(["2024-01"]), "change_id", "total_amount", "fare_amount", "tip_amount", "_run_id") == [
         (None, 12.0, 12.0, None, "load"),
         (1, 20.0, None, 2.0, "load"),
@@ -43,7 +47,7 @@ def test_merge_updates_inserts_deletes_and_sets_aside(warehouse, changes):
     ]
 
     assert merge_corrections(warehouse, delivery, RERUN) == Merge(months=[])
-    assert warehouse.silver.head().run_id == RUN.run_id
+    assert warehouse.silver.log.latest().run_id == RUN.run_id
     rejects = rows_of(warehouse.table(corrections.REJECTS_TABLE).read(), "change_id", "reasons")
     assert rejects == [(5, "kind_known"), (6, "month_well_formed,passengers_min")]
 
@@ -55,12 +59,15 @@ def test_old_change_in_a_later_delivery_undoes_nothing(warehouse, changes):
     assert merge_corrections(warehouse, changes(change(1, "upsert", 1, day=6))).inserted == 1
 
 
-def test_corrections_hide_no_stale_month_and_can_follow_its_promotion(spark, warehouse, changes):
+def test_corrections_hide_no_stale_month_and_outlast_its_promotion(spark, warehouse, changes):
     merge_corrections(warehouse, changes(change(1, "upsert", 9), change(2, "delete", 1)), RUN)
     reloaded = frame(spark, [trip(number, _ingested_at=datetime(2024, 6, 1)) for number in (1, 5)], schemas.BRONZE)
     assert refresh_stale_months(warehouse, RERUN, bronze=reloaded)["2024-01"] == "refreshed"
-    assert corrections.apply_ledger(warehouse, ["2024-01"]) == Merge(inserted=1, deleted=1, months=["2024-01"])
-    assert column_of(warehouse.silver.read(["2024-01"]), "change_id") == [None, 1]
+    assert rows_of(warehouse.silver.read(["2024-01"]), "change_id", "pickup_ts") == [
+        (None, trip(5)["pickup_ts"]),
+        (1, trip(9)["pickup_ts"]),
+    ]
+    assert corrections.apply_ledger(warehouse, ["2024-01"]) == Merge()
 
 
 def test_restated_mart_equals_a_full_rebuild(warehouse, changes):
@@ -70,11 +77,11 @@ def test_restated_mart_equals_a_full_rebuild(warehouse, changes):
         change(2, "delete", 2, pickup_location_id=None),
         change(3, "upsert", 9, month="2024-03"),
     )
-    restated = rows_of(corrections.restate_revenue(warehouse, delivery))
+    restated = rows_of(restate_revenue(warehouse, delivery))
     assert restated == [(None, "2024-01", 1, 0, 12.0, 0.0), (7, "2024-03", 0, 1, 0.0, 12.0)]
-    assert warehouse.revenue.head().partitions == ["2024-01", "2024-03"]
+    assert warehouse.revenue.log.latest().partitions == ["2024-01", "2024-03"]
 
     merge_corrections(warehouse, delivery)
-    assert corrections.restate_revenue(warehouse, changes(change(0, "delete", 1))).isEmpty()
+    assert restate_revenue(warehouse, changes(change(0, "delete", 1))).isEmpty()
     assert rows_of(warehouse.revenue.read()) == rows_of(zone_revenue(warehouse.silver.read()))
     assert column_of(warehouse.revenue.read(), MONTH) == ["2024-01", "2024-02", "2024-03"]

@@ -21,9 +21,8 @@ from tests.comparing import sql_session
 
 
 @pytest.fixture
-def sql(data_dir):
-    session = sql_session(data_dir)
-    return lambda query: session.sql(query).fetchall()
+def sql(duckdb_session):
+    return lambda query: duckdb_session.sql(query).fetchall()
 
 
 def ride(miles, minutes, fare, **changes):

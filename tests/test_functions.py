@@ -24,6 +24,11 @@ def evaluated(spark, values, data_type, expression):
     return [row[0] for row in rows.select(expression(F.col("x"))).collect()]
 
 
+def minutes_between(spark, start, end):
+    times = spark.range(1).select(start.alias("from"), end.alias("to"))
+    return times.selectExpr(clock.elapsed_minutes_sql("from", "to")).first()[0]
+
+
 def test_python_and_spark_agree_on_what_a_month_is(spark):
     labels = GOOD_MONTHS + BAD_MONTHS
     expected = [label in GOOD_MONTHS for label in labels]
@@ -61,18 +66,20 @@ def test_month_range_crosses_years():
 )
 def test_elapsed_minutes_of_wall_clock_times(spark, start, end, minutes):
     times = (clock.wall_clock(datetime.fromisoformat(text)) for text in (start, end))
-    assert spark.range(1).select(clock.elapsed_minutes(*times)).first()[0] == minutes
+    assert minutes_between(spark, *times) == minutes
 
 
 def test_elapsed_minutes_of_zoned_times(spark):
     times = (F.to_timestamp(F.lit(text)) for text in ("2024-01-01 08:00:00", "2024-01-01 08:21:00"))
-    assert spark.range(1).select(clock.elapsed_minutes(*times)).first()[0] == 21.0
+    assert minutes_between(spark, *times) == 21.0
 
 
 def test_hours_and_microseconds_ignore_the_session_zone(spark):
     times = [datetime(2023, 3, 12, 2, 30, 0, 7), datetime(1969, 12, 31, 23, 59, 58, 500_000)]
-    assert evaluated(spark, times, "timestamp_ntz", clock.floor_to_hour) == [datetime(2023, 3, 12, 2), datetime(1969, 12, 31, 23)]
-    assert evaluated(spark, times, "timestamp_ntz", clock.epoch_micros) == [1_678_588_200_000_007, -1_500_000]
+    hours = evaluated(spark, times, "timestamp_ntz", clock.floor_to_hour)
+    micros = evaluated(spark, times, "timestamp_ntz", lambda _: clock.epoch_micros("x"))
+    assert hours == [datetime(2023, 3, 12, 2), datetime(1969, 12, 31, 23)]
+    assert micros == [1_678_588_200_000_007, -1_500_000]
 
 
 AMOUNTS = st.one_of(st.decimals(-1000, 1000, places=2), st.decimals(-1, 1, places=7), st.decimals(-(10**11), 10**11, places=3))

@@ -80,7 +80,7 @@ def test_custom_checks_of_every_kind_are_reported_together(spark):
 def test_each_group_gets_its_own_error_even_without_rows(spark):
     rows = frame(spark, [("good", 1.0), ("bad", None), ("bad", -1.0)], "g string, x double")
     checks = [gate.not_empty(), gate.null_rate("x"), gate.value_range("x", lo=0)]
-    errors = gate.errors_by_group(gate.evaluate(rows, checks, by="g", expected=["good", "absent"]), "g")
+    errors = gate.errors_by_group(gate.evaluate(rows, checks, by="g", expected=["good", "absent"]).collect(), "g")
     assert {group: [v.check for v in error.violations] for group, error in errors.items()} == {
         "bad": ["null_rate(x)", "value_range(x)"],
         "absent": ["not_empty"],

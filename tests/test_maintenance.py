@@ -9,13 +9,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from terrace.operators.bounded import rows_per_label
 from terrace.plans import maintenance
 from terrace.sources import schemas
-from terrace.sources.commit_log import Layout
+from terrace.sources.catalog import Layout
+from terrace.sources.listing import live_files
 from terrace.sources.table import Table
 from terrace.sources.warehouse import UNPARTITIONED
 from terrace.trips import MONTH, PICKUP_MONTH, pickup_month
-from tests.builders import column_of, frame, rows_of, trip
+from tests.builders import RUN, column_of, frame, rows_of, trip
 
 
 @pytest.fixture
@@ -23,14 +25,14 @@ def bronze(spark, warehouse):
     """January in three loads of two equal rows each, and February in one late load."""
     loads = [[trip(day, _ingested_at=datetime(2024, 2, day))] * 2 for day in (1, 2, 3)]
     for load in (*loads, [trip(month="2024-02", _ingested_at=datetime(2024, 3, 1))]):
-        warehouse.bronze.append(frame(spark, load, schemas.BRONZE), "load")
+        warehouse.bronze.append(frame(spark, load, schemas.BRONZE), RUN)
     return warehouse.bronze
 
 
 def test_compaction_rewrites_only_crowded_months_and_only_once(bronze):
     before = rows_of(bronze.read())
     assert maintenance.compact(bronze) == ["2024-01"]
-    assert column_of(bronze.files(), MONTH) == ["2024-01", "2024-02"]
+    assert column_of(live_files(bronze), "partition") == ["2024-01", "2024-02"]
     assert rows_of(bronze.read()) == before
     assert maintenance.compact(bronze) == []
     assert bronze.log.count() == 5
@@ -38,44 +40,45 @@ def test_compaction_rewrites_only_crowded_months_and_only_once(bronze):
 
 def test_large_partition_is_compacted_into_several_files(spark, warehouse):
     table, target = warehouse.table("noise", UNPARTITIONED), 400_000
-    table.append(spark.range(200_000, numPartitions=30).select(F.xxhash64("id").alias("x")), "load")
+    table.append(spark.range(200_000, numPartitions=30).select(F.xxhash64("id").alias("x")), RUN)
     maintenance.compact(table, target_bytes=target)
-    sizes = column_of(table.files(), "length")
+    sizes = column_of(live_files(table), "length")
     assert 1 < len(sizes) <= math.ceil(sum(sizes) / (target / 2))
     assert table.read().distinct().count() == 200_000
 
 
 def test_rewrites_that_lose_or_change_rows_are_not_published(bronze, monkeypatch):
-    stage, before = Table.stage, bronze.head()
-    monkeypatch.setattr(Table, "stage", lambda table, rows, **how: stage(table, rows.fillna(0.0), **how))
+    stage, before = Table.stage, bronze.log.latest()
+    monkeypatch.setattr(Table, "stage", lambda table, rows, partitions: stage(table, rows.fillna(0.0), partitions))
     with pytest.raises(maintenance.VerificationError):
         maintenance.compact(bronze)
     monkeypatch.setattr(Table, "stage", lambda table, rows, **how: stage(table, rows.distinct(), **how))
     with pytest.raises(maintenance.VerificationError):
         maintenance.change_layout(bronze, bronze.read(), Layout(partition_by=("vendor_id",)))
-    assert bronze.head() == before
+    assert bronze.log.latest() == before
 
 
 def test_rollback_rewrites_only_months_that_lose_rows(warehouse, bronze):
     assert maintenance.roll_back_bronze(warehouse, datetime(2024, 2, 3)) == ["2024-02"]
-    assert bronze.head().partitions == ["2024-02"]
+    assert bronze.log.latest().partitions == ["2024-02"]
     assert maintenance.roll_back_bronze(warehouse, datetime(2024, 2, 2)) == ["2024-01"]
     assert maintenance.roll_back_bronze(warehouse, datetime(2024, 2, 2)) == []
-    assert bronze.row_counts() == {"2024-01": 4}
+    assert rows_per_label(bronze.read(), MONTH) == {"2024-01": 4}
 
 
 def test_a_table_can_change_its_own_layout(bronze):
     by_pickup = Layout(partition_by=(PICKUP_MONTH,))
     assert maintenance.change_layout(bronze, bronze.read().select("*", pickup_month()), by_pickup) == 7
-    assert (bronze.head().layout, bronze.row_counts()) == (by_pickup, {"2024-01": 7})
+    assert (bronze.definition().layout, rows_per_label(bronze.read(), PICKUP_MONTH)) == (by_pickup, {"2024-01": 7})
 
 
 def test_order_breaks_are_found_also_between_blocks(spark, warehouse):
     table, ordered = warehouse.table("saw", UNPARTITIONED), Layout(sort_by=("x",))
     teeth = spark.range(5 * 2048, numPartitions=1).select(F.nullif(F.col("id") % 2048, F.lit(0)).alias("x"))
-    table.publish(replace(table.stage(teeth), layout=ordered), "falsely claims an order")
+    unsorted = table.stage(teeth, partitions=None)
+    table.publish(replace(unsorted, definition=replace(unsorted.definition, layout=ordered)), RUN)
     breaks = maintenance.with_order_breaks(table)
     assert (breaks.count(), breaks.where("out_of_order").count()) == (5 * 2048, 4)
 
-    table.rebuild(teeth, "sorts")
+    table.rebuild(teeth, RUN)
     assert maintenance.with_order_breaks(table).where("out_of_order").isEmpty()

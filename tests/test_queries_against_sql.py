@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from terrace.queries import (
@@ -26,7 +28,7 @@ from terrace.queries import (
     upkeep,
     upkeep_sql,
 )
-from tests.comparing import assert_same_table, sql_session
+from tests.comparing import assert_same_table
 
 SQL_TWINS = {
     ingestion.conformed_feed: ingestion_sql.CONFORMED_FEED,
@@ -113,8 +115,22 @@ OPEN_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries, started together. On small tables each one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    def compute(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {query: pool.submit(compute, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", SQL_TWINS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql_twin(spark, data_dir, query):
-    result, open_columns = query(spark, data_dir).toArrow(), OPEN_COLUMNS.get(query, [])
+def test_query_equals_its_sql_twin(results, duckdb_session, query):
+    result, open_columns = results[query].result(), OPEN_COLUMNS.get(query, [])
     assert all(result[name].null_count == 0 for name in open_columns)
-    assert_same_table(result.drop_columns(open_columns), sql_session(data_dir).sql(SQL_TWINS[query]).to_arrow_table())
+    assert_same_table(result.drop_columns(open_columns), duckdb_session.sql(SQL_TWINS[query]).to_arrow_table())

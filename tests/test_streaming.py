@@ -3,39 +3,43 @@
 from __future__ import annotations
 
 from datetime import datetime
-from itertools import count
+from functools import partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from terrace.plans.corrections import LEDGER_TABLE, REJECTS_TABLE
 from terrace.sources import schemas
-from terrace.sources.table import Table
+from terrace.sources.commit_log import CREATE, CommitLog
 from terrace.streaming import counters, tiers
 from terrace.streaming.inbox import Inbox
 from terrace.trips import MONTH
-from tests.builders import NOON, change, column_of, delivered, frame, rows_of, trip, write_file
+from tests.builders import NOON, RUN, change, column_of, delivered, frame, restarted, rows_of, trip, write_file
 
 
 @pytest.fixture
 def run_with_crash(warehouse, tmp_path, monkeypatch):
-    """Feed a job one file at a time. Each time it crashes right after committing to one table, and restarts."""
-    publish, numbers = Table.publish, count()
+    """Feed a job two files. Each time it crashes right after writing to one table, and restarts.
+
+    The first crash comes before the write is logged and the second after.
+    """
+    add = CommitLog.add
 
     def run(job, schema, deliveries, crash_after):
-        def publish_then_crash(table, staged, *args, **kwargs):
-            commit = publish(table, staged, *args, **kwargs)
-            if staged.parts and table.location.endswith(crash_after):
+        def add_and_crash(log, commit, logged):
+            doomed = commit.kind != CREATE and f"/{crash_after}/" in commit.table.folder
+            if logged or not doomed:
+                add(log, commit)
+            if doomed:
                 raise ConnectionError("made-up crash")
-            return commit
 
         inbox = Inbox(str(tmp_path / "inbox"), schema, str(tmp_path / "checkpoint"))
-        for rows in deliveries:
-            write_file(tmp_path / f"inbox/{next(numbers)}.parquet", rows, schema)
+        for number, rows in enumerate(deliveries):
+            write_file(tmp_path / f"inbox/{number}.parquet", rows, schema)
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-                patch.setattr(Table, "publish", publish_then_crash)
+                patch.setattr(CommitLog, "add", partialmethod(add_and_crash, logged=number > 0))
                 job(warehouse, inbox, "stream").awaitTermination()
-            job(warehouse, inbox, "stream").awaitTermination()
+            job(restarted(warehouse), inbox, "stream").awaitTermination()
 
     return run
 
@@ -57,13 +61,13 @@ def test_live_silver(warehouse, run_with_crash):
     run_with_crash(tiers.promote_to_live_silver, schemas.BRONZE, files, crash_after=tiers.LIVE_SILVER_TABLE)
     live = warehouse.table(tiers.LIVE_SILVER_TABLE)
     assert column_of(live.read(), "total_amount") == [5.0, 12.0, 12.0]
-    assert live.head().partitions == ["2024-01"]
+    assert live.log.latest().partitions == ["2024-01"]
     assert tiers.invalid_rows_dropped(warehouse) == 2
 
 
 @pytest.mark.parametrize("crash_after", [LEDGER_TABLE, "trips_silver"])
 def test_corrections(spark, warehouse, run_with_crash, crash_after):
-    warehouse.silver.append(frame(spark, [trip(1), trip(2)], schemas.SILVER), "copy")
+    warehouse.silver.append(frame(spark, [trip(1), trip(2)], schemas.SILVER), RUN)
     files = [
         [change(5, "delete", 1, day=9), change(6, None)],
         [change(1, "upsert", 1, day=2), change(2, "upsert", 2, total_amount=20.0), change(6, None)],
@@ -86,7 +90,7 @@ def test_load_verdict_is_on_the_whole_load(warehouse, run_with_crash):
     assert status == [("ahead", 1, 1, 0, 0, 1, False), ("load", 20, 20, 1, 0, 0, True)]
 
 
-@pytest.mark.parametrize("crash_after", [counters.HOURLY_TABLE, counters.COUNTED_TRIPS_TABLE])
+@pytest.mark.parametrize("crash_after", [counters.HOURLY_TABLE, counters.SEEN_TRIPS_TABLE])
 def test_hourly_activity_takes_late_trips_after_one_dated_ahead(warehouse, run_with_crash, crash_after):
     ahead = trip(24 * 365 * 60)
     files = [[trip(), trip(), ahead], [trip(month="2024-02"), trip(vendor_id=None)]]

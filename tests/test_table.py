@@ -1,27 +1,27 @@
-"""Publishing to tables: replacement, layout, schemas, failures and the commit log."""
+"""Publishing to tables: replacement, layout, schemas, failures, the catalog and the commit log."""
 
 from __future__ import annotations
 
-from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from terrace.operators.joins import TooManyRowsError, collect_small
+from terrace.operators.bounded import TooManyRowsError, collect_small
 from terrace.operators.schema import SchemaMismatchError
-from terrace.plans.expiry import FREED_TABLE, plan_expiry
-from terrace.reports.snapshots import unmatched_files
-from terrace.sources import inventory, scratch
-from terrace.sources.catalog import register_warehouse
-from terrace.sources.commit_log import ConcurrentWriteError, Layout
+from terrace.run import Run
+from terrace.sources import scratch
+from terrace.sources.catalog import Layout, NameConflictError
+from terrace.sources.commit_log import ConcurrentWriteError
+from terrace.sources.listing import live_files, unused_files
 from terrace.sources.table import LayoutError, MissingTableError
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
 from tests.awkward_exports import MALFORMED_MONTHS
-from tests.builders import column_of, frame, rows_of
+from tests.builders import RERUN, RUN, column_of, frame, new_warehouse, restarted, rows_of
 
 BY_P = Layout(partition_by=("p",))
+THIRD_RUN = Run("third")
 
 
 @pytest.fixture
@@ -32,12 +32,12 @@ def rows(spark):
 @pytest.fixture
 def table(warehouse, rows):
     table = warehouse.table("things", BY_P)
-    table.append(rows(("a", 1), ("a", 2), ("b", 3)), "first")
+    table.append(rows(("a", 1), ("a", 2), ("b", 3)), RUN)
     return table
 
 
-def stored_files(table):
-    return {path: path.read_bytes() for path in Path(table.location).rglob("*") if path.is_file()}
+def stored_files(warehouse):
+    return {path: path.read_bytes() for path in Path(warehouse.location).rglob("*") if path.is_file()}
 
 
 def test_absent_table_says_so(warehouse):
@@ -48,132 +48,159 @@ def test_absent_table_says_so(warehouse):
 
 
 def test_replace_touches_only_its_partitions_and_can_be_repeated(table, rows):
-    for run_id in ("second", "third"):
-        table.replace(rows(("a", 9)), ["a"], run_id)
+    for run in (RERUN, THIRD_RUN):
+        table.replace(rows(("a", 9)), ["a"], run)
         assert rows_of(table.read()) == [("a", 9), ("b", 3)]
     assert rows_of(table.read(["b", "absent"])) == [("b", 3)]
 
 
-def test_partition_without_new_rows_is_emptied(table, rows):
-    table.replace(rows(), ["a", "b"], "second")
+def test_partition_without_new_rows_is_emptied_and_stays_so(table, rows):
+    table.replace(rows(), ["a", "b"], RERUN)
     assert table.read().dtypes == [("p", "string"), ("x", "int")]
     assert table.read().isEmpty()
+    table.append(rows(("a", 7)), THIRD_RUN)
+    assert rows_of(table.read()) == [("a", 7)]
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(table, rows):
     with pytest.raises(LayoutError, match="outside"):
-        table.replace(rows(("a", 9), ("b", 9)), ["a"], "second")
+        table.replace(rows(("a", 9), ("b", 9)), ["a"], RERUN)
     assert table.log.count() == 1
 
 
 def test_unpartitioned_table_has_no_partition_to_replace(warehouse, rows):
-    warehouse.table("flat", UNPARTITIONED).append(rows(("a", 1), ("b", 2)), "first")
+    warehouse.table("flat", UNPARTITIONED).append(rows(("a", 1), ("b", 2)), RUN)
     with pytest.raises(LayoutError, match="not partitioned"):
-        warehouse.table("flat", BY_P).replace(rows(("a", 9)), ["a"], "second")
+        warehouse.table("flat", BY_P).replace(rows(("a", 9)), ["a"], RERUN)
 
 
 def test_failed_and_unpublished_writes_stay_invisible(spark, table, rows):
-    failing = spark.range(8).select(F.lit("a").alias("p"), F.when(F.col("id") < 7, 9).otherwise(F.raise_error("lost")).alias("x"))
+    last_task_fails = F.when(F.col("id") < 7, 9).otherwise(F.raise_error("lost"))
+    failing = spark.range(8).select(F.lit("a").alias("p"), last_task_fails.alias("x"))
     with pytest.raises(SparkRuntimeException, match="lost"):
-        table.replace(failing, ["a"], "second")
-    staged = table.stage(rows(("a", 8)))
-    assert rows_of(table.read(at=staged)) == [("a", 8)]
-    assert column_of(table.read(), "x") == [1, 2, 3]
+        table.replace(failing, ["a"], RERUN)
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        table.append(failing, RERUN)
+    staged = table.stage(rows(("a", 8)), ["a"])
+    assert rows_of(staged.read()) == [("a", 8)]
+    assert (column_of(table.read(), "x"), table.log.count()) == ([1, 2, 3], 1)
+
 
+def test_part_of_a_staged_write_can_be_published(table, rows):
+    staged = table.stage(rows(("a", 8), ("b", 9), ("b", 9)), ["a", "b"])
+    commit = table.publish(staged.only(["a"]), RERUN)
+    assert rows_of(table.read()) == [("a", 8), ("b", 3)]
+    assert (commit.added_rows, commit.removed_rows, commit.table_rows) == (1, 2, 2)
 
-def test_no_write_changes_or_removes_an_earlier_file(table, rows):
-    reader, before = table.read(), stored_files(table)
-    table.replace(rows(), ["a"], "second")
-    table.rebuild(rows(("c", 4)), "third")
-    assert before.items() <= stored_files(table).items()
-    assert column_of(reader, "x") == [1, 2, 3]
+
+def test_no_write_changes_or_removes_an_earlier_file(warehouse, table, rows):
+    before, running_query = stored_files(warehouse), table.read().toLocalIterator()
+    table.replace(rows(), ["a"], RERUN)
+    table.rebuild(rows(("c", 4)), THIRD_RUN)
+    table.rebuild(rows(("c", 0.5), schema="p string, y double"), THIRD_RUN)
+    assert before.items() <= stored_files(warehouse).items()
+    assert sorted(row.x for row in running_query) == [1, 2, 3]
 
 
 def test_log_tells_what_each_commit_did(table, rows):
-    table.replace(rows(("a", 9)), ["a"], "second", marks={"note": 1})
-    table.rebuild(rows(("c", 4)), "third")
-    assert rows_of(table.history().drop("committed_at")) == [
-        (1, "append", "first", ["a", "b"], 3, 0, 3),
-        (2, "replace", "second", ["a"], 1, 2, 2),
-        (3, "rebuild", "third", ["a", "b", "c"], 1, 2, 1),
+    table.replace(rows(("a", 9)), ["a"], RERUN.noting(note=1))
+    table.rebuild(rows(("c", 4)), THIRD_RUN)
+    assert rows_of(table.log.read().drop("committed_at")) == [
+        (1, "append", "first", ["a", "b"], 3, 0, 3, {}),
+        (2, "replace", "second", ["a"], 1, 2, 2, {"note": "1"}),
+        (3, "rebuild", "third", ["a", "b", "c"], 1, 2, 1, {}),
     ]
-    assert (table.log.count(), table.row_counts(), table.marks()) == (3, {"c": 1}, {"note": 1})
+    assert (table.log.count(), rows_of(table.read())) == (3, [("c", 4)])
 
 
 def test_write_based_on_outdated_rows_is_refused(table, rows):
-    base = table.head()
-    table.append(rows(("a", 4)), "other job")
+    base = table.log.latest()
+    outdated = table.stage(table.read(["a"]), ["a"])
+    table.append(rows(("a", 4)), Run("other job"))
     with pytest.raises(ConcurrentWriteError):
-        table.replace(table.read(["a"], at=base), ["a"], "second", based_on=base)
+        table.publish(outdated, RERUN, based_on=base.commit_number)
     with pytest.raises(ConcurrentWriteError):
         table.log.add(base)
-    table.replace(table.read(["b"], at=base), ["b"], "second", based_on=base)
+    table.replace(table.read(["b"]), ["b"], RERUN, based_on=base.commit_number)
     assert column_of(table.read(), "x") == [1, 2, 3, 4]
 
 
 def test_any_label_survives_as_a_partition(warehouse, rows):
     labels = [None, "007", "~41", *MALFORMED_MONTHS]
     table = warehouse.table("things", BY_P)
-    table.append(rows(*((label, 1) for label in labels)), "first")
-    table.replace(rows(("", 2)), ["", None], "second")
-    assert dict(table.read().collect()) == {**dict.fromkeys(labels[1:], 1), "": 2}
+    table.append(rows(*((label, 1) for label in labels)), RUN)
+    table.replace(rows(("", 2)), ["", None], RERUN)
+    expected = {**dict.fromkeys(labels[1:], 1), "": 2}
+    assert dict(table.read().collect()) == expected
+    assert set(column_of(live_files(table), "partition")) == set(expected)
+    assert dict(restarted(warehouse).table("things").read().collect()) == expected
 
 
 def test_layout_is_fixed_at_creation(warehouse, rows):
     layout = Layout(partition_by=("x", "p"), sort_by=("y",))
-    warehouse.table("things", layout).append(rows(("a", -1, 5), schema="p string, x int, y int"), "first")
-    later = warehouse.table("things", BY_P)
-    later.append(rows((6, "b", None), schema="y int, p string, x int"), "second")
-    assert later.head().layout == layout
+    warehouse.table("things", layout).append(rows(("a", -1, 5), schema="p string, x int, y int"), RUN)
+    later = restarted(warehouse).table("things", BY_P)
+    later.append(rows((6, "b", None), schema="y int, p string, x int"), RERUN)
+    assert later.definition().layout == layout
     assert rows_of(later.read()) == [("a", -1, 5), ("b", None, 6)]
     with pytest.raises(LayoutError, match="rebuild"):
-        later.append(later.read(), "third", layout=BY_P)
+        later.stage(later.read(), ["a"], layout=BY_P)
 
 
 def test_other_columns_need_widening(table, rows):
     newer = rows(("c", "n/a", 0.5), schema="p string, x string, y double")
     with pytest.raises(SchemaMismatchError) as refusal:
-        table.append(newer, "second")
+        table.append(newer, RERUN)
     assert (refusal.value.difference.added, refusal.value.difference.retyped) == (("y",), ("x",))
 
-    table.append(newer, "second", widen=True)
-    table.append(rows(("d", 4)), "third", widen=True)
-    assert rows_of(table.read()) == [("a", "1", None), ("a", "2", None), ("b", "3", None), ("c", "n/a", 0.5), ("d", "4", None)]
-
-
-def test_catalog_views_follow_the_published_rows(spark, tmp_path, rows):
-    warehouse = Warehouse(spark, str(tmp_path), namespace="fleet_a")
-    table = warehouse.table("things", BY_P)
-    table.append(rows(("a", 1), ("", 2), (None, 3)), "first")
-    warehouse.table("flat", UNPARTITIONED).append(rows(("z", 0)), "first")
-    warehouse.table("vacant", BY_P).create_if_absent(rows().schema, "first")
-    assert register_warehouse(warehouse) == ["flat", "things", "vacant"]
-    assert rows_of(spark.table("fleet_a.flat")) == [("z", 0)]
-    assert spark.table("fleet_a.vacant").isEmpty()
-
-    table.replace(rows(("a", 8)), ["a"], "second")
-    table.stage(rows(("a", 9)))
-    register_warehouse(warehouse)
-    assert rows_of(spark.sql("SELECT * FROM fleet_a.things")) == [(None, 3), ("", 2), ("a", 8)]
-
-    table.replace(rows(("a", 7, 0.5), schema="p string, x int, y double"), ["a"], "third", widen=True)
-    register_warehouse(warehouse)
-    assert rows_of(spark.table("fleet_a.things")) == rows_of(table.read())
-
-
-def test_snapshot_audits_find_the_folders_that_a_warehouse_no_longer_needs(warehouse, table, rows):
-    [replaced] = [part.folder for part in table.head().parts if part.partition == "a"]
-    table.replace(rows(("a", 9)), ["a"], "second")
-    [abandoned] = table.stage(rows(("b", 9))).parts
-    snapshots, listing = inventory.warehouse_snapshots(warehouse), inventory.warehouse_listing(warehouse)
-    later = datetime(2999, 1, 1)
-
-    assert rows_of(unmatched_files(snapshots, listing, later), "file_path", "status") == [
-        (f"{table.data_location}/{abandoned.folder}", "orphan")
-    ]
-    summary = plan_expiry(warehouse, snapshots, listing, later).first()
-    assert (summary.expired_snapshots, summary.kept_snapshots) == (1, 1) and summary.freed_bytes > 0
-    assert column_of(warehouse.table(FREED_TABLE).read(), "file_path") == [f"{table.data_location}/{replaced}"]
+    table.append(newer, RERUN, widen=True)
+    table.append(rows(("d", 4)), THIRD_RUN, widen=True)
+    stored_before = [("a", "1", None), ("a", "2", None), ("b", "3", None)]
+    assert rows_of(table.read()) == [*stored_before, ("c", "n/a", 0.5), ("d", "4", None)]
+
+
+def test_sql_sees_exactly_the_published_rows(spark, warehouse, table, rows):
+    query = f"SELECT p, x FROM {warehouse.namespace}.things"
+    table.replace(rows(("a", 8)), ["a"], RERUN)
+    table.stage(rows(("a", 9)), ["a"])
+    assert rows_of(spark.sql(query)) == [("a", 8), ("b", 3)]
+
+    table.replace(rows(("a", 7, 0.5), schema="p string, x int, y double"), ["a"], THIRD_RUN, widen=True)
+    assert rows_of(spark.sql(query.replace("p, x", "p, x, y"))) == [("a", 7, 0.5), ("b", 3, None)]
+
+
+def test_tables_outlive_a_catalog_without_metastore(spark, tmp_path, rows):
+    warehouse = new_warehouse(spark, tmp_path / "it's a folder")
+    table, flat = warehouse.table("things", BY_P), warehouse.table("flat", UNPARTITIONED)
+    table.replace(rows(("gone", 0)), ["gone"], RUN)
+    table.rebuild(rows(("a", 1), ("b", 2), ("c", 3)), RUN)
+    for x in (4, 5):
+        table.replace(rows(("a", x)), ["a", "c"], RUN)
+        flat.rebuild(rows(("z", x)), RUN)
+    table.append(rows(("a", 6), ("d", 7)), RUN)
+    warehouse.table("vacant", BY_P).create_if_absent(rows().schema, RUN)
+    expected = [("a", 5), ("a", 6), ("b", 2), ("d", 7)]
+    assert rows_of(table.read()) == expected
+
+    assert restarted(warehouse).table_names() == ["flat", "things", "vacant"]
+    assert rows_of(spark.table(f"{warehouse.namespace}.things"), "p", "x") == expected
+    assert rows_of(spark.table(f"{warehouse.namespace}.flat")) == [("z", 5)]
+    assert spark.table(f"{warehouse.namespace}.vacant").isEmpty()
+
+
+def test_names_that_belong_to_others_are_left_alone(spark, warehouse, tmp_path, rows):
+    with pytest.raises(NameConflictError, match="lies at"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.namespace)
+    rows(("a", 1)).write.saveAsTable(f"{warehouse.namespace}.managed")
+    with pytest.raises(NameConflictError, match="external"):
+        warehouse.table("managed").rebuild(rows(), RUN)
+
+
+def test_replaced_and_abandoned_files_are_listed_as_unused(spark, table, rows):
+    table.replace(rows(("a", 8)), ["a"], RERUN)
+    table.stage(rows(("b", 9)), ["b"])
+    unused = spark.read.options(recursiveFileLookup=True).parquet(*column_of(unused_files(table), "path"))
+    assert column_of(unused, "x") == [1, 2, 9]
 
 
 def test_scratch_space_is_the_folder_that_the_session_names(spark):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -11,16 +10,30 @@ from terrace.functions.months import MalformedMonthError
 from terrace.operators.gate import GateError
 from terrace.operators.schema import SchemaMismatchError
 from terrace.plans import data_tests, gold, silver
-from terrace.plans.backfill import TierRows, backfill, refresh_stale_months, run_month, tier_status
+from terrace.plans.backfill import Tier, TierRows, backfill, run_month, tier_status
 from terrace.plans.bronze import ingest_month, ingest_months
 from terrace.plans.duration_summaries import quarterly_durations, store_duration_summaries
+from terrace.plans.refresh import refresh_stale_months
 from terrace.sources import schemas
+from terrace.sources.commit_log import CommitLog
 from terrace.sources.landing import MonthlyFiles
-from terrace.sources.table import Table
-from terrace.sources.warehouse import Warehouse
+from terrace.sources.listing import live_files
 from terrace.trips import MONTH
 from tests.awkward_exports import LEGACY_SCHEMA
-from tests.builders import NOON, RERUN, RUN, column_of, delivered, frame, monthly_files, rows_of, trip, write_file
+from tests.builders import (
+    NOON,
+    RERUN,
+    RUN,
+    column_of,
+    delivered,
+    frame,
+    monthly_files,
+    new_warehouse,
+    restarted,
+    rows_of,
+    trip,
+    write_file,
+)
 
 JANUARY, FEBRUARY, MARCH = MONTHS = ["2024-01", "2024-02", "2024-03"]
 
@@ -89,7 +102,7 @@ def test_promotion_reports_its_drops_and_a_rerun_adds_nothing(warehouse, source)
 
 
 def test_blocked_month_keeps_its_rows_and_all_violations_are_told(spark, warehouse, source):
-    warehouse.silver.append(frame(spark, [trip(9, FEBRUARY), trip(9, MARCH)], schemas.SILVER), "earlier")
+    warehouse.silver.append(frame(spark, [trip(9, FEBRUARY), trip(9, MARCH)], schemas.SILVER), RUN)
     ingest_month(warehouse, source, FEBRUARY, RUN)
     with pytest.raises(GateError) as blocked:
         silver.promote_month(warehouse, FEBRUARY, RUN)
@@ -131,10 +144,11 @@ def test_rebuild_drops_groups_that_left_silver_and_replaces_the_view(spark, ware
 
 
 def test_data_tests_all_run_and_show_their_failing_rows(spark, warehouse):
-    warehouse.silver.append(frame(spark, [trip(total_amount=-1.0), trip(pickup_location_id=1)], schemas.SILVER), "copy")
+    warehouse.silver.append(frame(spark, [trip(total_amount=-1.0), trip(pickup_location_id=1)], schemas.SILVER), RUN)
     gold.rebuild_marts(warehouse)
+    assert column_of(spark.table(f"{warehouse.namespace}.{gold.STAGING_VIEW}"), "duration_minutes") == [10.0, 10.0]
     swapped = warehouse.durations.read().replace(10.0, 99.0, subset=["p50_minutes"])
-    warehouse.durations.rebuild(swapped, "tampering")
+    warehouse.durations.rebuild(swapped, RERUN)
 
     report = data_tests.run_mart_tests(warehouse)
     assert report.results.count() == 11
@@ -147,10 +161,10 @@ def test_data_tests_all_run_and_show_their_failing_rows(spark, warehouse):
 
 def test_backfill_equals_month_by_month_and_a_second_one_doubles_nothing(spark, warehouse, source, tmp_path):
     report = backfill(warehouse, source, [MARCH, "2024-2", None, *MONTHS], RERUN, months_per_wave=2)
-    assert (report.written["gold"], report.blocked, report.malformed) == ([JANUARY, MARCH], [FEBRUARY], ["2024-2", None])
-    assert backfill(warehouse, source, MONTHS, RUN).written["bronze"] == MONTHS
+    assert (report.gold, report.blocked, report.malformed) == ([JANUARY, MARCH], [FEBRUARY], ["2024-2", None])
+    assert backfill(warehouse, source, MONTHS, RUN).bronze == MONTHS
 
-    stepwise = Warehouse(spark, str(tmp_path / "stepwise"))
+    stepwise = new_warehouse(spark, tmp_path / "stepwise")
     run_month(stepwise, source, JANUARY, RUN)
     run_month(stepwise, source, MARCH, RUN)
     with pytest.raises(GateError):
@@ -160,31 +174,54 @@ def test_backfill_equals_month_by_month_and_a_second_one_doubles_nothing(spark,
 
 
 @pytest.mark.parametrize("commits_before_crash", range(5))
-def test_backfill_resumes_after_a_crash_at_any_commit(spark, warehouse, source, tmp_path, monkeypatch, commits_before_crash):
-    publish, commits = Table.publish, []
+def test_backfill_resumes_after_a_crash_at_any_commit(warehouse, source, monkeypatch, commits_before_crash):
+    add, commits = CommitLog.add, []
 
-    def publish_until_crash(table, *args, **kwargs):
+    def add_until_crash(log, commit):
         if len(commits) == commits_before_crash:
             raise ConnectionError("made-up crash")
-        commits.append(publish(table, *args, **kwargs))
-        return commits[-1]
+        add(log, commit)
+        commits.append(commit)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "publish", publish_until_crash)
-        backfill(warehouse, source, MONTHS, replace(RUN, backfill="history"))
+        patch.setattr(CommitLog, "add", add_until_crash)
+        backfill(warehouse, source, MONTHS, RUN, name="history")
 
-    reopened = Warehouse(spark, str(tmp_path / "warehouse"))
-    assert backfill(reopened, source, MONTHS, replace(RERUN, backfill="history")).blocked == [FEBRUARY]
+    reopened = restarted(warehouse)
+    assert backfill(reopened, source, MONTHS, RERUN, name="history").blocked == [FEBRUARY]
     writers = [[RUN.run_id]] * commits_before_crash + [[RERUN.run_id]] * (5 - commits_before_crash)
     if commits_before_crash == 4:
         # Gold is unfinished until both marts are published, so both are built again.
         writers[3] = [RUN.run_id, RERUN.run_id]
     in_commit_order = (reopened.bronze, reopened.violations, reopened.silver, reopened.revenue, reopened.durations)
-    assert [column_of(table.history(), "run_id") for table in in_commit_order] == writers
+    assert [column_of(table.log.read(), "run_id") for table in in_commit_order] == writers
     counts = rows_of(tier_status(reopened), MONTH, "bronze_rows", "silver_rows", "gold_trips")
     assert counts == [(JANUARY, 4, 2, 2), (FEBRUARY, 2, 0, 0), (MARCH, 1, 1, 1)]
 
 
+def test_planned_stop_leaves_later_tiers_and_months_to_the_next_attempt(warehouse, source):
+    first = backfill(warehouse, source, MONTHS, RUN, stop_after=(FEBRUARY, Tier.BRONZE))
+    assert (first.bronze, first.silver, first.gold, first.blocked) == ([JANUARY, FEBRUARY], [JANUARY], [JANUARY], [])
+    second = backfill(restarted(warehouse), source, MONTHS, RERUN, name=RUN.run_id)
+    assert (second.bronze, second.silver, second.gold, second.blocked) == ([MARCH], [MARCH], [MARCH], [FEBRUARY])
+
+
+def test_large_and_small_months_are_promoted_together(warehouse, source, monkeypatch):
+    monkeypatch.setattr(silver, "LARGE_MONTH_ROWS", 3)
+    ingest_months(warehouse, source, MONTHS, RUN)
+    assert [promotion.kept_rows for promotion in silver.promote_months(warehouse, run=RUN)] == [2, 2, 1]
+    assert column_of(warehouse.silver.read(), MONTH) == [JANUARY, JANUARY, MARCH]
+    assert column_of(live_files(warehouse.silver), "partition") == [JANUARY, MARCH]
+
+
+def test_refresh_builds_the_gold_that_an_interrupted_one_left_out(warehouse, source):
+    ingest_month(warehouse, source, MARCH, RUN)
+    silver.promote_month(warehouse, MARCH, RUN)
+    for _ in range(2):
+        assert refresh_stale_months(warehouse, RERUN) == {MARCH: "current"}
+    assert (column_of(gold.read_marts(warehouse), MONTH), warehouse.revenue.log.count()) == ([MARCH], 1)
+
+
 def test_refresh_redoes_only_months_with_a_newer_load(warehouse, source, tmp_path):
     ingest_months(warehouse, source, MONTHS, RUN)
     assert refresh_stale_months(warehouse, RUN) == {JANUARY: "refreshed", FEBRUARY: "blocked", MARCH: "refreshed"}
@@ -192,7 +229,7 @@ def test_refresh_redoes_only_months_with_a_newer_load(warehouse, source, tmp_pat
     ingest_month(warehouse, monthly_files(tmp_path / "late", {MARCH: [trip(7)]}), MARCH, RERUN, append=True)
     assert refresh_stale_months(warehouse, RERUN) == {JANUARY: "current", FEBRUARY: "blocked", MARCH: "refreshed"}
     for table in (warehouse.silver, warehouse.revenue, warehouse.durations):
-        assert table.head().partitions == [MARCH]
+        assert table.log.latest().partitions == [MARCH]
     assert column_of(warehouse.revenue.read([MARCH]), "trip_count") == [2]
 
 
