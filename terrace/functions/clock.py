@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from terrace.functions.values import quoted
+from terrace.functions.values import named, quoted
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -24,21 +24,18 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def _fraction_of_second(moment: str) -> str:
-    return f"(extract(SECOND FROM {moment}) % 1)"
-
-
 def _epoch_seconds(moment: str) -> str:
     # unix_timestamp cuts towards zero, so times before 1970 lose their fraction first.
-    whole = f"{moment} - make_dt_interval(0, 0, 0, {_fraction_of_second(moment)})"
+    whole = f"{moment} - make_dt_interval(0, 0, 0, extract(SECOND FROM {moment}) % 1)"
     return f"if(unix_timestamp({moment}) > 0, unix_timestamp({moment}), unix_timestamp({whole}))"
 
 
 def epoch_micros(column: str) -> Column:
     """A timestamp column as microseconds since 1970."""
-    moment = quoted(column)
-    fraction = F.expr(_fraction_of_second(moment)) * MICROS_PER_SECOND
-    return F.expr(_epoch_seconds(moment)) * MICROS_PER_SECOND + fraction.cast("bigint")
+    # Doubles are exact enough for a minute's microseconds, and many times faster than decimals.
+    second_of_minute = F.extract(F.lit("second"), named(column)).cast("double")
+    fraction = F.rint(second_of_minute * MICROS_PER_SECOND).cast("bigint") % MICROS_PER_SECOND
+    return F.expr(_epoch_seconds(quoted(column))) * MICROS_PER_SECOND + fraction
 
 
 def elapsed_tenths_sql(start_column: str, end_column: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.operators.kmeans import refine_clusters
@@ -59,24 +59,21 @@ def rhythm_clusters(trips: DataFrame, clusters: int = 4, min_trips: int = 20) ->
     to place.
     """
     hourly = trips.where(F.col(ZONE).isNotNull()).groupBy(ZONE, F.hour("pickup_ts").alias("hour")).count()
-    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour")
-    zones = hourly.groupBy(ZONE).agg(F.sum("count").alias("trip_count"), by_hour)
 
-    counts = F.transform(F.sequence(F.lit(0), F.lit(_HOURS - 1)), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)))
+    def trips_between(start: int, stop: int) -> Column:
+        return F.sum(F.when(F.col("hour").between(start, stop - 1), F.col("count")).otherwise(0))
+
     span = max(_HOURS // clusters, 1)
-    parts_of_day = F.transform(
-        F.sequence(F.lit(0), F.lit(clusters - 1)),
-        lambda part: F.aggregate(F.slice("counts", part * span + 1, span), F.lit(0).cast("bigint"), lambda a, b: a + b),
+    zones = hourly.groupBy(F.col(ZONE).alias("id")).agg(
+        F.sum("count").alias("trip_count"),
+        F.array(*(trips_between(start, start + 1) for start in range(_HOURS))).alias("by_hour"),
+        F.array(*(trips_between(part * span, (part + 1) * span) for part in range(clusters))).alias("by_part"),
     )
-    points = (
-        zones.where(F.col("trip_count") >= min_trips)
-        .withColumn("counts", counts)
-        .select(
-            F.col(ZONE).alias("id"),
-            "trip_count",
-            F.transform("counts", lambda count: count / F.col("trip_count")).alias("vector"),
-            F.array_position(parts_of_day, F.array_max(parts_of_day)).alias("cluster"),
-        )
+    points = zones.where(F.col("trip_count") >= min_trips).select(
+        "id",
+        "trip_count",
+        F.transform("by_hour", lambda count: count / F.col("trip_count")).alias("vector"),
+        F.array_position("by_part", F.array_max("by_part")).alias("cluster"),
     )
     return refine_clusters(materialize(points), clusters, _HOURS).select(
         F.col("id").alias(ZONE), "trip_count", F.col("cluster").alias("cluster_id"), "squared_distance"

@@ -27,6 +27,25 @@ def _hour_of_week() -> Column:
     return F.hour("pickup_ts") + F.when(F.weekday("pickup_ts") >= 5, 24).otherwise(0)
 
 
+def _median_paces(trips: DataFrame) -> DataFrame:
+    """Per distance ``band`` and ``hour``: the ``trips``, and the logarithms of their usual ``pace`` and ``miles``."""
+    log_miles = log_of(F.col("trip_distance"))
+    log_pace = in_log_steps(log_of(duration_minutes()) - log_miles)
+    counts = (
+        trips.groupBy(distance_band().alias("band"), _hour_of_week().alias("hour"), log_pace.alias("value"))
+        .agg(F.count("*").alias("count"), F.sum(log_miles).alias("miles"))
+        .where(F.col("value").isNotNull())
+    )
+    cells = quantiles_of_counts(counts, ["band", "hour"], {"median": 0.5}, F.sum("miles").alias("miles"))
+    return cells.select(
+        "band",
+        "hour",
+        F.col("count").alias("trips"),
+        (F.col("median") / LOG_STEPS).alias("pace"),
+        (F.col("miles") / F.col("count")).alias("miles"),
+    )
+
+
 def train_duration_model(trips: DataFrame) -> DataFrame:
     """Learn ``minutes = miles * pace(distance band) * congestion(hour)`` in one pass over the trips.
 
@@ -34,29 +53,19 @@ def train_duration_model(trips: DataFrame) -> DataFrame:
     thousandfold distances do not pull on them. The model is a table of under 200 logarithms, with the
     columns ``term``, ``level`` and ``effect``.
     """
-    log_miles = log_of(F.col("trip_distance"))
-    log_pace = in_log_steps(log_of(duration_minutes()) - log_miles)
-    paces = (
-        trips.groupBy(distance_band().alias("band"), _hour_of_week().alias("hour"), log_pace.alias("value"))
-        .agg(F.count("*").alias("count"), F.sum(log_miles).alias("log_miles"))
-        .where(F.col("value").isNotNull())
-    )
-    cells = materialize(quantiles_of_counts(paces, ["band", "hour"], {"median": 0.5}, F.sum("log_miles").alias("log_miles")))
-
-    weight, same_band = F.col("count"), Window.partitionBy("band")
-    weighted_pace = weight * F.col("median") / LOG_STEPS
-    mean_pace = F.sum(weighted_pace) / F.sum(weight)
-    excess = weighted_pace - weight * F.sum(weighted_pace).over(same_band) / F.sum(weight).over(same_band)
+    same_band = Window.partitionBy("band")
+    band_pace = F.sum(F.col("trips") * F.col("pace")).over(same_band) / F.sum("trips").over(same_band)
+    cells = materialize(_median_paces(trips).withColumn("excess", F.col("pace") - band_pace))
 
-    def term(name: str, effects: DataFrame) -> DataFrame:
-        return effects.toDF("level", "effect").select(F.lit(name).alias("term"), "*")
+    def term(name: str, level: Column, figure: str, prior_trips: int = 0) -> DataFrame:
+        mean = F.sum(F.col("trips") * F.col(figure)) / (F.sum("trips") + prior_trips)
+        return cells.groupBy(F.lit(name).alias("term"), level.alias("level")).agg(mean.alias("effect"))
 
     return (
-        term("pace", cells.groupBy("band").agg(mean_pace))
-        .union(term("congestion", cells.withColumn("excess", excess).groupBy("hour").agg(F.sum("excess") / (F.sum(weight) + _PRIOR_TRIPS))))
-        .union(term("usual_pace", cells.agg(F.lit(0), mean_pace)))
-        .union(term("usual_miles", cells.agg(F.lit(0), F.sum("log_miles") / F.sum(weight))))
-        .dropna()
+        term("pace", F.col("band"), "pace")
+        .union(term("congestion", F.col("hour"), "excess", _PRIOR_TRIPS))
+        .union(term("usual_pace", F.lit(0), "pace"))
+        .union(term("usual_miles", F.lit(0), "miles"))
     )
 
 

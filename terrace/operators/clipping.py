@@ -31,6 +31,9 @@ ship_with_tasks(__name__)
 
 MAX_VALUES_PER_TASK = 200_000
 
+# Far more digits than a double has, so that an edge is off by one neighbouring double at most.
+_ROOT_DIGITS = 40
+
 _SHARE = "count bigint, total string, squares string, least double, greatest double"
 _STATE = (
     "seen_rows bigint, kept_rows bigint, steps int, mean double, deviation double, "
@@ -57,9 +60,13 @@ class _Moments(NamedTuple):
         """The mean, the deviation, and the outermost doubles within ``width`` deviations."""
         with localcontext(prec=MAX_PREC):
             spread = self.count * self.squares - self.total**2
-        with localcontext(prec=1000):
+            product_of_edges = self.total**2 - width**2 * spread
+        with localcontext(prec=_ROOT_DIGITS):
             mean, deviation = self.total / self.count, spread.sqrt() / self.count
-            edges = float(mean - width * deviation), float(mean + width * deviation)
+            # The edge nearer to zero follows from the other one, since subtracting would cancel its digits.
+            far = mean + (width * deviation).copy_sign(mean)
+            near = product_of_edges / self.count**2 / far if far else far
+        edges = sorted([float(near), float(far)])
 
         def last_inside(edge: float, inwards: float) -> float:
             with localcontext(prec=MAX_PREC):
@@ -91,7 +98,9 @@ def _settle_in_tasks(counts: DataFrame, width: int) -> DataFrame:
             moments = moments.with_values((value, -count) for value, count in counted[:start] + counted[stop:])
             counted, steps = counted[start:stop], steps + 1
 
-    return counts.groupBy("group").applyInArrow(settle, schema)
+    # The work per byte is high, so the shuffle is kept from being merged into a single task.
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    return counts.repartition(tasks, "group").groupBy("group").applyInArrow(settle, schema)
 
 
 def _step_together(counts: DataFrame, width: int) -> DataFrame:

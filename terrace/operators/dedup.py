@@ -33,7 +33,8 @@ def keep_best(
         raise ValueError(f"the key {list(key)} is not among the columns {frame.columns}")
 
     rest = [name for name in dict.fromkeys([*prefer, *frame.columns]) if name not in present]
-    best, copies = F.max(F.struct(*map(quoted, rest))), F.count("*")
-    survivors = frame.groupBy(*map(quoted, times_first(frame, present))).agg(best.alias("_best"), copies.alias("_copies"))
+    survivors = frame.groupBy(*map(quoted, times_first(frame, present))).agg(
+        F.max(F.struct(*map(quoted, rest))).alias("_best"), F.count("*").alias("_copies")
+    )
     counted = [F.col("_copies").alias(count_as)] if count_as else []
     return survivors.select("*", "_best.*").select(*map(quoted, frame.columns), *counted)

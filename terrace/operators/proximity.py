@@ -101,7 +101,8 @@ def near_clusters(
     shares = (
         members.groupBy("_cluster", "_salt")
         .agg(F.count("*").alias("cluster_size"), earliest.alias("first"))
-        .withColumns({"cluster_size": F.sum("cluster_size").over(cluster), "first": F.min("first").over(cluster)["row"]})
+        .withColumn("cluster_size", F.sum("cluster_size").over(cluster))
+        .withColumn("first", F.min("first").over(cluster)["row"])
         .where(F.col("cluster_size") > 1)
     )
     return members.join(shares, ["_cluster", "_salt"]).select(*columns, "row_count", "cluster_size", "first")

@@ -1,8 +1,8 @@
-"""Exact order statistics from counts per value.
+"""Order statistics from counts per value.
 
 Rows are first counted per group and value, which every task does for its own rows. Ranks are then
 taken over the distinct values only, so a group with a third of all rows costs no more than any
-other.
+other. Unless noted, functions here take such *counts*: rows of the ``by`` columns, ``value`` and ``count``.
 """
 
 from __future__ import annotations
@@ -16,23 +16,25 @@ from pyspark.sql import functions as F
 _BANDS_PER_DOUBLING = 256
 
 
-def quantiles_of_counts(
-    counts: DataFrame, by: Sequence[str], levels: Mapping[str, float], *also: Column
-) -> DataFrame:
-    """Reduce rows of ``by``, ``value`` and ``count`` to one row per group.
+def _with_ranks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``_through``, the last position that each value takes, and ``_all``, the last of its group."""
+    group = Window.partitionBy(*by).orderBy("value")
+    positions = F.sum(F.when(F.col("value").isNotNull(), F.col("count")))
+    return counts.withColumns(
+        {
+            "_through": positions.over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_all": positions.over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+
+
+def quantiles_of_counts(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float], *also: Column) -> DataFrame:
+    """Reduce counts to one row per group.
 
     The result has the group's ``count``, n; per named level p the value at ascending position
     ceil(p * n), never interpolated; and the further aggregates ``also``. Null values are counted
     but take no position.
     """
-    group = Window.partitionBy(*by).orderBy("value")
-    weight = F.when(F.col("value").isNotNull(), F.col("count"))
-    ranked = counts.withColumns(
-        {
-            "_through": F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_all": F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
 
     def value_at(level: float) -> Column:
         share = Fraction(str(level))
@@ -40,14 +42,27 @@ def quantiles_of_counts(
         return F.min(F.when(reached, F.col("value")))
 
     quantiles = [value_at(level).alias(name) for name, level in levels.items()]
-    return ranked.groupBy(*by).agg(F.sum("count").alias("count"), *quantiles, *also)
+    return _with_ranks(counts, by).groupBy(*by).agg(F.sum("count").alias("count"), *quantiles, *also)
 
 
 def exact_quantiles(frame: DataFrame, by: Sequence[str], value: Column, levels: Mapping[str, float]) -> DataFrame:
-    """:func:`quantiles_of_counts` for a ``value`` on a coarse scale, such as tenths of a minute."""
+    """:func:`quantiles_of_counts` for rows with a ``value`` on a coarse scale, such as tenths of a minute."""
     return quantiles_of_counts(frame.groupBy(*by, value.alias("value")).count(), by, levels)
 
 
+def condensed_counts(counts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+    """Reduce the counts of non-null values to an equi-depth histogram of at most ``bins`` rows per group.
+
+    Each bin is counted under its greatest value, and its smaller values make up under one ``bins``-th
+    of the group. The histograms of several groups can simply be stacked: a quantile of the stack is
+    then never too low, and too high by under one ``bins``-th of the ranks.
+    """
+    first_position = F.col("_through") - F.col("count")
+    bin_number = F.call_function("div", first_position * bins, F.col("_all"))
+    binned = _with_ranks(counts.where(F.col("value").isNotNull()), by).groupBy(*by, bin_number.alias("_bin"))
+    return binned.agg(F.max("value").alias("value"), F.sum("count").alias("count")).drop("_bin")
+
+
 def running_totals(frame: DataFrame, by: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
     """Accumulate ``weights`` per group in the order of a double, which is unique within its group.
 

@@ -19,7 +19,8 @@ def in_shared_partitions(left: DataFrame, right: DataFrame, column: str) -> tupl
 
     The values are looked up first, so that the comparison never opens the other partitions.
     """
-    shared = [row[0] for row in collect_small(left.select(column).distinct().intersect(right.select(column).distinct()))]
+    in_both = left.select(column).distinct().intersect(right.select(column).distinct())
+    shared = [label for (label,) in collect_small(in_both)]
     return left.where(F.col(column).isin(shared)), right.where(F.col(column).isin(shared))
 
 

@@ -15,6 +15,7 @@ from terrace.operators.bounded import MAX_BROADCAST_ROWS, distinct_labels, rows_
 from terrace.operators.changes import DELETED, EFFECT, INSERTED, KEPT, UPDATED, apply_changes, surviving_rows
 from terrace.operators.dedup import keep_best
 from terrace.operators.joins import split_by_keys
+from terrace.operators.placement import gathered_by
 from terrace.operators.rules import Rules, rejected_rows, valid_rows
 from terrace.run import Run, side_by_side
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
@@ -113,7 +114,7 @@ def _merge_months(warehouse: Warehouse, months: list[str], change_count: int, ru
     stored = split_by_keys(silver.read(months), winners, MONTHLY_TRIP_KEY, change_count, MAX_BROADCAST_ROWS)
     merged = with_corrections(stored.touched, winners, run)
     if len(months) > 1:
-        merged = merged.hint("rebalance", MONTH)
+        merged = gathered_by(merged, [MONTH])
 
     # Counted in the writing tasks, where Spark does not count a retry twice.
     effect, effects = F.col(EFFECT), Observation()

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.months import month_number, require_months, well_formed
+from terrace.operators.quantiles import condensed_counts, quantiles_of_counts
 from terrace.reports.marts import DURATION_LEVELS
 from terrace.run import Run
 from terrace.sources.warehouse import Warehouse
-from terrace.trips import MONTH, ZONE, ZONE_MONTH, duration_tenths
+from terrace.trips import MONTH, ZONE, ZONE_MONTH, duration_minutes, in_months
 
 SUMMARY_TABLE = "duration_summaries"
 
-# A KLL sketch of this width stays under 30 kB and errs by about 0.3% of the ranks at worst.
-_SKETCH_WIDTH = 1024
+# However many summaries are merged, a percentile is off by under 0.4% of the ranks.
+SUMMARY_BINS = 256
 
 
 def store_duration_summaries(
@@ -26,33 +27,28 @@ def store_duration_summaries(
     *,
     silver: DataFrame | None = None,
 ) -> int:
-    """Store one quantile sketch per zone and month, and return how many were written.
+    """Store one histogram of ``minutes`` per zone and month, and return how many were written.
 
     Given ``months`` are replaced alone; without them the table is rebuilt from all well-formed ones.
+
+    :param silver: trips to use in place of the warehouse's own silver table.
     """
     months = None if months is None else require_months(months)
-    run = run or Run()
-    trips = warehouse.silver.read(months) if silver is None else silver
-    trips = trips.where(well_formed(F.col(MONTH)) if months is None else F.col(MONTH).isin(months))
-    summaries = trips.groupBy(*ZONE_MONTH).agg(
-        F.count("*").alias("trip_count"),
-        F.kll_sketch_agg_double(duration_tenths() / 10, _SKETCH_WIDTH).alias("minutes"),
+    trips = warehouse.silver.read(months) if silver is None else in_months(silver, months)
+    counts = trips.where(well_formed(F.col(MONTH))).groupBy(*ZONE_MONTH, duration_minutes().alias("value")).count()
+    histogram = F.sort_array(F.collect_list(F.struct("value", "count")))
+    summaries = (
+        condensed_counts(counts, ZONE_MONTH, SUMMARY_BINS)
+        .groupBy(*ZONE_MONTH)
+        .agg(F.sum("count").alias("trip_count"), histogram.alias("minutes"))
     )
     table = warehouse.table(SUMMARY_TABLE)
-    commit = table.rebuild(summaries, run) if months is None else table.replace(summaries, months, run)
-    return commit.added_rows
+    return table.publish(table.stage(summaries, months), run or Run()).added_rows
 
 
 def quarterly_durations(warehouse: Warehouse) -> DataFrame:
     """Duration percentiles per zone and calendar quarter, from the stored summaries alone."""
     quarter = F.floor(month_number(F.col(MONTH)) % 12 / 3) + 1
-    label = F.concat(F.substring(MONTH, 1, 4), F.lit("-Q"), quarter.cast("string")).alias("quarter_label")
-    merged = F.kll_merge_agg_double("minutes", _SKETCH_WIDTH)
-    quarters = (
-        warehouse.table(SUMMARY_TABLE)
-        .read()
-        .groupBy(ZONE, label)
-        .agg(F.sum("trip_count").alias("trip_count"), merged.alias("minutes"))
-    )
-    percentiles = {name: F.kll_sketch_get_quantile_double("minutes", F.lit(p)) for name, p in DURATION_LEVELS.items()}
-    return quarters.withColumns(percentiles).drop("minutes")
+    label = F.concat(F.substring(MONTH, 1, 4), F.lit("-Q"), quarter.cast("string"))
+    bins = warehouse.table(SUMMARY_TABLE).read().select(ZONE, label.alias("quarter_label"), F.inline("minutes"))
+    return quantiles_of_counts(bins, [ZONE, "quarter_label"], DURATION_LEVELS).withColumnRenamed("count", "trip_count")

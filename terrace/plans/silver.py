@@ -15,6 +15,7 @@ from terrace.functions.months import is_month, require_months
 from terrace.operators.bounded import collect_small, rows_per_label
 from terrace.operators.dedup import keep_best
 from terrace.operators.gate import GateError, errors_by_group, evaluate
+from terrace.operators.placement import gathered_by
 from terrace.operators.rules import rejected_rows, valid_rows
 from terrace.run import Run, side_by_side
 from terrace.sources.literals import literal_frame
@@ -74,7 +75,7 @@ def _one_month_per_task(cleaned: DataFrame, month_rows: Mapping[str, int]) -> Da
     small = [month for month in month_rows if month not in large]
     shares = [in_months(cleaned, [month]) for month in large]
     rest = in_months(cleaned, small)
-    return reduce(DataFrame.union, shares, rest.hint("rebalance", MONTH) if len(small) > 1 else rest)
+    return reduce(DataFrame.union, shares, gathered_by(rest, [MONTH]) if len(small) > 1 else rest)
 
 
 def promote_months(

@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from terrace.plans.corrections import corrected_trips, merge_corrections
 from terrace.plans.restatement import restate_revenue
 from terrace.queries.sandbox import FIRST_RUN, SECOND_RUN, sandbox
+from terrace.reports import previews
 from terrace.reports.marts import zone_revenue
 from terrace.sources.exports import Exports
 
 
+def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, what a merge would make of every delivered correction. Writes nothing."""
+    exports = Exports(spark, data_dir)
+    return previews.correction_outcomes(exports.silver(), exports.corrections())
+
+
 def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all corrections into a copy of silver, and return its trips with the change that set each."""
     exports = Exports(spark, data_dir)

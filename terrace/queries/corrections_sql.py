@@ -3,11 +3,32 @@
 from terrace.queries.sql_fragments import FIGURES, KEY, VALID, is_month, same, to_cents
 
 _MONTHLY_KEY = f"_partition_month, {KEY}"
+_OUTCOMES = ("redelivered", "set_aside", "superseded", "inserted", "updated", "deleted", "without_effect")
+_COUNTS = f"coalesce({is_month()} AND (change_kind = 'delete' OR (change_kind = 'upsert' AND {VALID})), false)"
+
+CORRECTION_OUTCOMES = f"""
+    WITH judged AS (
+        SELECT *, {_COUNTS} AS counts, row_number() OVER (PARTITION BY change_id) AS delivery,
+            rank() OVER (PARTITION BY {_MONTHLY_KEY}, counts ORDER BY changed_at DESC, change_id DESC) AS place
+        FROM trip_corrections),
+    outcomes AS (
+        SELECT judged._partition_month, CASE
+            WHEN delivery > 1 THEN 'redelivered'
+            WHEN NOT counts THEN 'set_aside'
+            WHEN place > 1 THEN 'superseded'
+            WHEN change_kind = 'delete' THEN if(_silver_at IS NULL, 'without_effect', 'deleted')
+            WHEN _silver_at IS NULL THEN 'inserted'
+            WHEN {same("judged", "trips_silver", FIGURES)} THEN 'without_effect'
+            ELSE 'updated' END AS outcome
+        FROM judged LEFT JOIN trips_silver ON {same("judged", "trips_silver", _MONTHLY_KEY)})
+    SELECT _partition_month, count(*) AS delivered,
+        {", ".join(f"count(*) FILTER (outcome = '{name}') AS {name}" for name in _OUTCOMES)}
+    FROM outcomes GROUP BY 1
+"""
 
 CORRECTED_TRIPS = f"""
     WITH winners AS (
-        FROM trip_corrections
-        WHERE {is_month()} AND (change_kind = 'delete' OR (change_kind = 'upsert' AND {VALID}))
+        FROM trip_corrections WHERE {_COUNTS}
         QUALIFY row_number() OVER (PARTITION BY {_MONTHLY_KEY} ORDER BY changed_at DESC, change_id DESC) = 1)
     SELECT {_MONTHLY_KEY}, {FIGURES}, change_id FROM winners WHERE change_kind = 'upsert'
     UNION ALL

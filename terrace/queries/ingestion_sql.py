@@ -49,12 +49,14 @@ INGESTED_LEGACY_VINTAGE = f"""
     FROM {_LEGACY} WHERE {is_month("source_month")}
 """
 
+_EACH_COLUMN = r"{'filled': count(COLUMNS(*)), 'type': typeof(min(COLUMNS(*)))} AS '\0'"
+
 COLUMNS_ACROSS_VINTAGES = f"""
     WITH legacy AS (
-        UNPIVOT (SELECT {{'filled': count(COLUMNS(*)), 'type': typeof(min(COLUMNS(*)))}} AS '\\0' FROM {_LEGACY})
+        UNPIVOT (SELECT {_EACH_COLUMN} FROM {_LEGACY})
         ON COLUMNS(*) INTO NAME column_name VALUE old),
     recent AS (
-        UNPIVOT (SELECT {{'filled': count(COLUMNS(*)), 'type': typeof(min(COLUMNS(*)))}} AS '\\0' FROM ({CONFORMED_FEED}))
+        UNPIVOT (SELECT {_EACH_COLUMN} FROM ({CONFORMED_FEED}))
         ON COLUMNS(*) INTO NAME column_name VALUE new)
     SELECT column_name,
         CASE WHEN new IS NULL THEN 'legacy' WHEN old IS NULL THEN 'current' ELSE 'both' END AS found_in,

@@ -12,6 +12,7 @@ from terrace.operators.gate import GateError
 from terrace.operators.rules import account_for_rows, failures_by_rule
 from terrace.plans import silver
 from terrace.queries.sandbox import FIRST_RUN, sandbox
+from terrace.reports import previews
 from terrace.sources.exports import Exports
 from terrace.sources.literals import literal_frame
 from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, TRIP_KEY, trip_rules, valid_trips, with_silver_types
@@ -70,6 +71,11 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures_by_rule(bronze, trip_rules(bronze), by=[MONTH, "vendor_id"])
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how much delivered revenue is lost to invalid rows and to repeats, and how much is kept."""
+    return previews.revenue_bridge(Exports(spark, data_dir).bronze())
+
+
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split bronze into a valid and a quarantine table, and return the quarantine with its reasons."""
     warehouse = sandbox(spark)

@@ -8,6 +8,7 @@ from terrace.queries.sql_fragments import (
     VALID_BRONZE,
     descending,
     is_month,
+    to_cents,
     typed,
     verdicts,
 )
@@ -63,6 +64,21 @@ FAILURES_BY_RULE = f"""
     GROUP BY 1, 2, 3
 """
 
+REVENUE_BRIDGE = f"""
+    WITH judged AS (
+        SELECT _partition_month, CASE WHEN isfinite(total_amount) THEN total_amount ELSE 0 END AS amount,
+            {VALID} AS is_valid,
+            row_number() OVER (
+                PARTITION BY _partition_month, {KEY}, is_valid
+                ORDER BY {descending("_ingested_at, total_amount")}) AS place
+        FROM {typed("trips_bronze")})
+    SELECT _partition_month, {to_cents("amount")} AS delivered_revenue,
+        {to_cents("if(is_valid, 0, amount)")} AS invalid_revenue,
+        {to_cents("if(is_valid AND place > 1, amount, 0)")} AS duplicate_revenue,
+        {to_cents("if(is_valid AND place = 1, amount, 0)")} AS kept_revenue
+    FROM judged GROUP BY 1
+"""
+
 QUARANTINED_ROWS = f"SELECT * FROM {_JUDGED} WHERE reasons <> ''"
 
 _SURVIVOR = "_ingested_at, total_amount, trip_distance, passenger_count, fare_amount, _run_id"

@@ -2,7 +2,16 @@
 
 from terrace.queries.sql_fragments import AS_OF, CLEANED_BRONZE, KEY, both_marts, first_day, is_month, to_cents
 
-_CHARGES = "fare_amount extra mta_tax tip_amount tolls_amount improvement_surcharge congestion_surcharge airport_fee".split()
+_CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
 _NUMBERS = [
     *"vendor_id passenger_count trip_distance rate_code_id pickup_location_id dropoff_location_id".split(),
     *("payment_type", "total_amount", *_CHARGES),
@@ -23,7 +32,11 @@ _SILVER_CHECKS = {
     "null_rate(vendor_id)": ("vendor_id IS NULL", "20 * bad_rows > total_rows", "format(null_rate, '5.00')"),
     "null_rate(pickup_ts)": ("pickup_ts IS NULL", "bad_rows > 0", "format(null_rate, '0.00')"),
     "value_range(total_amount)": ("total_amount < 0.01", "bad_rows > 0", "bad_rows || ' row(s) outside [0.01, +∞]'"),
-    "value_range(passenger_count)": ("passenger_count NOT BETWEEN 1 AND 8", "bad_rows > 0", "bad_rows || ' row(s) outside [1, 8]'"),
+    "value_range(passenger_count)": (
+        "passenger_count NOT BETWEEN 1 AND 8",
+        "bad_rows > 0",
+        "bad_rows || ' row(s) outside [1, 8]'",
+    ),
     "value_range(trip_distance)": ("trip_distance < 0.01", "bad_rows > 0", "bad_rows || ' row(s) outside [0.01, +∞]'"),
     "no_future_timestamps(pickup_ts)": (f"pickup_ts > {AS_OF}", "bad_rows > 0", "bad_rows || ' row(s) in the future'"),
 }
@@ -36,7 +49,8 @@ def _silver_check_outcomes(trips: str) -> str:
         FROM (
             SELECT _partition_month, count(_run_id) AS total_rows, count(_run_id) FILTER ({offends}) AS bad_rows,
                 printf('%.2f%% null (threshold {{}}%%, %d/%d rows)',
-                    (20000 * bad_rows + total_rows) // (2 * greatest(total_rows, 1)) / 100, bad_rows, total_rows) AS null_rate
+                    (20000 * bad_rows + total_rows) // (2 * greatest(total_rows, 1)) / 100,
+                    bad_rows, total_rows) AS null_rate
             FROM trips GROUP BY 1)"""
         for name, (offends, fails, detail) in _SILVER_CHECKS.items()
     )
@@ -96,7 +110,8 @@ MONTH_COVERAGE = f"""
         WHERE {is_month("month_label")} GROUP BY 1, 2),
     calendar AS (
         SELECT table_name, strftime(unnest(generate_series(
-            {first_day("min(month_label)")}, {first_day("max(month_label)")}, INTERVAL 1 MONTH)), '%Y-%m') AS month_label
+            {first_day("min(month_label)")}, {first_day("max(month_label)")}, INTERVAL 1 MONTH)),
+            '%Y-%m') AS month_label
         FROM counts GROUP BY 1)
     SELECT table_name, month_label, coalesce(n, 0) AS row_count, n IS NOT NULL AS passed
     FROM calendar LEFT JOIN counts USING (table_name, month_label)
@@ -116,7 +131,9 @@ DAILY_VOLUME = """
         FROM trips_silver WHERE strftime(pickup_ts, '%Y-%m') = _partition_month GROUP BY 1),
     calendar AS (
         SELECT pickup_date, coalesce(n, 0) AS trip_count
-        FROM (SELECT unnest(generate_series(min(pickup_date), max(pickup_date), INTERVAL 1 DAY))::DATE AS pickup_date FROM counts)
+        FROM (
+            SELECT unnest(generate_series(min(pickup_date), max(pickup_date), INTERVAL 1 DAY))::DATE AS pickup_date
+            FROM counts)
         LEFT JOIN counts USING (pickup_date))
     SELECT *,
         (lag(trip_count, 7) OVER w + lag(trip_count, 14) OVER w + lag(trip_count, 21) OVER w
@@ -138,7 +155,8 @@ DISTRIBUTION_DRIFT = f"""
         SELECT first_day, column_name, sum(is_own) OVER whole AS n, sum(1 - is_own) OVER whole AS m,
             sum(is_own) OVER up_to AS i, sum(1 - is_own) OVER up_to AS j
         FROM pairs
-        WINDOW whole AS (PARTITION BY first_day, column_name), up_to AS (PARTITION BY first_day, column_name ORDER BY x))
+        WINDOW whole AS (PARTITION BY first_day, column_name),
+            up_to AS (PARTITION BY first_day, column_name ORDER BY x))
     SELECT strftime(first_day, '%Y-%m') AS _partition_month, column_name, n::BIGINT AS month_rows,
         m::BIGINT AS previous_rows, max(abs(i * m - j * n)) / (n * m) AS largest_gap,
         20 * max(abs(i * m - j * n)) <= n * m AS passed

@@ -93,4 +93,5 @@ def verdicts(cleaned_trips: str) -> str:
 
 def both_marts(trips: str) -> str:
     """The figures of both gold marts per zone and month."""
-    return f"SELECT pickup_location_id, _partition_month, {REVENUE_FIGURES}, {DURATION_FIGURES} FROM {trips} GROUP BY 1, 2"
+    return f"""SELECT pickup_location_id, _partition_month, {REVENUE_FIGURES}, {DURATION_FIGURES}
+        FROM {trips} GROUP BY 1, 2"""

@@ -40,7 +40,8 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the revenue mart from a stream of silver rows, and return its final state."""
     warehouse = sandbox(spark)
-    replay(Exports(spark, data_dir).silver(), partial(counters.maintain_zone_revenue, warehouse, run_id=FIRST_RUN.run_id))
+    maintain = partial(counters.maintain_zone_revenue, warehouse, run_id=FIRST_RUN.run_id)
+    replay(Exports(spark, data_dir).silver(), maintain)
     return warehouse.table(counters.LIVE_REVENUE_TABLE).read()
 
 

@@ -51,7 +51,8 @@ SNAPSHOT_ANCESTRY = f"""
             QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY {_LATEST_FIRST}) = 1)
         UNION ALL
         SELECT parent.table_name, parent.snapshot_id, parent.parent_id, list_append(visited, parent.snapshot_id)
-        FROM walk JOIN table_snapshots parent ON parent.snapshot_id = walk.parent_id AND parent.table_name = walk.table_name
+        FROM walk JOIN table_snapshots parent
+            ON parent.snapshot_id = walk.parent_id AND parent.table_name = walk.table_name
         WHERE NOT list_contains(visited, parent.snapshot_id))
     SELECT snapshot_id, table_name, len(visited) - 1 AS steps_from_head, visited IS NOT NULL AS on_current_line
     FROM table_snapshots LEFT JOIN walk USING (snapshot_id, table_name)

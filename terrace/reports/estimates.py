@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.values import is_finite, row_hash
-from terrace.operators.clipping import MAX_VALUES_PER_TASK, clip_outliers
+from terrace.operators.clipping import clip_outliers
 from terrace.trips import MONTH, ROUTE, TRIP_KEY, ZONE
 
 # 2**14 registers: a standard error of 0.8% in a sketch of 16 kB.
@@ -71,10 +71,10 @@ def proposed_bounds(history: DataFrame, incoming: DataFrame, columns: Sequence[s
     return incoming.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
-def clipped_amount_limits(trips: DataFrame, width: int = 3, max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+def clipped_amount_limits(trips: DataFrame, width: int = 3) -> DataFrame:
     """Per pickup zone, an upper limit for ``total_amount`` that its own outliers do not inflate."""
     amounts = trips.where(is_finite(F.col("total_amount"))).select(ZONE, "total_amount").toDF("group", "value")
-    return clip_outliers(amounts, width, max_values_per_task).select(
+    return clip_outliers(amounts, width).select(
         F.col("group").alias(ZONE),
         "kept_rows",
         "discarded_rows",

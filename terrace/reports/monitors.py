@@ -133,7 +133,10 @@ def distribution_drift(trips: DataFrame, columns: Sequence[str], max_gap: float
         .withColumn("number", month_number(F.col(MONTH)) + F.col("lag"))
         .where(F.col("number").isNotNull())
         .groupBy(*pair, "value")
-        .agg(F.sum(F.col("count") * (1 - F.col("lag"))).alias("now"), F.sum(F.col("count") * F.col("lag")).alias("then"))
+        .agg(
+            F.sum(F.when(F.col("lag") == 0, F.col("count")).otherwise(0)).alias("now"),
+            F.sum(F.when(F.col("lag") == 1, F.col("count")).otherwise(0)).alias("then"),
+        )
     )
     now, then = (F.col(name).cast("decimal(18,0)") for name in ("now_all", "then_all"))
     scaled_gap = F.abs(F.col("now_through") * then - F.col("then_through") * now)

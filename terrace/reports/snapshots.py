@@ -16,9 +16,9 @@ def _latest_snapshot() -> Column:
 
 
 def _named_files(snapshots: DataFrame) -> DataFrame:
-    """Each table and path once. Successive snapshots share most files, so few rows are shuffled."""
+    """Each table and path with its ``count``. Successive snapshots share most files, so few rows are shuffled."""
     entries = snapshots.select("table_name", F.explode("data_files").alias("file_path"))
-    return entries.where(F.col("file_path").isNotNull()).distinct()
+    return entries.where(F.col("file_path").isNotNull()).groupBy("table_name", "file_path").count()
 
 
 def snapshot_counts(snapshots: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def freed_files(snapshots: DataFrame, expired: DataFrame, listing: DataFrame) ->
     going = snapshots.join(expired, "snapshot_id", "left_semi")
     staying = snapshots.join(expired, "snapshot_id", "left_anti")
     needed = staying.select(F.explode("data_files").alias("file_path")).distinct()
-    unneeded = _named_files(going).join(needed, "file_path", "left_anti")
+    unneeded = _named_files(going).drop("count").join(needed, "file_path", "left_anti")
     return unneeded.join(listing.select("file_path", "size_bytes"), "file_path", "left")
 
 
@@ -68,7 +68,9 @@ def unmatched_files(snapshots: DataFrame, listing: DataFrame, settled_before: da
     A stored file that no snapshot names is an ``orphan``, or merely ``recent`` if a running write may
     still commit it. A named file that storage lacks is ``missing``.
     """
-    named = _named_files(snapshots).groupBy("file_path").agg(F.min("table_name").alias("named_by"))
+    # A minimum over text sorts its input. Using the count stops Spark from skipping the step that shrinks it.
+    least_table = F.min(F.struct("table_name", "count"))["table_name"]
+    named = _named_files(snapshots).groupBy("file_path").agg(least_table.alias("named_by"))
     unlisted = F.col("modified_at").isNull()
     status = F.when(unlisted, "missing").when(F.col("modified_at") < wall_clock(settled_before), "orphan")
     return (

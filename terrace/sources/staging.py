@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.values import named
+from terrace.operators.placement import gathered_by
 from terrace.sources.catalog import Definition
 from terrace.sources.labels import NULL_LABEL, escaped, original_label, stored_label, unescaped
 
@@ -38,7 +39,7 @@ def write_in_layout(
     """
     layout, column = definition.layout, definition.replaceable_by
     if rebalance:
-        rows = rows.hint("rebalance", *layout.partition_by)
+        rows = gathered_by(rows, layout.partition_by)
     rows = rows.withColumns({name: escaped(named(name)) for name in definition.label_columns})
 
     observation = Observation()

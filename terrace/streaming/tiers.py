@@ -10,6 +10,7 @@ from terrace.functions.months import well_formed
 from terrace.operators.bounded import collect_small, distinct_labels
 from terrace.operators.dedup import keep_best
 from terrace.operators.joins import split_by_keys
+from terrace.operators.placement import gathered_by
 from terrace.operators.rules import is_valid
 from terrace.plans.bronze import to_bronze
 from terrace.plans.corrections import merge_corrections
@@ -86,7 +87,7 @@ def promote_to_live_silver(warehouse: Warehouse, inbox: Inbox, run_id: str) -> S
         stored = split_by_keys(live.read(months), incoming, MONTHLY_TRIP_KEY, sum(valid_rows.values()))
         best = keep_best(stored.touched.unionByName(incoming), MONTHLY_TRIP_KEY, SURVIVOR_ORDER)
         if len(months) > 1:
-            best = best.hint("rebalance", MONTH)
+            best = gathered_by(best, [MONTH])
         live.replace(stored.untouched.unionByName(best), months, run, based_on=base)
 
     live.create_if_absent(cleaned(arriving, Run(run_id)).schema, Run(run_id))

@@ -23,6 +23,7 @@ LEGACY_SCHEMA = """
 
 MALFORMED_MONTHS = ["", " 2023-08", "2023-08\n", "２０２３-08", "2023-13", "a/b=c*", "__HIVE_DEFAULT_PARTITION__"]
 
+# Made-up spellings of numbers, many of them corrupted on purpose.
 NUMBERS_AS_TEXT = [
     *("1", " 2.9", "+3\t", "007", "-.5", ".75", "7.", "\n4\r", "2147483647", "2147483648", "-2147483648.9"),
     *("1.25e1", "1E-2", "NaN", "-inf", "Infinity", "1e", "1f", "0x10", "1_000", "1,5", "$4", "１２", "1 2", "1.2.3"),
@@ -114,7 +115,8 @@ def write_awkward_exports(folder: Path, *, empty: bool = False, seed: int = 7) -
     promoted = [*(_sound_trip(rng, silver_months) for _ in range(900)), *bronze[:300], trip(dropoff_ts=_STARTS[2])]
     silver = list({tuple(row[name] for name in MONTHLY_TRIP_KEY): row for row in promoted}.values())
 
-    targets = [*rng.sample(silver, 60), *rng.sample(bronze[:900], 20), trip(pickup_ts=None), trip(month=None), silver[-1]]
+    targets = [*rng.sample(silver, 60), *rng.sample(bronze[:900], 20)]
+    targets += [trip(pickup_ts=None), trip(month=None), silver[-1]]
     changes = [
         {
             **rng.choice(targets),
@@ -126,10 +128,11 @@ def write_awkward_exports(folder: Path, *, empty: bool = False, seed: int = 7) -
         }
         for number in rng.sample(range(1000), 200)
     ]
+    text_columns = ("VendorID", "PassengerCount", "TripDistance", "FareAmount")
     legacy = [
         {
             **delivered(_sound_trip(rng, ["2022-11", "2023-02", "2022-7", None])),
-            **{name: rng.choice(NUMBERS_AS_TEXT) for name in ("VendorID", "PassengerCount", "TripDistance", "FareAmount")},
+            **{name: rng.choice(NUMBERS_AS_TEXT) for name in text_columns},
             **{name: rng.choice([None, 1.5, math.nan]) for name in ("TipAmount", "tip_amount")},
             "TotalAmount": "12.50",
         }

@@ -16,7 +16,10 @@ def terrace(warehouse, tmp_path, capsys):
     """Runs a command against one warehouse, whose settings lie in a file, and returns what it printed."""
     settings = tmp_path / "local.args"
     settings.write_text(
-        f"# Shared by all jobs\n--warehouse {warehouse.location}\n--namespace {warehouse.namespace} --clock 2024-07-01\n"
+        f"""# Shared by all jobs
+        --warehouse {warehouse.location}
+        --namespace {warehouse.namespace} --clock 2024-07-01
+        """
     )
 
     def run(*arguments, status=0):
@@ -28,7 +31,8 @@ def terrace(warehouse, tmp_path, capsys):
 
 @pytest.fixture
 def template(spark, tmp_path):
-    return monthly_files(tmp_path, {"2024-01": [trip(1), trip(1), trip(2)], "2024-02": [trip(3, vendor_id=None)]}).template
+    trips = {"2024-01": [trip(1), trip(1), trip(2)], "2024-02": [trip(3, vendor_id=None)]}
+    return monthly_files(tmp_path, trips).template
 
 
 def test_tier_by_tier(spark, warehouse, terrace, template, tmp_path):
@@ -52,7 +56,8 @@ def test_tier_by_tier(spark, warehouse, terrace, template, tmp_path):
 
 def test_all_tiers_at_once_and_the_status_of_a_failed_gate(terrace, template, caplog):
     assert json.loads(terrace("run-month", "--source", template))["silver"] == 2
-    assert json.loads(terrace("backfill", "--source", template, "--first", "2024-01", "--last", "2024-02"))["blocked"] == ["2024-02"]
+    backfill = terrace("backfill", "--source", template, "--first", "2024-01", "--last", "2024-02")
+    assert json.loads(backfill)["blocked"] == ["2024-02"]
     assert json.loads(terrace("refresh")) == {"2024-01": "current", "2024-02": "blocked"}
     assert json.loads(terrace("rebuild-marts")) == {"revenue": 1, "durations": 1}
     terrace("promote", "--month", "2024-02", status=1)

@@ -40,7 +40,8 @@ def test_merge_updates_inserts_deletes_and_sets_aside(warehouse, changes, monkey
     )
     assert merge_corrections(warehouse, delivery, RUN) == Merge(1, 1, 1, months=["2024-01"], set_aside=2)
     assert warehouse.silver.log.latest().partitions == ["2024-01"]
-    assert rows_of(warehouse.silver.read(["2024-01"]), "change_id", "total_amount", "fare_amount", "tip_amount", "_run_id") == [
+    january = warehouse.silver.read(["2024-01"])
+    assert rows_of(january, "change_id", "total_amount", "fare_amount", "tip_amount", "_run_id") == [
         (None, 12.0, 12.0, None, "load"),
         (1, 20.0, None, 2.0, "load"),
         (3, 30.0, 12.0, None, RUN.run_id),

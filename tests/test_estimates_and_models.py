@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrace.models import anomalies, demand, tariff, travel_times
-from terrace.plans.duration_summaries import SUMMARY_TABLE, quarterly_durations, store_duration_summaries
+from terrace.plans.duration_summaries import SUMMARY_BINS, SUMMARY_TABLE, quarterly_durations, store_duration_summaries
 from terrace.queries import expectations, expectations_sql, marts, marts_sql, quality, quality_sql
 from terrace.sources import schemas
 from terrace.sources.exports import Exports
@@ -71,8 +71,8 @@ def test_duration_summaries_stay_small_and_accurate_for_many_trips(spark, wareho
         F.timestamp_seconds((F.col("id") + 2) * 60).alias("dropoff_ts"),
     )
     store_duration_summaries(warehouse, silver=trips)
-    assert warehouse.table(SUMMARY_TABLE).read().agg(F.max(F.length("minutes"))).first()[0] < 30_000
-    assert quarterly_durations(warehouse).first()[3:] == pytest.approx((500_000, 750_000, 950_000), abs=10_000)
+    assert warehouse.table(SUMMARY_TABLE).read().agg(F.max(F.size("minutes"))).first()[0] <= SUMMARY_BINS
+    assert quarterly_durations(warehouse).first()[3:] == pytest.approx((500_000, 750_000, 950_000), abs=4_000)
 
 
 def test_clipped_limits_equal_brute_force(spark, data_dir, sql):
@@ -100,7 +100,8 @@ def test_tariffs_equal_least_squares(spark, data_dir, sql):
     for month, rows in months:
         inputs, fares = np.array(rows)[:, :3], np.array(rows)[:, 3]
         prices = np.linalg.lstsq(inputs, fares)[0]
-        expected[month] = pytest.approx((len(rows), *prices, np.sqrt(np.mean((inputs @ prices - fares) ** 2))), abs=1e-7)
+        rmse = np.sqrt(np.mean((inputs @ prices - fares) ** 2))
+        expected[month] = pytest.approx((len(rows), *prices, rmse), abs=1e-7)
         if np.linalg.matrix_rank(inputs) < 3:
             expected[month] = (len(rows), None, None, None, None)
     assert {row[0]: row[1:] for row in expectations.fare_model(spark, data_dir).collect()} == expected
@@ -125,7 +126,8 @@ def test_duration_model_beats_the_median_on_the_held_out_month(spark, sample_dir
 def test_any_trip_gets_a_usable_prediction_from_its_pickup_and_distance_alone(spark, training):
     model = travel_times.train_duration_model(frame(spark, training, schemas.SILVER))
     distances = (2.0, None, math.nan, math.inf, 0.0, -1.0, 1e300, 1e-300)
-    trips = frame(spark, [(start, x) for start in (NOON, None) for x in distances], "pickup_ts timestamp_ntz, trip_distance double")
+    rows = [(start, miles) for start in (NOON, None) for miles in distances]
+    trips = frame(spark, rows, "pickup_ts timestamp_ntz, trip_distance double")
     assert all(0 < minutes < math.inf for (minutes,) in trips.select(travel_times.predicted_minutes(model)).collect())
 
 
@@ -147,7 +149,10 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, sample_dir):
 
 
 def test_rhythm_clusters_are_stable_and_no_worse_than_the_busiest_part_of_day(spark, data_dir, sql):
-    zones = sql(f"SELECT {ZONE}, list(hour(pickup_ts)) FROM trips_silver WHERE {ZONE} NOT NULL GROUP BY 1 HAVING count(*) >= 20 ORDER BY 1")
+    zones = sql(
+        f"""SELECT {ZONE}, list(hour(pickup_ts)) FROM trips_silver
+        WHERE {ZONE} NOT NULL GROUP BY 1 HAVING count(*) >= 20 ORDER BY 1"""
+    )
     result = rows_of(expectations.zone_demand_clusters(spark, data_dir))
     assert [row[:2] for row in result] == [(zone, len(hours)) for zone, hours in zones]
     if not zones:
@@ -184,7 +189,8 @@ def test_anomaly_score_names_the_figure_that_is_off(spark, sample_dir):
     }
     trips = frame(spark, [{**row, MONTH: name} for name, row in rides.items()], schemas.SILVER)
     scored = anomalies.score_trips(trips, anomalies.learn_norms(Exports(spark, sample_dir).silver()))
-    assert rows_of(scored.where("flagged"), MONTH, "oddest_signal") == [(n, n) for n in ("distance", "duration", "fare", "total")]
+    flagged = rows_of(scored.where("flagged"), MONTH, "oddest_signal")
+    assert flagged == [(name, name) for name in ("distance", "duration", "fare", "total")]
 
 
 def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):

@@ -82,7 +82,9 @@ def test_hours_and_microseconds_ignore_the_session_zone(spark):
     assert micros == [1_678_588_200_000_007, -1_500_000]
 
 
-AMOUNTS = st.one_of(st.decimals(-1000, 1000, places=2), st.decimals(-1, 1, places=7), st.decimals(-(10**11), 10**11, places=3))
+AMOUNTS = st.one_of(
+    st.decimals(-1000, 1000, places=2), st.decimals(-1, 1, places=7), st.decimals(-(10**11), 10**11, places=3)
+)
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
@@ -121,6 +123,8 @@ def test_totals_are_rounded_only_after_merging(spark):
 
 @pytest.mark.parametrize("ansi", [True, False])
 def test_numbers_are_parsed_strictly_in_either_ansi_mode(spark, ansi):
+    # Made-up spellings, most of them corrupted on purpose.
+    junk = ["", ".", "+", "1f", "0x1p3", "1,5", "１", "1 2", "\N{NO-BREAK SPACE}1", "1" * 50_000 + "x", None]
     readings = {
         " 2.9": (2, 2.9),
         "\t+007\n": (7, 7.0),
@@ -131,7 +135,7 @@ def test_numbers_are_parsed_strictly_in_either_ansi_mode(spark, ansi):
         "1.25E1": (None, 12.5),
         "nAn": (None, math.nan),
         "-INF": (None, -math.inf),
-        **dict.fromkeys(["", ".", "+", "1f", "0x1p3", "1,5", "１", "1 2", "\N{NO-BREAK SPACE}1", "1" * 50_000 + "x", None], (None, None)),
+        **dict.fromkeys(junk, (None, None)),
     }
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)

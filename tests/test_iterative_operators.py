@@ -15,7 +15,7 @@ from terrace.operators.components import connected_components
 from terrace.operators.kmeans import refine_clusters
 from terrace.operators.paths import cheapest_chains
 from terrace.operators.proximity import near_clusters
-from terrace.operators.quantiles import exact_quantiles, running_totals
+from terrace.operators.quantiles import condensed_counts, exact_quantiles, quantiles_of_counts, running_totals
 from terrace.reports.snapshots import current_lines
 from tests import brute_force
 from tests.builders import frame, rows_of
@@ -42,7 +42,7 @@ def test_near_clusters(spark, extent, block_edges):
 
 
 def test_a_crowd_of_near_copies_needs_no_pairs(spark):
-    crowd = spark.range(100_000).select(F.lit(0).alias("g"), F.col("id").alias("x"), (F.col("id") * 7919 % 100_000).alias("y"))
+    crowd = spark.range(100_000).selectExpr("0 AS g", "id AS x", "id * 7919 % 100000 AS y")
     clusters = near_clusters(crowd, ["g"], F.col("x"), F.col("y"), reach=60_000)
     assert rows_of(clusters.groupBy("cluster_size").count()) == [(100_000, 100_000)]
 
@@ -53,16 +53,19 @@ def test_ancestry(spark, max_nodes_per_task):
     snapshots = [(n, n - 1, "line", start + timedelta(n)) for n in range(1, 34)] + [(40, 10, "line", start)]
     snapshots += [(100 + n, 100 + (n + 1) % 5, "cycle", start) for n in range(5)]
     snapshots += [(200, 33, "stray", start), (199, None, "stray", start)]
-    rows = frame(spark, snapshots, "snapshot_id bigint, parent_id bigint, table_name string, committed_at timestamp_ntz")
-    expected = {n: 33 - n for n in range(1, 34)} | {100 + n: (n + 1) % 5 for n in range(5)} | {40: None, 199: None, 200: 0}
-    assert rows_of(current_lines(rows, max_nodes_per_task), "snapshot_id", "steps_from_head") == sorted(expected.items())
+    columns = "snapshot_id bigint, parent_id bigint, table_name string, committed_at timestamp_ntz"
+    lines = current_lines(frame(spark, snapshots, columns), max_nodes_per_task)
+    expected = {n: 33 - n for n in range(1, 34)} | {100 + n: (n + 1) % 5 for n in range(5)}
+    expected |= {40: None, 199: None, 200: 0}
+    assert rows_of(lines, "snapshot_id", "steps_from_head") == sorted(expected.items())
 
 
 @pytest.mark.parametrize("max_broadcast_legs", [0, 1000])
 def test_cheapest_chains(spark, max_broadcast_legs):
     rng = random.Random(3)
     legs = {tuple(rng.sample(range(-3, 20), 2)): rng.randint(1, 4) for _ in range(60)} | {(2**40, 99): 1}
-    rows = frame(spark, [(*pair, cost) for pair, cost in legs.items()], "origin bigint, destination bigint, cost bigint")
+    columns = "origin bigint, destination bigint, cost bigint"
+    rows = frame(spark, [(*pair, cost) for pair, cost in legs.items()], columns)
     expected = [(*pair, *chain, legs.get(pair)) for pair, chain in brute_force.cheapest_chains(legs).items()]
     assert rows_of(cheapest_chains(rows, max_broadcast_legs)) == sorted(expected)
 
@@ -73,6 +76,8 @@ def test_clipping(spark, max_values_per_task):
     groups = {
         None: [round(rng.lognormvariate(3, 0.7), 2) for _ in range(150)] + [1e300, -1e9],
         "single": [0.1],
+        "zeros": [0.0, -0.0],
+        "edge at zero": [-0.3] * 16 + [0.0, -0.6],
         "exactly three deviations away": [10.2] * 16 + [10.1, 10.3],
         "just beyond": [0.1] * 10 + [0.1 + 1e-16],
     }
@@ -81,7 +86,9 @@ def test_clipping(spark, max_values_per_task):
     assert result == {name: pytest.approx(brute_force.clipped(group), rel=1e-14) for name, group in groups.items()}
 
 
-@pytest.mark.parametrize(("places", "clusters"), [([0.1] * 7, 1), ([0.1, 0.1, 0.3], 2), ([0.0, 0.1, 5.0, 5.1, 9.0, 20.0], 4)])
+@pytest.mark.parametrize(
+    ("places", "clusters"), [([0.1] * 7, 1), ([0.1, 0.1, 0.3], 2), ([0.0, 0.1, 5.0, 5.1, 9.0, 20.0], 4)]
+)
 def test_kmeans_fills_up_to_as_many_clusters_as_there_are_distinct_points(spark, places, clusters):
     points = frame(spark, [(n, [x], 0) for n, x in enumerate(places)], "id bigint, vector array<double>, cluster int")
     result = refine_clusters(points, clusters=4, dimensions=1).collect()
@@ -95,6 +102,21 @@ def test_quantiles_are_observed_values_and_skip_nulls(spark):
     assert rows_of(result) == [(None, 1, None, None), ("full", 20, 10, 19), ("gaps", 4, 15, 21)]
 
 
+def test_stacked_histograms_keep_their_rank_guarantee_around_a_heavy_value(spark):
+    rng, bins = random.Random(5), 10
+    rows = [(n % 3, 40 if rng.random() < 0.4 else rng.randrange(100)) for n in range(1000)]
+    counts = frame(spark, [*rows, (0, None)], "g int, value int").groupBy("g", "value").count()
+    histograms = condensed_counts(counts, ["g"], bins).withColumn("g", F.lit(0))
+    levels = {f"p{percent}": percent / 100 for percent in range(5, 95, 5)}
+    [(_, count, *found)] = quantiles_of_counts(histograms, ["g"], levels).collect()
+
+    ordered = sorted(value for _, value in rows)
+    assert count == len(rows) and histograms.count() <= 3 * bins
+    for level, value in zip(levels.values(), found):
+        position = round(level * count) - 1
+        assert ordered[position] <= value <= ordered[position + count // bins]
+
+
 def test_running_totals_follow_the_order_of_all_doubles(spark):
     values = [-math.inf, -1e300, -2.0, -1e-9, 0.0, 1e-9, 1000.0, 1000.01, 1e300, math.inf, math.nan]
     rows = frame(spark, [(0, x, n) for n, x in enumerate(values, 1)], "g int, x double, n bigint")

@@ -44,6 +44,7 @@ SQL_TWINS = {
     promotion.promote_all_months: promotion_sql.PROMOTION_OUTCOMES,
     promotion.reject_accounting: promotion_sql.ROW_ACCOUNTS,
     promotion.reject_reasons: promotion_sql.FAILURES_BY_RULE,
+    promotion.revenue_bridge: promotion_sql.REVENUE_BRIDGE,
     promotion.quarantine_invalid_rows: promotion_sql.QUARANTINED_ROWS,
     promotion.dedup_keep_latest: promotion_sql.LATEST_COPIES,
     backfills.run_month_end_to_end: backfills_sql.MARTS_OF_ONE_MONTH,
@@ -81,6 +82,7 @@ SQL_TWINS = {
     audits.mart_reconcile: audits_sql.MART_AGREEMENT,
     audits.load_lineage_report: audits_sql.LOAD_LINEAGE,
     audits.late_rows_report: audits_sql.LATENESS,
+    corrections.correction_outcomes: corrections_sql.CORRECTION_OUTCOMES,
     corrections.merge_trip_corrections: corrections_sql.CORRECTED_TRIPS,
     corrections.revenue_restatement: corrections_sql.RESTATED_FIGURES,
     upkeep.append_sorted: upkeep_sql.SORTED_TABLE_SUMMARY,

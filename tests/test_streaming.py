@@ -56,7 +56,11 @@ def test_live_silver(warehouse, run_with_crash):
     newer, older = datetime(2024, 3, 1), datetime(2024, 1, 1)
     files = [
         [trip(1), trip(2), trip(3, "2024-02"), trip(4, total_amount=0.0)],
-        [trip(1, total_amount=5.0, _ingested_at=newer), trip(2, total_amount=99.0, _ingested_at=older), trip(pickup_ts=None)],
+        [
+            trip(1, total_amount=5.0, _ingested_at=newer),
+            trip(2, total_amount=99.0, _ingested_at=older),
+            trip(pickup_ts=None),
+        ],
     ]
     run_with_crash(tiers.promote_to_live_silver, schemas.BRONZE, files, crash_after=tiers.LIVE_SILVER_TABLE)
     live = warehouse.table(tiers.LIVE_SILVER_TABLE)

@@ -44,7 +44,12 @@ def source(spark, tmp_path):
     return monthly_files(
         tmp_path / "landing",
         {
-            JANUARY: [trip(1), trip(1), trip(2, total_amount=7.25, pickup_location_id=None), trip(3, trip_distance=0.0)],
+            JANUARY: [
+                trip(1),
+                trip(1),
+                trip(2, total_amount=7.25, pickup_location_id=None),
+                trip(3, trip_distance=0.0),
+            ],
             FEBRUARY: [trip(4, vendor_id=None), trip(5, total_amount=0.005)],
             MARCH: [trip(6)],
         },
@@ -90,7 +95,8 @@ def test_vintages_mix_only_when_widened_and_then_reach_silver(warehouse, source,
     ingest = ingest_months(warehouse, source, ["2022-12", MARCH], RUN, widen=True)
     assert ingest.collisions == {"tip_amount": ["TipAmount", "tip_amount"]}
     silver.promote_months(warehouse, run=RUN)
-    assert rows_of(warehouse.silver.read(), "vendor_id", "passenger_count", "total_amount") == [(1, 2, 12.0), (2, 1, 9.0)]
+    promoted = rows_of(warehouse.silver.read(), "vendor_id", "passenger_count", "total_amount")
+    assert promoted == [(1, 2, 12.0), (2, 1, 9.0)]
 
 
 def test_promotion_reports_its_drops_and_a_rerun_adds_nothing(warehouse, source):
