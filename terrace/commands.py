@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.months import month_range, require_month
+from terrace.models import tariff
 from terrace.operators.gate import GateError, Violation
 from terrace.plans import backfill, bronze, corrections, data_tests, gold, maintenance, refresh, silver
+from terrace.reports import duplicates, estimates, lineage, marts, monitors, previews, rejects
 from terrace.run import Run
 from terrace.sources import schemas
 from terrace.sources.landing import MonthlyFiles
@@ -20,6 +22,7 @@ from terrace.sources.listing import unused_files
 from terrace.sources.warehouse import Warehouse
 from terrace.streaming import counters, tiers
 from terrace.streaming.inbox import DEFAULT_FILES_PER_BATCH, Inbox
+from terrace.trips import MONTH
 
 Action = Callable[[Warehouse, Run, Namespace], object]
 
@@ -44,6 +47,23 @@ STREAMS = {
     "load-gate": (counters.watch_loads, schemas.BRONZE),
 }
 
+# Each report with the tiers that it reads.
+REPORTS = {
+    "rejects": (rejects.row_accounts, ["bronze"]),
+    "reject-reasons": (rejects.reasons_by_vendor, ["bronze"]),
+    "revenue-bridge": (previews.revenue_bridge, ["bronze"]),
+    "lateness": (lineage.lateness, ["bronze"]),
+    "conflicts": (duplicates.conflicting_copies, ["bronze"]),
+    "resent-trips": (duplicates.resent_trips, ["bronze"]),
+    "duplicate-rate": (estimates.distinct_trip_estimates, ["bronze"]),
+    "loads": (lineage.load_lineage, ["bronze", "silver"]),
+    "tier-agreement": (lineage.tier_agreement, ["bronze", "silver"]),
+    "cross-month-repeats": (duplicates.repeats_across_months, ["silver"]),
+    "daily-volume": (monitors.daily_volume, ["silver"]),
+    "routes": (marts.route_summary, ["silver"]),
+    "tariffs": (tariff.monthly_tariffs, ["silver"]),
+}
+
 _SOURCE = {"type": MonthlyFiles, "required": True, "help": "location of a month's file, with {month} in it"}
 _MONTH = {"type": require_month, "metavar": "YYYY-MM"}
 _REQUIRED_MONTH = {**_MONTH, "required": True}
@@ -184,10 +204,17 @@ def _rollback(warehouse: Warehouse, run: Run, args: Namespace) -> list[str]:
     return maintenance.roll_back_bronze(warehouse, args.to, run)
 
 
+@_job("report", {"name": {"choices": REPORTS}, "--month": {**_MONTH, "nargs": "+", "help": "default: all months"}})
+def _report(warehouse: Warehouse, run: Run, args: Namespace) -> DataFrame:
+    """Run an audit or a summary on the stored tiers."""
+    report, tiers_read = REPORTS[args.name]
+    return report(*(getattr(warehouse, tier).read(args.month) for tier in tiers_read))
+
+
 @_job("status")
 def _status(warehouse: Warehouse, run: Run, args: Namespace) -> DataFrame:
     """Show each month's trips per tier."""
-    return backfill.tier_status(warehouse).sort(F.desc("_partition_month"))
+    return backfill.tier_status(warehouse).sort(F.desc(MONTH))
 
 
 @_job("history", {"table": _TABLE})

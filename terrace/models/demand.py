@@ -16,38 +16,41 @@ _SHARE_HALF_LIFE_DAYS = 84
 _HOURS = 24
 
 
+def _usual_demand(history: DataFrame) -> DataFrame:
+    """``forecast_trips`` per zone and weekday, from each zone's ``trips`` on the days that lie ``age`` days back."""
+    city_days = history.groupBy("age", "weekday").agg(F.sum("trips").alias("city_trips"))
+    recent = F.when(F.col("age") <= 7 * _LEVEL_WEEKS, F.col("city_trips"))
+    ordinary_days = city_days.withColumn("volume", F.median(recent).over(Window.partitionBy("weekday"))).where(
+        F.col("city_trips").between(F.col("volume") / 2, F.col("volume") * 2)
+    )
+
+    faded = F.sum(F.col("trips") * F.pow(0.5, F.col("age") / _SHARE_HALF_LIFE_DAYS))
+    zones = history.join(ordinary_days, ["age", "weekday"]).groupBy(ZONE, "weekday", "volume").agg(faded.alias("faded"))
+    share = F.try_divide("faded", F.sum("faded").over(Window.partitionBy("weekday")))
+    return zones.select(ZONE, "weekday", (F.col("volume") * share).alias("forecast_trips"))
+
+
 def demand_forecast(trips: DataFrame, start: date, days: int = 14) -> DataFrame:
     """Forecast each zone's daily trips from ``start`` on, next to the trips that really took place.
 
-    Only earlier pickups are learnt from. A forecast is the city's volume on that weekday, the median
-    of recent weeks so that outages and festivals do not count, times the zone's share of that
-    weekday. Shares are stable, so they draw on a long, slowly fading history, which keeps them steady
-    even for quiet zones.
+    Only earlier pickups are learnt from. A forecast is the city's median volume on that weekday in
+    recent weeks, times the zone's share of that weekday. Shares are stable, so they draw on a long,
+    slowly fading history, which keeps them steady even for quiet zones. Days with under half or over
+    twice the usual volume, such as outages and doubled loads, do not shape them.
     """
     day = F.col("pickup_date")
-    daily = materialize(
-        trips.where(F.col(ZONE).isNotNull()).groupBy(ZONE, F.col("pickup_ts").cast("date").alias("pickup_date")).count()
-    )
-    age, weekday = F.datediff(F.lit(start), day), F.weekday(day).alias("weekday")
-    history = daily.where(age > 0)
-
-    city_days = history.where(age <= 7 * _LEVEL_WEEKS).groupBy(day).agg(F.sum("count").alias("trips"))
-    volumes = city_days.groupBy(weekday).agg(F.median("trips").alias("volume"))
-    faded = F.sum(F.col("count") * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS)).alias("faded")
-    share = F.try_divide("faded", F.sum("faded").over(Window.partitionBy("weekday")))
-    expected = history.groupBy(ZONE, weekday).agg(faded).withColumn("share", share).join(volumes, "weekday")
+    located = trips.where(F.col(ZONE).isNotNull()).withColumn("pickup_date", F.col("pickup_ts").cast("date"))
+    daily = materialize(located.groupBy(ZONE, day).agg(F.count("*").alias("trips")))
+    age, weekday = F.datediff(F.lit(start), day), F.weekday(day)
+    history = daily.where(age > 0).withColumns({"age": age, "weekday": weekday})
 
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))).alias("pickup_date")
-    wanted = history.select(ZONE).distinct().select(ZONE, horizon).select("*", weekday)
+    wanted = history.select(ZONE).distinct().select(ZONE, horizon).withColumn("weekday", weekday)
     return (
-        wanted.join(expected, [ZONE, "weekday"], "left")
+        wanted.join(_usual_demand(history), [ZONE, "weekday"], "left")
         .join(daily.where(age <= 0), [ZONE, "pickup_date"], "left")
-        .select(
-            ZONE,
-            day,
-            F.coalesce("count", F.lit(0)).alias("actual_trips"),
-            F.coalesce(F.col("volume") * F.col("share"), F.lit(0.0)).alias("forecast_trips"),
-        )
+        .select(ZONE, day, F.col("trips").alias("actual_trips"), "forecast_trips")
+        .fillna(0)
     )
 
 

@@ -44,7 +44,8 @@ def _search_per_origin(legs: DataFrame) -> DataFrame:
         for batch in batches:
             yield from map(chains_from, batch["origin"].to_pylist())
 
-    origins = legs.select("origin").distinct().repartition(context.defaultParallelism, "origin")
+    # Repartitioning comes first, or Spark would merge the few bytes of origins into a single task.
+    origins = legs.select("origin").repartition(context.defaultParallelism, "origin").distinct()
     return origins.mapInArrow(search, "origin bigint, destination bigint, cost bigint, hops bigint")
 
 

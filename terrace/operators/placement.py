@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from terrace.functions.values import quoted
 
-_SALTS = 4
 
-
-def gathered_by(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Shuffle the rows of each partition into a few tasks.
+def gathered_by(frame: DataFrame, columns: Sequence[str], salts: int = 4) -> DataFrame:
+    """Shuffle the rows of each partition into up to ``salts`` tasks.
 
     The salt spreads a hot partition from the start, and stays the same when a lost task runs again.
     At run time Spark merges the tasks that are small and splits those that are still too large.
     """
-    salt = F.pmod(F.xxhash64(*map(quoted, frame.columns)), F.lit(_SALTS))
+    salt = F.pmod(F.xxhash64(*map(quoted, frame.columns)), F.lit(salts))
     return frame.withColumn("_salt", salt).hint("rebalance", *columns, "_salt").drop("_salt")

@@ -12,10 +12,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from terrace.functions.values import named
 
+# Per number type, the narrower ones whose every value it holds exactly.
+_NARROWER_TYPES = {
+    "smallint": {"tinyint"},
+    "int": {"tinyint", "smallint"},
+    "bigint": {"tinyint", "smallint", "int"},
+    "double": {"tinyint", "smallint", "int", "float"},
+}
+
 
 @dataclass(frozen=True)
 class SchemaDifference:
-    """The columns that incoming rows add, lack, or hold in another type."""
+    """The columns that incoming rows add, lack, or bring in a type that does not fit the stored one."""
 
     added: tuple[str, ...]
     missing: tuple[str, ...]
@@ -37,13 +45,18 @@ def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
+def _holds(wide: StructField, narrow: StructField) -> bool:
+    wide_type, narrow_type = wide.dataType.simpleString(), narrow.dataType.simpleString()
+    return wide_type == narrow_type or narrow_type in _NARROWER_TYPES.get(wide_type, ())
+
+
 def compare_schemas(stored: StructType, incoming: StructType) -> SchemaDifference:
     """Describe ``incoming`` relative to ``stored``. Order and nullability do not count."""
-    old, new = _types(stored), _types(incoming)
+    old, new = stored.names, incoming.names
     return SchemaDifference(
         added=tuple(name for name in new if name not in old),
         missing=tuple(name for name in old if name not in new),
-        retyped=tuple(name for name in old if new.get(name, old[name]) != old[name]),
+        retyped=tuple(name for name in old if name in new and not _holds(stored[name], incoming[name])),
     )
 
 
@@ -51,15 +64,16 @@ def agreed_schema(stored: StructType, incoming: StructType, *, widen: bool) -> S
     """The schema under which both kinds of rows can be stored.
 
     Without ``widen`` any difference raises :class:`SchemaMismatchError`. With it, new columns go to
-    the end, and a column whose types differ becomes text, which holds every value of both.
+    the end, and a column whose types differ takes the wider number type or else becomes text.
     """
     difference = compare_schemas(stored, incoming)
     if difference and not widen:
         raise SchemaMismatchError(difference)
-    fields = [*stored, *(incoming[name] for name in difference.added)]
-    return StructType(
-        [StructField(f.name, StringType() if f.name in difference.retyped else f.dataType) for f in fields]
-    )
+    types = {field.name: field.dataType for field in stored}
+    types |= {name: incoming[name].dataType for name in difference.added}
+    for name in difference.retyped:
+        types[name] = incoming[name].dataType if _holds(incoming[name], stored[name]) else StringType()
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
 def fit_schema(frame: DataFrame, schema: StructType) -> DataFrame:

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
 from terrace.functions.months import well_formed
-from terrace.operators.bounded import MAX_BROADCAST_ROWS, distinct_labels, rows_per_label
+from terrace.operators.bounded import MAX_BROADCAST_ROWS, rows_per_label
 from terrace.operators.changes import DELETED, EFFECT, INSERTED, KEPT, UPDATED, apply_changes, surviving_rows
 from terrace.operators.dedup import keep_best
 from terrace.operators.joins import split_by_keys
 from terrace.operators.placement import gathered_by
 from terrace.operators.rules import Rules, rejected_rows, valid_rows
 from terrace.run import Run, side_by_side
+from terrace.sources.scratch import materialize
+from terrace.sources.table import Table
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
-from terrace.trips import MONTH, MONTHLY_TRIP_KEY, TRIP_VALUES, trip_rules
+from terrace.trips import MONTH, MONTHLY_TRIP_KEY, TRIP_VALUES, in_months, trip_rules
 
 logger = logging.getLogger(__name__)
 
@@ -95,21 +97,22 @@ def _set_aside(warehouse: Warehouse, changes: DataFrame, run: Run) -> int:
     return rejects.append(rejected, run).added_rows
 
 
-def _enter_in_ledger(warehouse: Warehouse, changes: DataFrame, run: Run) -> list[str]:
-    """Keep the winning change per trip, deletes included. Returns the months concerned."""
-    counting = counting_changes(changes)
-    months = distinct_labels(counting, MONTH)
-    if months:
-        ledger = warehouse.table(LEDGER_TABLE)
-        base = ledger.log.count()
-        known = counting.unionByName(ledger.read(months)) if ledger.exists() else counting
-        ledger.replace(winning_changes(known), months, run, based_on=base)
-    return months
+def _enter_in_ledger(warehouse: Warehouse, changes: DataFrame, run: Run) -> DataFrame:
+    """Keep the winning change per trip, deletes included. Returns the winners of the trips that ``changes`` name."""
+    counting, ledger = counting_changes(changes), warehouse.table(LEDGER_TABLE)
+    change_counts = rows_per_label(counting, MONTH)
+    if not change_counts:
+        return counting
+    ledger.create_if_absent(counting.schema, run)
+    base, months = ledger.log.count(), list(change_counts)
+    known = split_by_keys(ledger.read(months), counting, MONTHLY_TRIP_KEY, change_counts.total(), MAX_BROADCAST_ROWS)
+    winners = materialize(winning_changes(counting.unionByName(known.touched)))
+    ledger.replace(winners.unionByName(known.untouched), months, run, based_on=base)
+    return winners
 
 
-def _merge_months(warehouse: Warehouse, months: list[str], change_count: int, run: Run) -> Merge:
-    """Rewrite ``months`` with their ledger entries in one job, and publish those in which a row changed."""
-    silver, winners = warehouse.silver, warehouse.table(LEDGER_TABLE).read(months)
+def _merge_months(silver: Table, winners: DataFrame, months: list[str], change_count: int, run: Run) -> Merge:
+    """Rewrite ``months`` with their winning changes in one job, and publish those in which a row changed."""
     base = silver.log.count()
     stored = split_by_keys(silver.read(months), winners, MONTHLY_TRIP_KEY, change_count, MAX_BROADCAST_ROWS)
     merged = with_corrections(stored.touched, winners, run)
@@ -131,21 +134,24 @@ def _merge_months(warehouse: Warehouse, months: list[str], change_count: int, ru
     return merge
 
 
+def _merge_winners(silver: Table, winners: DataFrame, run: Run) -> Merge:
+    """Merge few changes in one job that shuffles only the trips they name, and many a month at a time."""
+    change_counts = rows_per_label(winners, MONTH)
+    if 0 < change_counts.total() <= MAX_BROADCAST_ROWS:
+        return _merge_months(silver, winners, list(change_counts), change_counts.total(), run)
+    merge = Merge()
+    for month, count in sorted(change_counts.items()):
+        merge += _merge_months(silver, in_months(winners, [month]), [month], count, run)
+    return merge
+
+
 def apply_ledger(warehouse: Warehouse, months: Collection[str], run: Run | None = None) -> Merge:
     """Bring ``months`` of silver in line with all corrections known so far.
 
-    Promotion starts over from bronze, so this also follows whenever a month is promoted again. Few
-    changes are merged in one job that shuffles only the trips they name; many, a month at a time.
+    Promotion starts over from bronze, so this follows whenever a month is promoted again.
     """
     ledger = warehouse.table(LEDGER_TABLE)
-    change_counts = rows_per_label(ledger.read(months), MONTH) if ledger.exists() else None
-    if not change_counts:
-        return Merge()
-    run = run or Run()
-    if change_counts.total() <= MAX_BROADCAST_ROWS:
-        return _merge_months(warehouse, list(change_counts), change_counts.total(), run)
-    merges = (_merge_months(warehouse, [month], count, run) for month, count in sorted(change_counts.items()))
-    return sum(merges, Merge())
+    return _merge_winners(warehouse.silver, ledger.read(months), run or Run()) if ledger.exists() else Merge()
 
 
 def merge_corrections(warehouse: Warehouse, changes: DataFrame, run: Run | None = None) -> Merge:
@@ -159,7 +165,7 @@ def merge_corrections(warehouse: Warehouse, changes: DataFrame, run: Run | None
     set_aside, merge = side_by_side(
         warehouse.spark,
         lambda: _set_aside(warehouse, changes, run),
-        lambda: apply_ledger(warehouse, _enter_in_ledger(warehouse, changes, run), run),
+        lambda: _merge_winners(warehouse.silver, _enter_in_ledger(warehouse, changes, run), run),
     )
     merge = replace(merge, set_aside=set_aside)
     logger.info("run %s merged corrections: %s", run.run_id, merge)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from terrace.functions.clock import wall_clock
 from terrace.functions.values import row_hash
 from terrace.operators.bounded import collect_small, distinct_labels
+from terrace.operators.placement import gathered_by
 from terrace.run import Run, side_by_side
 from terrace.sources.catalog import Layout
 from terrace.sources.listing import live_files
@@ -25,6 +26,9 @@ logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# A change of layout moves whole partitions, so it spreads each one widely.
+_TASKS_PER_PARTITION = 32
+
 # The order of a file is checked in blocks of this many neighbouring rows.
 _BLOCK_ROWS = 4096
 
@@ -119,7 +123,7 @@ def change_layout(table: Table, rows: DataFrame, layout: Layout, run: Run | None
     base = table.log.count()
     staged, expected = side_by_side(
         table.spark,
-        lambda: table.stage(rows, partitions=None, layout=layout, rebalance=True),
+        lambda: table.stage(gathered_by(rows, layout.partition_by, _TASKS_PER_PARTITION), None, layout=layout),
         lambda: rows_per_partition(rows),
     )
     if rows_per_partition(staged.read()) != expected:

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from terrace.functions.clock import wall_clock
 from terrace.functions.months import is_month, require_months
 from terrace.operators.bounded import collect_small, rows_per_label
+from terrace.operators.conform import cast_columns
 from terrace.operators.dedup import keep_best
 from terrace.operators.gate import GateError, errors_by_group, evaluate
 from terrace.operators.placement import gathered_by
 from terrace.operators.rules import rejected_rows, valid_rows
+from terrace.operators.schema import compare_schemas
 from terrace.run import Run, side_by_side
 from terrace.sources.literals import literal_frame
+from terrace.sources.table import Table
 from terrace.sources.warehouse import Warehouse
 from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, in_months, silver_checks, trip_rules, valid_trips
 
@@ -78,6 +81,15 @@ def _one_month_per_task(cleaned: DataFrame, month_rows: Mapping[str, int]) -> Da
     return reduce(DataFrame.union, shares, gathered_by(rest, [MONTH]) if len(small) > 1 else rest)
 
 
+def _in_stored_types(cleaned: DataFrame, silver: Table) -> DataFrame:
+    """Silver gains the columns that bronze gains, but keeps its types when bronze is widened to text."""
+    if not silver.exists():
+        return cleaned
+    stored = silver.definition().schema
+    retyped = compare_schemas(stored, cleaned.schema).retyped
+    return cast_columns(cleaned, {name: stored[name].dataType.simpleString() for name in retyped})
+
+
 def promote_months(
     warehouse: Warehouse,
     months: Iterable[str] | None = None,
@@ -102,7 +114,7 @@ def promote_months(
     months = months or sorted(filter(is_month, bronze_rows))
 
     cleaned = _one_month_per_task(to_silver(bronze, run), {month: bronze_rows[month] for month in months})
-    staged = warehouse.silver.stage(cleaned, months, widen=True)
+    staged = warehouse.silver.stage(_in_stored_types(cleaned, warehouse.silver), months, widen=True)
     empty_months = [month for month in months if month not in staged.written.partitions]
     outcomes = collect_small(evaluate(staged.read(), silver_checks(run.clock), by=MONTH, expected=empty_months))
     errors = errors_by_group(outcomes, MONTH)

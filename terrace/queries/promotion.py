@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from terrace.operators.dedup import keep_best
 from terrace.operators.gate import GateError
-from terrace.operators.rules import account_for_rows, failures_by_rule
 from terrace.plans import silver
 from terrace.queries.sandbox import FIRST_RUN, sandbox
-from terrace.reports import previews
+from terrace.reports import previews, rejects
 from terrace.sources.exports import Exports
 from terrace.sources.literals import literal_frame
-from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, TRIP_KEY, trip_rules, valid_trips, with_silver_types
+from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, valid_trips
 
 
 def bronze_month(spark: SparkSession, data_dir: str, *, month: str = "2023-08") -> DataFrame:
@@ -61,14 +60,12 @@ def promote_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account per month for every bronze row as kept, invalid or duplicate."""
-    typed = with_silver_types(Exports(spark, data_dir).bronze())
-    return account_for_rows(typed, trip_rules(typed), TRIP_KEY, by=[MONTH])
+    return rejects.row_accounts(Exports(spark, data_dir).bronze())
 
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, vendor and validity rule, the rows that fail it and those that fail nothing else."""
-    bronze = Exports(spark, data_dir).bronze()
-    return failures_by_rule(bronze, trip_rules(bronze), by=[MONTH, "vendor_id"])
+    return rejects.reasons_by_vendor(Exports(spark, data_dir).bronze())
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,15 +20,15 @@ from terrace.reports import estimates, monitors
 from terrace.reports.marts import zone_revenue
 from terrace.sources.exports import Exports
 from terrace.sources.scratch import materialize
-from terrace.trips import MONTH, SOURCE_MONTH, ZONE_MONTH, in_months, silver_checks
+from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SOURCE_MONTH, TRIP_VALUES, ZONE_MONTH, in_months, silver_checks
 
 logger = logging.getLogger(__name__)
 
 
 def gate_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the seven silver checks would find in each month's cleaned trips. Writes nothing."""
-    cleaned = to_silver(Exports(spark, data_dir).bronze(), FIRST_RUN)
-    return evaluate(cleaned, silver_checks(AS_OF), by=MONTH)
+    bronze = Exports(spark, data_dir).bronze().select(*MONTHLY_TRIP_KEY, "_ingested_at", *TRIP_VALUES)
+    return evaluate(to_silver(bronze, FIRST_RUN), silver_checks(AS_OF), by=MONTH)
 
 
 def gate_violation_report(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from terrace.functions.money import money_sum
 from terrace.functions.values import is_finite
-from terrace.operators.bounded import distinct_labels
+from terrace.operators.bounded import rows_per_label
 from terrace.operators.dedup import keep_best
-from terrace.operators.joins import join_null_safe
+from terrace.operators.joins import join_null_safe, split_by_keys
 from terrace.operators.rules import is_valid
 from terrace.plans.corrections import change_rules, counting_changes, winning_changes
 from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, TRIP_VALUES, in_months, trip_rules, valid_trips
@@ -54,10 +54,12 @@ def correction_outcomes(silver: DataFrame, changes: DataFrame) -> DataFrame:
         F.count_if("counts").alias("counting"),
     )
 
+    counting = counting_changes(changes)
+    change_counts = rows_per_label(counting, MONTH)
+    named = split_by_keys(in_months(silver, change_counts), counting, MONTHLY_TRIP_KEY, change_counts.total()).touched
+    stored = named.select(*MONTHLY_TRIP_KEY, F.struct(*TRIP_VALUES).alias("stored"))
     # Silver and the winners each hold a trip once per month, so this join cannot be skewed.
-    stored = in_months(silver, distinct_labels(changes, MONTH))
-    stored = stored.select(*MONTHLY_TRIP_KEY, F.struct(*TRIP_VALUES).alias("stored"))
-    winners = join_null_safe(winning_changes(counting_changes(changes)), stored, MONTHLY_TRIP_KEY, "left")
+    winners = join_null_safe(winning_changes(counting), stored, MONTHLY_TRIP_KEY, "left")
     deletes, is_stored = F.col("change_kind") == "delete", F.col("stored").isNotNull()
     is_different = ~F.struct(*TRIP_VALUES).eqNullSafe(F.col("stored"))
     effects = winners.groupBy(MONTH).agg(

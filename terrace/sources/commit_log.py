@@ -32,7 +32,8 @@ class ConcurrentWriteError(RuntimeError):
 class Commit:
     """What one write did.
 
-    ``table`` is the table's definition afterwards, and ``folder`` that of the rows which replaced others.
+    ``table_rows`` is the balance of all logged writes. ``table`` is the table's definition afterwards,
+    and ``folder`` that of the rows which replaced others.
     """
 
     commit_number: int

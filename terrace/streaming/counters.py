@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,6 +36,22 @@ from terrace.trips import (
 LIVE_REVENUE_TABLE, LOAD_STATUS_TABLE = "zone_revenue_live", "load_status"
 HOURLY_TABLE, SEEN_TRIPS_TABLE = "zone_hourly_activity", "zone_hourly_seen_trips"
 
+_STATE_PARTITIONS = 4
+
+
+def _session_for_small_state(spark: SparkSession) -> SparkSession:
+    """A copy of the session for aggregates with few groups.
+
+    A stream keeps one state store per shuffle partition and saves each in every batch, so a setting that
+    suits whole months would spend the batch on empty stores. Scans and partial sums stay fully parallel.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+    return session
+
 
 def _mirror(summary: DataFrame, inbox: Inbox, table: Table, run_id: str) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate with few groups. Publishing twice does no harm."""
@@ -53,8 +69,8 @@ def maintain_zone_revenue(warehouse: Warehouse, inbox: Inbox, run_id: str) -> St
     The state is one set of exact, unrounded totals per zone and month, so the mart always equals a
     full rebuild, however the rows were batched.
     """
-    table = warehouse.table(LIVE_REVENUE_TABLE, UNPARTITIONED)
-    return _mirror(zone_revenue(inbox.stream(warehouse.spark)), inbox, table, run_id)
+    arriving = inbox.stream(_session_for_small_state(warehouse.spark))
+    return _mirror(zone_revenue(arriving), inbox, warehouse.table(LIVE_REVENUE_TABLE, UNPARTITIONED), run_id)
 
 
 def load_status(bronze: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -85,8 +101,8 @@ def load_status(bronze: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 def watch_loads(warehouse: Warehouse, inbox: Inbox, run_id: str, as_of: datetime | None = None) -> StreamingQuery:
     """Keep :func:`load_status` current while bronze rows arrive, so that a bad load shows early."""
-    table = warehouse.table(LOAD_STATUS_TABLE, UNPARTITIONED)
-    return _mirror(load_status(inbox.stream(warehouse.spark), as_of), inbox, table, run_id)
+    arriving = inbox.stream(_session_for_small_state(warehouse.spark))
+    return _mirror(load_status(arriving, as_of), inbox, warehouse.table(LOAD_STATUS_TABLE, UNPARTITIONED), run_id)
 
 
 def _trips_per_hour(keys: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 DEFAULT_FILES_PER_BATCH = 1000
 
+# By default Spark skips a file that is a week older than the newest, as one that is moved in late can be.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -45,8 +48,8 @@ class Inbox:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The arriving rows, under the declared schema."""
-        reader = spark.readStream.schema(self.schema)
-        return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch).parquet(self.folder)
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch, "maxFileAge": _ANY_AGE}
+        return spark.readStream.schema(self.schema).options(**options).parquet(self.folder)
 
     def start(self, rows: DataFrame, publish: Callable[[Batch], object], mode: str = "append") -> StreamingQuery:
         """Start handing the batches of ``rows``, which derive from :meth:`stream`, to ``publish``."""

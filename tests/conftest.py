@@ -19,7 +19,7 @@ from tests.comparing import sql_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A local session that retries tasks, in a zone with daylight saving so that any dependence on it shows."""
     settings = {
         "spark.ui.showConsoleProgress": False,
         "spark.driver.memory": "6g",
@@ -27,9 +27,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": 8,
+        "spark.sql.artifact.isolation.enabled": False,
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = start_session("tests", "local[*]", settings)
+    session = start_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -43,6 +43,8 @@ def test_tier_by_tier(spark, warehouse, terrace, template, tmp_path):
     assert json.loads(terrace("promote", "--run-id", "nightly"))[0]["kept_rows"] == 2
     assert json.loads(terrace("gold", "--month", "2024-01")) == {"revenue": 1, "durations": 1}
     assert "nightly" in terrace("history", "trips_silver")
+    terrace("report", "tier-agreement", "--month", "2024-01", "--output", tmp_path / "report")
+    assert column_of(spark.read.parquet(str(tmp_path / "report")), "matching") == [2]
 
     write_file(tmp_path / "changes.parquet", [change(1, "delete", 2)], schemas.CORRECTIONS)
     assert json.loads(terrace("correct", "--changes", tmp_path / "changes.parquet"))["deleted"] == 1

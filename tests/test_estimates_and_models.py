@@ -148,6 +148,13 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, sample_dir):
     assert [row[3] for row in rows_of(blind)] == pytest.approx(forecast)
 
 
+def test_forecast_is_not_swayed_by_one_day_of_a_stuck_meter(spark):
+    steady = [trip(24 * day, pickup_location_id=zone) for day in range(21) for zone in (1, 1, 2)]
+    burst = [trip(24 * 20, pickup_location_id=2)] * 100
+    forecast = demand.demand_forecast(frame(spark, steady + burst, schemas.SILVER), NOON.date() + timedelta(21))
+    assert [trips for *_, trips in rows_of(forecast)] == pytest.approx([2] * 14 + [1] * 14)
+
+
 def test_rhythm_clusters_are_stable_and_no_worse_than_the_busiest_part_of_day(spark, data_dir, sql):
     zones = sql(
         f"""SELECT {ZONE}, list(hour(pickup_ts)) FROM trips_silver

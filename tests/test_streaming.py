@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from functools import partialmethod
 
@@ -52,6 +53,16 @@ def test_ingest(warehouse, run_with_crash):
     assert column_of(warehouse.table(tiers.MALFORMED_TABLE).read(), MONTH) == [None, "2024-1"]
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_taken(warehouse, tmp_path):
+    inbox = Inbox(str(tmp_path / "inbox"), schemas.FEED, str(tmp_path / "checkpoint"))
+    for name, written in (("prompt", datetime(2024, 6, 1)), ("late", datetime(2024, 2, 1))):
+        path = tmp_path / f"inbox/{name}.parquet"
+        write_file(path, [delivered(trip())], schemas.FEED)
+        os.utime(path, (written.timestamp(),) * 2)
+        tiers.ingest_to_bronze(warehouse, inbox, "stream").awaitTermination()
+    assert warehouse.bronze.read().count() == 2
+
+
 def test_live_silver(warehouse, run_with_crash):
     newer, older = datetime(2024, 3, 1), datetime(2024, 1, 1)
     files = [

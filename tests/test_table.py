@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -159,6 +160,28 @@ def test_other_columns_need_widening(table, rows):
     assert rows_of(table.read()) == [*stored_before, ("c", "n/a", 0.5), ("d", "4", None)]
 
 
+def test_narrower_numbers_fit_and_wider_ones_widen_to_a_number(table, rows):
+    table.append(rows(("c", 4), schema="p string, x smallint"), RERUN)
+    wider = rows(("c", 2**40), schema="p string, x bigint")
+    with pytest.raises(SchemaMismatchError):
+        table.append(wider, THIRD_RUN)
+    table.append(wider, THIRD_RUN, widen=True)
+    assert column_of(table.read(), "x") == [1, 2, 3, 4, 2**40]
+
+
+def test_tasks_that_fail_and_run_again_are_stored_and_counted_once(spark, table):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    steady = spark.range(1000).selectExpr("'c' AS p", "int(id) AS x")
+    flaky = steady.mapInArrow(lost_on_first_attempt, steady.schema)
+    commits = [table.replace(flaky, ["c"], RERUN), table.append(flaky, THIRD_RUN, rebalance=True)]
+    assert [commit.added_rows for commit in commits] == [1000, 1000]
+    assert column_of(table.read(["c"]), "x") == sorted([*range(1000)] * 2)
+
+
 def test_sql_sees_exactly_the_published_rows(spark, warehouse, table, rows):
     query = f"SELECT p, x FROM {warehouse.namespace}.things"
     table.replace(rows(("a", 8)), ["a"], RERUN)

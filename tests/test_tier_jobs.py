@@ -99,6 +99,13 @@ def test_vintages_mix_only_when_widened_and_then_reach_silver(warehouse, source,
     assert promoted == [(1, 2, 12.0), (2, 1, 9.0)]
 
 
+def test_silver_keeps_its_types_when_bronze_is_widened_to_text(spark, warehouse):
+    warehouse.silver.append(frame(spark, [trip(tip_amount=1.5)], schemas.SILVER), RUN)
+    as_text = schemas.BRONZE.replace("tip_amount double", "tip_amount string")
+    silver.promote_month(warehouse, MARCH, RUN, bronze=frame(spark, [trip(month=MARCH, tip_amount="2.5")], as_text))
+    assert column_of(warehouse.silver.read(), "tip_amount") == [1.5, 2.5]
+
+
 def test_promotion_reports_its_drops_and_a_rerun_adds_nothing(warehouse, source):
     ingest_month(warehouse, source, JANUARY, RUN)
     for run in (RUN, RERUN):
