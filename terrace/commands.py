@@ -232,4 +232,6 @@ def _unused_files(warehouse: Warehouse, run: Run, args: Namespace) -> DataFrame:
 @_job("sql", {"statement": {"help": "tables are called NAMESPACE.TABLE"}})
 def _sql(warehouse: Warehouse, run: Run, args: Namespace) -> DataFrame:
     """Run a Spark SQL query on the warehouse."""
+    if warehouse.silver.exists() and not warehouse.spark.catalog.tableExists(gold.staging_view_name(warehouse)):
+        gold.publish_staging_view(warehouse)
     return warehouse.spark.sql(args.statement)

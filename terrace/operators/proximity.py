@@ -8,9 +8,10 @@ The work is linear in the points, however many of them crowd together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from terrace.operators.bounded import broadcast_if_small
@@ -19,6 +20,7 @@ from terrace.sources.scratch import materialize
 
 _CELLS_PER_TILE = 32
 _CLUSTER_SALTS = 1024
+_MAX_BROADCAST_CELLS = 200_000
 
 # A cell itself, then half of its neighbours; the other half look back at it.
 _LOOK_AHEAD = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
@@ -48,29 +50,43 @@ def _with_company(rows: DataFrame, by: Sequence[str], reach: int) -> DataFrame:
     return rows.withColumn("_tile", own_tile).join(busy, "_tile", "left_semi").drop("_tile")
 
 
-def _cell(by: Sequence[str], reach: int, right: Column | int = 0, up: Column | int = 0) -> Column:
+def _cell(reach: int, right: Column | int = 0, up: Column | int = 0) -> Column:
     """The name of a point's cell, or of a neighbouring one. Cells along a chain sort close together."""
     across, upwards = _floor_div(F.col("_x"), reach + 1) + right, _floor_div(F.col("_y"), reach + 1) + up
-    group = F.to_json(F.struct(*(F.col(name).alias(str(at)) for at, name in enumerate(by))))
-    return F.concat_ws(" ", group, across, upwards)
+    return F.concat_ws(" ", "_group", across, upwards)
 
 
-def _linked_cells(points: DataFrame, by: Sequence[str], reach: int) -> DataFrame:
-    """The pairs of cells ``(a, b)`` that hold a pair of linked points."""
-    # Only the extremes at each x matter, so a cell has at most reach + 1 rows from here on.
-    outline = points.groupBy(*by, "_cell", "_x").agg(F.min("_y").alias("_y"), F.max("_y").alias("_top"))
+def _linked_cells(points: DataFrame, reach: int) -> DataFrame:
+    """The pairs of cells ``(a, b)`` that hold a pair of linked points.
+
+    Every point is a resident of its own cell and a visitor to the cells ahead. There it lines up behind
+    all residents that it can reach along x, and is linked if their extremes are in reach along y.
+    """
+    outline = points.groupBy("_group", "_cell", "_x").agg(F.min("_y").alias("_y"), F.max("_y").alias("_top"))
     steps = F.array(*(F.struct(F.lit(right).alias("_right"), F.lit(up).alias("_up")) for right, up in _LOOK_AHEAD))
-    visiting = F.col("a") != F.col("b")
     entries = outline.select("*", F.inline(steps)).select(
-        F.col("_cell").alias("a"), _cell(by, reach, F.col("_right"), F.col("_up")).alias("b"), "_x", "_y", "_top"
+        F.col("_cell").alias("a"), _cell(reach, F.col("_right"), F.col("_up")).alias("b"), "_x", "_y", "_top"
     )
-
-    # A visitor from a neighbouring cell is placed behind all residents that it can reach along x.
-    swept = Window.partitionBy("b").orderBy(F.col("_x") + F.when(visiting, reach).otherwise(0))
-    lowest = F.min(F.when(~visiting, F.col("_y"))).over(swept)
-    highest = F.max(F.when(~visiting, F.col("_top"))).over(swept)
-    linked = visiting & (lowest <= F.col("_top") + reach) & (highest >= F.col("_y") - reach)
-    return entries.withColumn("_linked", linked).where("_linked").select("a", "b").distinct()
+    visiting = F.col("a") != F.col("b")
+    place = F.col("_x") + F.when(visiting, reach).otherwise(0)
+
+    def reaches(residents: WindowSpec) -> Column:
+        lowest = F.min(F.when(~visiting, F.col("_y"))).over(residents)
+        highest = F.max(F.when(~visiting, F.col("_top"))).over(residents)
+        return visiting & (lowest <= F.col("_top") + reach) & (highest >= F.col("_y") - reach)
+
+    # A crowded cell is swept in slices, and only their extremes meet. Either window then holds a few
+    # times the square root of reach, whatever the number of points.
+    same_slice = Window.partitionBy("b", "_slice").orderBy(place)
+    earlier_slices = Window.partitionBy("b").orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+    slices = (
+        entries.withColumn("_slice", _floor_div(place, math.isqrt(reach) + 1))
+        .withColumn("_linked", reaches(same_slice))
+        .groupBy("b", "_slice", "a")
+        .agg(F.min("_y").alias("_y"), F.max("_top").alias("_top"), F.bool_or("_linked").alias("_linked"))
+    )
+    linked = slices.withColumn("_linked", F.col("_linked") | reaches(earlier_slices))
+    return linked.where("_linked").select("a", "b").distinct()
 
 
 def near_clusters(
@@ -88,10 +104,11 @@ def near_clusters(
         _with_company(placed, by, reach)
         .groupBy(*placed.columns)
         .agg(F.count("*").alias("row_count"))
-        .withColumn("_cell", _cell(by, reach))
+        .withColumn("_group", F.to_json(F.struct(*(F.col(name).alias(str(at)) for at, name in enumerate(by)))))
+        .withColumn("_cell", _cell(reach))
     )
-    components = connected_components(_linked_cells(points, by, reach), block_edges)
-    members = points.join(components.toDF("_cell", "_cluster"), "_cell", "left").withColumns(
+    components = connected_components(_linked_cells(points, reach), block_edges).toDF("_cell", "_cluster")
+    members = points.join(broadcast_if_small(components, _MAX_BROADCAST_CELLS), "_cell", "left").withColumns(
         {"_cluster": F.coalesce("_cluster", "_cell"), "_salt": F.pmod(F.xxhash64("_x", "_y"), F.lit(_CLUSTER_SALTS))}
     )
 

@@ -59,9 +59,14 @@ def build_gold(
     return _publish_marts(warehouse, trips, months, run or Run())
 
 
+def staging_view_name(warehouse: Warehouse) -> str:
+    """The name of a warehouse's trip-level view in the catalog."""
+    return f"{quoted(warehouse.namespace)}.{STAGING_VIEW}"
+
+
 def publish_staging_view(warehouse: Warehouse) -> DataFrame:
     """Publish the trip-level view over silver in the catalog, replacing an earlier one. It stores no rows."""
-    view = f"{quoted(warehouse.namespace)}.{STAGING_VIEW}"
+    view = staging_view_name(warehouse)
     warehouse.spark.sql(
         f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(STAGING_COLUMNS)} FROM {warehouse.silver.entry.identifier}"
     )

@@ -18,8 +18,8 @@ from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, valid_trips
 
 
 def bronze_month(spark: SparkSession, data_dir: str, *, month: str = "2023-08") -> DataFrame:
-    """All loads of one bronze month, as promotion would find them. Other months are not read."""
-    return Exports(spark, data_dir).bronze().where(F.col(MONTH) == month)
+    """Store all of bronze by month and read one back, as promotion does. No other month's folder is opened."""
+    return sandbox(spark, bronze=Exports(spark, data_dir).bronze()).bronze.read([month])
 
 
 def valid_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -14,7 +15,7 @@ from terrace.functions.values import quoted
 from terrace.sources.storage import Folder
 
 # Table properties. The column order is kept because the catalog moves partition columns to the end.
-COLUMN_ORDER_PROPERTY, SORT_ORDER_PROPERTY = "terrace.columns", "terrace.sort_by"
+COLUMN_ORDER_PROPERTY, SORT_ORDER_PROPERTY, COMMIT_PROPERTY = "terrace.columns", "terrace.sort_by", "terrace.commit"
 
 
 class NameConflictError(ValueError):
@@ -72,8 +73,6 @@ class CatalogEntry:
     def definition(self) -> Definition:
         """The table's columns, in the order in which they were given, its layout and its folder."""
         details = self._describe()
-        if (details["type"], details.get("provider", "").lower()) != ("EXTERNAL", "parquet"):
-            raise NameConflictError(f"{self.identifier} is not an external Parquet table")
         column_order, sort_by = (
             json.loads(details.get("table_properties", {}).get(name, "[]"))
             for name in (COLUMN_ORDER_PROPERTY, SORT_ORDER_PROPERTY)
@@ -85,6 +84,10 @@ class CatalogEntry:
             folder=details["location"],
         )
 
+    def commit_number(self) -> int:
+        """The last commit that this catalog has seen; 0 if it does not know the table."""
+        return int(self._describe().get("table_properties", {}).get(COMMIT_PROPERTY, 0)) if self.exists() else 0
+
     def partitions(self) -> list[str]:
         """The partitions of a partitioned table, spelled like their folders: ``column=value``."""
         return [row.partition for row in self._spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
@@ -95,8 +98,11 @@ class CatalogEntry:
 
     def _describe(self, clause: str = "", **arguments: str) -> dict:
         statement = f"DESCRIBE EXTENDED {self.identifier} {clause} AS JSON"
-        [(details,)] = self._spark.sql(statement, arguments).collect()
-        return json.loads(details)
+        [(text,)] = self._spark.sql(statement, arguments).collect()
+        details = json.loads(text)
+        if (details["type"], details.get("provider", "").lower()) != ("EXTERNAL", "parquet"):
+            raise NameConflictError(f"{self.identifier} is not an external Parquet table")
+        return details
 
     def create(self, definition: Definition) -> None:
         """Register a new table. A partitioned one starts without partitions."""
@@ -118,8 +124,7 @@ class CatalogEntry:
 
     def create_or_replace(self, definition: Definition) -> None:
         """Register a folder that is already filled. It gets the table's name once all partitions are in."""
-        draft = CatalogEntry(self._spark, self._namespace, f"{self._name}__draft")
-        self._spark.sql(f"DROP TABLE IF EXISTS {draft.identifier}")
+        draft = CatalogEntry(self._spark, self._namespace, f"{self._name}_draft_{uuid.uuid4().hex}")
         draft.create(definition)
         if definition.layout.partition_by:
             self._spark.catalog.recoverPartitions(draft.identifier)
@@ -130,6 +135,10 @@ class CatalogEntry:
         """Add columns, which are null in the stored rows."""
         self._spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({columns.toDDL()})")
 
+    def set_commit_number(self, number: int) -> None:
+        """Note that the entry reflects all commits up to ``number``."""
+        self._spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ('{COMMIT_PROPERTY}' = '{number:d}')")
+
     def set_folder(self, folder: str) -> None:
         """Point the table at ``folder``. Existing partitions keep their own."""
         self._spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION :folder", {"folder": folder})

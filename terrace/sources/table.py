@@ -60,10 +60,15 @@ class Table:
         self.entry = CatalogEntry(spark, namespace, name)
         self.log = CommitLog(spark, f"{location}/commits")
         self._first_layout = layout
+        self._commits_seen = 0
 
     def exists(self) -> bool:
-        """Tell whether the table has been written."""
-        return self.entry.exists() or self._register_again()
+        """Tell whether the table has been written. If so, the catalog is up to date afterwards."""
+        commits = self.log.count()
+        if commits > self._commits_seen and commits > self.entry.commit_number():
+            self._register_again()
+        self._commits_seen = commits
+        return self.entry.exists()
 
     def definition(self) -> Definition:
         """The table's columns and layout."""
@@ -274,18 +279,18 @@ class Table:
             table=definition,
             folder=folder,
         )
+        self.entry.set_commit_number(commit.commit_number)
         self.log.add(commit)
+        self._commits_seen = commit.commit_number
         return commit
 
-    def _register_again(self) -> bool:
-        """Without a metastore, the catalog starts empty in every session. Tell it what the log says."""
+    def _register_again(self) -> None:
+        """Without a metastore, a catalog knows nothing of other sessions' writes. Tell it what the log says."""
         latest = self.log.latest()
-        if latest is None:
-            return False
         writes: dict[str | None, str] = {}
         for commit in takewhile(lambda commit: commit.kind != REBUILD, self.log.newest_first()):
             if commit.kind == REPLACE:
                 writes = dict.fromkeys(commit.partitions, commit.folder) | writes
         self.entry.create_or_replace(latest.table)
         self._point(latest.table, writes)
-        return True
+        self.entry.set_commit_number(latest.commit_number)

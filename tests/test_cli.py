@@ -53,7 +53,7 @@ def test_tier_by_tier(spark, warehouse, terrace, template, tmp_path):
     assert json.loads(terrace("rollback", "--to", "2024-06-30")) == ["2024-01"]
     assert "trips_bronze" in terrace("unused-files", "trips_bronze")
     assert "nightly" in terrace("status")
-    assert "|12.0" in terrace("sql", f"SELECT total_revenue FROM {warehouse.namespace}.zone_revenue")
+    assert "|12.0" in terrace("sql", f"SELECT total_amount FROM {warehouse.namespace}.staging_trips")
 
 
 def test_all_tiers_at_once_and_the_status_of_a_failed_gate(terrace, template, caplog):

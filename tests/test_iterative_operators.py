@@ -30,13 +30,15 @@ def test_components(spark, block_edges):
     assert rows_of(labels) == sorted(brute_force.components(edges).items())
 
 
-@pytest.mark.parametrize(("extent", "block_edges"), [(30, 40), (90, 1000), (400, 1000)])
-def test_near_clusters(spark, extent, block_edges):
+@pytest.mark.parametrize(
+    ("extent", "reach", "block_edges"), [(30, 5, 40), (90, 5, 1000), (400, 5, 1000), (900, 50, 1000)]
+)
+def test_near_clusters(spark, extent, reach, block_edges):
     rng = random.Random(extent)
     rows = [(rng.choice([None, 1]), rng.randint(-extent, extent), rng.randint(-extent, extent)) for _ in range(1200)]
     points = frame(spark, [*rows, (1, None, 0)], "g int, x bigint, y bigint")
-    clusters = near_clusters(points, ["g"], F.col("x"), F.col("y"), reach=5, block_edges=block_edges).collect()
-    expected = brute_force.near_clusters(rows, reach=5)
+    clusters = near_clusters(points, ["g"], F.col("x"), F.col("y"), reach, block_edges=block_edges).collect()
+    expected = brute_force.near_clusters(rows, reach)
     assert len(clusters) == len(expected)
     assert {row[:3]: (row.row_count, row.cluster_size, tuple(row.first)) for row in clusters} == expected
 

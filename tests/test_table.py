@@ -211,6 +211,16 @@ def test_tables_outlive_a_catalog_without_metastore(spark, tmp_path, rows):
     assert spark.table(f"{warehouse.namespace}.vacant").isEmpty()
 
 
+def test_a_session_whose_catalog_has_missed_a_write_catches_up_before_its_own(warehouse, table, rows):
+    outdated = table.definition()
+    table.replace(rows(("a", 8)), ["a"], Run("other session"))
+    table.entry.create_or_replace(outdated)
+    table.entry.set_commit_number(1)
+
+    warehouse.table("things").append(rows(("a", 9)), RERUN)
+    assert column_of(restarted(warehouse).table("things").read(), "x") == [3, 8, 9]
+
+
 def test_names_that_belong_to_others_are_left_alone(spark, warehouse, tmp_path, rows):
     with pytest.raises(NameConflictError, match="lies at"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.namespace)
