@@ -16,12 +16,7 @@ PLAUSIBLE = {"fare": (0.01, 250), "miles": (0.01, 100), "minutes": (1, 180)}
 _NOISE = 1e-13
 
 
-def monthly_tariffs(trips: DataFrame) -> DataFrame:
-    """Fit ``fare = base_fare + per_mile * miles + per_minute * minutes`` for every month at once.
-
-    One pass gathers each month's centred moments, and the normal equations are solved from those.
-    All figures are null for a month in which distance and duration cannot be told apart.
-    """
+def _plausible_metered_trips(trips: DataFrame) -> DataFrame:
     metered = trips.where(F.col("rate_code_id") == METERED_RATE_CODE).select(
         MONTH,
         F.col("fare_amount").alias("fare"),
@@ -30,30 +25,32 @@ def monthly_tariffs(trips: DataFrame) -> DataFrame:
     )
     for name, bounds in PLAUSIBLE.items():
         metered = metered.where(F.col(name).between(*bounds))
-    moments = metered.groupBy(MONTH).agg(
-        F.count("*").alias("trip_count"),
-        *(F.avg(name).alias(name) for name in PLAUSIBLE),
-        F.var_pop("miles").alias("dd"),
-        F.var_pop("minutes").alias("tt"),
-        F.var_pop("fare").alias("ff"),
-        F.covar_pop("miles", "minutes").alias("dt"),
-        F.covar_pop("miles", "fare").alias("df"),
-        F.covar_pop("minutes", "fare").alias("tf"),
-    )
+    return metered
 
-    dd, tt, ff, dt, df, tf = map(F.col, ("dd", "tt", "ff", "dt", "df", "tf"))
-    determinant, per_mile, per_minute = F.col("determinant"), F.col("per_mile"), F.col("per_minute")
-    unexplained = ff - per_mile * df - per_minute * tf
-    is_perfect = unexplained * determinant <= _NOISE * ff * dd * tt
-    return (
-        moments.withColumn("determinant", F.when(dt * dt < (1 - _NOISE) * dd * tt, dd * tt - dt * dt))
-        .withColumns({"per_mile": (df * tt - tf * dt) / determinant, "per_minute": (tf * dd - df * dt) / determinant})
-        .select(
-            MONTH,
-            "trip_count",
-            (F.col("fare") - per_mile * F.col("miles") - per_minute * F.col("minutes")).alias("base_fare"),
-            per_mile,
-            per_minute,
-            F.when(is_perfect, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
-        )
+
+def monthly_tariffs(trips: DataFrame) -> DataFrame:
+    """Fit ``fare = base_fare + per_mile * miles + per_minute * minutes`` for every month at once.
+
+    One pass gathers each month's centred moments, and the normal equations are solved from those by
+    Cramer's rule. All figures are null for a month in which distance and duration cannot be told apart.
+    """
+    var_miles, var_minutes, var_fare = F.var_pop("miles"), F.var_pop("minutes"), F.var_pop("fare")
+    miles_with_minutes = F.covar_pop("miles", "minutes")
+    fare_with_miles, fare_with_minutes = F.covar_pop("miles", "fare"), F.covar_pop("minutes", "fare")
+
+    independent, shared = var_miles * var_minutes, miles_with_minutes * miles_with_minutes
+    determinant = F.when(shared < (1 - _NOISE) * independent, independent - shared)
+    per_mile = (fare_with_miles * var_minutes - fare_with_minutes * miles_with_minutes) / determinant
+    per_minute = (fare_with_minutes * var_miles - fare_with_miles * miles_with_minutes) / determinant
+    base_fare = F.avg("fare") - per_mile * F.avg("miles") - per_minute * F.avg("minutes")
+
+    unexplained = var_fare - per_mile * fare_with_miles - per_minute * fare_with_minutes
+    is_perfect_fit = unexplained * determinant <= _NOISE * var_fare * independent
+    months = _plausible_metered_trips(trips).groupBy(MONTH)
+    return months.agg(
+        F.count("*").alias("trip_count"),
+        base_fare.alias("base_fare"),
+        per_mile.alias("per_mile"),
+        per_minute.alias("per_minute"),
+        F.when(is_perfect_fit, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
     )

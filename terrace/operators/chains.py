@@ -18,7 +18,8 @@ def _walk_in_tasks(nodes: DataFrame) -> DataFrame:
     def walk(group: pa.Table) -> pa.Table:
         group = group.sort_by([("rank", "descending"), ("node", "descending")])
         ids = group["node"].to_pylist()
-        parents, steps, node = dict(zip(ids, group["parent"].to_pylist())), {}, ids[0]
+        parents = dict(zip(ids, group["parent"].to_pylist()))
+        node, steps = ids[0], {}
         while node in parents and node not in steps:
             steps[node] = len(steps)
             node = parents[node]

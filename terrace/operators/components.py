@@ -27,6 +27,7 @@ def _contract_blocks(edges: DataFrame, block_edges: int) -> DataFrame:
         codes, nodes = pd.factorize(pd.concat([block["a"], block["b"]]), sort=True)
         a, b = np.split(codes, 2)
         root = np.arange(len(nodes))
+        # Hang the greater root of every edge under the lesser, flatten the trees, and repeat.
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
@@ -60,6 +61,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         links = local.join(disputed, "node").select("a", F.col("component").alias("b"))
         edges = links.where(F.col("a") != F.col("b")).distinct()
 
+    # Hand the labels of the smallest graph back down to the nodes that were merged into it.
     labels = passes.pop()
     for finer in reversed(passes):
         merged = finer.join(labels.toDF("component", "merged"), "component", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.values import constant
+from terrace.operators.bounded import collect_small
 
 # Points and centres closer than this differ only by the rounding of their means.
 _SAME_PLACE = 1e-13
@@ -40,7 +41,7 @@ def refine_clusters(points: DataFrame, clusters: int, dimensions: int) -> DataFr
     ]
     assigned, centres = points.withColumn("squared_distance", F.lit(0.0)), []
     while True:
-        found = sorted(assigned.groupBy("cluster").agg(*summary).collect())
+        found = sorted(collect_small(assigned.groupBy("cluster").agg(*summary), max_rows=clusters))
         means = [row.mean for row in found]
         misfit, vector = max((row.worst for row in found), default=(0.0, None))
         if len(means) < clusters and math.sqrt(misfit) > _SAME_PLACE:

@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
-from terrace.functions.months import well_formed
 from terrace.operators.bounded import MAX_BROADCAST_ROWS, rows_per_label
 from terrace.operators.changes import DELETED, EFFECT, INSERTED, KEPT, UPDATED, apply_changes, surviving_rows
-from terrace.operators.dedup import keep_best
 from terrace.operators.joins import split_by_keys
 from terrace.operators.placement import gathered_by
-from terrace.operators.rules import Rules, rejected_rows, valid_rows
+from terrace.operators.rules import rejected_rows
 from terrace.run import Run, side_by_side
 from terrace.sources.scratch import materialize
 from terrace.sources.table import Table
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
-from terrace.trips import MONTH, MONTHLY_TRIP_KEY, TRIP_VALUES, in_months, trip_rules
+from terrace.trip_changes import change_rules, counting_changes, is_delete, winning_changes
+from terrace.trips import MONTH, MONTHLY_TRIP_KEY, TRIP_VALUES, in_months
 
 logger = logging.getLogger(__name__)
 
@@ -30,9 +29,6 @@ LEDGER_TABLE, REJECTS_TABLE = "corrections_ledger", "corrections_rejected"
 # The _source_uri of a trip that no file delivered.
 CORRECTION_SOURCE = "terrace:correction"
 
-# Of several changes to a trip the one that was made last wins, whenever it was delivered.
-_CHANGE_ORDER = ("changed_at", "change_id")
-
 
 @dataclass(frozen=True)
 class Merge:
@@ -48,27 +44,6 @@ class Merge:
         return Merge(**{name: value + getattr(other, name) for name, value in vars(self).items()})
 
 
-def change_rules(changes: DataFrame) -> Rules:
-    """A change counts if it names a month and either deletes a trip or upserts a valid one."""
-    exempt = ~F.col("change_kind").eqNullSafe("upsert")
-    return {
-        "month_well_formed": well_formed(F.col(MONTH)),
-        "kind_known": F.col("change_kind").isin("upsert", "delete"),
-        **{name: exempt | condition for name, condition in trip_rules(changes).items()},
-    }
-
-
-def counting_changes(changes: DataFrame) -> DataFrame:
-    """The changes that meet :func:`change_rules`, without their free text."""
-    counting = valid_rows(changes, change_rules(changes))
-    return counting.select(*MONTHLY_TRIP_KEY, *_CHANGE_ORDER, "change_kind", *TRIP_VALUES)
-
-
-def winning_changes(counting: DataFrame) -> DataFrame:
-    """The one change per trip that decides what becomes of it."""
-    return keep_best(counting, MONTHLY_TRIP_KEY, _CHANGE_ORDER)
-
-
 def with_corrections(silver: DataFrame, winners: DataFrame, run: Run) -> DataFrame:
     """:func:`terrace.operators.changes.apply_changes` for trips. An inserted trip gets the lineage of ``run``."""
     run_id, clock = F.lit(run.run_id), wall_clock(run.clock)
@@ -77,7 +52,7 @@ def with_corrections(silver: DataFrame, winners: DataFrame, run: Run) -> DataFra
         winners,
         MONTHLY_TRIP_KEY,
         sets=(*TRIP_VALUES, "change_id"),
-        deletes=F.col("change_kind") == "delete",
+        deletes=is_delete(),
         defaults={
             "_source_uri": F.lit(CORRECTION_SOURCE),
             "_run_id": run_id,

@@ -121,9 +121,10 @@ def change_layout(table: Table, rows: DataFrame, layout: Layout, run: Run | None
         return set(collect_small(frame.groupBy(*layout.partition_by).count()))
 
     base = table.log.count()
+    regrouped = gathered_by(rows, layout.partition_by, _TASKS_PER_PARTITION)
     staged, expected = side_by_side(
         table.spark,
-        lambda: table.stage(gathered_by(rows, layout.partition_by, _TASKS_PER_PARTITION), None, layout=layout),
+        lambda: table.stage(regrouped, partitions=None, layout=layout),
         lambda: rows_per_partition(rows),
     )
     if rows_per_partition(staged.read()) != expected:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from terrace.operators.bounded import broadcast_if_small, rows_per_label
 from terrace.operators.changes import surviving_rows
 from terrace.operators.joins import join_null_safe, split_by_keys
-from terrace.plans.corrections import LEDGER_TABLE, counting_changes, winning_changes, with_corrections
+from terrace.plans.corrections import LEDGER_TABLE, with_corrections
 from terrace.reports.marts import zone_revenue
 from terrace.run import Run, side_by_side
 from terrace.sources.scratch import materialize
 from terrace.sources.warehouse import Warehouse
+from terrace.trip_changes import counting_changes, winning_changes
 from terrace.trips import MONTH, MONTHLY_TRIP_KEY, ZONE_MONTH, in_months
 
 

@@ -51,9 +51,9 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
 def proposed_bounds(history: DataFrame, incoming: DataFrame, columns: Sequence[str], tail: float = 0.005) -> DataFrame:
     """Per column, bounds that cut ``tail`` off each end of its finite history, and what they would flag."""
     finite = [F.when(is_finite(F.col(name)), F.col(name).cast("double")) for name in columns]
-    [learned] = history.agg(
+    learned = history.agg(
         *(F.struct(F.count(value), F.percentile_approx(value, [tail, 1 - tail], _RANK_ACCURACY)) for value in finite)
-    ).collect()
+    ).first()
 
     reports = []
     for name, (history_values, bounds) in zip(columns, learned):

@@ -11,7 +11,7 @@ from terrace.operators.bounded import rows_per_label
 from terrace.operators.dedup import keep_best
 from terrace.operators.joins import join_null_safe, split_by_keys
 from terrace.operators.rules import is_valid
-from terrace.plans.corrections import change_rules, counting_changes, winning_changes
+from terrace.trip_changes import change_rules, counting_changes, is_delete, winning_changes
 from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, TRIP_VALUES, in_months, trip_rules, valid_trips
 
 
@@ -60,7 +60,7 @@ def correction_outcomes(silver: DataFrame, changes: DataFrame) -> DataFrame:
     stored = named.select(*MONTHLY_TRIP_KEY, F.struct(*TRIP_VALUES).alias("stored"))
     # Silver and the winners each hold a trip once per month, so this join cannot be skewed.
     winners = join_null_safe(winning_changes(counting), stored, MONTHLY_TRIP_KEY, "left")
-    deletes, is_stored = F.col("change_kind") == "delete", F.col("stored").isNotNull()
+    deletes, is_stored = is_delete(), F.col("stored").isNotNull()
     is_different = ~F.struct(*TRIP_VALUES).eqNullSafe(F.col("stored"))
     effects = winners.groupBy(MONTH).agg(
         F.count("*").alias("winning"),

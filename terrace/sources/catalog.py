@@ -1,4 +1,4 @@
-"""The DDL that the jobs need. All tables are external, so no statement here touches a data file."""
+"""The SQL statements that the jobs need. All tables are external, so dropping one removes no file."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from terrace.functions.values import quoted
@@ -127,10 +127,22 @@ class CatalogEntry:
         draft = CatalogEntry(self._spark, self._namespace, f"{self._name}_draft_{uuid.uuid4().hex}")
         draft.create(definition)
         if definition.layout.partition_by:
-            self._spark.catalog.recoverPartitions(draft.identifier)
+            draft.recover_partitions()
         self._spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
         self._spark.sql(f"ALTER TABLE {draft.identifier} RENAME TO {self.identifier}")
 
+    def recover_partitions(self) -> None:
+        """Register the partitions that lie in the table's own folder and are not known yet."""
+        self._spark.catalog.recoverPartitions(self.identifier)
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows, whose columns match by name."""
+        # Under the default attempt id, Hadoop's committer would also publish the task output of a killed job.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{uuid.uuid4().int % 2**31}'"
+        # A micro-batch belongs to a session of its own, with its own cache of tables.
+        rows.sparkSession.catalog.refreshTable(self.identifier)
+        rows.sparkSession.sql(f"INSERT INTO {self.identifier} WITH ({attempt}) BY NAME TABLE {{rows}}", rows=rows)
+
     def add_columns(self, columns: StructType) -> None:
         """Add columns, which are null in the stored rows."""
         self._spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({columns.toDDL()})")

@@ -103,11 +103,7 @@ class Table:
     def append(self, rows: DataFrame, run: Run, *, widen: bool = False, rebalance: bool = False) -> Commit:
         """Add ``rows``, creating the table if it is absent. Columns match by name."""
         definition = self._make_room(self._next_definition(rows, widen).schema, run)
-
-        def insert(arranged: DataFrame) -> None:
-            arranged.to(self.spark.table(self.entry.identifier).schema).write.insertInto(self.entry.identifier)
-
-        written = write_in_layout(fit_schema(rows, definition.schema), definition, insert, rebalance)
+        written = write_in_layout(fit_schema(rows, definition.schema), definition, self.entry.insert, rebalance)
         return self._record(APPEND, run, definition, written.partitions, added_rows=written.rows)
 
     def replace(

@@ -32,6 +32,8 @@ def _take_back(rows: DataFrame, bronze: Table, quarantine: Table, run: Run) -> N
     files, months = deliveries.agg(F.collect_set("_source_uri"), F.collect_set(month)).first()
     repeated = F.col("_source_uri").isin(files)
 
+    # The attempt may have ended after writing a new month's files and before registering the month.
+    bronze.entry.recover_partitions()
     if stored_in := distinct_labels(bronze.read(months).where(repeated), MONTH):
         bronze.replace(bronze.read(stored_in).where(~repeated), stored_in, run)
     if not quarantine.read().where(repeated).isEmpty():

@@ -53,6 +53,23 @@ def test_ingest(warehouse, run_with_crash):
     assert column_of(warehouse.table(tiers.MALFORMED_TABLE).read(), MONTH) == [None, "2024-1"]
 
 
+def test_ingest_finds_files_whose_new_month_never_reached_the_metastore(spark, warehouse, tmp_path, monkeypatch):
+    inbox = Inbox(str(tmp_path / "inbox"), schemas.FEED, str(tmp_path / "checkpoint"))
+    write_file(tmp_path / "inbox/a.parquet", [delivered(trip())], schemas.FEED)
+    append = warehouse.bronze.append
+
+    def append_and_crash(rows, run):
+        append(rows, run)
+        spark.sql(f"ALTER TABLE {warehouse.bronze.entry.identifier} DROP PARTITION ({MONTH} = '2024-01')")
+        raise ConnectionError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(warehouse.bronze, "append", append_and_crash)
+        tiers.ingest_to_bronze(warehouse, inbox, "stream").awaitTermination()
+    tiers.ingest_to_bronze(warehouse, inbox, "stream").awaitTermination()
+    assert warehouse.bronze.read().count() == 1
+
+
 def test_a_file_that_was_written_long_before_it_arrived_is_taken(warehouse, tmp_path):
     inbox = Inbox(str(tmp_path / "inbox"), schemas.FEED, str(tmp_path / "checkpoint"))
     for name, written in (("prompt", datetime(2024, 6, 1)), ("late", datetime(2024, 2, 1))):

@@ -19,7 +19,7 @@ from terrace.sources.listing import live_files, unused_files
 from terrace.sources.table import LayoutError, MissingTableError
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
 from tests.awkward_exports import MALFORMED_MONTHS
-from tests.builders import RERUN, RUN, column_of, frame, new_warehouse, restarted, rows_of
+from tests.builders import RERUN, RUN, column_of, frame, new_warehouse, restarted, rows_of, write_file
 
 BY_P = Layout(partition_by=("p",))
 THIRD_RUN = Run("third")
@@ -87,6 +87,13 @@ def test_failed_and_unpublished_writes_stay_invisible(spark, table, rows):
     assert (column_of(table.read(), "x"), table.log.count()) == ([1, 2, 3], 1)
 
 
+def test_an_append_does_not_publish_what_the_tasks_of_a_killed_one_left_behind(table, rows):
+    folder = Path(table.definition().folder.removeprefix("file:"))
+    write_file(folder / "_temporary/0/task_202401010000_0001_m_000000/p=a/part-0.parquet", [{"x": 99}], "x int")
+    table.append(rows(("a", 4)), RERUN)
+    assert column_of(table.read(), "x") == [1, 2, 3, 4]
+
+
 def test_part_of_a_staged_write_can_be_published(table, rows):
     staged = table.stage(rows(("a", 8), ("b", 9), ("b", 9)), ["a", "b"])
     commit = table.publish(staged.only(["a"]), RERUN)
