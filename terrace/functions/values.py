@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,12 @@ def is_positive(value: Column) -> Column:
     return (value > 0) | F.isnan(value)
 
 
+def is_among(value: Column, choices: Collection[str | None]) -> Column:
+    """Like ``isin``, except that ``None`` among the choices matches null."""
+    listed = value.isin([choice for choice in choices if choice is not None])
+    return listed | value.isNull() if None in choices else listed
+
+
 def row_hash(columns: Iterable[str]) -> Column:
     """A 64-bit hash of several columns that tells ``(1, null)`` from ``(null, 1)``."""
     values = [named(name) for name in columns]

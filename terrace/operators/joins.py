@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -35,19 +36,27 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return joined.drop(*twins.values())
 
 
-def split_by_keys(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: Sequence[str],
-    incoming_rows: int,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> KeySplit:
+def merge_groups(incoming_rows: Counter[str | None]) -> list[Counter[str | None]]:
+    """Group the partitions of a delivery, given with their rows, into as few merges as suit :func:`split_by_keys`.
+
+    Typically most rows belong to the newest month and a few to each of many older ones. The older ones
+    are then merged together without being shuffled. An empty delivery makes one empty group.
+    """
+    groups: list[Counter[str | None]] = [Counter()]
+    for partition, rows in reversed(incoming_rows.most_common()):
+        if groups[-1] and groups[-1].total() + rows > MAX_BROADCAST_ROWS:
+            groups.append(Counter())
+        groups[-1][partition] = rows
+    return groups
+
+
+def split_by_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str], incoming_rows: int) -> KeySplit:
     """Set aside the stored rows that a small delivery cannot affect, so that a merge need not shuffle them.
 
     Only a 64-bit hash of each incoming key is broadcast. A collision merely sends one more row through
-    the merge. Above ``max_broadcast_rows`` nothing is broadcast and all stored rows count as touched.
+    the merge. If there are too many ``incoming_rows`` to broadcast, all stored rows count as touched.
     """
-    if incoming_rows > max_broadcast_rows:
+    if incoming_rows > MAX_BROADCAST_ROWS:
         return KeySplit(touched=stored, untouched=stored.where(F.lit(False)))
     # Equal numbers hash differently in different types.
     keys = incoming.select(*(F.col(name).try_cast(stored.schema[name].dataType).alias(name) for name in key))

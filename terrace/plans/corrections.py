@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
-from terrace.operators.bounded import MAX_BROADCAST_ROWS, rows_per_label
+from terrace.operators.bounded import rows_per_label
 from terrace.operators.changes import DELETED, EFFECT, INSERTED, KEPT, UPDATED, apply_changes, surviving_rows
-from terrace.operators.joins import split_by_keys
+from terrace.operators.joins import merge_groups, split_by_keys
 from terrace.operators.placement import gathered_by
 from terrace.operators.rules import rejected_rows
 from terrace.run import Run, side_by_side
@@ -80,7 +80,7 @@ def _enter_in_ledger(warehouse: Warehouse, changes: DataFrame, run: Run) -> Data
         return counting
     ledger.create_if_absent(counting.schema, run)
     base, months = ledger.log.count(), list(change_counts)
-    known = split_by_keys(ledger.read(months), counting, MONTHLY_TRIP_KEY, change_counts.total(), MAX_BROADCAST_ROWS)
+    known = split_by_keys(ledger.read(months), counting, MONTHLY_TRIP_KEY, change_counts.total())
     winners = materialize(winning_changes(counting.unionByName(known.touched)))
     ledger.replace(winners.unionByName(known.untouched), months, run, based_on=base)
     return winners
@@ -89,7 +89,7 @@ def _enter_in_ledger(warehouse: Warehouse, changes: DataFrame, run: Run) -> Data
 def _merge_months(silver: Table, winners: DataFrame, months: list[str], change_count: int, run: Run) -> Merge:
     """Rewrite ``months`` with their winning changes in one job, and publish those in which a row changed."""
     base = silver.log.count()
-    stored = split_by_keys(silver.read(months), winners, MONTHLY_TRIP_KEY, change_count, MAX_BROADCAST_ROWS)
+    stored = split_by_keys(silver.read(months), winners, MONTHLY_TRIP_KEY, change_count)
     merged = with_corrections(stored.touched, winners, run)
     if len(months) > 1:
         merged = gathered_by(merged, [MONTH])
@@ -110,13 +110,9 @@ def _merge_months(silver: Table, winners: DataFrame, months: list[str], change_c
 
 
 def _merge_winners(silver: Table, winners: DataFrame, run: Run) -> Merge:
-    """Merge few changes in one job that shuffles only the trips they name, and many a month at a time."""
-    change_counts = rows_per_label(winners, MONTH)
-    if 0 < change_counts.total() <= MAX_BROADCAST_ROWS:
-        return _merge_months(silver, winners, list(change_counts), change_counts.total(), run)
     merge = Merge()
-    for month, count in sorted(change_counts.items()):
-        merge += _merge_months(silver, in_months(winners, [month]), [month], count, run)
+    for group in filter(None, merge_groups(rows_per_label(winners, MONTH))):
+        merge += _merge_months(silver, in_months(winners, group), list(group), group.total(), run)
     return merge
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.reports.snapshots import expired_snapshots, freed_files
-from terrace.run import Run
+from terrace.run import Run, side_by_side
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
 
 EXPIRED_TABLE, FREED_TABLE = "expired_snapshots", "freed_files"
@@ -20,8 +20,11 @@ def plan_expiry(
     """Store the snapshots that expire and the files that this frees, and sum both up per table."""
     run = run or Run()
     expired, freed = warehouse.table(EXPIRED_TABLE, UNPARTITIONED), warehouse.table(FREED_TABLE, UNPARTITIONED)
-    expired.rebuild(expired_snapshots(snapshots, before), run)
-    freed.rebuild(freed_files(snapshots, expired.read(), listing), run)
+    side_by_side(
+        warehouse.spark,
+        lambda: expired.rebuild(expired_snapshots(snapshots, before), run),
+        lambda: freed.rebuild(freed_files(snapshots, before, listing), run),
+    )
 
     def entries(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
         return rows.select("table_name", F.lit(kind).alias("kind"), *columns)

@@ -53,12 +53,17 @@ def expired_snapshots(snapshots: DataFrame, before: datetime) -> DataFrame:
     return old.select("snapshot_id", "table_name", "committed_at").join(latest, "snapshot_id", "left_anti")
 
 
-def freed_files(snapshots: DataFrame, expired: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per table, the paths that its ``expired`` snapshots name and no kept snapshot of any table does."""
-    going = snapshots.join(expired, "snapshot_id", "left_semi")
-    staying = snapshots.join(expired, "snapshot_id", "left_anti")
-    needed = staying.select(F.explode("data_files").alias("file_path")).distinct()
-    unneeded = _named_files(going).drop("count").join(needed, "file_path", "left_anti")
+def freed_files(snapshots: DataFrame, before: datetime, listing: DataFrame) -> DataFrame:
+    """Per table, the paths that its :func:`expired_snapshots` name and no kept snapshot of any table does.
+
+    The file lists are the bulk of the data and are never joined. Only each table's latest is shuffled whole.
+    """
+    is_old = F.col("committed_at") < wall_clock(before)
+    latest_files = F.max_by("data_files", F.struct("committed_at", "snapshot_id")).alias("data_files")
+    kept = snapshots.groupBy("table_name").agg(latest_files)
+    kept = kept.unionByName(snapshots.where(~is_old).select(*kept.columns))
+    needed = kept.select(F.explode("data_files").alias("file_path")).distinct()
+    unneeded = _named_files(snapshots.where(is_old)).drop("count").join(needed, "file_path", "left_anti")
     return unneeded.join(listing.select("file_path", "size_bytes"), "file_path", "left")
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.values import named
+from terrace.functions.values import is_among, named
 from terrace.operators.placement import gathered_by
 from terrace.sources.catalog import Definition
 from terrace.sources.labels import NULL_LABEL, escaped, original_label, stored_label, unescaped
@@ -26,8 +26,7 @@ class Written:
 
 def within(column: str, partitions: Partitions) -> Column:
     """A filter on a stored partition column, by which Spark lists and reads only those folders."""
-    listed = named(column).isin([stored_label(label) for label in partitions if label is not None])
-    return listed | named(column).isNull() if None in partitions else listed
+    return is_among(named(column), [None if label is None else stored_label(label) for label in partitions])
 
 
 def write_in_layout(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from terrace.functions.clock import floor_to_hour
 from terrace.operators.bounded import rows_per_label
 from terrace.operators.gate import no_future_timestamps
-from terrace.operators.joins import join_null_safe, split_by_keys
+from terrace.operators.joins import join_null_safe, merge_groups, split_by_keys
 from terrace.operators.rules import is_valid
 from terrace.reports.marts import zone_revenue
 from terrace.run import Run
@@ -123,10 +123,11 @@ def count_hourly_activity(warehouse: Warehouse, inbox: Inbox, run_id: str) -> St
 
     def publish(batch: Batch) -> None:
         run = Run(run_id).noting(batch=batch.name)
-        month_rows = rows_per_label(batch.rows, PICKUP_MONTH)
-        months = list(month_rows)
-        known = split_by_keys(seen.read(months), batch.rows, TRIP_KEY, month_rows.total()).touched
-        seen.append(join_null_safe(batch.rows.distinct(), known, TRIP_KEY, "left_anti"), run, rebalance=True)
+        months = rows_per_label(batch.rows, PICKUP_MONTH)
+        for group in merge_groups(months):
+            keys = batch.rows.where(F.col(PICKUP_MONTH).isin(list(group)))
+            known = split_by_keys(seen.read(group), keys, TRIP_KEY, group.total()).touched
+            seen.append(join_null_safe(keys.distinct(), known, TRIP_KEY, "left_anti"), run, rebalance=True)
         hours.replace(_trips_per_hour(seen.read(months)), months, run, rebalance=True)
 
     seen.create_if_absent(trips.schema, Run(run_id))

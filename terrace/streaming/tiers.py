@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from terrace.functions.months import well_formed
 from terrace.operators.bounded import collect_small, distinct_labels
 from terrace.operators.dedup import keep_best
-from terrace.operators.joins import split_by_keys
+from terrace.operators.joins import merge_groups, split_by_keys
 from terrace.operators.placement import gathered_by
 from terrace.operators.rules import is_valid
 from terrace.plans.bronze import to_bronze
@@ -19,7 +21,7 @@ from terrace.run import Run, side_by_side
 from terrace.sources.table import Table
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
 from terrace.streaming.inbox import Batch, Inbox
-from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SOURCE_MONTH, SURVIVOR_ORDER, trip_rules, valid_trips
+from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SOURCE_MONTH, SURVIVOR_ORDER, in_months, trip_rules, valid_trips
 
 MALFORMED_TABLE, LIVE_SILVER_TABLE = "trips_malformed_month", "trips_silver_live"
 
@@ -80,18 +82,20 @@ def promote_to_live_silver(warehouse: Warehouse, inbox: Inbox, run_id: str) -> S
     def cleaned(rows: DataFrame, run: Run) -> DataFrame:
         return with_silver_lineage(valid_trips(rows), run)
 
-    def publish(batch: Batch) -> None:
-        tally = collect_small(batch.rows.groupBy(MONTH, is_valid(trip_rules(batch.rows))).count())
-        valid_rows = {month: rows for month, valid, rows in tally if valid}
-        run = Run(run_id).noting(batch=batch.name, invalid_rows=sum(rows for _, valid, rows in tally if not valid))
-
-        base, months, incoming = live.log.count(), list(valid_rows), cleaned(batch.rows, run)
-        stored = split_by_keys(live.read(months), incoming, MONTHLY_TRIP_KEY, sum(valid_rows.values()))
+    def upsert(incoming: DataFrame, months: list[str], incoming_rows: int, run: Run) -> None:
+        base = live.log.count()
+        stored = split_by_keys(live.read(months), incoming, MONTHLY_TRIP_KEY, incoming_rows)
         best = keep_best(stored.touched.unionByName(incoming), MONTHLY_TRIP_KEY, SURVIVOR_ORDER)
         if len(months) > 1:
             best = gathered_by(best, [MONTH])
         live.replace(stored.untouched.unionByName(best), months, run, based_on=base)
 
+    def publish(batch: Batch) -> None:
+        tally = collect_small(batch.rows.groupBy(MONTH, is_valid(trip_rules(batch.rows))).count())
+        run = Run(run_id).noting(batch=batch.name, invalid_rows=sum(rows for _, valid, rows in tally if not valid))
+        for group in merge_groups(Counter({month: rows for month, valid, rows in tally if valid})):
+            upsert(cleaned(in_months(batch.rows, group), run), list(group), group.total(), run)
+
     live.create_if_absent(cleaned(arriving, Run(run_id)).schema, Run(run_id))
     return inbox.start(arriving, publish)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.clock import elapsed_minutes_sql, elapsed_tenths_sql
 from terrace.functions.months import month_label, month_number_of
-from terrace.functions.values import is_positive
+from terrace.functions.values import is_among, is_positive
 from terrace.operators import gate
 from terrace.operators.conform import cast_columns, conform_columns, typed_columns
 from terrace.operators.rules import Rules, valid_rows
@@ -63,9 +63,9 @@ MAX_NULL_VENDOR_RATE = 0.05
 DURATION_MINUTES_SQL = elapsed_minutes_sql("pickup_ts", "dropoff_ts")
 
 
-def in_months(trips: DataFrame, months: Iterable[str] | None) -> DataFrame:
+def in_months(trips: DataFrame, months: Collection[str | None] | None) -> DataFrame:
     """The rows that were delivered in ``months``; all of them for ``None``."""
-    return trips if months is None else trips.where(F.col(MONTH).isin(list(months)))
+    return trips if months is None else trips.where(is_among(F.col(MONTH), months))
 
 
 def under_bronze_names(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from terrace.operators import joins
 from terrace.session import start_session
 from terrace.sources.warehouse import Warehouse
 from tests.awkward_exports import write_awkward_exports
@@ -70,3 +71,10 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def duckdb_session(data_dir: str) -> duckdb.DuckDBPyConnection:
     """The tables of ``data_dir`` in DuckDB."""
     return sql_session(data_dir)
+
+
+@pytest.fixture(params=["small", "large"])
+def delivery_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Runs a test a second time as if every delivery were too large to broadcast."""
+    if request.param == "large":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)

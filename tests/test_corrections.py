@@ -25,9 +25,8 @@ def changes(spark, warehouse):
     return lambda *rows: frame(spark, rows, schemas.CORRECTIONS)
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
-def test_merge_updates_inserts_deletes_and_sets_aside(warehouse, changes, monkeypatch, max_broadcast_rows):
-    monkeypatch.setattr(corrections, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+@pytest.mark.usefixtures("delivery_size")
+def test_merge_updates_inserts_deletes_and_sets_aside(warehouse, changes):
     void = change(5, "void", 3)
     delivery = changes(
         change(1, "upsert", 1, total_amount=20.0, fare_amount=None),

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from terrace.operators.bounded import MAX_BROADCAST_ROWS
 from terrace.operators.dedup import keep_best
 from terrace.operators.gate import evaluate
-from terrace.operators.joins import split_by_keys
+from terrace.operators.joins import merge_groups, split_by_keys
 from terrace.plans.silver import to_silver
 from terrace.reports import marts
 from terrace.sources import schemas
@@ -68,12 +70,17 @@ def test_a_mart_reads_four_columns_and_aggregates_by_hash(exports, plan_of, mart
 
 def test_a_small_delivery_is_matched_without_a_shuffle_and_a_large_one_without_a_broadcast(exports, plan_of):
     silver, changes = exports.silver(), exports.corrections()
-    small = split_by_keys(silver, changes, MONTHLY_TRIP_KEY, incoming_rows=10, max_broadcast_rows=10)
-    large = split_by_keys(silver, changes, MONTHLY_TRIP_KEY, incoming_rows=11, max_broadcast_rows=10)
+    small = split_by_keys(silver, changes, MONTHLY_TRIP_KEY, incoming_rows=MAX_BROADCAST_ROWS)
+    large = split_by_keys(silver, changes, MONTHLY_TRIP_KEY, incoming_rows=MAX_BROADCAST_ROWS + 1)
     assert steps(plan_of(small.untouched), "Exchange") == 0
     assert steps(plan_of(large.touched.union(large.untouched)), "BroadcastExchange") == 0
 
 
+def test_the_late_months_of_a_large_delivery_are_merged_apart_from_its_own():
+    delivery = Counter({"2024-03": MAX_BROADCAST_ROWS, "2024-02": 900, "2010-01": 1})
+    assert [sorted(group) for group in merge_groups(delivery)] == [["2010-01", "2024-02"], ["2024-03"]]
+
+
 def test_keys_are_matched_across_nulls_and_number_types(spark):
     stored = frame(spark, [(1, None), (None, 1), (2, 2)], "a int, b int")
     split = split_by_keys(stored, frame(spark, [(1, None), (1, None), (3, 3)], "a bigint, b bigint"), ["a", "b"], 3)

@@ -80,6 +80,7 @@ def test_a_file_that_was_written_long_before_it_arrived_is_taken(warehouse, tmp_
     assert warehouse.bronze.read().count() == 2
 
 
+@pytest.mark.usefixtures("delivery_size")
 def test_live_silver(warehouse, run_with_crash):
     newer, older = datetime(2024, 3, 1), datetime(2024, 1, 1)
     files = [
@@ -122,6 +123,7 @@ def test_load_verdict_is_on_the_whole_load(warehouse, run_with_crash):
     assert status == [("ahead", 1, 1, 0, 0, 1, False), ("load", 20, 20, 1, 0, 0, True)]
 
 
+@pytest.mark.usefixtures("delivery_size")
 @pytest.mark.parametrize("crash_after", [counters.HOURLY_TABLE, counters.SEEN_TRIPS_TABLE])
 def test_hourly_activity_takes_late_trips_after_one_dated_ahead(warehouse, run_with_crash, crash_after):
     ahead = trip(24 * 365 * 60)
