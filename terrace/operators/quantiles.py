@@ -28,6 +28,12 @@ def _with_ranks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _value_at(level: float) -> Column:
+    share = Fraction(level).limit_denominator()
+    reached = F.col("_through") * share.denominator >= F.col("_all") * share.numerator
+    return F.min(F.when(reached, F.col("value")))
+
+
 def quantiles_of_counts(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float], *also: Column) -> DataFrame:
     """Reduce counts to one row per group.
 
@@ -35,13 +41,7 @@ def quantiles_of_counts(counts: DataFrame, by: Sequence[str], levels: Mapping[st
     ceil(p * n), never interpolated; and the further aggregates ``also``. Null values are counted
     but take no position.
     """
-
-    def value_at(level: float) -> Column:
-        share = Fraction(str(level))
-        reached = F.col("_through") * share.denominator >= F.col("_all") * share.numerator
-        return F.min(F.when(reached, F.col("value")))
-
-    quantiles = [value_at(level).alias(name) for name, level in levels.items()]
+    quantiles = [_value_at(level).alias(name) for name, level in levels.items()]
     return _with_ranks(counts, by).groupBy(*by).agg(F.sum("count").alias("count"), *quantiles, *also)
 
 
@@ -50,6 +50,13 @@ def exact_quantiles(frame: DataFrame, by: Sequence[str], value: Column, levels:
     return quantiles_of_counts(frame.groupBy(*by, value.alias("value")).count(), by, levels)
 
 
+def quantiles_of_many_values(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """:func:`quantiles_of_counts` for groups with any number of distinct doubles, and without nulls."""
+    ranked = running_totals(counts, by, "value", ["count"])
+    groups = ranked.withColumnsRenamed({"count_through": "_through", "count_all": "_all"}).groupBy(*by)
+    return groups.agg(F.sum("count").alias("count"), *(_value_at(level).alias(name) for name, level in levels.items()))
+
+
 def condensed_counts(counts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """Reduce the counts of non-null values to an equi-depth histogram of at most ``bins`` rows per group.
 

@@ -17,7 +17,7 @@ from terrace.plans.bronze import ingest_month, ingest_months
 from terrace.plans.corrections import apply_ledger
 from terrace.plans.gold import MartRows, build_gold
 from terrace.plans.silver import promote_month, promote_months
-from terrace.run import Run, side_by_side
+from terrace.run import MONTHS_PER_WAVE, Run, side_by_side
 from terrace.sources.landing import MonthlyFiles
 from terrace.sources.literals import empty_frame
 from terrace.sources.table import Table
@@ -105,7 +105,7 @@ def backfill(
     *,
     name: str | None = None,
     stop_after: tuple[str, Tier] | None = None,
-    months_per_wave: int = 12,
+    months_per_wave: int = MONTHS_PER_WAVE,
     widen: bool = False,
 ) -> Progress:
     """Take any set of months from their files to gold, a wave of months per Spark job.

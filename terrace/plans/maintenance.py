@@ -6,6 +6,7 @@ import logging
 import math
 from datetime import datetime
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from terrace.functions.clock import wall_clock
 from terrace.functions.values import row_hash
 from terrace.operators.bounded import collect_small, distinct_labels
 from terrace.operators.placement import gathered_by
-from terrace.run import Run, side_by_side
+from terrace.run import MONTHS_PER_WAVE, Run, side_by_side
 from terrace.sources.catalog import Layout
 from terrace.sources.listing import live_files
 from terrace.sources.staging import Staged
@@ -86,8 +87,9 @@ def compact(table: Table, run: Run | None = None, target_bytes: int = TARGET_FIL
         }
         if not crowded:
             break
-        for staged in side_by_side(table.spark, *(partial(repack, *entry) for entry in crowded.items())):
-            table.publish(staged, run, based_on=base, removed_rows=staged.written.rows)
+        for wave in batched(crowded.items(), MONTHS_PER_WAVE):
+            for staged in side_by_side(table.spark, *(partial(repack, *entry) for entry in wave)):
+                table.publish(staged, run, based_on=base, removed_rows=staged.written.rows)
         rewritten |= crowded
     logger.info("run %s compacted %d partition(s) of %s", run.run_id, len(rewritten), table.name)
     return sorted(rewritten, key=str)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from terrace.operators.gate import GateError, errors_by_group, evaluate
 from terrace.operators.placement import gathered_by
 from terrace.operators.rules import rejected_rows, valid_rows
 from terrace.operators.schema import compare_schemas
-from terrace.run import Run, side_by_side
+from terrace.run import MONTHS_PER_WAVE, Run, side_by_side
 from terrace.sources.literals import literal_frame
 from terrace.sources.table import Table
 from terrace.sources.warehouse import Warehouse
@@ -90,6 +91,24 @@ def _in_stored_types(cleaned: DataFrame, silver: Table) -> DataFrame:
     return cast_columns(cleaned, {name: stored[name].dataType.simpleString() for name in retyped})
 
 
+def _promote_wave(warehouse: Warehouse, bronze: DataFrame, bronze_rows: dict[str, int], run: Run) -> list[Promotion]:
+    """Write the cleaned rows of some months once, gate those very files, and publish the months that pass."""
+    silver, months = warehouse.silver, list(bronze_rows)
+    cleaned = _one_month_per_task(to_silver(bronze, run), bronze_rows)
+    staged = silver.stage(_in_stored_types(cleaned, silver), months, widen=True)
+
+    empty_months = [month for month in months if month not in staged.written.partitions]
+    outcomes = collect_small(evaluate(staged.read(), silver_checks(run.clock), by=MONTH, expected=empty_months))
+    errors = errors_by_group(outcomes, MONTH)
+    if errors:
+        _record_violations(warehouse, errors, run)
+    if passed := [month for month in months if month not in errors]:
+        silver.publish(staged.only(passed), run)
+
+    kept_rows = {outcome[MONTH]: outcome.total_rows for outcome in outcomes}
+    return [Promotion(month, bronze_rows[month], kept_rows[month], errors.get(month)) for month in months]
+
+
 def promote_months(
     warehouse: Warehouse,
     months: Iterable[str] | None = None,
@@ -99,9 +118,8 @@ def promote_months(
 ) -> list[Promotion]:
     """Promote ``months``, by default all well-formed ones in bronze, each under its own gate.
 
-    The cleaned rows of all months are written once. The gate reads those very files, and the months
-    that pass are published without being written again. A blocked month keeps its stored rows, and
-    its violations are recorded.
+    A month that passes replaces its stored rows with exactly those that were checked. A blocked month
+    keeps them, and its violations are recorded.
 
     :param bronze: rows to promote in place of the warehouse's own bronze table.
     """
@@ -111,23 +129,12 @@ def promote_months(
     run = run or Run()
     bronze = warehouse.bronze.read(months) if bronze is None else in_months(bronze, months)
     bronze_rows = rows_per_label(bronze, MONTH)
-    months = months or sorted(filter(is_month, bronze_rows))
-
-    cleaned = _one_month_per_task(to_silver(bronze, run), {month: bronze_rows[month] for month in months})
-    staged = warehouse.silver.stage(_in_stored_types(cleaned, warehouse.silver), months, widen=True)
-    empty_months = [month for month in months if month not in staged.written.partitions]
-    outcomes = collect_small(evaluate(staged.read(), silver_checks(run.clock), by=MONTH, expected=empty_months))
-    errors = errors_by_group(outcomes, MONTH)
 
-    if errors:
-        _record_violations(warehouse, errors, run)
-    if passed := [month for month in months if month not in errors]:
-        warehouse.silver.publish(staged.only(passed), run)
-
-    kept_rows = {outcome[MONTH]: outcome.total_rows for outcome in outcomes}
-    promotions = [Promotion(month, bronze_rows[month], kept_rows[month], errors.get(month)) for month in months]
-    for promotion in promotions:
-        _log(promotion, run)
+    promotions = []
+    for wave in batched(months or sorted(filter(is_month, bronze_rows)), MONTHS_PER_WAVE):
+        for promotion in _promote_wave(warehouse, bronze, {month: bronze_rows[month] for month in wave}, run):
+            _log(promotion, run)
+            promotions.append(promotion)
     return promotions
 
 

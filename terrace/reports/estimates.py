@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.values import is_finite, row_hash
+from terrace.operators.bounded import collect_small
 from terrace.operators.clipping import clip_outliers
+from terrace.operators.quantiles import quantiles_of_many_values
+from terrace.sources.scratch import materialize
 from terrace.trips import MONTH, ROUTE, TRIP_KEY, ZONE
 
 # 2**14 registers: a standard error of 0.8% in a sketch of 16 kB.
 _HLL_BITS = 14
-# Ranks err by at most one in this many rows.
-_RANK_ACCURACY = 25_000
 
 
 def distinct_trip_estimates(trips: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def distinct_trip_estimates(trips: DataFrame) -> DataFrame:
 def heavy_routes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The routes that carry at least ``min_share`` of all trips with a known route.
 
-    Routes are pairs of zones, so counting them in each task already shuffles no more than a sketch
-    would, and the estimates are exact.
+    There are only so many pairs of zones. Counting them in each task therefore bounds the shuffle as a
+    sketch would, and the estimates are exact.
     """
     routes = trips.dropna(subset=list(ROUTE)).groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips"))
     everything = routes.agg(F.sum("estimated_trips")).scalar()
@@ -49,15 +50,20 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
 
 
 def proposed_bounds(history: DataFrame, incoming: DataFrame, columns: Sequence[str], tail: float = 0.005) -> DataFrame:
-    """Per column, bounds that cut ``tail`` off each end of its finite history, and what they would flag."""
-    finite = [F.when(is_finite(F.col(name)), F.col(name).cast("double")) for name in columns]
-    learned = history.agg(
-        *(F.struct(F.count(value), F.percentile_approx(value, [tail, 1 - tail], _RANK_ACCURACY)) for value in finite)
-    ).first()
+    """Per column, bounds that cut ``tail`` off each end of its finite history, and what they would flag.
+
+    The bounds come from counts per value. Sketches fine enough for such thin tails would be large, and
+    those of all tasks would have to be merged in one.
+    """
+    values = history.unpivot([], [F.col(name).cast("double").alias(name) for name in columns], "column_name", "value")
+    counts = materialize(values.where(is_finite(F.col("value"))).groupBy("column_name", "value").count())
+    quantiles = quantiles_of_many_values(counts, ["column_name"], {"lo": tail, "hi": 1 - tail})
+    learned = {name: figures for name, *figures in collect_small(quantiles)}
 
     reports = []
-    for name, (history_values, bounds) in zip(columns, learned):
-        lo, hi = (F.lit(bound).cast("double") for bound in bounds or (None, None))
+    for name in columns:
+        history_values, *bounds = learned.get(name, (0, None, None))
+        lo, hi = (F.lit(bound).cast("double") for bound in bounds)
         reports.append(
             F.struct(
                 F.lit(name).alias("column_name"),

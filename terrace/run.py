@@ -12,6 +12,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Long histories are published in waves. That bounds the shuffle files on disk and the work that a crash loses.
+MONTHS_PER_WAVE = 12
+
 _MAX_CONCURRENT_ACTIONS = 8
 
 

@@ -17,7 +17,7 @@ from terrace.sources.listing import live_files
 from terrace.sources.table import Table
 from terrace.sources.warehouse import UNPARTITIONED
 from terrace.trips import MONTH, PICKUP_MONTH, pickup_month
-from tests.builders import RUN, column_of, frame, rows_of, trip
+from tests.builders import RUN, column_of, frame, restarted, rows_of, trip
 
 
 @pytest.fixture
@@ -38,6 +38,23 @@ def test_compaction_rewrites_only_crowded_months_and_only_once(bronze):
     assert bronze.log.count() == 5
 
 
+def test_compaction_that_is_interrupted_between_months_keeps_every_row(spark, warehouse, bronze, monkeypatch):
+    bronze.append(frame(spark, [trip(month="2024-02")], schemas.BRONZE), RUN)
+    before, publish = rows_of(bronze.read()), bronze.publish
+
+    def publish_and_crash(*args, **kwargs):
+        publish(*args, **kwargs)
+        raise ConnectionError("made-up crash")
+
+    monkeypatch.setattr(bronze, "publish", publish_and_crash)
+    with pytest.raises(ConnectionError):
+        maintenance.compact(bronze)
+    reopened = restarted(warehouse).bronze
+    assert rows_of(reopened.read()) == before
+    assert len(maintenance.compact(reopened)) == 1
+    assert rows_of(reopened.read()) == before
+
+
 def test_large_partition_is_compacted_into_several_files(spark, warehouse):
     table, target = warehouse.table("noise", UNPARTITIONED), 400_000
     table.append(spark.range(200_000, numPartitions=30).select(F.xxhash64("id").alias("x")), RUN)

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from terrace.functions.months import MalformedMonthError
+from terrace.functions.months import MalformedMonthError, month_range
 from terrace.operators.gate import GateError
 from terrace.operators.schema import SchemaMismatchError
 from terrace.plans import data_tests, gold, silver
@@ -227,6 +227,13 @@ def test_large_and_small_months_are_promoted_together(warehouse, source, monkeyp
     assert column_of(live_files(warehouse.silver), "partition") == [JANUARY, MARCH]
 
 
+def test_a_long_history_is_promoted_in_waves(spark, warehouse):
+    months = month_range("2023-01", "2024-02")
+    bronze = frame(spark, [trip(month=month) for month in months], schemas.BRONZE)
+    assert [promotion.month for promotion in silver.promote_months(warehouse, run=RUN, bronze=bronze)] == months
+    assert rows_of(warehouse.silver.log.read(), "table_rows", "added_rows") == [(12, 12), (14, 2)]
+
+
 def test_refresh_builds_the_gold_that_an_interrupted_one_left_out(warehouse, source):
     ingest_month(warehouse, source, MARCH, RUN)
     silver.promote_month(warehouse, MARCH, RUN)
