@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
-_WHOLE_PART = rf"\A\s*+(?=[+-]?{_DIGITS}\s*+\z)([+-]?[0-9]++|[+-]?\.)"
-_DOUBLE = rf"(?i)\A\s*+(?:[+-](?=nan))?([+-]?(?:{_DIGITS}(?:e[+-]?[0-9]++)?|inf(?:inity)?)|nan)\s*+\z"
+_WITH_WHOLE_PART = r"[0-9]++\.?+[0-9]*+"
+_ONLY_FRACTION = r"\.[0-9]++"
+_EXPONENT = r"[eE][+-]?+[0-9]++"
+
+
+def _is_spelled(text: Column, unsigned: str) -> Column:
+    """True if ``text`` is the pattern, perhaps with a sign and within ASCII white space."""
+    return text.rlike(rf"\A\s*+[+-]?+(?:{unsigned})\s*+\z")
 
 
 def is_blank(text: Column) -> Column:
@@ -22,11 +27,12 @@ def is_blank(text: Column) -> Column:
 
 def parse_integer(text: Column, data_type: str = "int") -> Column:
     """Read a signed decimal number and drop its fraction; null if it does not fit the type."""
-    whole = F.regexp_extract(text, _WHOLE_PART, 1)
-    # A number such as '.75' has only its point for a whole part, which stands for zero.
-    return F.translate(F.nullif(whole, F.lit("")), ".", "0").try_cast(data_type)
+    whole_part = F.when(_is_spelled(text, _WITH_WHOLE_PART), F.substring_index(text, ".", 1))
+    return whole_part.when(_is_spelled(text, _ONLY_FRACTION), "0").try_cast(data_type)
 
 
 def parse_double(text: Column) -> Column:
-    """Read a signed decimal number with an optional exponent, or NaN, Inf or Infinity."""
-    return F.nullif(F.regexp_extract(text, _DOUBLE, 1), F.lit("")).try_cast("double")
+    """Read a signed decimal number with an optional exponent, or NaN, Inf or Infinity in any case."""
+    number = rf"(?:{_WITH_WHOLE_PART}|{_ONLY_FRACTION})(?:{_EXPONENT})?|(?i:inf|infinity)"
+    parsed = F.when(_is_spelled(text, number), text.try_cast("double"))
+    return parsed.when(_is_spelled(text, "(?i:nan)"), float("nan"))
