@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrace.plans.corrections import corrected_trips, merge_corrections
+from terrace.plans.corrections import apply_ledger, corrected_trips, merge_corrections
 from terrace.plans.restatement import restate_revenue
+from terrace.plans.silver import promote_months
 from terrace.queries.sandbox import FIRST_RUN, SECOND_RUN, sandbox
 from terrace.reports import previews
 from terrace.reports.marts import zone_revenue
@@ -26,6 +27,20 @@ def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected_trips(warehouse)
 
 
+def repromote_keeps_corrections(spark: SparkSession, data_dir: str, *, month: str = "2023-08") -> DataFrame:
+    """Correct a copy of silver, promote one month afresh from bronze, and return the trips.
+
+    The ledger brings back every change to that month, so a reload neither revives a deleted trip nor
+    restores an old amount.
+    """
+    exports = Exports(spark, data_dir)
+    warehouse = sandbox(spark, silver=exports.silver())
+    merge_corrections(warehouse, exports.corrections(), FIRST_RUN)
+    promote_months(warehouse, [month], SECOND_RUN, bronze=exports.bronze())
+    apply_ledger(warehouse, [month], SECOND_RUN)
+    return corrected_trips(warehouse)
+
+
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the revenue mart, update it for the corrections, and list the figures that change."""
     exports, warehouse = Exports(spark, data_dir), sandbox(spark)

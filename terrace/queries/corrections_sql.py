@@ -1,5 +1,6 @@
 """The results of :mod:`terrace.queries.corrections` in DuckDB SQL."""
 
+from terrace.queries.promotion_sql import SILVER_AFTER_PROMOTION
 from terrace.queries.sql_fragments import FIGURES, KEY, VALID, is_month, same, to_cents
 
 _MONTHLY_KEY = f"_partition_month, {KEY}"
@@ -26,15 +27,22 @@ CORRECTION_OUTCOMES = f"""
     FROM outcomes GROUP BY 1
 """
 
-CORRECTED_TRIPS = f"""
+
+def _corrected(silver: str) -> str:
+    return f"""
     WITH winners AS (
         FROM trip_corrections WHERE {_COUNTS}
         QUALIFY row_number() OVER (PARTITION BY {_MONTHLY_KEY} ORDER BY changed_at DESC, change_id DESC) = 1)
     SELECT {_MONTHLY_KEY}, {FIGURES}, change_id FROM winners WHERE change_kind = 'upsert'
     UNION ALL
     SELECT {_MONTHLY_KEY}, {FIGURES}, NULL
-    FROM trips_silver ANTI JOIN winners ON {same("trips_silver", "winners", _MONTHLY_KEY)}
-"""
+    FROM {silver} trips ANTI JOIN winners ON {same("trips", "winners", _MONTHLY_KEY)}
+    """
+
+
+CORRECTED_TRIPS = _corrected("trips_silver")
+
+CORRECTED_TRIPS_AFTER_PROMOTION = _corrected(f"({SILVER_AFTER_PROMOTION})")
 
 RESTATED_FIGURES = f"""
     SELECT pickup_location_id, _partition_month,

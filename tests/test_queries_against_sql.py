@@ -84,6 +84,7 @@ SQL_TWINS = {
     audits.late_rows_report: audits_sql.LATENESS,
     corrections.correction_outcomes: corrections_sql.CORRECTION_OUTCOMES,
     corrections.merge_trip_corrections: corrections_sql.CORRECTED_TRIPS,
+    corrections.repromote_keeps_corrections: corrections_sql.CORRECTED_TRIPS_AFTER_PROMOTION,
     corrections.revenue_restatement: corrections_sql.RESTATED_FIGURES,
     upkeep.append_sorted: upkeep_sql.SORTED_TABLE_SUMMARY,
     upkeep.commit_audit: upkeep_sql.COMMIT_LOG,
