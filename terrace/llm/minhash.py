@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from statistics import NormalDist
@@ -108,7 +109,9 @@ class MinHash:
         """Tell by the population count of their XOR which odd sketches could belong to linked texts."""
         return np.bitwise_count(left ^ right).sum(axis=-1, dtype=np.int32) <= self.max_sketch_distance
 
-    def linked(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Decide on two full shingle sets."""
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        return 100 * shared >= self.threshold_percent * (len(left) + len(right) - shared)
+    def linked(self, shingles: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
+        """Decide on the full shingle sets, none of which is empty, which of ``others`` a text is linked with."""
+        sizes, theirs = np.array([len(other) for other in others]), np.concatenate(others)
+        found = shingles.take(shingles.searchsorted(theirs), mode="clip") == theirs
+        shared = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return 100 * shared >= self.threshold_percent * (len(shingles) + sizes - shared)

@@ -6,16 +6,20 @@ a third of the corpus, so its pairs are never listed. Instead:
 1. Each node is compared with one leader, the node that collides most among those it meets. That is usually the
    original of a group of near copies, so this links most of the group at one comparison per member.
 2. Nodes that are not with their bucket's leader afterwards are strays. Their odd sketches are held against all
-   others in the bucket, in tiles of bounded size. Only pairs that look alike, and are not together yet, leave a tile.
+   others in the bucket, in tiles of bounded size. A tile only notes which shelves of texts a node has to meet.
+3. Those nodes meet with their texts, two shelves of bounded size at a time and once for all bands. Pairs that look
+   alike are confirmed there, and only as many links leave as it takes to connect them.
 
 Every link is confirmed on the full sets, and the groups are the connected components of the links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +34,57 @@ from terrace.operators.bounded import broadcast_if_small
 from terrace.operators.components import connected_components
 from terrace.sources.scratch import materialize
 
-# A tile compares two blocks of about this many sketches.
-BLOCK_NODES = 2048
-
 _SIGNATURE = "n_shingles long, digest binary, buckets array<long>, sketch binary"
 _STRIP_NODES = 32
 
 
+@dataclass(frozen=True)
+class TileSize:
+    """About how many sketches, and how many bytes of text, make one side of a tile. No result depends on them."""
+
+    nodes: int = 2048
+    text_bytes: int = 4 << 20
+
+
+class _Tile(NamedTuple):
+    """Nodes on a left and a right side, or on both, each with its ``group`` so far and what it has ``brought``."""
+
+    node: np.ndarray
+    group: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    brought: np.ndarray
+    sketches: np.ndarray
+
+    def lookalikes(self, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
+        """Each left member with the right ones of other groups whose odd sketches look like its own, if any."""
+        lefts, rights = np.flatnonzero(self.left), np.flatnonzero(self.right)
+        for at in range(0, len(lefts), _STRIP_NODES):
+            strip = lefts[at : at + _STRIP_NODES]
+            for member, alike in zip(strip, minhash.look_alike(self.sketches[strip, None], self.sketches[rights])):
+                if len(others := rights[alike & (self.group[rights] != self.group[member])]):
+                    yield member, others
+
+
+def _as_tiles(seats: DataFrame, *keys: str, own: str, partner: str, brought: str) -> DataFrame:
+    """Gather, per ``keys``, the nodes of every two sides that name each other as ``own`` and ``partner``."""
+    first, second = F.least(own, partner), F.greatest(own, partner)
+    member = F.struct("node", "group", F.col(own) == first, F.col(own) == second, brought, "sketch")
+    return seats.groupBy(*keys, first, second).agg(F.collect_list(member).alias("members")).select("members")
+
+
+def _read_tiles(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[_Tile]:
+    *fields, sketches = batch["members"].values.flatten()
+    columns = [field.to_numpy(zero_copy_only=False, writable=True) for field in fields]
+    columns.append(minhash.sketch_words(sketches.to_pylist()))
+    for start, end in pairwise(batch["members"].offsets.to_pylist()):
+        yield _Tile(*(values[start:end] for values in columns))
+
+
+def _pairs_batch(pairs: Collection[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.record_batch(list(np.array(list(pairs), np.int64).reshape(-1, 2).T), names=["a", "b"])
+
+
 def _per_bucket(members: DataFrame, *totals: Column) -> DataFrame:
     """Totals of the buckets with several members. They are stored, so that Spark may split a hot one in a join."""
     summary = members.groupBy("bucket").agg(F.count("*").alias("size"), *totals)
@@ -59,85 +107,102 @@ def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs of nodes ``(a, b)`` whose sketches look alike and whose full sets reach the threshold."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=64)(minhash.shingles)
+        # The join leaves the followers of one leader side by side.
+        leader_shingles = lru_cache(maxsize=1)(minhash.shingles)
         for batch in batches:
             sketches = (minhash.sketch_words(batch[name].to_pylist()) for name in ("a_sketch", "b_sketch"))
-            left, right = batch["a_text"], batch["b_text"]
+            own, leaders = batch["a_text"], batch["b_text"]
             linked = [
                 row
                 for row in np.flatnonzero(minhash.look_alike(*sketches)).tolist()
-                if minhash.linked(shingles(left[row].as_py()), shingles(right[row].as_py()))
+                if minhash.linked(minhash.shingles(own[row].as_py()), [leader_shingles(leaders[row].as_py())])[0]
             ]
             yield batch.select(["a", "b"]).take(pa.array(linked, pa.int64()))
 
     for end in ("a", "b"):
-        pairs = pairs.join(texts.toDF(end, f"{end}_sketch", f"{end}_text"), end)
+        pairs = pairs.join(texts.select("node", "sketch", "text").toDF(end, f"{end}_sketch", f"{end}_text"), end)
     return materialize(pairs.mapInArrow(confirm, "a long, b long"))
 
 
-def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Deal each bucket out to tiles, so that every stray meets every other member in exactly one.
+def _shelved(texts: DataFrame, size: TileSize) -> DataFrame:
+    """The ``shelf`` of each node. Nodes with one ``leader`` share as few shelves as keep to the size."""
+    room = F.greatest(F.length("text") / size.text_bytes, F.lit(1 / size.nodes))
+    counts = materialize(texts.groupBy("leader").agg(F.ceil(F.sum(room)).alias("shelves")))
+    shelf = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "shelves"))
+    return texts.select("node", "leader").join(counts, "leader").select("node", shelf.alias("shelf"))
 
-    The strays fill the first blocks and the leader's followers the rest. Two blocks of followers make no tile.
+
+def _shelves_to_meet(members: DataFrame, minhash: MinHash, size: TileSize) -> DataFrame:
+    """Each ``node`` with every ``partner`` shelf on which one of another group shares a bucket and looks like it.
+
+    The strays of a bucket fill its first blocks and the leader's followers the rest. Every two blocks make a tile,
+    unless both hold followers.
     """
     counts = _per_bucket(members, F.count_if("stray").alias("strays")).where(F.col("strays") > 0)
-    stray_blocks = F.ceil(F.col("strays") / block_nodes)
-    follower_blocks = F.ceil((F.col("size") - F.col("strays")) / block_nodes)
+    stray_blocks = F.ceil(F.col("strays") / size.nodes)
+    follower_blocks = F.ceil((F.col("size") - F.col("strays")) / size.nodes)
     stray, draw = F.col("stray"), F.xxhash64("node")
     block = F.when(stray, F.pmod(draw, stray_blocks)).otherwise(stray_blocks + F.pmod(draw, follower_blocks))
     partners = F.when(stray, stray_blocks + follower_blocks).otherwise(stray_blocks)
+    seats = members.join(counts, "bucket").withColumn("block", block)
+    seats = seats.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
 
-    dealt = members.join(counts, "bucket").withColumn("block", block)
-    dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    first, second = F.least("block", "partner"), F.greatest("block", "partner")
-    sides = (F.col("block") == first).alias("left"), (F.col("block") == second).alias("right")
-    tiles = dealt.groupBy("bucket", first, second)
-    return tiles.agg(F.collect_list(F.struct("node", "group", "sketch", *sides)).alias("members")).select("members")
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            meetings = set()
+            for tile in _read_tiles(batch, minhash):
+                shelves, shelf = np.unique(tile.brought, return_inverse=True)
+                wanted = np.zeros((len(shelf), len(shelves)), bool)
+                for member, others in tile.lookalikes(minhash):
+                    wanted[member, shelf[others]] = wanted[others, shelf[member]] = True
+                guests, hosts = np.nonzero(wanted)
+                meetings.update(zip(tile.node[guests].tolist(), shelves[hosts].tolist()))
+            yield _pairs_batch(meetings)
 
+    tiles = _as_tiles(seats, "bucket", own="block", partner="partner", brought="shelf")
+    return tiles.mapInArrow(screen, "a long, b long").distinct().toDF("node", "partner")
 
-def _screen(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """The distinct pairs ``(a, b)`` of different groups whose odd sketches look alike in some tile."""
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spanning_links(seats: DataFrame, minhash: MinHash) -> DataFrame:
+    """Confirm the lookalikes of every two shelves. A link ``(a, b)`` is kept only if it joins two groups there."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = batch["members"].values
-            node, group, is_left, is_right = (
-                members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "group", "left", "right")
-            )
-            sketches = minhash.sketch_words(members.field("sketch").to_pylist())
-            for start, end in pairwise(batch["members"].offsets.to_pylist()):
-                lefts, right = (start + np.flatnonzero(side[start:end]) for side in (is_left, is_right))
-                for at in range(0, len(lefts), _STRIP_NODES):
-                    left = lefts[at : at + _STRIP_NODES]
-                    alike = minhash.look_alike(sketches[left, None], sketches[right])
-                    rows, columns = np.nonzero(alike & (group[left, None] != group[right]))
-                    # Within one block every pair shows up in both orders.
-                    once = ~is_left[right[columns]] | (left[rows] < right[columns])
-                    if once.any():
-                        ends = node[left[rows[once]]], node[right[columns[once]]]
-                        yield pa.record_batch([np.maximum(*ends), np.minimum(*ends)], names=["a", "b"])
-
-    return tiles.mapInArrow(screen, "a long, b long").distinct()
-
-
-def _links(texts: DataFrame, nodes: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
+            links = []
+            for tile in _read_tiles(batch, minhash):
+                sets, group = [minhash.shingles(text) for text in tile.brought], tile.group
+                for member, others in tile.lookalikes(minhash):
+                    linked = others[minhash.linked(sets[member], [sets[other] for other in others.tolist()])]
+                    joined, firsts = np.unique(group[linked], return_index=True)
+                    links += [(tile.node[member], other) for other in tile.node[linked[firsts]]]
+                    group[np.isin(group, joined)] = group[member]
+            yield _pairs_batch(links)
+
+    tiles = _as_tiles(seats, own="shelf", partner="partner", brought="text")
+    return materialize(tiles.mapInArrow(connect, "a long, b long"))
+
+
+def _links(texts: DataFrame, nodes: DataFrame, minhash: MinHash, size: TileSize) -> DataFrame:
     """Confirmed links ``(a, b)`` that connect the nodes just as all links would."""
     colliding = _colliding(nodes)
-    concerned = texts.join(broadcast_if_small(colliding.select("document")), "document", "left_semi")
-    texts = materialize(colliding.join(concerned, "document").select("node", "sketch", "text").dropDuplicates(["node"]))
-
     members = _members(colliding, "collisions")
-    leaders = _per_bucket(members, F.max(F.struct("collisions", "node")).alias("leader")).drop("size")
-    proposed = members.join(leaders, "bucket").groupBy("node").agg(F.max("leader")["node"]).toDF("a", "b")
-    following = _confirm(proposed.where(F.col("a") != F.col("b")), texts, minhash)
+    leaders = _per_bucket(members, F.max(F.struct("collisions", "node")).alias("best")).drop("size")
+    led = members.join(leaders, "bucket").groupBy("node").agg(F.max("best")["node"].alias("leader"))
+
+    concerned = texts.join(broadcast_if_small(colliding.select("document")), "document", "left_semi")
+    texts = colliding.join(led, "node").join(concerned.dropDuplicates(["document"]), "document")
+    texts = materialize(texts.select("node", "leader", "sketch", "text"))
+    proposed = texts.where(F.col("node") != F.col("leader")).select("node", "leader").toDF("a", "b")
+    following = _confirm(proposed, texts, minhash)
 
-    grouped = colliding.join(following.toDF("node", "followed"), "node", "left")
-    members = _members(grouped.withColumn("group", F.coalesce("followed", "node")), "group", "sketch")
-    members = members.join(leaders, "bucket").withColumn("stray", F.col("group") != F.col("leader.node"))
-    return following.union(_confirm(_screen(_tiles(members, block_nodes), minhash), texts, minhash))
+    places = _shelved(texts, size).join(following.toDF("node", "followed"), "node", "left")
+    places = materialize(places.select("node", "shelf", F.coalesce("followed", "node").alias("group")))
+    members = _members(colliding.join(places, "node"), "group", "shelf", "sketch").join(leaders, "bucket")
+    meetings = _shelves_to_meet(members.withColumn("stray", F.col("group") != F.col("best.node")), minhash, size)
+    return following.union(_spanning_links(meetings.join(places, "node").join(texts, "node"), minhash))
 
 
-def _components(docs: DataFrame, minhash: MinHash, id_column: str, text_column: str, block_nodes: int) -> DataFrame:
+def _components(docs: DataFrame, minhash: MinHash, id_column: str, text_column: str, size: TileSize) -> DataFrame:
     """Per row its ``document``, ``n_shingles`` and the ``first`` document of its component."""
     document = document_key(id_column, text_column).alias("document")
     texts = docs.select(document, named(text_column).cast("binary").alias("text"))
@@ -149,7 +214,7 @@ def _components(docs: DataFrame, minhash: MinHash, id_column: str, text_column:
     sets = sets.agg(least_document.alias("document"), *(F.first(name).alias(name) for name in ("buckets", "sketch")))
     nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    components = connected_components(_links(texts, nodes, minhash, block_nodes))
+    components = connected_components(_links(texts, nodes, minhash, size))
     linked = nodes.select("node", "digest", "document").join(components, "node")
     firsts = linked.join(materialize(linked.groupBy("component").agg(least_document.alias("first"))), "component")
     classes = nodes.join(firsts.select("node", "first"), "node", "left")
@@ -164,7 +229,7 @@ def near_duplicate_groups(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_nodes: int = BLOCK_NODES,
+    tile_size: TileSize = TileSize(),
 ) -> DataFrame:
     """Return per row its id, ``n_shingles``, ``component_id`` (the least id that it reaches) and ``kept``.
 
@@ -172,7 +237,7 @@ def near_duplicate_groups(
     Rows with the same id and text get the same result, and different texts under one id are judged apart.
     A null id ranks after all others. No other column is read.
     """
-    components = _components(docs, minhash, id_column, text_column, block_nodes)
+    components = _components(docs, minhash, id_column, text_column, tile_size)
     own, first = F.col("document.id"), F.col("first.id")
     kept = F.col("document") == F.col("first")
     return components.select(own.alias(id_column), "n_shingles", first.alias("component_id"), kept.alias("kept"))
@@ -185,7 +250,7 @@ def drop_near_duplicates(
 
     Of rows with the same id and text, any one stays.
     """
-    components = _components(docs, minhash, id_column, text_column, BLOCK_NODES)
+    components = _components(docs, minhash, id_column, text_column, TileSize())
     dropped = materialize(components.where(F.col("document") != F.col("first")).select("document"))
     rows = docs.select(document_key(id_column, text_column).alias("document"), packed_row(docs).alias("row"))
     kept = rows.dropDuplicates(["document"]).join(dropped, "document", "left_anti")

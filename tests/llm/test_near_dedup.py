@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from terrace.llm.minhash import MinHash
-from terrace.llm.near_dedup import near_duplicate_groups
+from terrace.llm.near_dedup import TileSize, near_duplicate_groups
 from tests.llm.corpus import bag, documents, prose, with_clashing_columns, words
 
 
@@ -30,8 +30,8 @@ def numbered(first: int, end: int) -> str:
     return " ".join(f"w{n}" for n in range(first, end))
 
 
-@pytest.mark.parametrize("block_nodes", [5, 2048])
-def test_matches_all_pairs_in_crowds_chains_and_on_the_threshold(spark, block_nodes):
+@pytest.mark.parametrize("tile_size", [TileSize(nodes=5, text_bytes=4000), TileSize()])
+def test_matches_all_pairs_in_crowds_chains_and_on_the_threshold(spark, tile_size):
     draw, original = random.Random(1), words(200, 1)
     crowd = [" ".join("edit" if draw.random() < 0.015 else word for word in original) for _ in range(150)]
     chain = [numbered(1000 + 8 * step, 1100 + 8 * step) for step in range(40)]
@@ -39,7 +39,7 @@ def test_matches_all_pairs_in_crowds_chains_and_on_the_threshold(spark, block_no
     sharing_a_passage = [f"{prose(100, 2)} {prose(draw.randint(5, 40), 100 + n)}" for n in range(60)]
     texts = crowd + chain + on_the_threshold + sharing_a_passage + [prose(50, 3)] * 30
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
-    found = near_duplicate_groups(documents(spark, rows), block_nodes=block_nodes).collect()
+    found = near_duplicate_groups(documents(spark, rows), tile_size=tile_size).collect()
     assert bag(found) == bag(groups_by_all_pairs(rows))
 
 
