@@ -44,6 +44,7 @@ def _warehouse_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--warehouse", required=True, help="folder or URI that holds the namespaces")
     options.add_argument("--namespace", default=DEFAULT_NAMESPACE)
+    options.add_argument("--catalog", help="keep the tables in this Spark catalog instead of in plain folders")
     options.add_argument("--run-id", help="default: a new UUID")
     options.add_argument("--clock", type=datetime.fromisoformat, metavar="ISO_TIME", help="default: now, in UTC")
     return options
@@ -72,7 +73,8 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> object:
     if args.command == "query":
         return all_queries()[args.name](spark, args.data)
     given = {name: value for name, value in (("run_id", args.run_id), ("clock", args.clock)) if value}
-    return JOBS[args.command].action(Warehouse(spark, args.warehouse, args.namespace), Run(**given), args)
+    warehouse = Warehouse(spark, args.warehouse, args.namespace, catalog=args.catalog)
+    return JOBS[args.command].action(warehouse, Run(**given), args)
 
 
 def _report(result: object, args: argparse.Namespace) -> None:

@@ -14,12 +14,13 @@ from terrace.functions.months import month_range, require_month
 from terrace.models import tariff
 from terrace.operators.gate import GateError, Violation
 from terrace.plans import backfill, bronze, corrections, data_tests, gold, maintenance, refresh, silver
+from terrace.plans.partitions import with_partition_columns
 from terrace.reports import duplicates, estimates, lineage, marts, monitors, previews, rejects
 from terrace.run import Run
 from terrace.sources import schemas
 from terrace.sources.landing import MonthlyFiles
 from terrace.sources.listing import unused_files
-from terrace.sources.warehouse import Warehouse
+from terrace.sources.warehouse import BY_MONTH_AND_DAY, Warehouse
 from terrace.streaming import counters, tiers
 from terrace.streaming.inbox import DEFAULT_FILES_PER_BATCH, Inbox
 from terrace.trips import MONTH
@@ -97,7 +98,6 @@ def _ingest(warehouse: Warehouse, run: Run, args: Namespace) -> bronze.Ingest:
 def _promote(warehouse: Warehouse, run: Run, args: Namespace) -> list[silver.Promotion]:
     """Clean and gate bronze months into silver, keeping their corrections."""
     promotions = silver.promote_months(warehouse, args.month, run)
-    corrections.apply_ledger(warehouse, [promotion.month for promotion in promotions if promotion.published], run)
     violations = [
         Violation(f"{promotion.month} {violation.check}", violation.detail)
         for promotion in promotions
@@ -195,7 +195,15 @@ def _stream(warehouse: Warehouse, run: Run, args: Namespace) -> dict[str, int]:
 @_job("compact", {"table": _TABLE})
 def _compact(warehouse: Warehouse, run: Run, args: Namespace) -> list[str | None]:
     """Merge a table's small files."""
-    return maintenance.compact(warehouse.table(args.table), run)
+    return maintenance.compact(warehouse.folder_table(args.table), run)
+
+
+@_job("partition-by-day")
+def _partition_by_day(warehouse: Warehouse, run: Run, args: Namespace) -> int:
+    """Partition silver by month and pickup day, so that frequent small merges rewrite days instead of months."""
+    warehouse.silver.settle()
+    trips = with_partition_columns(warehouse.silver.read(), BY_MONTH_AND_DAY)
+    return maintenance.change_layout(warehouse.silver, trips, BY_MONTH_AND_DAY, run)
 
 
 @_job("rollback", {"--to": {"type": datetime.fromisoformat, "required": True, "metavar": "ISO_TIME"}})
@@ -232,6 +240,7 @@ def _unused_files(warehouse: Warehouse, run: Run, args: Namespace) -> DataFrame:
 @_job("sql", {"statement": {"help": "tables are called NAMESPACE.TABLE"}})
 def _sql(warehouse: Warehouse, run: Run, args: Namespace) -> DataFrame:
     """Run a Spark SQL query on the warehouse."""
+    warehouse.register_views()
     if warehouse.silver.exists() and not warehouse.spark.catalog.tableExists(gold.staging_view_name(warehouse)):
         gold.publish_staging_view(warehouse)
     return warehouse.spark.sql(args.statement)

@@ -9,7 +9,7 @@ Durations are spelled in SQL, so that catalog views and DataFrames share one def
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,20 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def is_after(value: Column, moment: datetime | None = None) -> Column:
+    """Whether a time is later than ``moment``, by default now. A moment without a zone is in UTC.
+
+    A zoned value is compared as an instant, and a wall-clock value with the moment's digits.
+    """
+    if moment is None:
+        instant = F.current_timestamp()
+        digits = F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    else:
+        instant = F.lit(moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()).cast("timestamp_ltz")
+        digits = wall_clock(moment)
+    return F.when(F.typeof(value) == "timestamp", value > instant).otherwise(value > digits)
+
+
 def _epoch_seconds(moment: str) -> str:
     # unix_timestamp cuts towards zero, so times before 1970 lose their fraction first.
     whole = f"{moment} - make_dt_interval(0, 0, 0, extract(SECOND FROM {moment}) % 1)"

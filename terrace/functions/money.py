@@ -1,18 +1,14 @@
 """Exact sums and means of amounts that are stored as doubles.
 
 Adding doubles gives a result that depends on the order of the rows, and a mean that lies on half
-a cent then rounds either way. Casting every row to a wide decimal is exact but several times
-slower than the scan that feeds it. A *total* is therefore kept as a struct of three plain sums:
-
-``cents``
-    the amounts rounded to whole cents;
-``nanos``
-    what that rounding left over, in billionths (zero for nearly every row);
-``beyond``
-    NaN, infinities and amounts too large for a double to hold cents, added as doubles.
+a cent then rounds either way. Summing wide decimals is exact but several times slower than the scan
+that feeds it. So an amount is read as a ``decimal(38,18)`` and cut into groups of eight digits, and
+a *total* is a struct with the plain sum of each group. An ordinary fare has digits in the group of
+the cents only, and never becomes a decimal.
 
+Only what no such decimal can hold (NaN, infinities, 1e20 and more) is added as doubles, in ``beyond``.
 Totals merge without loss, so they can be rolled up, windowed and kept as streaming state, and are
-rounded once at the end. A total is exact to nine decimals and holds up to 9e16.
+rounded once at the end.
 """
 
 from __future__ import annotations
@@ -20,39 +16,52 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from terrace.functions.rounding import divide_half_up
+# Each group of digits with the power of ten that it counts.
+_UNITS = {"finest": -18, "fine": -10, "cents": -2, "large": 6, "largest": 14}
+
+# From a total and its count to their mean, a step at a time so that none is evaluated twice. The total is taken in
+# half cents, cut towards zero: no finer digit can change how it rounds.
+_HALF_CENT = 5 * 10**15
+_STEPS_TO_MEAN = (
+    """s -> struct(s.n, s.total.beyond,
+        (cast(coalesce(s.total.largest, 0) AS decimal(19,0)) * 100000000 + coalesce(s.total.large, 0))
+            * 100000000 + s.total.cents AS cents,
+        cast(coalesce(s.total.fine, 0) AS decimal(19,0)) * 100000000 + coalesce(s.total.finest, 0) AS rest)""",
+    f"""s -> struct(s.n, s.beyond, pmod(s.rest, {_HALF_CENT}) > 0 AS inexact,
+        2 * s.cents + div(s.rest - pmod(s.rest, {_HALF_CENT}), {_HALF_CENT}) AS halves)""",
+    "s -> struct(s.n, s.beyond, if(s.halves < 0, s.halves + int(s.inexact) - s.n, s.halves + s.n) AS nudged)",
+    "s -> double((s.nudged - s.nudged % (2 * s.n)) / (200 * s.n)) + coalesce(s.beyond, 0) / s.n",
+)
+
 
-_LARGEST_EXACT = 1e13
-_NANOS_PER_CENT = 10_000_000
-_PARTS = ("cents", "nanos", "beyond")
+def _digits(amount: str, unit: int) -> str:
+    exact, cents = f"try_cast({amount} AS decimal(38,18))", f"rint({amount} * 100)"
+    up_to_here = exact if unit == _UNITS["largest"] else f"{exact} % {10.0 ** (unit + 8):.{max(-unit - 8, 0)}f}BD"
+    group = f"div({up_to_here}, {10.0**unit:.{max(-unit, 0)}f}BD)"
+    ordinary = f"abs({cents}) < 1e8 AND {cents} / 100 = {amount}"
+    if unit == _UNITS["cents"]:
+        return f"CASE WHEN {ordinary} THEN bigint({cents}) WHEN abs({amount}) >= 1e20 THEN 0 ELSE {group} END"
+    return f"if({ordinary}, NULL, {group})"
 
 
-def exact_total(amount: Column) -> Column:
-    """Aggregate doubles into a total, skipping nulls."""
-    in_range = F.abs(amount) < _LARGEST_EXACT
-    cents = F.when(~in_range, 0).otherwise(F.rint(amount * 100).try_cast("bigint"))
-    left_over = amount.try_cast("decimal(22,9)") * 100 - cents
-    nanos = F.when(in_range & (cents / 100 != amount), (left_over * _NANOS_PER_CENT).cast("bigint"))
-    return F.struct(
-        F.sum(cents).alias("cents"),
-        F.sum(nanos).alias("nanos"),
-        F.sum(F.when(~in_range, amount)).alias("beyond"),
-    )
+def exact_total(amount: str) -> Column:
+    """Aggregate the doubles of a column, or of any SQL expression, into a total. Nulls are skipped."""
+    sums = ", ".join(f"sum({_digits(f'({amount})', unit)}) AS {name}" for name, unit in _UNITS.items())
+    return F.expr(f"struct({sums}, sum(if(abs({amount}) < 1e20, NULL, {amount})) AS beyond)")
 
 
 def merge_totals(total: Column, over: WindowSpec | None = None) -> Column:
     """Add totals up, as an aggregate or over a window."""
-    sums = {part: F.sum(total[part]) for part in _PARTS}
+    sums = {part: F.sum(total[part]) for part in (*_UNITS, "beyond")}
     return F.struct(*((s if over is None else s.over(over)).alias(p) for p, s in sums.items()))
 
 
 def rounded_mean(total: Column, count: Column) -> Column:
     """A total divided by ``count``, half-up to cents. NaN propagates; null without amounts."""
-    wide = "decimal(19,0)"
-    count = F.nullif(count, F.lit(0))
-    nanos = total["cents"].cast(wide) * _NANOS_PER_CENT + F.coalesce(total["nanos"], F.lit(0))
-    cents = divide_half_up(nanos, count.cast(wide) * _NANOS_PER_CENT)
-    return cents / 100 + F.coalesce(total["beyond"], F.lit(0.0)) / count
+    state = F.array(F.struct(total.alias("total"), F.when(count != 0, count).alias("n")))
+    for step in _STEPS_TO_MEAN:
+        state = F.call_function("transform", state, F.expr(step))
+    return state[0]
 
 
 def rounded(total: Column) -> Column:
@@ -60,6 +69,6 @@ def rounded(total: Column) -> Column:
     return rounded_mean(total, F.lit(1))
 
 
-def money_sum(amount: Column) -> Column:
-    """Aggregate doubles into their exact sum, half-up to cents."""
+def money_sum(amount: str) -> Column:
+    """Aggregate the doubles of a column, or of any SQL expression, into their exact sum, half-up to cents."""
     return rounded(exact_total(amount))

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# Ten thousand years of months: no list of partitions, loads or checks should come near it.
+# Ten thousand years of months: no list of partitions should come near it.
 MAX_COLLECTED_ROWS = 120_000
 
 # Broadcast sides are a few numbers wide, so this many rows stay near 100 MB in memory.

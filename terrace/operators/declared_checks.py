@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampNTZType, TimestampType
 
 from terrace.operators import gate
-from terrace.operators.bounded import collect_small
 from terrace.sources.literals import empty_frame
+from terrace.sources.scratch import materialize
 
-# Every declaration becomes an expression of one query plan.
-MAX_DECLARED_CHECKS = 10_000
+# Every declaration becomes an expression of a query plan, so a long list takes several passes.
+CHECKS_PER_PASS = 500
 
 
 def declared_check(declaration: Row, schema: StructType, as_of: datetime) -> gate.Check | None:
@@ -36,21 +38,13 @@ def declared_check(declaration: Row, schema: StructType, as_of: datetime) -> gat
     return None
 
 
-def run_declared_checks(frame: DataFrame, declarations: DataFrame, by: str, as_of: datetime) -> DataFrame:
-    """Judge each group of ``frame`` by each declared check, in one pass.
-
-    ``status`` is ``pass`` or ``fail``, or ``invalid`` for a declaration that cannot apply. A broken
-    declaration is reported like any other and does not stop the rest.
-    """
+def _judge(frame: DataFrame, declarations: Sequence[Row], by: str, as_of: datetime) -> DataFrame:
     checks, invalid = [], []
-    for declaration in collect_small(declarations, MAX_DECLARED_CHECKS):
+    for declaration in declarations:
         check = declared_check(declaration, frame.schema, as_of)
         if check is None:
             invalid.append(declaration.check_id)
         checks.append(replace(check or gate.not_empty(), name=str(declaration.check_id)))
-    if not checks:
-        columns = f"check_id bigint, `{by}` string, total_rows bigint, bad_rows bigint, status string"
-        return empty_frame(frame.sparkSession, columns)
 
     check_id = F.col("check_name").cast("bigint")
     applies = ~check_id.isin(invalid)
@@ -61,3 +55,18 @@ def run_declared_checks(frame: DataFrame, declarations: DataFrame, by: str, as_o
         F.when(applies, F.col("bad_rows")).alias("bad_rows"),
         F.when(~applies, "invalid").when(F.col("passed"), "pass").otherwise("fail").alias("status"),
     )
+
+
+def run_declared_checks(
+    frame: DataFrame, declarations: DataFrame, by: str, as_of: datetime, checks_per_pass: int = CHECKS_PER_PASS
+) -> DataFrame:
+    """Judge each group of ``frame`` by each declared check, however many there are.
+
+    ``status`` is ``pass`` or ``fail``, or ``invalid`` for a declaration that cannot apply. A broken
+    declaration is reported like any other and does not stop the rest.
+    """
+    columns = f"check_id bigint, `{by}` string, total_rows bigint, bad_rows bigint, status string"
+    outcomes = empty_frame(frame.sparkSession, columns)
+    for batch in batched(declarations.toLocalIterator(), checks_per_pass):
+        outcomes = outcomes.union(materialize(_judge(frame, batch, by, as_of)))
+    return outcomes

@@ -13,12 +13,13 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from terrace.functions.clock import wall_clock
+from terrace.functions.clock import is_after
 from terrace.functions.rounding import divide_half_up
 from terrace.functions.values import named
 from terrace.operators.bounded import collect_small
@@ -62,7 +63,8 @@ class GateError(Exception):
 class Check:
     """A named aggregate ``count`` of what is wrong, and how to judge and word it.
 
-    ``offends`` is set for checks on single rows, so that the offending rows can be listed.
+    ``offends`` is set for checks on single rows, so that the offending rows can be listed. ``counts_distinct``
+    marks a count of distinct values: two of those in one pass would make Spark multiply every row.
     """
 
     name: str
@@ -70,6 +72,7 @@ class Check:
     fails: Verdict = lambda bad, total: bad > 0
     detail: Verdict = lambda bad, total: F.format_string("%d violation(s)", bad)
     offends: Column | None = None
+    counts_distinct: bool = False
 
 
 def row_check(name: str, offends: Column, message: str = "%d offending row(s)") -> Check:
@@ -106,16 +109,15 @@ def value_range(column: str, lo: float | None = None, hi: float | None = None) -
 
 
 def no_future_timestamps(column: str, as_of: datetime | None = None) -> Check:
-    """Fail on values after ``as_of``, by default the time of the query. Nulls pass."""
-    limit = F.current_timestamp() if as_of is None else wall_clock(as_of)
-    return row_check(f"no_future_timestamps({column})", named(column) > limit, FUTURE_MESSAGE)
+    """Fail on values after ``as_of``, by default the time of the query, whatever the session's zone. Nulls pass."""
+    return row_check(f"no_future_timestamps({column})", is_after(named(column), as_of), FUTURE_MESSAGE)
 
 
 def unique(key: Sequence[str], name: str | None = None) -> Check:
     """Fail if any row repeats the ``key`` of another one. Null equals null."""
     repeats = F.count("*") - F.count_distinct(F.struct(*key))
-    message = "%d row(s) repeat a key"
-    return Check(name or f"unique({', '.join(key)})", repeats, detail=lambda bad, _: F.format_string(message, bad))
+    name, message = name or f"unique({', '.join(key)})", "%d row(s) repeat a key"
+    return Check(name, repeats, detail=lambda bad, _: F.format_string(message, bad), counts_distinct=True)
 
 
 def evaluate(
@@ -130,13 +132,15 @@ def evaluate(
         raise ValueError("a gate needs at least one check")
     groups = [by] if by else []
     counters = {f"_bad_{position}": check for position, check in enumerate(checks)}
-    counts = frame.groupBy(*groups).agg(
-        F.count("*").alias("total_rows"), *(check.count.alias(name) for name, check in counters.items())
-    )
+    apart = [name for name, check in counters.items() if check.counts_distinct][1:]
+    together = [check.count.alias(name) for name, check in counters.items() if name not in apart]
+    counts = frame.groupBy(*groups).agg(F.count("*").alias("total_rows"), *together)
+    further = [frame.groupBy(*groups).agg(counters[name].count.alias(name)) for name in apart]
     if expected:
-        wanted = literal_frame(frame.sparkSession, [(label,) for label in expected], f"`{by}` string")
-        padded = counts.unionByName(wanted, allowMissingColumns=True)
-        counts = padded.groupBy(by).agg(*(F.sum(name).alias(name) for name in ("total_rows", *counters)))
+        further.append(literal_frame(frame.sparkSession, [(label,) for label in expected], f"`{by}` string"))
+    if further:
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), further, counts)
+        counts = stacked.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in ("total_rows", *counters)))
 
     total, outcomes = F.coalesce("total_rows", F.lit(0)), []
     for name, check in counters.items():

@@ -14,7 +14,7 @@ from terrace.operators.bounded import MAX_BROADCAST_ROWS
 
 
 class KeySplit(NamedTuple):
-    """Stored rows that may share their key with an incoming row, and those that certainly do not."""
+    """Stored rows that share their key with an incoming row, and those that do not."""
 
     touched: DataFrame
     untouched: DataFrame
@@ -51,15 +51,15 @@ def merge_groups(incoming_rows: Counter[str | None]) -> list[Counter[str | None]
 
 
 def split_by_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str], incoming_rows: int) -> KeySplit:
-    """Set aside the stored rows that a small delivery cannot affect, so that a merge need not shuffle them.
+    """Tell the stored rows that a delivery names from the others. The delivery should hold each key once.
 
-    Only a 64-bit hash of each incoming key is broadcast. A collision merely sends one more row through
-    the merge. If there are too many ``incoming_rows`` to broadcast, all stored rows count as touched.
+    The split is exact at every size. ``incoming_rows`` only decides whether the keys are broadcast, which
+    spares the stored rows a shuffle.
     """
-    if incoming_rows > MAX_BROADCAST_ROWS:
-        return KeySplit(touched=stored, untouched=stored.where(F.lit(False)))
     # Equal numbers hash differently in different types.
     keys = incoming.select(*(F.col(name).try_cast(stored.schema[name].dataType).alias(name) for name in key))
-    hashes = F.broadcast(keys.select(row_hash(key).alias("_key_hash")))
-    matches = row_hash(key) == F.col("_key_hash")
-    return KeySplit(stored.join(hashes, matches, "left_semi"), stored.join(hashes, matches, "left_anti"))
+    keys = keys.select(row_hash(key).alias("_key_hash"), F.struct(*key).alias("_key"))
+    keys = keys.hint("broadcast" if incoming_rows <= MAX_BROADCAST_ROWS else "merge")
+    # Spark looks rows up by the one number. Stated as a range, the full comparison only confirms a hit.
+    matches = (row_hash(key) == F.col("_key_hash")) & F.struct(*key).between(F.col("_key"), F.col("_key"))
+    return KeySplit(stored.join(keys, matches, "left_semi"), stored.join(keys, matches, "left_anti"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from terrace.functions.months import is_month
 from terrace.operators.bounded import distinct_labels
 from terrace.plans.bronze import ingest_month, ingest_months
-from terrace.plans.corrections import apply_ledger
 from terrace.plans.gold import MartRows, build_gold
 from terrace.plans.silver import promote_month, promote_months
 from terrace.run import MONTHS_PER_WAVE, Run, side_by_side
@@ -73,7 +72,6 @@ def run_month(
     run = run or Run()
     ingest = ingest_month(warehouse, source, month, run)
     promotion = promote_month(warehouse, month, run)
-    apply_ledger(warehouse, [month], run)
     return TierRows(ingest.rows, promotion.kept_rows, build_gold(warehouse, [month], run))
 
 
@@ -141,7 +139,6 @@ def backfill(
             (progress.silver if promotion.published else progress.blocked).append(promotion.month)
 
         to_build = due(wave, Tier.GOLD, earlier.gold + progress.blocked)
-        apply_ledger(warehouse, to_build, run)
         build_gold(warehouse, to_build, run)
         progress.gold += to_build
     return progress

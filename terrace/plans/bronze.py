@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
 from terrace.functions.months import require_months, well_formed
-from terrace.operators.bounded import collect_small
 from terrace.operators.conform import name_collisions
 from terrace.operators.schema import union_vintages
 from terrace.run import Run, side_by_side
 from terrace.sources.landing import MonthlyFiles
+from terrace.sources.layout import Definition
+from terrace.sources.scratch import materialize
+from terrace.sources.staging import Staged, Written
+from terrace.sources.storage import Folder
 from terrace.sources.table import Table
 from terrace.sources.warehouse import Warehouse
 from terrace.trips import LOAD, MONTH, SOURCE_ALIASES, under_bronze_names
@@ -74,9 +77,9 @@ def ingest_months(
 
     rows = union_vintages(loads, widen=widen)
     if append:
-        commit = warehouse.bronze.append(rows, run, widen=widen)
+        commit = warehouse.bronze.append(rows, run.noting_lineage(), widen=widen)
     else:
-        commit = warehouse.bronze.replace(rows, months, run, widen=widen)
+        commit = warehouse.bronze.replace(rows, months, run.noting_lineage(), widen=widen)
     logger.info("run %s loaded %d rows of %s into bronze", run.run_id, commit.added_rows, months)
     return Ingest(commit.added_rows, collisions)
 
@@ -103,13 +106,17 @@ def publish_loads(bronze: DataFrame, table: Table) -> int:
     if table.exists():
         raise ValueError(f"the table {table.name} has a history already")
     rows = bronze.where(well_formed(F.col(MONTH)))
-    staged, loads = side_by_side(
-        table.spark,
-        lambda: table.stage_versions(rows, by="_run_id"),
-        lambda: collect_small(rows.groupBy(*LOAD).agg(F.min("_ingested_at").alias("arrived")).select("arrived", *LOAD)),
+    definition = Definition(rows.schema.toNullable(), table.layout())
+    tagged = rows.withColumn("load", F.md5("_run_id"))
+    by_load = replace(definition.layout, partition_by=("load", *definition.layout.partition_by))
+    loads = tagged.groupBy(*LOAD, "load").agg(F.count("*"), F.min("_ingested_at").alias("arrived"))
+    everything, loads = side_by_side(
+        table.spark, lambda: table.stage(tagged, None, layout=by_load), lambda: materialize(loads.sort("arrived", *LOAD))
     )
     month_rows: Counter[str] = Counter()
-    for _, month, run_id in sorted(loads):
-        commit = table.publish(staged[month, run_id], Run(run_id), removed_rows=month_rows[month])
+    for month, run_id, load, count, _ in loads.toLocalIterator():
+        folder, months = Folder(table.spark, f"{everything.folder.location}/{by_load.path(load)}"), frozenset([month])
+        staged = Staged(table.spark, folder, definition, months, Written(count, months))
+        commit = table.publish(staged, Run(run_id), removed_rows=month_rows[month])
         month_rows[month] = commit.added_rows
     return table.log.count()

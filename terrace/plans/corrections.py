@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
-from terrace.operators.bounded import rows_per_label
-from terrace.operators.changes import DELETED, EFFECT, INSERTED, KEPT, UPDATED, apply_changes, surviving_rows
+from terrace.operators.bounded import collect_small, rows_per_label
+from terrace.operators.changes import EFFECT, KEPT, apply_changes, surviving_rows
 from terrace.operators.joins import merge_groups, split_by_keys
 from terrace.operators.placement import gathered_by
 from terrace.operators.rules import rejected_rows
+from terrace.plans.partitions import partitions_of, with_partition_columns
 from terrace.run import Run, side_by_side
+from terrace.sources.commit_log import MERGE
 from terrace.sources.scratch import materialize
 from terrace.sources.table import Table
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
@@ -44,6 +47,11 @@ class Merge:
         return Merge(**{name: value + getattr(other, name) for name, value in vars(self).items()})
 
 
+def is_delivered() -> Column:
+    """True for a trip that came in a file, and false for one that a correction inserted."""
+    return ~F.col("_source_uri").eqNullSafe(CORRECTION_SOURCE)
+
+
 def with_corrections(silver: DataFrame, winners: DataFrame, run: Run) -> DataFrame:
     """:func:`terrace.operators.changes.apply_changes` for trips. An inserted trip gets the lineage of ``run``."""
     run_id, clock = F.lit(run.run_id), wall_clock(run.clock)
@@ -72,71 +80,74 @@ def _set_aside(warehouse: Warehouse, changes: DataFrame, run: Run) -> int:
     return rejects.append(rejected, run).added_rows
 
 
-def _enter_in_ledger(warehouse: Warehouse, changes: DataFrame, run: Run) -> DataFrame:
-    """Keep the winning change per trip, deletes included. Returns the winners of the trips that ``changes`` name."""
+def winners_of(counting: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """For each trip that a delivery names, the change that wins, and whether it is ``known`` from the ledger."""
+    delivered = materialize(winning_changes(counting).withColumn("known", F.lit(False)))
+    if ledger is None:
+        return delivered
+    earlier = split_by_keys(ledger, delivered, MONTHLY_TRIP_KEY, delivered.count()).touched
+    return materialize(winning_changes(delivered.unionByName(earlier.withColumn("known", F.lit(True)))))
+
+
+def enter_in_ledger(warehouse: Warehouse, changes: DataFrame, run: Run) -> DataFrame:
+    """Append the changes that beat all earlier ones, deletes included. Returns the winners of the trips named."""
     counting, ledger = counting_changes(changes), warehouse.table(LEDGER_TABLE)
-    change_counts = rows_per_label(counting, MONTH)
-    if not change_counts:
-        return counting
-    ledger.create_if_absent(counting.schema, run)
-    base, months = ledger.log.count(), list(change_counts)
-    known = split_by_keys(ledger.read(months), counting, MONTHLY_TRIP_KEY, change_counts.total())
-    winners = materialize(winning_changes(counting.unionByName(known.touched)))
-    ledger.replace(winners.unionByName(known.untouched), months, run, based_on=base)
+    winners = winners_of(counting, ledger.read(rows_per_label(counting, MONTH)) if ledger.exists() else None)
+    ledger.append(winners.where(~F.col("known")).drop("known"), run, rebalance=True)
     return winners
 
 
-def _merge_months(silver: Table, winners: DataFrame, months: list[str], change_count: int, run: Run) -> Merge:
-    """Rewrite ``months`` with their winning changes in one job, and publish those in which a row changed."""
-    base = silver.log.count()
-    stored = split_by_keys(silver.read(months), winners, MONTHLY_TRIP_KEY, change_count)
-    merged = with_corrections(stored.touched, winners, run)
-    if len(months) > 1:
-        merged = gathered_by(merged, [MONTH])
-
-    # Counted in the writing tasks, where Spark does not count a retry twice.
-    effect, effects = F.col(EFFECT), Observation()
-    merged = merged.observe(
-        effects,
-        *(F.count_if(effect == name).alias(name) for name in (INSERTED, UPDATED, DELETED)),
-        F.sort_array(F.collect_set(F.when(effect != KEPT, F.col(MONTH)))).alias("months"),
-    )
-    rows = surviving_rows(merged).unionByName(stored.untouched, allowMissingColumns=True)
-    staged = silver.stage(rows, months, widen=True)
-    merge = Merge(**effects.get)
-    if merge.months:
-        silver.publish(staged.only(merge.months), run, based_on=base)
-    return merge
+def corrected(trips: DataFrame, winners: DataFrame, run: Run) -> DataFrame:
+    """``trips`` after their winning changes, which are counted first. Only the trips named are merged."""
+    stored = split_by_keys(trips, winners, MONTHLY_TRIP_KEY, winners.count())
+    merged = surviving_rows(with_corrections(stored.touched, winners, run))
+    return merged.unionByName(stored.untouched, allowMissingColumns=True)
+
+
+def with_ledger_applied(warehouse: Warehouse, trips: DataFrame, months: Collection[str], run: Run) -> DataFrame:
+    """The ``trips`` of some months after all corrections that those months have had."""
+    ledger = warehouse.table(LEDGER_TABLE)
+    if not ledger.exists() or set(months).isdisjoint(ledger.labels()):
+        return trips
+    return corrected(trips, materialize(winning_changes(ledger.read(months))), run)
+
+
+def _merge_group(silver: Table, winners: DataFrame, change_count: int, run: Run) -> Merge:
+    """Find out what the winning changes do, and rewrite just the partitions in which they do something."""
+    layout = silver.layout()
+    candidates = silver.read(partitions_of(winners, layout))
+    merged = with_corrections(split_by_keys(candidates, winners, MONTHLY_TRIP_KEY, change_count).touched, winners, run)
+    effects = materialize(with_partition_columns(merged.where(F.col(EFFECT) != KEPT), layout))
+    counts = Counter(dict(collect_small(effects.groupBy(EFFECT).count())))
+    if not counts:
+        return Merge()
+    changed = partitions_of(effects, layout)
+    untouched = split_by_keys(silver.read(changed), effects, MONTHLY_TRIP_KEY, counts.total()).untouched
+    rows = gathered_by(surviving_rows(effects), layout.partition_by).unionByName(untouched, allowMissingColumns=True)
+    return Merge(**counts, months=silver.replace(rows, changed, run, widen=True, kind=MERGE).partitions)
 
 
 def _merge_winners(silver: Table, winners: DataFrame, run: Run) -> Merge:
+    silver.settle()
     merge = Merge()
     for group in filter(None, merge_groups(rows_per_label(winners, MONTH))):
-        merge += _merge_months(silver, in_months(winners, group), list(group), group.total(), run)
+        merge += _merge_group(silver, in_months(winners, group), group.total(), run)
     return merge
 
 
-def apply_ledger(warehouse: Warehouse, months: Collection[str], run: Run | None = None) -> Merge:
-    """Bring ``months`` of silver in line with all corrections known so far.
-
-    Promotion starts over from bronze, so this follows whenever a month is promoted again.
-    """
-    ledger = warehouse.table(LEDGER_TABLE)
-    return _merge_winners(warehouse.silver, ledger.read(months), run or Run()) if ledger.exists() else Merge()
-
-
 def merge_corrections(warehouse: Warehouse, changes: DataFrame, run: Run | None = None) -> Merge:
     """Apply a delivery of changes to silver, which gains the column ``change_id``.
 
     A ledger remembers the winning change per trip, so an old change that is delivered late never
     undoes a newer one, not even a delete. Every step can be repeated: merging the same changes
-    again, or after a failure halfway, changes nothing twice.
+    again, or after a failure halfway, changes nothing twice. Only partitions in which a row changes
+    are rewritten: months, or days if silver is partitioned by month and day.
     """
     run = run or Run()
     set_aside, merge = side_by_side(
         warehouse.spark,
         lambda: _set_aside(warehouse, changes, run),
-        lambda: _merge_winners(warehouse.silver, _enter_in_ledger(warehouse, changes, run), run),
+        lambda: _merge_winners(warehouse.silver, enter_in_ledger(warehouse, changes, run), run),
     )
     merge = replace(merge, set_aside=set_aside)
     logger.info("run %s merged corrections: %s", run.run_id, merge)

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from terrace.functions.months import require_months
-from terrace.functions.values import quoted
 from terrace.reports.marts import STAGING_COLUMNS, both_marts, staging_trips, zone_durations, zone_revenue
 from terrace.run import Run, side_by_side
 from terrace.sources import schemas
+from terrace.sources.folder_table import FolderTable
 from terrace.sources.literals import empty_frame
 from terrace.sources.warehouse import Warehouse
 from terrace.trips import in_months
@@ -61,22 +61,25 @@ def build_gold(
 
 def staging_view_name(warehouse: Warehouse) -> str:
     """The name of a warehouse's trip-level view in the catalog."""
-    return f"{quoted(warehouse.namespace)}.{STAGING_VIEW}"
+    return f"{warehouse.identifier}.{STAGING_VIEW}"
 
 
 def publish_staging_view(warehouse: Warehouse) -> DataFrame:
     """Publish the trip-level view over silver in the catalog, replacing an earlier one. It stores no rows."""
     view = staging_view_name(warehouse)
+    if isinstance(warehouse.silver, FolderTable):
+        warehouse.silver.register_view()
     warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(STAGING_COLUMNS)} FROM {warehouse.silver.entry.identifier}"
+        f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(STAGING_COLUMNS)} FROM {warehouse.silver.identifier}"
     )
     return warehouse.spark.table(view)
 
 
 def publish_session_view(silver: DataFrame) -> DataFrame:
     """Publish the same view for this session alone, over silver rows that are in no warehouse."""
-    staging_trips(silver).createOrReplaceTempView(STAGING_VIEW)
-    return silver.sparkSession.table(STAGING_VIEW)
+    staging = staging_trips(silver)
+    staging.createOrReplaceTempView(STAGING_VIEW)
+    return staging
 
 
 def rebuild_marts(warehouse: Warehouse, run: Run | None = None, *, silver: DataFrame | None = None) -> MartRows:

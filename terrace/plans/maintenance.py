@@ -16,10 +16,12 @@ from terrace.functions.values import row_hash
 from terrace.operators.bounded import collect_small, distinct_labels
 from terrace.operators.placement import gathered_by
 from terrace.run import MONTHS_PER_WAVE, Run, side_by_side
-from terrace.sources.catalog import Layout
+from terrace.sources.commit_log import COMPACT
+from terrace.sources.folder_table import FolderTable
+from terrace.sources.layout import Layout, LayoutError, Partition
 from terrace.sources.listing import live_files
 from terrace.sources.staging import Staged
-from terrace.sources.table import LayoutError, Table
+from terrace.sources.table import Table
 from terrace.sources.warehouse import Warehouse
 from terrace.trips import MONTH
 
@@ -43,7 +45,7 @@ def _fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.count("*"), F.sum(row_hash(rows.columns).cast("decimal(38,0)"))).first()
 
 
-def _repack(table: Table, partitions: list[str | None] | None, files: int) -> Staged:
+def _repack(table: Table, partitions: list[Partition] | None, files: int) -> Staged:
     """Stage the same rows in fewer files. Tasks take over whole input files, so nothing is shuffled."""
     stored = table.read(partitions)
     staged = table.stage(stored.coalesce(files), partitions)
@@ -52,34 +54,34 @@ def _repack(table: Table, partitions: list[str | None] | None, files: int) -> St
     return staged
 
 
-def _crowded_partitions(table: Table, target_bytes: int) -> dict[str | None, int]:
+def _crowded_partitions(table: FolderTable, target_bytes: int) -> dict[Partition, int]:
     """The partitions whose files average under half of ``target_bytes``, and the files that would do."""
-    sizes = collect_small(live_files(table).groupBy("partition").agg(F.count("*"), F.sum("length")))
+    sizes = collect_small(live_files(table).groupBy("partition", "labels").agg(F.count("*"), F.sum("length")))
     return {
-        partition: math.ceil(size / target_bytes)
-        for partition, files, size in sizes
+        tuple(labels) if len(labels) > 1 else partition: math.ceil(size / target_bytes)
+        for partition, labels, files, size in sizes
         if files > math.ceil(2 * size / target_bytes)
     }
 
 
-def compact(table: Table, run: Run | None = None, target_bytes: int = TARGET_FILE_BYTES) -> list[str | None]:
+def compact(table: FolderTable, run: Run | None = None, target_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:
     """Rewrite the partitions that have too many small files, and return them.
 
-    A partition switches to its new files in one step and only after their rows have been verified, so
-    an interruption loses and doubles nothing. Compacting again rewrites nothing.
+    A partition switches to its new files only after their rows have been verified, and an interruption
+    loses and doubles nothing. Compacting again rewrites nothing.
     """
     run = run or Run()
+    table.settle()
     definition = table.definition()
-    if definition.layout.partition_by and not definition.replaceable_by:
+    if len(definition.layout.partition_by) > (2 if definition.replaceable_by else 0):
         raise LayoutError(f"the partitions of {table.name} cannot be replaced one by one")
 
-    def repack(partition: str | None, files: int) -> Staged:
+    def repack(partition: Partition, files: int) -> Staged:
         return _repack(table, [partition] if definition.replaceable_by else None, files)
 
     # Merged files compress better, so a partition may fit into still fewer after a first pass.
-    rewritten: dict[str | None, int] = {}
+    rewritten: dict[Partition, int] = {}
     while True:
-        base = table.log.count()
         crowded = {
             partition: files
             for partition, files in _crowded_partitions(table, target_bytes).items()
@@ -89,7 +91,7 @@ def compact(table: Table, run: Run | None = None, target_bytes: int = TARGET_FIL
             break
         for wave in batched(crowded.items(), MONTHS_PER_WAVE):
             for staged in side_by_side(table.spark, *(partial(repack, *entry) for entry in wave)):
-                table.publish(staged, run, based_on=base, removed_rows=staged.written.rows)
+                table.publish(staged, run, kind=COMPACT, removed_rows=staged.written.rows)
         rewritten |= crowded
     logger.info("run %s compacted %d partition(s) of %s", run.run_id, len(rewritten), table.name)
     return sorted(rewritten, key=str)
@@ -103,11 +105,11 @@ def roll_back_bronze(warehouse: Warehouse, to: datetime, run: Run | None = None)
     """
     run = run or Run()
     bronze = warehouse.bronze
-    base = bronze.log.count()
+    bronze.settle()
     later = F.col("_ingested_at") > wall_clock(to)
     months = distinct_labels(bronze.read().where(later), MONTH)
     if months:
-        bronze.replace(bronze.read(months).where(~later), months, run, based_on=base)
+        bronze.replace(bronze.read(months).where(~later), months, run)
     logger.info("run %s rolled bronze back to %s; promote %s again", run.run_id, to, months)
     return months
 
@@ -122,7 +124,6 @@ def change_layout(table: Table, rows: DataFrame, layout: Layout, run: Run | None
     def rows_per_partition(frame: DataFrame) -> set[Row]:
         return set(collect_small(frame.groupBy(*layout.partition_by).count()))
 
-    base = table.log.count()
     regrouped = gathered_by(rows, layout.partition_by, _TASKS_PER_PARTITION)
     staged, expected = side_by_side(
         table.spark,
@@ -131,7 +132,7 @@ def change_layout(table: Table, rows: DataFrame, layout: Layout, run: Run | None
     )
     if rows_per_partition(staged.read()) != expected:
         raise VerificationError(f"the new layout of {table.name} would change its row counts")
-    return table.publish(staged, run or Run(), based_on=base).added_rows
+    return table.publish(staged, run or Run()).added_rows
 
 
 def with_order_breaks(table: Table) -> DataFrame:

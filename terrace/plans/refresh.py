@@ -5,44 +5,65 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.months import is_month
 from terrace.operators.bounded import collect_small
-from terrace.plans.corrections import CORRECTION_SOURCE, apply_ledger
+from terrace.plans.corrections import is_delivered
 from terrace.plans.gold import build_gold
 from terrace.plans.silver import promote_months
-from terrace.run import Run, side_by_side
-from terrace.sources.commit_log import REPLACE
+from terrace.run import LINEAGE_NOTE, Run, side_by_side
+from terrace.sources.commit_log import APPEND, COMPACT, MERGE, REPLACE
+from terrace.sources.folder_table import FolderTable
+from terrace.sources.table import Table
 from terrace.sources.warehouse import Warehouse
 from terrace.trips import MONTH
 
 
-def _latest_per_month(rows: DataFrame, column: str) -> dict[str, datetime]:
-    latest = collect_small(rows.groupBy(MONTH).agg(F.max(column)))
-    return {month: moment for month, moment in latest if is_month(month)}
+def _latest_per_month(rows: DataFrame, moment: Column) -> dict[str, datetime]:
+    latest = collect_small(rows.groupBy(MONTH).agg(F.max(moment)))
+    return {month: moment for month, moment in latest if is_month(month) and moment is not None}
 
 
 def _newer(upstream: Mapping[str, datetime], downstream: Mapping[str, datetime]) -> list[str]:
     return [month for month, moment in upstream.items() if month not in downstream or moment > downstream[month]]
 
 
-def _promotion_times(warehouse: Warehouse) -> dict[str, datetime]:
-    if not warehouse.silver.exists():
-        return {}
-    # A trip that a correction inserted says nothing about when its month was promoted.
-    return _latest_per_month(warehouse.silver.read().where(F.col("_source_uri") != CORRECTION_SOURCE), "_silver_at")
+def _commits_by_month(table: Table, wanted: Column) -> DataFrame:
+    return table.log.read().where(wanted).withColumn(MONTH, F.explode("partitions"))
 
 
-def _months_awaiting_gold(warehouse: Warehouse) -> list[str]:
-    """The months that were replaced in silver after gold last built them, as when a job crashed in between."""
+def _recorded_lineage(table: Table) -> dict[str, datetime]:
+    """The latest lineage time of the months whose rows all stem from writes that noted theirs."""
+    number, month = F.col("commit_number"), Window.partitionBy(MONTH)
+    writes = _commits_by_month(table, ~F.col("kind").isin(COMPACT, MERGE))
+    writes = writes.withColumn("replaced", F.max(F.when(F.col("kind") != APPEND, number).otherwise(0)).over(month))
+    noted = F.col("notes")[LINEAGE_NOTE].cast("timestamp_ntz")
+    live = writes.where(number >= F.col("replaced")).withColumn("all_noted", F.bool_and(noted.isNotNull()).over(month))
+    return _latest_per_month(live.where("all_noted"), noted)
 
-    def commit_times(commits: DataFrame) -> dict[str, datetime]:
-        return _latest_per_month(commits.withColumn(MONTH, F.explode("partitions")), "committed_at")
 
-    replaced = commit_times(warehouse.silver.log.read().where(F.col("kind") == REPLACE))
-    return _newer(replaced, commit_times(warehouse.durations.log.read()))
+def _lineage_times(table: Table, moment: Column) -> dict[str, datetime]:
+    """Each month's latest ``moment``. Only months that the audit trail cannot answer for are scanned."""
+    if not table.exists():
+        return {}
+    if not isinstance(table, FolderTable):
+        # Others may write to a catalog's tables, and leave no trail.
+        return _latest_per_month(table.read(), moment)
+    table.settle()
+    months, recorded = set(filter(is_month, table.labels())), _recorded_lineage(table)
+    unrecorded = months.difference(recorded)
+    scanned = _latest_per_month(table.read(unrecorded), moment) if unrecorded else {}
+    return {month: recorded[month] for month in months.intersection(recorded)} | scanned
+
+
+def _months_awaiting_gold(warehouse: Warehouse) -> list[str]:
+    """The months that changed in silver after gold last built them, as when a job crashed in between."""
+    committed_at = F.col("committed_at")
+    changes = _commits_by_month(warehouse.silver, F.col("kind").isin(REPLACE, MERGE))
+    builds = _commits_by_month(warehouse.durations, F.col("kind") != COMPACT)
+    return _newer(_latest_per_month(changes, committed_at), _latest_per_month(builds, committed_at))
 
 
 def refresh_stale_months(
@@ -50,22 +71,22 @@ def refresh_stale_months(
 ) -> dict[str, str]:
     """Promote again, and rebuild gold for, the months that got a load after their last promotion.
 
-    Returns for every month of either tier ``refreshed``, ``blocked`` by the gate, or ``current``.
+    Returns for every month of either tier ``refreshed``, ``blocked`` by the gate, or ``current``. Where the
+    jobs of this library wrote both tiers, finding that nothing is stale reads no trip.
 
     :param bronze: rows to use in place of the warehouse's own bronze table.
     """
     run = run or Run()
+    # A trip that a correction inserted says nothing about when its month was promoted.
+    loaded_at, promoted_at = F.col("_ingested_at"), F.when(is_delivered(), F.col("_silver_at"))
     loaded, promoted, awaiting_gold = side_by_side(
         warehouse.spark,
-        lambda: _latest_per_month(warehouse.bronze.read() if bronze is None else bronze, "_ingested_at"),
-        lambda: _promotion_times(warehouse),
+        lambda: _lineage_times(warehouse.bronze, loaded_at) if bronze is None else _latest_per_month(bronze, loaded_at),
+        lambda: _lineage_times(warehouse.silver, promoted_at),
         lambda: _months_awaiting_gold(warehouse),
     )
     promotions = promote_months(warehouse, _newer(loaded, promoted), run, bronze=bronze)
-
-    to_build = {*awaiting_gold, *(promotion.month for promotion in promotions if promotion.published)}
-    apply_ledger(warehouse, to_build, run)
-    build_gold(warehouse, to_build, run)
+    build_gold(warehouse, {*awaiting_gold, *(promotion.month for promotion in promotions if promotion.published)}, run)
 
     outcomes = dict.fromkeys(sorted({*loaded, *promoted}), "current")
     return outcomes | {promotion.month: "refreshed" if promotion.published else "blocked" for promotion in promotions}

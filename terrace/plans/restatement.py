@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.operators.bounded import broadcast_if_small, rows_per_label
-from terrace.operators.changes import surviving_rows
-from terrace.operators.joins import join_null_safe, split_by_keys
-from terrace.plans.corrections import LEDGER_TABLE, with_corrections
+from terrace.operators.bounded import broadcast_if_small, distinct_labels
+from terrace.operators.joins import join_null_safe
+from terrace.plans.corrections import LEDGER_TABLE, corrected, enter_in_ledger
 from terrace.reports.marts import zone_revenue
-from terrace.run import Run, side_by_side
+from terrace.run import Run
 from terrace.sources.scratch import materialize
 from terrace.sources.warehouse import Warehouse
-from terrace.trip_changes import counting_changes, winning_changes
-from terrace.trips import MONTH, MONTHLY_TRIP_KEY, ZONE_MONTH, in_months
+from terrace.trip_changes import winning_changes
+from terrace.trips import MONTH, ZONE_MONTH, in_months
 
 
 def restate_revenue(
@@ -22,38 +21,28 @@ def restate_revenue(
 ) -> DataFrame:
     """Recompute the revenue mart for the zone-months that ``changes`` touch, and for no others.
 
-    Silver itself is not written, and may or may not hold the changes yet. A group that is left
-    without trips disappears. Returns the groups whose published figures changed.
+    The changes enter the ledger, so a later restatement builds on them. Silver itself is not written,
+    and may or may not hold them yet. A group that is left without trips disappears. Returns the groups
+    whose published figures changed.
 
     :param silver: trips to use in place of the warehouse's own silver table.
     """
     run = run or Run()
-    counting = counting_changes(changes)
-    change_counts, groups = side_by_side(
-        warehouse.spark,
-        lambda: rows_per_label(counting, MONTH),
-        lambda: broadcast_if_small(materialize(counting.select(*ZONE_MONTH).distinct())),
-    )
-    months, change_count = list(change_counts), change_counts.total()
-
-    ledger = warehouse.table(LEDGER_TABLE)
-    if ledger.exists():
-        merged_before = join_null_safe(ledger.read(months), groups, ZONE_MONTH, "left_semi")
-        counting, change_count = counting.unionByName(merged_before), change_count + merged_before.count()
-
+    groups = broadcast_if_small(materialize(enter_in_ledger(warehouse, changes, run).select(*ZONE_MONTH).distinct()))
+    months = distinct_labels(groups, MONTH)
+    entries = join_null_safe(warehouse.table(LEDGER_TABLE).read(months), groups, ZONE_MONTH, "left_semi")
     silver = warehouse.silver.read(months) if silver is None else in_months(silver, months)
     affected = join_null_safe(silver, groups, ZONE_MONTH, "left_semi")
-    stored = split_by_keys(affected, counting, MONTHLY_TRIP_KEY, change_count)
-    corrected = surviving_rows(with_corrections(stored.touched, winning_changes(counting), run))
-    recomputed = zone_revenue(corrected.unionByName(stored.untouched, allowMissingColumns=True))
+    recomputed = zone_revenue(corrected(affected, materialize(winning_changes(entries)), run))
 
     mart = warehouse.revenue
-    base, before = mart.log.count(), mart.read(months)
+    mart.settle()
+    before = mart.read(months)
     unaffected = join_null_safe(before, groups, ZONE_MONTH, "left_anti")
     after = mart.stage(unaffected.unionByName(recomputed), months, rebalance=True)
     restated = materialize(changed_figures(before, after.read()))
     if months:
-        mart.publish(after, run, based_on=base)
+        mart.publish(after, run)
     return restated
 
 

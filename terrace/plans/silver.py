@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
-from terrace.functions.months import is_month, require_months
+from terrace.functions.months import is_month, require_month, require_months
 from terrace.operators.bounded import collect_small, rows_per_label
 from terrace.operators.conform import cast_columns
 from terrace.operators.dedup import keep_best
-from terrace.operators.gate import GateError, errors_by_group, evaluate
+from terrace.operators.gate import Check, GateError, errors_by_group, evaluate
 from terrace.operators.placement import gathered_by
 from terrace.operators.rules import rejected_rows, valid_rows
 from terrace.operators.schema import compare_schemas
+from terrace.plans.corrections import is_delivered, with_ledger_applied
+from terrace.plans.partitions import with_partition_columns
 from terrace.run import MONTHS_PER_WAVE, Run, side_by_side
 from terrace.sources.literals import literal_frame
 from terrace.sources.table import Table
@@ -50,7 +52,7 @@ class Promotion:
 
     @property
     def dropped_rows(self) -> int:
-        """The bronze rows that were invalid or repeated a trip."""
+        """The bronze rows that were invalid, repeated a trip, or were deleted by a correction."""
         return self.bronze_rows - self.kept_rows
 
     @property
@@ -64,22 +66,41 @@ def with_silver_lineage(trips: DataFrame, run: Run) -> DataFrame:
     return trips.withColumns({"_silver_run_id": F.lit(run.run_id), "_silver_at": wall_clock(run.clock)})
 
 
-def to_silver(bronze: DataFrame, run: Run) -> DataFrame:
-    """The best valid copy of each trip per month. An invalid copy never displaces a valid one."""
-    return with_silver_lineage(keep_best(valid_trips(bronze), MONTHLY_TRIP_KEY, SURVIVOR_ORDER), run)
+def to_silver(trips: DataFrame, run: Run, month: str | None = None) -> DataFrame:
+    """The best valid copy of each trip per month. An invalid copy never displaces a valid one.
 
+    The trips need no bronze lineage, and further columns pass through.
+
+    :param month: the month of all the trips, in place of any that they name themselves.
+    """
+    if month is not None:
+        trips = trips.withColumn(MONTH, F.lit(require_month(month)))
+    preferences = [name for name in SURVIVOR_ORDER if name in trips.columns]
+    return with_silver_lineage(keep_best(valid_trips(trips), MONTHLY_TRIP_KEY, preferences), run)
 
-def _one_month_per_task(cleaned: DataFrame, month_rows: Mapping[str, int]) -> DataFrame:
-    """The given months of ``cleaned``, so arranged that a task does not write a small file for each of them.
 
-    Deduplication scatters a month over all tasks. A large month therefore gets a shuffle to itself:
-    its filter is pushed down to the scan. Only the small ones share one and are gathered again.
+def _silver_rows(warehouse: Warehouse, bronze: DataFrame, month_rows: Mapping[str, int], run: Run) -> DataFrame:
+    """Some months cleaned and corrected, so arranged that a task does not write a small file for each partition.
+
+    Deduplication scatters a month over all tasks. A large month therefore gets a shuffle to itself.
+    Only the small ones share one and are gathered again, as are all where silver has finer partitions.
     """
-    large = [month for month, rows in month_rows.items() if rows >= LARGE_MONTH_ROWS]
-    small = [month for month in month_rows if month not in large]
-    shares = [in_months(cleaned, [month]) for month in large]
-    rest = in_months(cleaned, small)
-    return reduce(DataFrame.union, shares, gathered_by(rest, [MONTH]) if len(small) > 1 else rest)
+    layout = warehouse.silver.layout()
+
+    def rows_of(months: list[str]) -> DataFrame:
+        rows = with_ledger_applied(warehouse, to_silver(in_months(bronze, months), run), months, run)
+        rows = with_partition_columns(rows, layout)
+        return gathered_by(rows, layout.partition_by) if len(months) * len(layout.partition_by) > 1 else rows
+
+    large = [[month] for month, rows in month_rows.items() if rows >= LARGE_MONTH_ROWS]
+    small = [month for month, rows in month_rows.items() if rows < LARGE_MONTH_ROWS]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(rows_of, filter(None, [small, *large])))
+
+
+def _promotion_checks(run: Run) -> list[Check]:
+    """The silver checks. The first counts delivered trips, lest a few that corrections insert pass for a month."""
+    not_empty, *others = silver_checks(run.clock)
+    return [replace(not_empty, count=F.count_if(is_delivered()), fails=lambda delivered, _: delivered == 0), *others]
 
 
 def _in_stored_types(cleaned: DataFrame, silver: Table) -> DataFrame:
@@ -94,18 +115,19 @@ def _in_stored_types(cleaned: DataFrame, silver: Table) -> DataFrame:
 def _promote_wave(warehouse: Warehouse, bronze: DataFrame, bronze_rows: dict[str, int], run: Run) -> list[Promotion]:
     """Write the cleaned rows of some months once, gate those very files, and publish the months that pass."""
     silver, months = warehouse.silver, list(bronze_rows)
-    cleaned = _one_month_per_task(to_silver(bronze, run), bronze_rows)
+    cleaned = _silver_rows(warehouse, bronze, bronze_rows, run)
     staged = silver.stage(_in_stored_types(cleaned, silver), months, widen=True)
 
-    empty_months = [month for month in months if month not in staged.written.partitions]
-    outcomes = collect_small(evaluate(staged.read(), silver_checks(run.clock), by=MONTH, expected=empty_months))
+    empty_months = [month for month in months if month not in staged.written.labels]
+    checks = _promotion_checks(run)
+    outcomes = collect_small(evaluate(staged.read(), checks, by=MONTH, expected=empty_months))
     errors = errors_by_group(outcomes, MONTH)
     if errors:
         _record_violations(warehouse, errors, run)
     if passed := [month for month in months if month not in errors]:
-        silver.publish(staged.only(passed), run)
+        silver.publish(staged.only(passed), run.noting_lineage())
 
-    kept_rows = {outcome[MONTH]: outcome.total_rows for outcome in outcomes}
+    kept_rows = {outcome[MONTH]: outcome.bad_rows for outcome in outcomes if outcome.check_name == checks[0].name}
     return [Promotion(month, bronze_rows[month], kept_rows[month], errors.get(month)) for month in months]
 
 
@@ -118,6 +140,7 @@ def promote_months(
 ) -> list[Promotion]:
     """Promote ``months``, by default all well-formed ones in bronze, each under its own gate.
 
+    Corrections that a month has had are applied before the gate, so a deleted trip never shows again.
     A month that passes replaces its stored rows with exactly those that were checked. A blocked month
     keeps them, and its violations are recorded.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,14 @@ from terrace.functions.months import is_month
 from terrace.operators.bounded import distinct_labels, rows_per_label
 from terrace.operators.gate import GateError
 from terrace.plans import backfill, refresh
-from terrace.plans.gold import read_marts
-from terrace.queries.sandbox import FIRST_RUN, SECOND_RUN, landed, sandbox
+from terrace.plans.bronze import ingest_month
+from terrace.plans.gold import build_gold, read_marts
+from terrace.plans.silver import promote_months
+from terrace.queries.sandbox import FIRST_RUN, SECOND_RUN, catalog_sandbox, landed, sandbox
 from terrace.sources.exports import Exports
 from terrace.sources.literals import literal_frame
 from terrace.sources.warehouse import Warehouse
-from terrace.trips import MONTH, SOURCE_MONTH
+from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SOURCE_MONTH, TRIP_VALUES
 
 
 def run_month_end_to_end(spark: SparkSession, data_dir: str, *, month: str = backfill.DEFAULT_MONTH) -> DataFrame:
@@ -60,3 +64,33 @@ def refresh_stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored = warehouse.silver.read().groupBy(MONTH).agg(F.count("*").alias("rows_after"))
     return report.join(stored, MONTH, "left").fillna(0)
+
+
+def promote_legacy_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the older, text-typed vintage into a copy of silver and on to gold, and return silver's trips.
+
+    Bronze keeps the text as delivered. Silver keeps its types, and is null in the columns that the vintage lacks.
+    """
+    exports = Exports(spark, data_dir)
+    feed, warehouse = exports.legacy_feed(), sandbox(spark, silver=exports.silver())
+    months = distinct_labels(feed, SOURCE_MONTH)
+    backfill.backfill(warehouse, landed(feed, months), months, FIRST_RUN)
+    return warehouse.silver.read().select(*MONTHLY_TRIP_KEY, *TRIP_VALUES)
+
+
+def publish_to_named_catalog(
+    spark: SparkSession, data_dir: str, *, load: str = "2023-12", promote: Sequence[str] = ("2023-08", "2023-12")
+) -> DataFrame:
+    """Run the tiers on bronze and silver tables that a catalog already has, and count each table's rows by month.
+
+    One month is appended to bronze and two are promoted. Those that pass go on to gold tables, which are created.
+    """
+    exports = Exports(spark, data_dir)
+    warehouse = catalog_sandbox(spark, exports.bronze(), exports.silver())
+    ingest_month(warehouse, landed(exports.feed(), [load]), load, FIRST_RUN, append=True)
+    promotions = promote_months(warehouse, promote, FIRST_RUN)
+    build_gold(warehouse, [promotion.month for promotion in promotions if promotion.published], FIRST_RUN)
+
+    tiers = (warehouse.bronze, warehouse.silver, warehouse.revenue, warehouse.durations)
+    stored = (table.read().select(F.lit(table.name).alias("table_name"), MONTH) for table in tiers if table.exists())
+    return reduce(DataFrame.union, stored).groupBy("table_name", MONTH).agg(F.count("*").alias("row_count"))

@@ -1,6 +1,18 @@
 """The results of :mod:`terrace.queries.backfills` in DuckDB SQL."""
 
-from terrace.queries.sql_fragments import CLEANED_BRONZE, CLEANED_FEED, FEED, both_marts, is_month, verdicts
+from terrace.queries.ingestion_sql import TYPED_LEGACY_VINTAGE
+from terrace.queries.sql_fragments import (
+    AS_OF,
+    CLEANED_BRONZE,
+    CLEANED_FEED,
+    FEED,
+    KEY,
+    both_marts,
+    cleaned,
+    descending,
+    is_month,
+    verdicts,
+)
 
 _PASSING = f"(SELECT * FROM {verdicts(CLEANED_FEED)} WHERE passed)"
 
@@ -28,3 +40,33 @@ REFRESH_OUTCOMES = f"""
         USING (_partition_month)
     WHERE {is_month()}
 """
+
+_LEGACY_MONTHS = f"(SELECT * RENAME (source_month AS _partition_month) FROM ({TYPED_LEGACY_VINTAGE}))"
+
+# Passengers and fare are left out: copies that tie in total and distance may differ in them.
+SILVER_WITH_LEGACY_VINTAGE = f"""
+    WITH kept AS (FROM {cleaned(_LEGACY_MONTHS, descending("total_amount, trip_distance"))} WHERE {is_month()}),
+    promoted AS (FROM {verdicts("kept")} WHERE passed)
+    SELECT _partition_month, {KEY}, trip_distance, total_amount FROM kept SEMI JOIN promoted USING (_partition_month)
+    UNION ALL
+    SELECT _partition_month, {KEY}, trip_distance, total_amount
+    FROM trips_silver ANTI JOIN promoted USING (_partition_month)
+"""
+
+CATALOG_ROWS_BY_MONTH = f"""
+    WITH bronze AS (
+        FROM trips_bronze UNION ALL BY NAME
+        SELECT *, {AS_OF} AS _ingested_at FROM {FEED} WHERE _partition_month = '2023-12'),
+    kept AS (FROM {cleaned("bronze", descending("_ingested_at, total_amount, trip_distance"))}),
+    promoted AS (FROM {verdicts("kept")} WHERE passed AND _partition_month IN ('2023-08', '2023-12')),
+    fresh AS (FROM kept SEMI JOIN promoted USING (_partition_month))
+    SELECT table_name, nullif(nullif(_partition_month, ''), '__HIVE_DEFAULT_PARTITION__') AS _partition_month,
+        count(*) AS row_count
+    FROM (
+        SELECT 'bronze' AS table_name, _partition_month FROM bronze
+        UNION ALL SELECT 'silver', _partition_month FROM fresh
+        UNION ALL SELECT 'silver', _partition_month FROM trips_silver ANTI JOIN promoted USING (_partition_month)
+        UNION ALL SELECT unnest(['gold_revenue', 'gold_durations']), _partition_month
+        FROM (SELECT DISTINCT _partition_month, pickup_location_id FROM fresh))
+    GROUP BY 1, 2
+"""

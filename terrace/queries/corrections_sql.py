@@ -1,7 +1,6 @@
 """The results of :mod:`terrace.queries.corrections` in DuckDB SQL."""
 
-from terrace.queries.promotion_sql import SILVER_AFTER_PROMOTION
-from terrace.queries.sql_fragments import FIGURES, KEY, VALID, is_month, same, to_cents
+from terrace.queries.sql_fragments import CLEANED_BRONZE, FIGURES, KEY, VALID, is_month, same, to_cents, verdicts
 
 _MONTHLY_KEY = f"_partition_month, {KEY}"
 _OUTCOMES = ("redelivered", "set_aside", "superseded", "inserted", "updated", "deleted", "without_effect")
@@ -19,7 +18,6 @@ CORRECTION_OUTCOMES = f"""
             WHEN place > 1 THEN 'superseded'
             WHEN change_kind = 'delete' THEN if(_silver_at IS NULL, 'without_effect', 'deleted')
             WHEN _silver_at IS NULL THEN 'inserted'
-            WHEN {same("judged", "trips_silver", FIGURES)} THEN 'without_effect'
             ELSE 'updated' END AS outcome
         FROM judged LEFT JOIN trips_silver ON {same("judged", "trips_silver", _MONTHLY_KEY)})
     SELECT _partition_month, count(*) AS delivered,
@@ -42,7 +40,13 @@ def _corrected(silver: str) -> str:
 
 CORRECTED_TRIPS = _corrected("trips_silver")
 
-CORRECTED_TRIPS_AFTER_PROMOTION = _corrected(f"({SILVER_AFTER_PROMOTION})")
+CORRECTED_TRIPS_AFTER_PROMOTION = f"""
+    WITH fresh AS (FROM ({_corrected(CLEANED_BRONZE)}) SEMI JOIN {CLEANED_BRONZE} USING (_partition_month)),
+    promoted AS (FROM {verdicts("fresh")} WHERE passed AND _partition_month = '2023-08')
+    SELECT * FROM fresh SEMI JOIN promoted USING (_partition_month)
+    UNION ALL
+    SELECT * FROM ({CORRECTED_TRIPS}) ANTI JOIN promoted USING (_partition_month)
+"""
 
 RESTATED_FIGURES = f"""
     SELECT pickup_location_id, _partition_month,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.money import money_sum
-from terrace.functions.months import is_month
+from terrace.functions.months import is_month, well_formed
 from terrace.operators.bounded import distinct_labels
 from terrace.operators.conform import cast_failures, conformed_name
 from terrace.operators.profile import filled_counts
@@ -34,8 +34,11 @@ def conformed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_as_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole feed as bronze would hold it, with the file that each row was read from. Writes nothing."""
-    feed = Exports(spark, data_dir).feed()
+    """The whole feed as bronze would hold it, with the file that each row was read from. Writes nothing.
+
+    Rows with a malformed month are not among them, since every way into bronze refuses those.
+    """
+    feed = Exports(spark, data_dir).feed().where(well_formed(F.col(SOURCE_MONTH)))
     return to_bronze(feed, F.col("_metadata.file_path"), F.col(SOURCE_MONTH), FIRST_RUN).drop(SOURCE_MONTH)
 
 
@@ -56,7 +59,7 @@ def reingest_month(spark: SparkSession, data_dir: str, *, month: str = "2023-12"
     for run in (FIRST_RUN, SECOND_RUN):
         ingest_month(warehouse, source, month, run)
     loads = warehouse.bronze.read().groupBy(MONTH, "_run_id")
-    return loads.agg(F.count("*").alias("row_count"), money_sum(F.col("total_amount")).alias("amount_sum"))
+    return loads.agg(F.count("*").alias("row_count"), money_sum("total_amount").alias("amount_sum"))
 
 
 def ingest_legacy_vintage(spark: SparkSession, data_dir: str) -> DataFrame:

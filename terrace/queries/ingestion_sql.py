@@ -31,9 +31,9 @@ _LEGACY = """(
 
 CONFORMED_FEED = f"SELECT * RENAME (_partition_month AS source_month) FROM {FEED}"
 
-FEED_WITH_LINEAGE = f"SELECT *, 'run-1' AS _run_id, {AS_OF} AS _ingested_at FROM {FEED}"
+FEED_WITH_LINEAGE = f"SELECT *, 'run-1' AS _run_id, {AS_OF} AS _ingested_at FROM {FEED} WHERE {is_month()}"
 
-INGESTED_MONTH = f"{FEED_WITH_LINEAGE} WHERE _partition_month = '2024-01'"
+INGESTED_MONTH = f"{FEED_WITH_LINEAGE} AND _partition_month = '2024-01'"
 
 LOADS_AFTER_REINGEST = f"""
     SELECT _partition_month, _run_id, count(*) AS row_count, {to_cents("total_amount")} AS amount_sum

@@ -14,7 +14,7 @@ from terrace.queries.sandbox import FIRST_RUN, sandbox
 from terrace.reports import previews, rejects
 from terrace.sources.exports import Exports
 from terrace.sources.literals import literal_frame
-from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, valid_trips
+from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SOURCE_MONTH, SURVIVOR_ORDER, under_bronze_names, valid_trips
 
 
 def bronze_month(spark: SparkSession, data_dir: str, *, month: str = "2023-08") -> DataFrame:
@@ -32,6 +32,12 @@ def bronze_as_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.to_silver(Exports(spark, data_dir).bronze(), FIRST_RUN)
 
 
+def clean_trips_for_month(spark: SparkSession, data_dir: str, *, month: str = "2024-06") -> DataFrame:
+    """The whole feed, without any lineage, cleaned into silver rows of the one month named. Writes nothing."""
+    trips = under_bronze_names(Exports(spark, data_dir).feed().drop(SOURCE_MONTH))
+    return silver.to_silver(trips, FIRST_RUN, month)
+
+
 def promote_month_to_silver(spark: SparkSession, data_dir: str, *, month: str = "2023-08") -> DataFrame:
     """Promote one bronze month into a copy of silver, and return the whole table.
 

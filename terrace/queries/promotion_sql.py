@@ -3,9 +3,12 @@
 from terrace.queries.sql_fragments import (
     AS_OF,
     CLEANED_BRONZE,
+    FEED,
     KEY,
+    MERITS,
     VALID,
     VALID_BRONZE,
+    cleaned,
     descending,
     is_month,
     to_cents,
@@ -31,6 +34,12 @@ VALID_BRONZE_ROWS = f"SELECT * FROM {VALID_BRONZE}"
 
 BRONZE_AS_SILVER = f"SELECT *, 'run-1' AS _silver_run_id, {AS_OF} AS _silver_at FROM {CLEANED_BRONZE}"
 
+_FEED_AS_JUNE = f"(SELECT * REPLACE ('2024-06' AS _partition_month) FROM {FEED})"
+
+FEED_AS_ONE_SILVER_MONTH = f"""
+    SELECT *, 'run-1' AS _silver_run_id, {AS_OF} AS _silver_at FROM {cleaned(_FEED_AS_JUNE, descending(MERITS))}
+"""
+
 SILVER_AFTER_PROMOTION = f"""
     WITH promoted AS (
         SELECT _partition_month FROM {verdicts(CLEANED_BRONZE)} WHERE passed AND _partition_month = '2023-08')

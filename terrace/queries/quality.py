@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.months import month_range
-from terrace.operators.bounded import collect_small
+from terrace.operators.bounded import collect_small, distinct_labels
 from terrace.operators.declared_checks import run_declared_checks
 from terrace.operators.gate import GateError, enforce, errors_by_group, evaluate
 from terrace.operators.profile import profile_columns
@@ -26,9 +26,12 @@ logger = logging.getLogger(__name__)
 
 
 def gate_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of the seven silver checks would find in each month's cleaned trips. Writes nothing."""
+    """What each of the seven silver checks would find in each month's cleaned trips. Writes nothing.
+
+    A month without a single valid row is judged too, and fails as empty.
+    """
     bronze = Exports(spark, data_dir).bronze().select(*MONTHLY_TRIP_KEY, "_ingested_at", *TRIP_VALUES)
-    return evaluate(to_silver(bronze, FIRST_RUN), silver_checks(AS_OF), by=MONTH)
+    return evaluate(to_silver(bronze, FIRST_RUN), silver_checks(AS_OF), by=MONTH, expected=distinct_labels(bronze, MONTH))
 
 
 def gate_violation_report(

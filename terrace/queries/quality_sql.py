@@ -56,7 +56,9 @@ def _silver_check_outcomes(trips: str) -> str:
     )
 
 
-CLEANED_CHECK_OUTCOMES = _silver_check_outcomes(f"FROM {CLEANED_BRONZE}")
+CLEANED_CHECK_OUTCOMES = _silver_check_outcomes(
+    f"FROM (SELECT DISTINCT _partition_month FROM trips_bronze) LEFT JOIN {CLEANED_BRONZE} USING (_partition_month)"
+)
 
 _MAY_TO_DECEMBER = """
     FROM (SELECT printf('2023-%02d', range) AS _partition_month FROM range(5, 13))

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from terrace.functions.months import is_month
-from terrace.operators.bounded import collect_small
+from terrace.functions.values import quoted
+from terrace.operators.bounded import broadcast_if_small
 from terrace.operators.joins import join_null_safe
 from terrace.run import Run
 from terrace.sources.landing import MonthlyFiles, split_by_month
-from terrace.sources.literals import literal_frame
-from terrace.sources.scratch import scratch_folder, scratch_root
-from terrace.sources.warehouse import Warehouse
+from terrace.sources.layout import DEFAULT_FOLDER
+from terrace.sources.scratch import materialize, scratch_folder, scratch_root
+from terrace.sources.warehouse import TableNames, Warehouse
+from terrace.trips import MONTH
 
 # Rehearsals run at a fixed time and under fixed ids, so that their results can be compared.
 AS_OF = datetime(2024, 7, 1)
@@ -37,6 +37,20 @@ def sandbox(spark: SparkSession, *, bronze: DataFrame | None = None, silver: Dat
     return warehouse
 
 
+def catalog_sandbox(spark: SparkSession, bronze: DataFrame, silver: DataFrame) -> Warehouse:
+    """A new namespace of the session's catalog, with copies of two tiers that the catalog itself manages."""
+    catalog, namespace = spark.catalog.currentCatalog(), f"sandbox_{uuid.uuid4().hex}"
+    folder = {"folder": scratch_folder(spark, "catalog")}
+    spark.sql(f"CREATE NAMESPACE {quoted(catalog)}.{namespace} LOCATION :folder", folder)
+    names = TableNames("bronze", "silver", "gold_revenue", "gold_durations")
+    warehouse = Warehouse(spark, scratch_root(spark), namespace, catalog=catalog, names=names)
+    for table, rows in ((warehouse.bronze, bronze), (warehouse.silver, silver)):
+        # To Spark's catalog these two labels mean null, and it fails on a write that has both.
+        rows = rows.withColumn(MONTH, F.when(~F.col(MONTH).isin("", DEFAULT_FOLDER), F.col(MONTH)))
+        rows.writeTo(table.identifier).partitionedBy(F.col(MONTH)).create()
+    return warehouse
+
+
 def landed(feed: DataFrame, months: Iterable[str | None]) -> MonthlyFiles:
     """The well-formed ``months`` of an exported feed, as the monthly files in which they once came."""
     return split_by_month(feed, filter(is_month, months), scratch_folder(feed.sparkSession, "landing"))
@@ -48,14 +62,12 @@ def in_fragments(export: DataFrame, by: Sequence[str]) -> DataFrame:
     A large group is spread over many tasks by the rows' places in their files, which stay the same
     when a lost task runs again.
     """
-    allotments, task_count = [], 0
-    for *group, rows in collect_small(export.groupBy(*by).count()):
-        tasks = math.ceil(rows / _FRAGMENT_ROWS)
-        allotments.append((*group, task_count, tasks))
-        task_count += tasks
+    groups = export.groupBy(*by).agg(F.ceil(F.count("*") / _FRAGMENT_ROWS).alias("_tasks"))
+    tasks_before = F.sum("_tasks").over(Window.orderBy(*by)) - F.col("_tasks")
+    allotments = materialize(groups.withColumn("_first_task", tasks_before))
+    task_count = allotments.agg(F.sum("_tasks")).first()[0] or 1
 
-    schema = StructType([export.schema[name] for name in by]).add("_first_task", "integer").add("_tasks", "integer")
     placed = export.withColumn("_place", F.col("_metadata.row_index"))
-    allotted = join_null_safe(placed, F.broadcast(literal_frame(export.sparkSession, allotments, schema)), by)
+    allotted = join_null_safe(placed, broadcast_if_small(allotments), by)
     task = F.col("_first_task") + F.col("_place") % F.col("_tasks")
-    return allotted.repartitionById(max(task_count, 1), task.cast("int")).select(*export.columns)
+    return allotted.repartitionById(task_count, task.cast("int")).select(*export.columns)

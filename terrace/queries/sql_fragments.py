@@ -40,10 +40,10 @@ def same(left: str, right: str, columns: str) -> str:
 
 def to_cents(amount: str, divisor: str = "1", over: str = "") -> str:
     """The exact sum of ``amount`` divided by ``divisor``, half-up to cents, with NaN propagating."""
-    nanos = f"sum((try_cast(({amount})::VARCHAR AS DECIMAL(28, 9)) * 1000000000)::HUGEINT) {over}"
-    cent = f"({divisor})::HUGEINT * 10000000"
+    units = f"sum(replace(try_cast(({amount})::VARCHAR AS DECIMAL(38, 18))::VARCHAR, '.', '')::HUGEINT) {over}"
+    cent = f"({divisor})::HUGEINT * {10**16}"
     irregular = f"sum(CASE WHEN NOT isfinite({amount}) THEN {amount} END) {over}"
-    return f"coalesce({irregular}, (sign({nanos}) * ((2 * abs({nanos}) + {cent}) // (2 * {cent})))::BIGINT / 100)"
+    return f"coalesce({irregular}, (sign({units}) * ((2 * abs({units}) + {cent}) // (2 * {cent})))::BIGINT / 100)"
 
 
 def typed(trips: str) -> str:
@@ -76,14 +76,11 @@ VALID_BRONZE = f"(SELECT * FROM {typed('trips_bronze')} WHERE {VALID})"
 
 CLEANED_FEED = cleaned(f"(SELECT * FROM {FEED} WHERE {is_month()})", descending("total_amount, trip_distance"))
 
-CLEANED_BRONZE = cleaned(
-    "trips_bronze",
-    descending(
-        """_ingested_at, total_amount, trip_distance, passenger_count, rate_code_id, store_and_fwd_flag,
-        payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
-        congestion_surcharge, airport_fee, _source_uri, _run_id"""
-    ),
-)
+# The trip columns by which copies of one load are ranked, down to the last tie.
+MERITS = """total_amount, trip_distance, passenger_count, rate_code_id, store_and_fwd_flag, payment_type, fare_amount,
+    extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge, airport_fee"""
+
+CLEANED_BRONZE = cleaned("trips_bronze", descending(f"_ingested_at, {MERITS}, _source_uri, _run_id"))
 
 
 def verdicts(cleaned_trips: str) -> str:

@@ -7,11 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.plans.corrections import corrected_trips
+from terrace.plans.partitions import with_partition_columns
 from terrace.queries.sandbox import AS_OF, FIRST_RUN, sandbox
+from terrace.run import Run
 from terrace.sources.exports import Exports
+from terrace.sources.warehouse import BY_MONTH_AND_DAY
 from terrace.streaming import counters, tiers
 from terrace.streaming.replay import replay
-from terrace.trips import MONTHLY_TRIP_KEY, PICKUP_MONTH, SURVIVOR_ORDER
+from terrace.trips import MONTHLY_TRIP_KEY, SURVIVOR_ORDER
 
 
 def stream_ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +33,10 @@ def stream_promote_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream out-of-order corrections into a copy of silver, and return its trips."""
-    exports = Exports(spark, data_dir)
-    warehouse = sandbox(spark, silver=exports.silver())
+    """Stream out-of-order corrections into a copy of silver that is partitioned by day, and return its trips."""
+    exports, warehouse = Exports(spark, data_dir), sandbox(spark)
+    silver = with_partition_columns(exports.silver(), BY_MONTH_AND_DAY)
+    warehouse.table(warehouse.names.silver, BY_MONTH_AND_DAY).append(silver, Run("copy"), rebalance=True)
     replay(exports.corrections(), partial(tiers.apply_corrections, warehouse, run_id=FIRST_RUN.run_id))
     return corrected_trips(warehouse)
 
@@ -49,7 +53,7 @@ def stream_hourly_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame
     """Count distinct valid trips per zone and pickup hour from the arriving feed, however late they come."""
     warehouse = sandbox(spark)
     replay(Exports(spark, data_dir).feed(), partial(counters.count_hourly_activity, warehouse, run_id=FIRST_RUN.run_id))
-    return warehouse.table(counters.HOURLY_TABLE).read().drop(PICKUP_MONTH)
+    return counters.hourly_activity(warehouse)
 
 
 def stream_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:

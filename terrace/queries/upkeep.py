@@ -14,9 +14,8 @@ from terrace.plans.bronze import publish_loads
 from terrace.plans.expiry import plan_expiry
 from terrace.queries.sandbox import FIRST_RUN, SECOND_RUN, in_fragments, sandbox
 from terrace.reports import snapshots
-from terrace.sources.catalog import Layout
 from terrace.sources.exports import Exports
-from terrace.sources.listing import live_files
+from terrace.sources.layout import Layout
 from terrace.sources.scratch import materialize
 from terrace.trips import MONTH, PICKUP_MONTH, ZONE, pickup_month
 
@@ -81,7 +80,7 @@ def repartition_by_pickup_month(spark: SparkSession, data_dir: str) -> DataFrame
     return (
         table.read()
         .groupBy(PICKUP_MONTH, MONTH)
-        .agg(F.count("*").alias("rows"), exact_total(F.col("total_amount")).alias("revenue"))
+        .agg(F.count("*").alias("rows"), exact_total("total_amount").alias("revenue"))
         .groupBy(PICKUP_MONTH)
         .agg(
             F.sum(rows).alias("row_count"),
@@ -98,7 +97,8 @@ def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     table = sandbox(spark, bronze=in_fragments(bronze, by=["_run_id", "payment_type"])).bronze
 
     def file_counts(name: str) -> DataFrame:
-        return live_files(table).groupBy("partition").count().toDF(MONTH, name)
+        files = table.read().select(MONTH, "_metadata.file_path")
+        return materialize(files.groupBy(MONTH).agg(F.count_distinct("file_path").alias(name)))
 
     files_before = file_counts("files_before")
     maintenance.compact(table, FIRST_RUN)

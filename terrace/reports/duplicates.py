@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import MICROS_PER_SECOND, epoch_micros
-from terrace.operators.joins import times_first
+from terrace.operators.joins import join_null_safe, split_by_keys, times_first
 from terrace.operators.proximity import near_clusters
+from terrace.sources.scratch import materialize
 from terrace.trips import MONTH, MONTHLY_TRIP_KEY, ROUTE, TRIP_KEY, TRIP_VALUES, valid_trips
 
 
 def conflicting_copies(bronze: DataFrame) -> DataFrame:
     """Valid trips whose copies disagree, with the range of totals that the survivor is chosen from."""
-    key = MONTHLY_TRIP_KEY
-    # One row per version and one per load of each trip, so that no trip's copies are ever listed.
-    tallies = (
-        valid_trips(bronze)
-        .groupingSets([(*key, *TRIP_VALUES), (*key, "_run_id")], *key, *TRIP_VALUES, "_run_id")
-        .agg(F.count("*").alias("rows"), (F.grouping("_run_id") == 0).alias("is_load"))
-    )
-    return (
-        tallies.groupBy(*key)
-        .agg(
-            F.sum(F.when(F.col("is_load"), F.col("rows"))).alias("copies"),
-            F.count_if(~F.col("is_load")).alias("versions"),
-            F.count_if("is_load").alias("loads"),
-            F.min("total_amount").alias("min_total"),
-            F.max("total_amount").alias("max_total"),
-        )
-        .where(F.col("versions") > 1)
-    )
+    key, trips, copies = MONTHLY_TRIP_KEY, valid_trips(bronze), F.count("*")
+    # One pass finds the few keys whose copies disagree. Only their rows are looked at closely.
+    varies = ((F.min(name) != F.max(name)) | F.count(name).between(1, copies - 1) for name in TRIP_VALUES)
+    totals = F.min("total_amount").alias("min_total"), F.max("total_amount").alias("max_total")
+    per_key = trips.groupBy(*key).agg(copies.alias("copies"), *totals, reduce(or_, varies).alias("disputed"))
+    disputed = materialize(per_key.where("disputed"))
+
+    rows = split_by_keys(trips, disputed, key, disputed.count()).touched
+    variants = materialize(rows.select(*key, F.struct(*TRIP_VALUES).alias("version"), "_run_id").distinct())
+    versions = variants.groupBy(*key).agg(F.count_distinct("version").alias("versions"))
+    loads = variants.groupBy(*key).agg(F.count_distinct("_run_id").alias("loads"))
+    counted = join_null_safe(join_null_safe(disputed, versions, key), loads, key)
+    return counted.select(*key, "copies", "versions", "loads", "min_total", "max_total")
 
 
 def repeats_across_months(silver: DataFrame) -> DataFrame:

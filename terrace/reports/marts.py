@@ -29,8 +29,8 @@ def revenue_totals(trips: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     """Unrounded, mergeable ``trip_count``, ``revenue`` and ``distance`` per group. Works on streams."""
     return trips.groupBy(*by).agg(
         F.count("*").alias("trip_count"),
-        exact_total(F.col("total_amount")).alias("revenue"),
-        exact_total(F.col("trip_distance")).alias("distance"),
+        exact_total("total_amount").alias("revenue"),
+        exact_total("trip_distance").alias("distance"),
     )
 
 
@@ -139,7 +139,7 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
     weekday, hour = (F.weekday("pickup_ts") + 1).alias("pickup_weekday"), F.hour("pickup_ts").alias("pickup_hour")
     slots = trips.groupBy(ZONE, weekday, hour).agg(
         F.count("*").alias("trip_count"),
-        money_sum(F.col("total_amount")).alias("total_revenue"),
+        money_sum("total_amount").alias("total_revenue"),
         (F.avg(duration_tenths()) / 10).alias("avg_minutes"),
     )
     return slots.withColumn("zone_share", F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy(ZONE)))
@@ -152,7 +152,7 @@ def rolling_revenue(trips: DataFrame) -> DataFrame:
     """
     once = keep_best(trips.select(*TRIP_KEY, MONTH, "total_amount"), TRIP_KEY, prefer=[MONTH])
     daily = once.groupBy(ZONE, F.col("pickup_ts").cast("date").alias("pickup_date")).agg(
-        F.count("*").alias("trip_count"), exact_total(F.col("total_amount")).alias("revenue")
+        F.count("*").alias("trip_count"), exact_total("total_amount").alias("revenue")
     )
     week = Window.partitionBy(ZONE).orderBy(F.unix_date("pickup_date")).rangeBetween(-6, 0)
     return daily.withColumn("week", merge_totals(F.col("revenue"), week)).select(

@@ -38,7 +38,7 @@ def delivery_checks() -> list[Check]:
     return [
         row_check("charges_add_up", F.abs(F.col("total_amount") - charges) > _CHARGE_TOLERANCE),
         unique(TRIP_KEY, name="unique_trip_key"),
-        Check("single_load", F.greatest(F.count_distinct("_run_id") - 1, F.lit(0))),
+        Check("single_load", F.greatest(F.count_distinct("_run_id") - 1, F.lit(0)), counts_distinct=True),
     ]
 
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.money import money_sum
 from terrace.functions.values import is_finite
 from terrace.operators.bounded import rows_per_label
+from terrace.operators.changes import DELETED, EFFECT, INSERTED, UPDATED
 from terrace.operators.dedup import keep_best
 from terrace.operators.joins import join_null_safe, split_by_keys
 from terrace.operators.rules import is_valid
-from terrace.trip_changes import change_rules, counting_changes, is_delete, winning_changes
-from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, TRIP_VALUES, in_months, trip_rules, valid_trips
+from terrace.plans.corrections import winners_of, with_corrections
+from terrace.run import Run
+from terrace.trip_changes import change_rules, counting_changes
+from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SURVIVOR_ORDER, in_months, trip_rules, valid_trips
 
 
 def revenue_bridge(bronze: DataFrame) -> DataFrame:
@@ -28,22 +31,22 @@ def revenue_bridge(bronze: DataFrame) -> DataFrame:
         survivors.select(MONTH, F.lit("kept"), amount)
     )
 
-    def amount_of(*kinds: str) -> Column:
-        return F.when(F.col("kind").isin(*kinds), F.col("amount")).otherwise(0.0)
-
     return entries.groupBy(MONTH).agg(
-        money_sum(amount_of("valid", "invalid")).alias("delivered_revenue"),
-        money_sum(amount_of("invalid")).alias("invalid_revenue"),
-        money_sum(amount_of("valid") - amount_of("kept")).alias("duplicate_revenue"),
-        money_sum(amount_of("kept")).alias("kept_revenue"),
+        money_sum("if(kind = 'kept', 0, amount)").alias("delivered_revenue"),
+        money_sum("if(kind = 'invalid', amount, 0)").alias("invalid_revenue"),
+        money_sum("CASE kind WHEN 'valid' THEN amount WHEN 'kept' THEN -amount ELSE 0 END").alias("duplicate_revenue"),
+        money_sum("if(kind = 'kept', amount, 0)").alias("kept_revenue"),
     )
 
 
-def correction_outcomes(silver: DataFrame, changes: DataFrame) -> DataFrame:
+def correction_outcomes(silver: DataFrame, changes: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Per month named, account for every row of a delivery of corrections.
 
     A row is ``redelivered``, ``set_aside`` or ``superseded`` by a later change to its trip, or else it
-    wins. A winner gets a trip ``inserted``, ``updated`` or ``deleted``, or is ``without_effect``.
+    wins. A winner gets a trip ``inserted``, ``updated`` or ``deleted``, or is ``without_effect``. These are the
+    merge's own verdicts, so an upsert of unchanged figures is an update: it sets the trip's ``change_id``.
+
+    :param ledger: the changes that were merged before.
     """
     # Rows with one id are identical, so a redelivery never adds a group.
     per_change = changes.groupBy(MONTH, "change_id", is_valid(change_rules(changes)).alias("counts")).count()
@@ -54,20 +57,13 @@ def correction_outcomes(silver: DataFrame, changes: DataFrame) -> DataFrame:
         F.count_if("counts").alias("counting"),
     )
 
-    counting = counting_changes(changes)
-    change_counts = rows_per_label(counting, MONTH)
-    named = split_by_keys(in_months(silver, change_counts), counting, MONTHLY_TRIP_KEY, change_counts.total()).touched
-    stored = named.select(*MONTHLY_TRIP_KEY, F.struct(*TRIP_VALUES).alias("stored"))
-    # Silver and the winners each hold a trip once per month, so this join cannot be skewed.
-    winners = join_null_safe(winning_changes(counting), stored, MONTHLY_TRIP_KEY, "left")
-    deletes, is_stored = is_delete(), F.col("stored").isNotNull()
-    is_different = ~F.struct(*TRIP_VALUES).eqNullSafe(F.col("stored"))
-    effects = winners.groupBy(MONTH).agg(
-        F.count("*").alias("winning"),
-        F.count_if(~deletes & ~is_stored).alias("inserted"),
-        F.count_if(~deletes & is_stored & is_different).alias("updated"),
-        F.count_if(deletes & is_stored).alias("deleted"),
-    )
+    winners = winners_of(counting_changes(changes), ledger)
+    winner_counts = rows_per_label(winners, MONTH)
+    named = split_by_keys(in_months(silver, winner_counts), winners, MONTHLY_TRIP_KEY, winner_counts.total()).touched
+    merged = with_corrections(named, winners, Run()).select(MONTH, EFFECT)
+    own_winners = winners.join(per_change, "change_id", "left_semi").select(MONTH, F.lit("winning"))
+    tallies = (F.count_if(F.col(EFFECT) == name).alias(name) for name in ("winning", INSERTED, UPDATED, DELETED))
+    effects = merged.union(own_winners).groupBy(MONTH).agg(*tallies)
 
     months = join_null_safe(received, effects, [MONTH], "left").fillna(0)
     return months.select(

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 # Long histories are published in waves. That bounds the shuffle files on disk and the work that a crash loses.
 MONTHS_PER_WAVE = 12
 
+# The note in which a write states the lineage time of all its rows.
+LINEAGE_NOTE = "lineage_at"
+
 _MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -39,6 +42,10 @@ class Run:
         """The same run with further notes."""
         return replace(self, notes={**self.notes, **{name: str(value) for name, value in notes.items()}})
 
+    def noting_lineage(self) -> Run:
+        """The same run, noting that all rows it writes carry its clock, so that nobody need scan them for it."""
+        return self.noting(**{LINEAGE_NOTE: self.clock.replace(tzinfo=None).isoformat()})
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one fills the slots another leaves idle.

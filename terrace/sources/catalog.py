@@ -1,56 +1,37 @@
-"""The SQL statements that the jobs need. All tables are external, so dropping one removes no file."""
+"""Tables that a catalog keeps, addressed as ``catalog.namespace.table`` and written through Spark's table API."""
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
-
-from terrace.functions.values import quoted
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from terrace.functions.values import named, quoted
+from terrace.operators.bounded import distinct_labels
+from terrace.operators.placement import gathered_by
+from terrace.operators.schema import SchemaMismatchError, compare_schemas, fit_schema
+from terrace.run import Run
+from terrace.sources.layout import Definition, Layout, LayoutError, Partitions, labels_of
+from terrace.sources.literals import empty_frame
+from terrace.sources.staging import Staged, Written
 from terrace.sources.storage import Folder
+from terrace.sources.table import Table
 
-# Table properties. The column order is kept because the catalog moves partition columns to the end.
-COLUMN_ORDER_PROPERTY, SORT_ORDER_PROPERTY, COMMIT_PROPERTY = "terrace.columns", "terrace.sort_by", "terrace.commit"
+SORT_ORDER_PROPERTY = "terrace.sort_by"
 
 
 class NameConflictError(ValueError):
-    """The catalog already uses a name for something that does not belong to this warehouse."""
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The columns by which a table is partitioned, and those by which each of its files ascends."""
-
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-
-
-@dataclass(frozen=True)
-class Definition:
-    """The columns and layout of the Parquet files in a folder."""
-
-    schema: StructType
-    layout: Layout
-    folder: str
-
-    @property
-    def label_columns(self) -> list[str]:
-        """The partition columns that hold text."""
-        return [name for name in self.layout.partition_by if isinstance(self.schema[name].dataType, StringType)]
-
-    @property
-    def replaceable_by(self) -> str | None:
-        """The column whose partitions can be replaced one by one: the only partition column, if it is text."""
-        return self.label_columns[0] if len(self.layout.partition_by) == len(self.label_columns) == 1 else None
+    """A name is already used for something that does not belong to this warehouse."""
 
 
 def create_namespace(spark: SparkSession, namespace: str, folder: Folder) -> None:
-    """Create a namespace over ``folder`` if it is absent. One that lies elsewhere is refused."""
+    """Create a namespace of the session's catalog over ``folder`` if absent. One that lies elsewhere is refused."""
     folder.create()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :folder", {"folder": folder.location})
     registered = Folder(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
@@ -58,114 +39,88 @@ def create_namespace(spark: SparkSession, namespace: str, folder: Folder) -> Non
         raise NameConflictError(f"the namespace {namespace} lies at {registered.location}, not {folder.location}")
 
 
-class CatalogEntry:
-    """What the catalog knows of one Parquet table."""
+def _write(by_table_api: Callable[[], object], by_insert: Callable[[], object]) -> None:
+    """``writeTo`` refuses the file tables of Spark's built-in catalog, before it runs anything. They take inserts."""
+    try:
+        by_table_api()
+    except AnalysisException as error:
+        if "v1 table" not in str(error).lower():
+            raise
+        by_insert()
+
 
-    def __init__(self, spark: SparkSession, namespace: str, name: str):
-        self._spark = spark
-        self._namespace, self._name = namespace, name
-        self.identifier = f"{quoted(namespace)}.{quoted(name)}"
+class CatalogTable(Table):
+    """A table of any format. One that others created keeps its format, location, layout and column types."""
 
     def exists(self) -> bool:
-        """Tell whether the table is registered. Catalog errors are not mistaken for absence."""
-        return self._spark.catalog.tableExists(self.identifier)
-
-    def definition(self) -> Definition:
-        """The table's columns, in the order in which they were given, its layout and its folder."""
-        details = self._describe()
-        column_order, sort_by = (
-            json.loads(details.get("table_properties", {}).get(name, "[]"))
-            for name in (COLUMN_ORDER_PROPERTY, SORT_ORDER_PROPERTY)
-        )
-        columns = self._spark.table(self.identifier).schema
-        return Definition(
-            schema=StructType([columns[name] for name in dict.fromkeys([*column_order, *columns.names])]),
-            layout=Layout(tuple(details.get("partition_columns", ())), tuple(sort_by)),
-            folder=details["location"],
-        )
-
-    def commit_number(self) -> int:
-        """The last commit that this catalog has seen; 0 if it does not know the table."""
-        return int(self._describe().get("table_properties", {}).get(COMMIT_PROPERTY, 0)) if self.exists() else 0
-
-    def partitions(self) -> list[str]:
-        """The partitions of a partitioned table, spelled like their folders: ``column=value``."""
-        return [row.partition for row in self._spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
-
-    def partition_folder(self, column: str, value: str) -> str:
-        """The folder from which one partition is read."""
-        return self._describe(f"PARTITION ({quoted(column)} = :value)", value=value)["location"]
-
-    def _describe(self, clause: str = "", **arguments: str) -> dict:
-        statement = f"DESCRIBE EXTENDED {self.identifier} {clause} AS JSON"
-        [(text,)] = self._spark.sql(statement, arguments).collect()
-        details = json.loads(text)
-        if (details["type"], details.get("provider", "").lower()) != ("EXTERNAL", "parquet"):
-            raise NameConflictError(f"{self.identifier} is not an external Parquet table")
-        return details
-
-    def create(self, definition: Definition) -> None:
-        """Register a new table. A partitioned one starts without partitions."""
-        layout = definition.layout
-        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, layout.partition_by))})" if layout.partition_by else ""
-        Folder(self._spark, definition.folder).create()
-        self._spark.sql(
-            f"""
-            CREATE TABLE {self.identifier} ({definition.schema.toDDL()})
-            USING parquet {partitioning} LOCATION :folder
-            TBLPROPERTIES ('{COLUMN_ORDER_PROPERTY}' = :column_order, '{SORT_ORDER_PROPERTY}' = :sort_order)
-            """,
-            {
-                "folder": definition.folder,
-                "column_order": json.dumps(definition.schema.names),
-                "sort_order": json.dumps(layout.sort_by),
-            },
-        )
-
-    def create_or_replace(self, definition: Definition) -> None:
-        """Register a folder that is already filled. It gets the table's name once all partitions are in."""
-        draft = CatalogEntry(self._spark, self._namespace, f"{self._name}_draft_{uuid.uuid4().hex}")
-        draft.create(definition)
-        if definition.layout.partition_by:
-            draft.recover_partitions()
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
-        self._spark.sql(f"ALTER TABLE {draft.identifier} RENAME TO {self.identifier}")
-
-    def recover_partitions(self) -> None:
-        """Register the partitions that lie in the table's own folder and are not known yet."""
-        self._spark.catalog.recoverPartitions(self.identifier)
-
-    def insert(self, rows: DataFrame) -> None:
-        """Add rows, whose columns match by name."""
-        # Under the default attempt id, Hadoop's committer would also publish the task output of a killed job.
-        attempt = f"'mapreduce.job.application.attempt.id' = '{uuid.uuid4().int % 2**31}'"
-        # A micro-batch belongs to a session of its own, with its own cache of tables.
-        rows.sparkSession.catalog.refreshTable(self.identifier)
-        rows.sparkSession.sql(f"INSERT INTO {self.identifier} WITH ({attempt}) BY NAME TABLE {{rows}}", rows=rows)
-
-    def add_columns(self, columns: StructType) -> None:
-        """Add columns, which are null in the stored rows."""
-        self._spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({columns.toDDL()})")
-
-    def set_commit_number(self, number: int) -> None:
-        """Note that the entry reflects all commits up to ``number``."""
-        self._spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ('{COMMIT_PROPERTY}' = '{number:d}')")
-
-    def set_folder(self, folder: str) -> None:
-        """Point the table at ``folder``. Existing partitions keep their own."""
-        self._spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION :folder", {"folder": folder})
-
-    def point_partitions(self, column: str, writes: Mapping[str, str]) -> None:
-        """Point each partition value at its subfolder of the given write, adding partitions that are new.
-
-        Each partition changes in one step, so a reader sees all of its old rows or all of its new ones.
-        """
-        known = set(self.partitions())
-        for value, write in writes.items():
-            folder = Folder(self._spark, f"{write}/{column}={value}")
-            folder.create()
-            partition = f"PARTITION ({quoted(column)} = :value)"
-            change = f"{partition} SET" if f"{column}={value}" in known else f"ADD {partition}"
-            self._spark.sql(
-                f"ALTER TABLE {self.identifier} {change} LOCATION :folder", {"value": value, "folder": folder.location}
-            )
+        return self.spark.catalog.tableExists(self.identifier)
+
+    def labels(self) -> list[str | None]:
+        return distinct_labels(self.read(), self._stored_layout.partition_by[0])
+
+    def settle(self) -> None:
+        """The catalog looks after its own commits."""
+
+    @cached_property
+    def _stored_layout(self) -> Layout:
+        columns = self.spark.catalog.listColumns(self.identifier)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
+        sort_by = json.loads(properties.get(SORT_ORDER_PROPERTY, "[]"))
+        return Layout(tuple(column.name for column in columns if column.isPartition), tuple(sort_by))
+
+    def _stored_definition(self) -> Definition:
+        return Definition(self.spark.table(self.identifier).schema.toNullable(), self._stored_layout)
+
+    def _read(self, definition: Definition, partitions: Partitions | None) -> DataFrame:
+        # Spark caches file listings, which would hide what other sessions have written.
+        self.spark.catalog.refreshTable(self.identifier)
+        rows = self.spark.table(self.identifier)
+        return rows if partitions is None else rows.where(definition.layout.selecting(partitions))
+
+    def _create(self, definition: Definition) -> None:
+        writer, layout = empty_frame(self.spark, definition.schema).writeTo(self.identifier), definition.layout
+        if layout.partition_by:
+            writer = writer.partitionedBy(*map(named, layout.partition_by))
+        writer.tableProperty(SORT_ORDER_PROPERTY, json.dumps(layout.sort_by)).create()
+
+    def _widen(self, stored: Definition, schema: StructType, run: Run) -> None:
+        difference = compare_schemas(stored.schema, schema)
+        if difference.retyped:
+            raise SchemaMismatchError(difference)
+        added = StructType([schema[name] for name in difference.added])
+        self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({added.toDDL()})")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows, layout = fit_schema(rows, self._stored_definition().schema), self._stored_layout
+        return rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by) if layout.sort_by else rows
+
+    def _insert(self, rows: DataFrame, definition: Definition, rebalance: bool) -> Written:
+        column = definition.replaceable_by
+        labels = F.collect_set(F.array(named(column))) if column else F.array()
+        count, labels = rows.agg(F.count("*"), labels).first()
+        rows = self._arranged(gathered_by(rows, definition.layout.partition_by) if rebalance else rows)
+        _write(rows.writeTo(self.identifier).append, lambda: rows.write.insertInto(self.identifier))
+        return Written(count, frozenset(label for (label,) in labels))
+
+    def _take_over(self, staged: Staged) -> None:
+        if staged.replaces is None:
+            self._make_room(staged.definition, Run())
+        layout = self._stored_layout
+        if staged.definition.layout != layout:
+            raise LayoutError(f"the layout of {self.identifier} is for its catalog to change")
+        rows = self._arranged(staged.read())
+        replaced = F.lit(True) if staged.replaces is None else layout.selecting(staged.replaces)
+        _write(lambda: rows.writeTo(self.identifier).overwrite(replaced), lambda: self._overwrite(rows, staged))
+
+    def _overwrite(self, rows: DataFrame, staged: Staged) -> None:
+        """Name each partition, since a dynamic overwrite would leave those in place that get no rows."""
+        layout, partitions = self._stored_layout, staged.replaces
+        if partitions is None and not staged.definition.replaceable_by:
+            rows.write.insertInto(self.identifier, overwrite=True)
+            return
+        for partition in {*self.labels(), *staged.written.labels} if partitions is None else partitions:
+            values = {f"label_{level}": label for level, label in enumerate(labels_of(partition))}
+            fixed = [f"{quoted(name)} = :{value}" for name, value in zip(layout.partition_by, values)]
+            spec = ", ".join([*fixed, *map(quoted, layout.partition_by[len(fixed) :])])
+            share = rows.where(layout.selecting([partition])).drop(*layout.partition_by[: len(fixed)])
+            self.spark.sql(f"INSERT OVERWRITE {self.identifier} PARTITION ({spec}) TABLE {{share}}", values, share=share)

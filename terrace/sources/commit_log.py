@@ -1,22 +1,23 @@
 """The audit trail of a table: an append-only JSON table with one row per successful write.
 
-A row is a small file of its own that is added after the write has succeeded, and never changed.
+A row is a small file of its own that is added after the write has succeeded, and never changed. The
+trail only reports: a table is read and written in the same way without it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from terrace.sources.catalog import Definition, Layout
+from terrace.run import Run, utc_now
 from terrace.sources.literals import empty_frame
 from terrace.sources.storage import Folder
 
-CREATE, APPEND, REPLACE, REBUILD = "create", "append", "replace", "rebuild"
+# A merge changes some rows of its partitions, and a compaction none.
+CREATE, APPEND, REPLACE, REBUILD, MERGE, COMPACT = "create", "append", "replace", "rebuild", "merge", "compact"
 
 _AUDIT_COLUMNS = """
     commit_number bigint, kind string, run_id string, committed_at timestamp_ntz, partitions array<string>,
@@ -24,17 +25,9 @@ _AUDIT_COLUMNS = """
 """
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job has written to the table in the meantime."""
-
-
 @dataclass(frozen=True)
 class Commit:
-    """What one write did.
-
-    ``table_rows`` is the balance of all logged writes. ``table`` is the table's definition afterwards,
-    and ``folder`` that of the rows which replaced others.
-    """
+    """What one write did. ``table_rows`` is the balance of all logged writes."""
 
     commit_number: int
     kind: str
@@ -45,48 +38,62 @@ class Commit:
     removed_rows: int
     table_rows: int
     notes: dict[str, str]
-    table: Definition
-    folder: str | None
 
 
 class CommitLog:
-    """Reads and extends the log that lies in one folder."""
+    """Reads and extends the trail that lies in one folder."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Folder(spark, location)
+        self._counted = 0
+        self.location = self._folder.location
 
     def count(self) -> int:
-        """The number of commits so far, which is also the number of the newest."""
-        return self._folder.count("[0-9]*.json")
+        """The number of commits so far. It is carried forward and probed in doubling steps; nothing is listed."""
+        counted = self._counted
+        while self._folder.has(_file_name(counted + 1)):
+            step = 1
+            while self._folder.has(_file_name(counted + 2 * step)):
+                step *= 2
+            counted += step
+        self._counted = counted
+        return counted
 
     def read(self) -> DataFrame:
-        """The audit figures of all commits."""
+        """All commits."""
         if self.count() == 0:
             return empty_frame(self._spark, _AUDIT_COLUMNS)
-        return self._spark.read.schema(_AUDIT_COLUMNS).json(self._folder.location)
-
-    def newest_first(self, after: int = 0) -> Iterator[Commit]:
-        """The commits with a number above ``after``."""
-        for number in range(self.count(), after, -1):
-            row = json.loads(self._folder.read_text(_file_name(number)))
-            yield Commit(**{**row, "table": _parse_definition(**row["table"])})
+        return self._spark.read.schema(_AUDIT_COLUMNS).json(self.location)
 
     def latest(self) -> Commit | None:
         """The newest commit, or ``None`` before the first."""
-        return next(self.newest_first(), None)
+        number = self.count()
+        return Commit(**json.loads(self._folder.read_text(_file_name(number)))) if number else None
+
+    def record(self, kind: str, run: Run, labels: Iterable[str | None] = (), added: int = 0, removed: int = 0) -> Commit:
+        """Add the row of a write that has succeeded."""
+        previous = self.latest()
+        number, balance = (previous.commit_number, previous.table_rows) if previous else (0, 0)
+        commit = Commit(
+            commit_number=number + 1,
+            kind=kind,
+            run_id=run.run_id,
+            committed_at=utc_now().isoformat(),
+            partitions=sorted(set(labels), key=str),
+            added_rows=added,
+            removed_rows=removed,
+            table_rows=balance + added - removed,
+            notes=dict(run.notes),
+        )
+        self.add(commit)
+        return commit
 
     def add(self, commit: Commit) -> None:
-        """Append ``commit``, unless another writer has taken its number."""
-        line = json.dumps(asdict(commit), default=StructType.jsonValue) + "\n"
-        if not self._folder.create_text(_file_name(commit.commit_number), line):
-            raise ConcurrentWriteError(f"commit {commit.commit_number} already exists in {self._folder.location}")
+        """Store one row. An earlier one is never overwritten."""
+        if not self._folder.create_file(_file_name(commit.commit_number), f"{json.dumps(asdict(commit))}\n".encode()):
+            raise FileExistsError(f"commit {commit.commit_number} already exists in {self.location}")
 
 
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
-
-
-def _parse_definition(schema: dict, layout: dict, folder: str) -> Definition:
-    partition_by, sort_by = tuple(layout["partition_by"]), tuple(layout["sort_by"])
-    return Definition(StructType.fromJson(schema), Layout(partition_by, sort_by), folder)

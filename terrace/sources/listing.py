@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.sources.labels import NULL_LABEL, stored_label, unescaped
+from terrace.sources.folder_table import RETIRED, FolderTable
+from terrace.sources.layout import DEFAULT_FOLDER
 from terrace.sources.literals import empty_frame
-from terrace.sources.table import Table
+from terrace.sources.table import STAGED, Table
 
 
 def _parquet_files(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -17,22 +18,19 @@ def _parquet_files(spark: SparkSession, folders: list[str]) -> DataFrame:
     return files.select("path", "length", F.col("modificationTime").alias("modified_at"))
 
 
-def live_files(table: Table) -> DataFrame:
-    """The files that the table reads: ``path``, ``length``, ``modified_at`` and the replaceable ``partition``."""
-    definition = table.definition()
-    column = definition.replaceable_by
-    if column is None:
-        return _parquet_files(table.spark, [definition.folder]).withColumn("partition", F.lit(None).cast("string"))
-    folders = [table.entry.partition_folder(column, stored_label(label)) for label in table.partitions()]
-    folder_value = F.regexp_extract("path", r"=([^=/]+)/[^/]+$", 1)
-    label = unescaped(F.nullif(folder_value, F.lit(NULL_LABEL)))
-    return _parquet_files(table.spark, folders).withColumn("partition", label)
+def live_files(table: FolderTable) -> DataFrame:
+    """The table's files: ``path``, ``length``, ``modified_at``, their folders' ``labels`` and the top ``partition``."""
+    depth = len(table.definition().layout.partition_by)
+    folders = F.slice(F.split("path", "/"), -depth - 1, depth)
+    labels = F.transform(folders, lambda folder: F.nullif(F.substring_index(folder, "=", -1), F.lit(DEFAULT_FOLDER)))
+    files = _parquet_files(table.spark, [table.folder.location]).withColumn("labels", labels)
+    return files.withColumn("partition", F.get("labels", 0))
 
 
 def unused_files(table: Table) -> DataFrame:
-    """The files in the table's folder that it does not read: replaced, blocked by a gate, or left by a failure.
+    """The files beside the table that it does not read: replaced, blocked by a gate, or left by a failure.
 
-    Jobs never delete anything. The storage's owner may remove these files while no job is writing,
-    once the queries that began before they were replaced have ended.
+    Jobs never delete them. The storage's owner may, while no job is writing and no stream awaits its restart.
     """
-    return _parquet_files(table.spark, [table.data_location]).join(live_files(table), "path", "left_anti")
+    folders = filter(table.home.has, (f"{kind}/{table.name}" for kind in (STAGED, RETIRED)))
+    return _parquet_files(table.spark, [f"{table.home.location}/{folder}" for folder in folders])

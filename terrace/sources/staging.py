@@ -2,52 +2,90 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from terrace.functions.values import is_among, named
+from terrace.functions.values import named
 from terrace.operators.placement import gathered_by
-from terrace.sources.catalog import Definition
-from terrace.sources.labels import NULL_LABEL, escaped, original_label, stored_label, unescaped
+from terrace.sources.layout import Definition, Partition, Partitions, folder_label, is_unfit, labels_of
+from terrace.sources.storage import Folder
 
-Partitions = Collection[str | None]
+# Keeps the text of a label that is unfit to name a folder. Readers that do not ask for it see a null label.
+UNFIT_LABEL = "_unfit_label"
 
 
 @dataclass(frozen=True)
 class Written:
-    """How many rows a write had, and the replaceable partitions that they went to."""
+    """How many rows a write had, their labels, and how many lay outside the partitions that were expected."""
 
     rows: int
-    partitions: frozenset[str | None]
+    labels: frozenset[str | None]
+    strays: int = 0
 
 
-def within(column: str, partitions: Partitions) -> Column:
-    """A filter on a stored partition column, by which Spark lists and reads only those folders."""
-    return is_among(named(column), [None if label is None else stored_label(label) for label in partitions])
-
-
-def write_in_layout(
-    rows: DataFrame, definition: Definition, save: Callable[[DataFrame], None], rebalance: bool
+def write_folder(
+    rows: DataFrame,
+    definition: Definition,
+    location: str,
+    *,
+    rebalance: bool = False,
+    expected: Partitions | None = None,
 ) -> Written:
-    """Arrange ``rows`` as ``definition`` asks and hand them to ``save``, counting them on the way.
+    """Add ``rows`` to a folder as ``definition`` asks, counting them on the way.
 
     The count is taken in the writing tasks, so it costs no second scan and a retry is not counted twice.
     """
     layout, column = definition.layout, definition.replaceable_by
     if rebalance:
         rows = gathered_by(rows, layout.partition_by)
-    rows = rows.withColumns({name: escaped(named(name)) for name in definition.label_columns})
 
-    observation = Observation()
-    labels = [F.collect_set(F.coalesce(named(column), F.lit(NULL_LABEL))).alias("labels")] if column else []
-    rows = rows.observe(observation, F.count("*").alias("rows"), *labels)
-    save(rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by) if layout.sort_by else rows)
+    figures, observation = [F.count("*").alias("rows")], Observation()
+    if column:
+        figures += [F.collect_set(named(column)).alias("labels"), F.count(named(column)).alias("labelled")]
+    if expected is not None:
+        figures += [F.count_if(~layout.within(expected)).alias("strays")]
+    rows = rows.observe(observation, *figures)
+
+    if column:
+        fit = folder_label(named(column))
+        rows = rows.withColumns({UNFIT_LABEL: F.when(fit.isNull(), named(column)), column: fit})
+    if layout.sort_by:
+        rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+    # Under the default attempt id, Hadoop's committer would also publish the task output of a killed job.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+    writer.mode("append").partitionBy(*layout.partition_by).parquet(location)
 
     seen = observation.get
-    return Written(seen["rows"], frozenset(map(original_label, seen.get("labels", ()))))
+    unlabelled = [None] if column and seen["labelled"] < seen["rows"] else []
+    return Written(seen["rows"], frozenset([*seen.get("labels", ()), *unlabelled]), seen.get("strays", 0))
+
+
+def occupied_paths(folder: Folder, definition: Definition, partitions: Partitions) -> list[str]:
+    """The folders of those ``partitions`` that have one."""
+    return sorted(filter(folder.has, {definition.layout.path(partition) for partition in partitions}))
+
+
+def read_folder(
+    spark: SparkSession, folder: Folder, definition: Definition, partitions: Partitions | None = None
+) -> DataFrame:
+    """The rows that lie in a folder now, or those of ``partitions``. No other partition is even listed."""
+    column, schema = definition.replaceable_by, definition.schema
+    paths: Sequence[str] = [""] if partitions is None else occupied_paths(folder, definition, partitions)
+    locations = [f"{folder.location}/{path}" for path in paths]
+    reader = spark.read.option("basePath", folder.location) if locations else spark.read
+    if not column or not folder.has(definition.layout.path(None)):
+        return reader.schema(schema).parquet(*locations).to(schema)
+
+    rows = reader.schema(StructType([*schema]).add(UNFIT_LABEL, "string")).parquet(*locations)
+    rows = rows.withColumn(column, F.coalesce(named(column), UNFIT_LABEL))
+    if partitions is not None and any(is_unfit(labels_of(partition)[0]) for partition in partitions):
+        rows = rows.where(definition.layout.within(partitions))
+    return rows.to(schema)
 
 
 @dataclass(frozen=True)
@@ -55,21 +93,18 @@ class Staged:
     """Rows that lie in a folder of their own, to replace some partitions or, with ``None``, a whole table."""
 
     spark: SparkSession
+    folder: Folder
     definition: Definition
-    replaces: frozenset[str | None] | None
+    replaces: frozenset[Partition] | None
     written: Written
 
     def read(self) -> DataFrame:
         """The rows, from the very files that would be published."""
-        schema = self.definition.schema
-        rows = self.spark.read.schema(schema).parquet(self.definition.folder)
-        if self.replaces is not None:
-            rows = rows.where(within(self.definition.replaceable_by, self.replaces))
-        return rows.withColumns({name: unescaped(named(name)) for name in self.definition.label_columns}).to(schema)
-
-    def only(self, partitions: Partitions) -> Staged:
-        """The share of this write that replaces ``partitions``."""
-        share = replace(self, replaces=self.replaces.intersection(partitions))
-        if self.written.partitions <= share.replaces:
+        return read_folder(self.spark, self.folder, self.definition, self.replaces)
+
+    def only(self, labels: Partitions) -> Staged:
+        """The share of this write that replaces these top-level partitions."""
+        share = replace(self, replaces=self.replaces.intersection(labels))
+        if self.written.labels <= share.replaces:
             return share
-        return replace(share, written=Written(share.read().count(), self.written.partitions & share.replaces))
+        return replace(share, written=Written(share.read().count(), self.written.labels & share.replaces))

@@ -30,34 +30,34 @@ class Folder:
         """Tell whether the folder holds an entry of this name."""
         return self._fs.exists(self._path_of(self._root, name))
 
-    def count(self, pattern: str) -> int:
-        """Count the entries that match a glob pattern; 0 if the folder is absent."""
-        matches = self._fs.globStatus(self._path_of(self._root, pattern))
-        return 0 if matches is None else len(matches)
+    def matches(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, by their paths within the folder; none if it is absent."""
+        found = self._fs.globStatus(self._path_of(self._root, pattern)) or ()
+        return sorted(status.getPath().toString().removeprefix(f"{self.location}/") for status in found)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries."""
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
-
-    def read_text(self, name: str) -> str:
-        """Return the content of a small text file."""
+    def read_bytes(self, name: str) -> bytes:
+        """Return the content of a small file."""
         stream = self._fs.open(self._path_of(self._root, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def read_text(self, name: str) -> str:
+        """Return the content of a small text file."""
+        return self.read_bytes(name).decode()
+
+    def create_file(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. Return false if the name is already taken."""
         draft = f".{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._path_of(self._root, draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> bool:
-        """Give an entry a new name within the folder. Return false if that name is taken."""
+        """Give an entry a new path within the folder, making its parents. Return false if that path is taken."""
         source, target = self._path_of(self._root, name), self._path_of(self._root, new_name)
-        return not self._fs.exists(target) and self._fs.rename(source, target)
+        return not self._fs.exists(target) and self._fs.mkdirs(target.getParent()) and self._fs.rename(source, target)

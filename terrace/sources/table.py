@@ -1,47 +1,34 @@
-"""Write, audit, publish: replace months of a Parquet table without ever showing a half-written one.
+"""Write, audit, publish: what the jobs need of a table, wherever it is kept.
 
-A table is an ordinary external table in Spark's catalog, so SQL and any engine that shares the
-metastore can read it. Appending is an ``INSERT INTO``. Replacing writes to a new folder, which can
-be checked at leisure, and then points the partition there with ``ALTER TABLE ... SET LOCATION``::
-
-    <table>/data/<write>/_partition_month=2024-01/part-....parquet
-    <table>/commits/0000000001.json
-
-The rows are written once and never moved, which matters on object stores. A job that fails before
-the switch leaves the month as it was, and queries that are running keep their files.
+New rows for a month are first staged in a folder of their own, where they can be checked at leisure. Only then are
+they published. A job that fails before that leaves the month as it was.
 """
 
 from __future__ import annotations
 
 import uuid
-from itertools import takewhile
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terrace.functions.values import named
-from terrace.operators.bounded import collect_small
-from terrace.operators.schema import agreed_schema, compare_schemas, fit_schema
-from terrace.run import Run, utc_now
-from terrace.sources.catalog import CatalogEntry, Definition, Layout
-from terrace.sources.commit_log import APPEND, CREATE, REBUILD, REPLACE, Commit, CommitLog, ConcurrentWriteError
-from terrace.sources.labels import ESCAPE, original_label, stored_label, unescaped
-from terrace.sources.staging import Partitions, Staged, Written, within, write_in_layout
+from terrace.operators.schema import agreed_schema, fit_schema
+from terrace.run import Run
+from terrace.sources.commit_log import APPEND, CREATE, REBUILD, REPLACE, Commit, CommitLog
+from terrace.sources.layout import Definition, Layout, LayoutError, Partitions, labels_of
+from terrace.sources.staging import Staged, Written, write_folder
+from terrace.sources.storage import Folder
 
-_VERSION = "_version"
+# Beside the tables of a namespace lie these folders, with a subfolder per table.
+STAGED, COMMITS = "_staged", "_commits"
 
 
 class MissingTableError(LookupError):
     """The table has not been written yet."""
 
 
-class LayoutError(ValueError):
-    """A request does not suit the way in which the table is partitioned."""
-
-
-class Table:
-    """A stored table, to which one job at a time should write.
+class Table(ABC):
+    """A stored table, to which one job at a time may write. Its ``identifier`` is its name in SQL.
 
     ``layout`` applies when a write creates the table; later writes keep the stored one. Writes take
     two options:
@@ -53,58 +40,74 @@ class Table:
         partition. Spark splits a large partition over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, name: str, location: str, layout: Layout):
+    def __init__(self, spark: SparkSession, identifier: str, name: str, home: Folder, layout: Layout):
         self.spark = spark
+        self.identifier = identifier
         self.name = name
-        self.data_location = f"{location}/data"
-        self.entry = CatalogEntry(spark, namespace, name)
-        self.log = CommitLog(spark, f"{location}/commits")
+        self.home = home
+        self.log = CommitLog(spark, f"{home.location}/{COMMITS}/{name}")
         self._first_layout = layout
-        self._commits_seen = 0
 
+    @abstractmethod
     def exists(self) -> bool:
-        """Tell whether the table has been written. If so, the catalog is up to date afterwards."""
-        commits = self.log.count()
-        if commits > self._commits_seen and commits > self.entry.commit_number():
-            self._register_again()
-        self._commits_seen = commits
-        return self.entry.exists()
+        """Tell whether the table has been written. This changes nothing, and errors are not mistaken for absence."""
+
+    @abstractmethod
+    def labels(self) -> list[str | None]:
+        """The top-level partitions that hold rows."""
+
+    @abstractmethod
+    def settle(self) -> None:
+        """Clear up after a writer that was killed while publishing. Jobs that rewrite stored rows do this first."""
+
+    @abstractmethod
+    def _stored_definition(self) -> Definition: ...
+
+    @abstractmethod
+    def _read(self, definition: Definition, partitions: Partitions | None) -> DataFrame: ...
+
+    @abstractmethod
+    def _create(self, definition: Definition) -> None: ...
+
+    @abstractmethod
+    def _widen(self, stored: Definition, schema: StructType, run: Run) -> None: ...
+
+    @abstractmethod
+    def _insert(self, rows: DataFrame, definition: Definition, rebalance: bool) -> Written: ...
+
+    @abstractmethod
+    def _take_over(self, staged: Staged) -> None: ...
 
     def definition(self) -> Definition:
         """The table's columns and layout."""
         if not self.exists():
-            raise MissingTableError(f"the table {self.entry.identifier} has not been written yet")
-        return self.entry.definition()
+            raise MissingTableError(f"the table {self.identifier} has not been written yet")
+        return self._stored_definition()
 
-    def partitions(self) -> list[str | None]:
-        """The labels of a table that is partitioned by one text column. Emptied partitions stay listed."""
-        return [original_label(folder.partition("=")[2]) for folder in self.entry.partitions()]
+    def layout(self) -> Layout:
+        """The layout that the next write will have."""
+        return self._stored_definition().layout if self.exists() else self._first_layout
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The table's rows, or those of ``partitions``, as they are when the frame is computed."""
+        """The table's rows, or those of ``partitions``. Compute the frame before they are replaced."""
         definition = self.definition()
-        # Spark caches file listings, which would hide what other sessions have appended.
-        self.spark.catalog.refreshTable(self.entry.identifier)
-        rows = self.spark.table(self.entry.identifier)
-        if partitions is None:
-            folders = self.entry.partitions() if definition.label_columns else []
-        else:
-            folders = map(stored_label, partitions)
-            rows = rows.where(within(self._partition_column(definition), partitions))
-        if any(ESCAPE in folder for folder in folders):
-            rows = rows.withColumns({name: unescaped(named(name)) for name in definition.label_columns})
-        return rows.to(definition.schema)
+        if partitions is not None:
+            self._require_partitions(definition)
+        return self._read(definition, partitions)
 
     def create_if_absent(self, schema: StructType, run: Run) -> None:
         """Create the table without rows, so that it can be read before any arrive."""
+        self.settle()
         if not self.exists():
-            self._record(CREATE, run, self._make_room(schema.toNullable(), run))
+            self._create(Definition(schema.toNullable(), self._first_layout))
+            self.log.record(CREATE, run)
 
     def append(self, rows: DataFrame, run: Run, *, widen: bool = False, rebalance: bool = False) -> Commit:
         """Add ``rows``, creating the table if it is absent. Columns match by name."""
-        definition = self._make_room(self._next_definition(rows, widen).schema, run)
-        written = write_in_layout(fit_schema(rows, definition.schema), definition, self.entry.insert, rebalance)
-        return self._record(APPEND, run, definition, written.partitions, added_rows=written.rows)
+        definition = self._next_definition(rows, widen)
+        self._make_room(definition, run)
+        written = self._insert(fit_schema(rows, definition.schema), definition, rebalance)
+        return self.log.record(APPEND, run, written.labels, written.rows)
 
     def replace(
         self,
@@ -114,10 +117,10 @@ class Table:
         *,
         widen: bool = False,
         rebalance: bool = False,
-        based_on: int | None = None,
+        kind: str = REPLACE,
     ) -> Commit:
         """Make ``rows`` the whole content of ``partitions``; one that gets no rows is emptied."""
-        return self.publish(self.stage(rows, partitions, widen=widen, rebalance=rebalance), run, based_on=based_on)
+        return self.publish(self.stage(rows, partitions, widen=widen, rebalance=rebalance), run, kind=kind)
 
     def rebuild(self, rows: DataFrame, run: Run) -> Commit:
         """Make ``rows``, with whatever columns they have, the whole content of the table."""
@@ -137,156 +140,64 @@ class Table:
         With ``None`` for ``partitions`` the rows are to replace the whole table. Only then may they
         bring any columns, and a new ``layout``.
         """
+        folder = self._new_folder()
         if partitions is None:
-            layout = layout or (self.definition().layout if self.exists() else self._first_layout)
-            definition = Definition(rows.schema.toNullable(), layout, self._new_folder())
-            return Staged(self.spark, definition, None, self._write_folder(rows, definition, rebalance))
+            self.settle()
+            definition = Definition(rows.schema.toNullable(), layout or self.layout())
+            written = write_folder(rows, definition, folder.location, rebalance=rebalance)
+            return Staged(self.spark, folder, definition, None, written)
 
         if layout is not None:
             raise LayoutError(f"only a rebuild may change the layout of {self.name}")
         definition = self._next_definition(rows, widen)
-        column = self._partition_column(definition)
-        written = self._write_folder(fit_schema(rows, definition.schema), definition, rebalance)
-        if strays := written.partitions.difference(partitions):
-            raise LayoutError(f"rows with {column} {sorted(strays, key=str)} lie outside the partitions to replace")
-        return Staged(self.spark, definition, frozenset(partitions), written)
-
-    def stage_versions(self, rows: DataFrame, by: str) -> dict[tuple[str | None, str], Staged]:
-        """Stage in a single pass one replacement per partition and value of ``by``, a text column without nulls."""
-        definition = self._next_definition(rows, widen=False)
-        column = self._partition_column(definition)
-        tagged = fit_schema(rows, definition.schema).withColumn(_VERSION, F.md5(by))
-        everything = self.stage(tagged, None, layout=Layout((_VERSION, column), definition.layout.sort_by))
-
-        versions = {}
-        for version, label, value, count in collect_small(everything.read().groupBy(_VERSION, column, by).count()):
-            folder = f"{everything.definition.folder}/{_VERSION}={version}"
-            share, labels = Definition(definition.schema, definition.layout, folder), frozenset([label])
-            versions[label, value] = Staged(self.spark, share, labels, Written(count, labels))
-        return versions
-
-    def publish(
-        self, staged: Staged, run: Run, *, based_on: int | None = None, removed_rows: int | None = None
-    ) -> Commit:
-        """Switch readers over to a staged write, creating the table if it is absent.
-
-        :param based_on: for rows that were derived from the table itself, its commit count when they
-            were read. They are refused if what they replace has changed since.
-        :param removed_rows: the number of rows that they replace, if the caller has counted them.
+        self._require_partitions(definition)
+        rows = fit_schema(rows, definition.schema)
+        written = write_folder(rows, definition, folder.location, rebalance=rebalance, expected=partitions)
+        if written.strays:
+            raise LayoutError(f"{written.strays} row(s) lie outside the partitions of {self.name} to replace")
+        return Staged(self.spark, folder, definition, frozenset(partitions), written)
+
+    def publish(self, staged: Staged, run: Run, *, kind: str | None = None, removed_rows: int | None = None) -> Commit:
+        """Put a staged write in the place of what it replaces, creating the table if it is absent.
+
+        :param kind: what the audit trail calls the write, if it is no plain replacement or rebuild.
+        :param removed_rows: the number of rows that it replaces, if the caller has counted them.
         """
-        if based_on is not None:
-            self._refuse_if_changed(staged.replaces, since=based_on)
+        self.settle()
+        stored = self._stored_definition() if self.exists() else None
+        stored_labels = self.labels() if stored and stored.replaceable_by else []
         if staged.replaces is None:
-            return self._publish_whole(staged, run)
-
-        definition, folder = self._make_room(staged.definition.schema, run), staged.definition.folder
-        if removed_rows is None:
-            occupied = staged.replaces.intersection(self.partitions())
-            removed_rows = self.read(occupied).count() if occupied else 0
-        self._point(definition, dict.fromkeys(staged.replaces, folder))
-        return self._record(REPLACE, run, definition, staged.replaces, staged.written.rows, removed_rows, folder)
-
-    def _publish_whole(self, staged: Staged, run: Run) -> Commit:
-        new, previous = staged.definition, self.log.latest()
-        old = self.definition() if self.exists() else None
-        partitions = staged.written.partitions.union(self.partitions() if old and old.replaceable_by else ())
-
-        can_be_pointed = new.replaceable_by or not new.layout.partition_by
-        if old and can_be_pointed and (old.schema, old.layout) == (new.schema, new.layout):
-            self.entry.set_folder(new.folder)
-            self._point(new, dict.fromkeys(partitions, new.folder))
+            labels, occupied, kind = {*stored_labels, *staged.written.labels}, stored, kind or REBUILD
         else:
-            self.entry.create_or_replace(new)
-        removed_rows = previous.table_rows if previous else 0
-        return self._record(REBUILD, run, new, partitions, staged.written.rows, removed_rows, new.folder)
+            labels, kind = {labels_of(partition)[0] for partition in staged.replaces}, kind or REPLACE
+            occupied = not labels.isdisjoint(stored_labels) or None in stored_labels
+            self._make_room(staged.definition, run)
+        if removed_rows is None:
+            removed_rows = self.read(staged.replaces).count() if occupied else 0
+        self._take_over(staged)
+        return self.log.record(kind, run, labels, staged.written.rows, removed_rows)
 
     def _next_definition(self, rows: DataFrame, widen: bool) -> Definition:
-        """A new folder, with the columns and layout under which ``rows`` can join the stored ones."""
+        """The columns and layout under which ``rows`` can join the stored ones."""
+        self.settle()
         if not self.exists():
-            return Definition(rows.schema.toNullable(), self._first_layout, self._new_folder())
-        stored = self.entry.definition()
-        return Definition(agreed_schema(stored.schema, rows.schema, widen=widen), stored.layout, self._new_folder())
+            return Definition(rows.schema.toNullable(), self._first_layout)
+        stored = self._stored_definition()
+        return Definition(agreed_schema(stored.schema, rows.schema, widen=widen), stored.layout)
 
-    def _make_room(self, schema: StructType, run: Run) -> Definition:
-        """Create or widen the table so that it has the columns of ``schema``."""
+    def _make_room(self, definition: Definition, run: Run) -> None:
+        """Create or widen the table so that it has the columns of ``definition``."""
         if not self.exists():
-            definition = Definition(schema, self._first_layout, self._new_folder())
-            self.entry.create(definition)
-            return definition
-
-        stored = self.entry.definition()
-        difference = compare_schemas(stored.schema, schema)
-        if not difference:
-            return stored
-        if difference.missing:
-            raise ConcurrentWriteError(f"{self.name} has gained the columns {difference.missing}")
-        if difference.retyped:
-            self.rebuild(fit_schema(self.read(), schema), Run(run.run_id, run.clock))
-        else:
-            self.entry.add_columns(StructType([schema[name] for name in difference.added]))
-        return self.entry.definition()
-
-    def _new_folder(self) -> str:
-        return f"{self.data_location}/{uuid.uuid4().hex}"
+            self._create(definition)
+            return
+        stored = self._stored_definition()
+        schema = agreed_schema(stored.schema, definition.schema, widen=True)
+        if schema.simpleString() != stored.schema.simpleString():
+            self._widen(stored, schema, run)
 
-    @staticmethod
-    def _write_folder(rows: DataFrame, definition: Definition, rebalance: bool) -> Written:
-        def save(arranged: DataFrame) -> None:
-            arranged.write.partitionBy(*definition.layout.partition_by).parquet(definition.folder)
+    def _new_folder(self) -> Folder:
+        return Folder(self.spark, f"{self.home.location}/{STAGED}/{self.name}/{uuid.uuid4().hex}")
 
-        return write_in_layout(rows, definition, save, rebalance)
-
-    def _partition_column(self, definition: Definition) -> str:
+    def _require_partitions(self, definition: Definition) -> None:
         if definition.replaceable_by is None:
-            raise LayoutError(f"{self.name} is not partitioned by a single text column")
-        return definition.replaceable_by
-
-    def _point(self, definition: Definition, writes: dict[str | None, str]) -> None:
-        if writes:
-            by_value = {stored_label(label): folder for label, folder in writes.items()}
-            self.entry.point_partitions(self._partition_column(definition), by_value)
-
-    def _refuse_if_changed(self, partitions: frozenset[str | None] | None, since: int) -> None:
-        for commit in self.log.newest_first(after=since):
-            if partitions is None or partitions.intersection(commit.partitions):
-                raise ConcurrentWriteError(f"run {commit.run_id} changed {self.name} after commit {since}")
-
-    def _record(
-        self,
-        kind: str,
-        run: Run,
-        definition: Definition,
-        partitions: Partitions = (),
-        added_rows: int = 0,
-        removed_rows: int = 0,
-        folder: str | None = None,
-    ) -> Commit:
-        previous = self.log.latest()
-        commit = Commit(
-            commit_number=previous.commit_number + 1 if previous else 1,
-            kind=kind,
-            run_id=run.run_id,
-            committed_at=utc_now().isoformat(),
-            partitions=sorted(partitions, key=str),
-            added_rows=added_rows,
-            removed_rows=removed_rows,
-            table_rows=(previous.table_rows if previous else 0) + added_rows - removed_rows,
-            notes=dict(run.notes),
-            table=definition,
-            folder=folder,
-        )
-        self.entry.set_commit_number(commit.commit_number)
-        self.log.add(commit)
-        self._commits_seen = commit.commit_number
-        return commit
-
-    def _register_again(self) -> None:
-        """Without a metastore, a catalog knows nothing of other sessions' writes. Tell it what the log says."""
-        latest = self.log.latest()
-        writes: dict[str | None, str] = {}
-        for commit in takewhile(lambda commit: commit.kind != REBUILD, self.log.newest_first()):
-            if commit.kind == REPLACE:
-                writes = dict.fromkeys(commit.partitions, commit.folder) | writes
-        self.entry.create_or_replace(latest.table)
-        self._point(latest.table, writes)
-        self.entry.set_commit_number(latest.commit_number)
+            raise LayoutError(f"{self.name} is not partitioned by a text column")

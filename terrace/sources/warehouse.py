@@ -2,64 +2,108 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from terrace.sources.catalog import Layout, create_namespace
+from terrace.functions.values import quoted
+from terrace.sources.catalog import CatalogTable, create_namespace
+from terrace.sources.folder_table import FolderTable
+from terrace.sources.layout import Layout
 from terrace.sources.storage import Folder
 from terrace.sources.table import Table
-from terrace.trips import MONTH
+from terrace.trips import MONTH, PICKUP_DAY
 
 BY_MONTH = Layout(partition_by=(MONTH,))
+# For tables that streams merge into. A trip's key gives its day, so a batch rewrites days instead of months.
+BY_MONTH_AND_DAY = Layout(partition_by=(MONTH, PICKUP_DAY))
 UNPARTITIONED = Layout()
 DEFAULT_NAMESPACE = "trips"
 
 
+@dataclass(frozen=True)
+class TableNames:
+    """What the tables of the tiers are called."""
+
+    bronze: str = "trips_bronze"
+    silver: str = "trips_silver"
+    revenue: str = "zone_revenue"
+    durations: str = "zone_duration_percentiles"
+    violations: str = "gate_violations"
+
+
 class Warehouse:
-    """A namespace in Spark's catalog whose tables lie under ``<location>/<namespace>``.
+    """A namespace of tables, which is created if absent.
 
-    Opening it creates the namespace if absent and registers the tables that the catalog does not know,
-    so that ``SELECT * FROM <namespace>.zone_revenue`` works with or without a metastore.
+    By default the tables are Parquet folders under ``<location>/<namespace>``. With a ``catalog`` they are that
+    catalog's tables ``<catalog>.<namespace>.<name>``, and the folder only holds staged rows and the audit trails.
     """
 
-    def __init__(self, spark: SparkSession, location: str, namespace: str = DEFAULT_NAMESPACE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        namespace: str = DEFAULT_NAMESPACE,
+        *,
+        catalog: str | None = None,
+        names: TableNames = TableNames(),
+    ):
         self.spark = spark
         self.location = location
         self.namespace = namespace
-        self._folder = Folder(spark, f"{location}/{namespace}")
-        create_namespace(spark, namespace, self._folder)
-        self.table_names()
+        self.catalog = catalog
+        self.names = names
+        self.identifier = ".".join(quoted(part) for part in (catalog, namespace) if part)
+        self._folder = Folder(spark, "/".join(part for part in (location, catalog, namespace) if part))
+        if catalog:
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.identifier}")
+        else:
+            create_namespace(spark, namespace, self._folder)
 
     def table(self, name: str, layout: Layout = BY_MONTH) -> Table:
         """The table of this name. ``layout`` only matters to the write that creates it."""
-        return Table(self.spark, self.namespace, name, f"{self._folder.location}/{name}", layout)
+        kind = CatalogTable if self.catalog else FolderTable
+        return kind(self.spark, f"{self.identifier}.{quoted(name)}", name, self._folder, layout)
+
+    def folder_table(self, name: str, layout: Layout = BY_MONTH) -> FolderTable:
+        """:meth:`table` for the jobs that handle files themselves, which a catalog would not allow."""
+        if self.catalog:
+            raise ValueError(f"this job needs {name} to be a folder, not a table of the catalog {self.catalog}")
+        return self.table(name, layout)
 
     def table_names(self) -> list[str]:
-        """The tables that have been written, all of which are in the catalog afterwards."""
-        return [name for name in self._folder.names() if self.table(name).exists()]
+        """The tables that have been written."""
+        if self.catalog:
+            return sorted(table.name for table in self.spark.catalog.listTables(self.identifier) if not table.isTemporary)
+        return [name for name in self._folder.matches("[!_]*") if self.table(name).exists()]
+
+    def register_views(self) -> None:
+        """Make the tables known to SQL as ``<namespace>.<name>``. Those of a catalog are known already."""
+        for name in () if self.catalog else self.table_names():
+            self.folder_table(name).register_view()
 
     @cached_property
     def bronze(self) -> Table:
         """Trips as delivered, under conformed names and with lineage."""
-        return self.table("trips_bronze")
+        return self.table(self.names.bronze)
 
     @cached_property
     def silver(self) -> Table:
         """Typed, valid trips, each once per month, of months that passed the gate."""
-        return self.table("trips_silver")
+        return self.table(self.names.silver)
 
     @cached_property
     def revenue(self) -> Table:
         """Gold: trips and revenue per pickup zone and month."""
-        return self.table("zone_revenue")
+        return self.table(self.names.revenue)
 
     @cached_property
     def durations(self) -> Table:
         """Gold: duration percentiles per pickup zone and month."""
-        return self.table("zone_duration_percentiles")
+        return self.table(self.names.durations)
 
     @cached_property
     def violations(self) -> Table:
         """Every violation that has kept a month out of silver."""
-        return self.table("gate_violations")
+        return self.table(self.names.violations)

@@ -11,21 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 from terrace.functions.clock import floor_to_hour
 from terrace.operators.bounded import rows_per_label
 from terrace.operators.gate import no_future_timestamps
-from terrace.operators.joins import join_null_safe, merge_groups, split_by_keys
+from terrace.operators.joins import join_null_safe, split_by_keys
 from terrace.operators.rules import is_valid
 from terrace.reports.marts import zone_revenue
 from terrace.run import Run
-from terrace.sources.catalog import Layout
+from terrace.sources.layout import Layout
+from terrace.sources.scratch import materialize
 from terrace.sources.table import Table
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
 from terrace.streaming.inbox import Batch, Inbox
 from terrace.trips import (
     LOAD,
     MAX_NULL_VENDOR_RATE,
+    PICKUP_DAY,
     PICKUP_MONTH,
     SMALLEST_AMOUNT,
     TRIP_KEY,
     ZONE,
+    pickup_day,
     pickup_month,
     trip_rules,
     under_bronze_names,
@@ -36,10 +39,11 @@ from terrace.trips import (
 LIVE_REVENUE_TABLE, LOAD_STATUS_TABLE = "zone_revenue_live", "load_status"
 HOURLY_TABLE, SEEN_TRIPS_TABLE = "zone_hourly_activity", "zone_hourly_seen_trips"
 
-_STATE_PARTITIONS = 4
+# Enough for some million groups. A stream keeps the number with which its checkpoint began.
+STATE_PARTITIONS = 4
 
 
-def _session_for_small_state(spark: SparkSession) -> SparkSession:
+def _session_for_small_state(spark: SparkSession, state_partitions: int) -> SparkSession:
     """A copy of the session for aggregates with few groups.
 
     A stream keeps one state store per shuffle partition and saves each in every batch, so a setting that
@@ -49,7 +53,7 @@ def _session_for_small_state(spark: SparkSession) -> SparkSession:
     for name, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(name):
             session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     return session
 
 
@@ -63,13 +67,15 @@ def _mirror(summary: DataFrame, inbox: Inbox, table: Table, run_id: str) -> Stre
     return inbox.start(summary, publish, mode="complete")
 
 
-def maintain_zone_revenue(warehouse: Warehouse, inbox: Inbox, run_id: str) -> StreamingQuery:
+def maintain_zone_revenue(
+    warehouse: Warehouse, inbox: Inbox, run_id: str, *, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep a revenue mart current from arriving silver rows.
 
     The state is one set of exact, unrounded totals per zone and month, so the mart always equals a
     full rebuild, however the rows were batched.
     """
-    arriving = inbox.stream(_session_for_small_state(warehouse.spark))
+    arriving = inbox.stream(_session_for_small_state(warehouse.spark, state_partitions))
     return _mirror(zone_revenue(arriving), inbox, warehouse.table(LIVE_REVENUE_TABLE, UNPARTITIONED), run_id)
 
 
@@ -99,37 +105,49 @@ def load_status(bronze: DataFrame, as_of: datetime | None = None) -> DataFrame:
     )
 
 
-def watch_loads(warehouse: Warehouse, inbox: Inbox, run_id: str, as_of: datetime | None = None) -> StreamingQuery:
+def watch_loads(
+    warehouse: Warehouse,
+    inbox: Inbox,
+    run_id: str,
+    as_of: datetime | None = None,
+    *,
+    state_partitions: int = STATE_PARTITIONS,
+) -> StreamingQuery:
     """Keep :func:`load_status` current while bronze rows arrive, so that a bad load shows early."""
-    arriving = inbox.stream(_session_for_small_state(warehouse.spark))
+    arriving = inbox.stream(_session_for_small_state(warehouse.spark, state_partitions))
     return _mirror(load_status(arriving, as_of), inbox, warehouse.table(LOAD_STATUS_TABLE, UNPARTITIONED), run_id)
 
 
 def _trips_per_hour(keys: DataFrame) -> DataFrame:
     hour_start = floor_to_hour(F.col("pickup_ts")).alias("hour_start")
-    return keys.groupBy(PICKUP_MONTH, ZONE, hour_start).agg(F.count("*").alias("trip_count"))
+    return keys.groupBy(pickup_month(), ZONE, hour_start).agg(F.count("*").alias("trip_count"))
 
 
 def count_hourly_activity(warehouse: Warehouse, inbox: Inbox, run_id: str) -> StreamingQuery:
     """Count distinct valid trips per zone and pickup hour, straight from the arriving feed.
 
     A watermark would lose late trips, and pickups dated far ahead would push it past every real hour.
-    The keys seen so far are kept in a table instead of in executor memory. A batch appends the keys
-    that are new and recounts the pickup months that it touches; both steps can be repeated.
+    The keys seen so far are kept in a table by pickup day instead of in executor memory. A batch looks
+    up the days that it names, and appends its new keys and their counts; :func:`hourly_activity` adds those up.
     """
-    layout = Layout(partition_by=(PICKUP_MONTH,))
-    seen, hours = warehouse.table(SEEN_TRIPS_TABLE, layout), warehouse.table(HOURLY_TABLE, layout)
-    trips = valid_trips(under_bronze_names(inbox.stream(warehouse.spark))).select(*TRIP_KEY, pickup_month())
+    seen = warehouse.folder_table(SEEN_TRIPS_TABLE, Layout(partition_by=(PICKUP_DAY,)))
+    hours = warehouse.folder_table(HOURLY_TABLE, Layout(partition_by=(PICKUP_MONTH,)))
+    trips = valid_trips(under_bronze_names(inbox.stream(warehouse.spark))).select(*TRIP_KEY, pickup_day())
 
     def publish(batch: Batch) -> None:
-        run = Run(run_id).noting(batch=batch.name)
-        months = rows_per_label(batch.rows, PICKUP_MONTH)
-        for group in merge_groups(months):
-            keys = batch.rows.where(F.col(PICKUP_MONTH).isin(list(group)))
-            known = split_by_keys(seen.read(group), keys, TRIP_KEY, group.total()).touched
-            seen.append(join_null_safe(keys.distinct(), known, TRIP_KEY, "left_anti"), run, rebalance=True)
-        hours.replace(_trips_per_hour(seen.read(months)), months, run, rebalance=True)
+        keys = materialize(batch.rows.distinct())
+        days = rows_per_label(keys, PICKUP_DAY)
+        known = split_by_keys(seen.read(days), keys, TRIP_KEY, days.total()).touched
+        new_keys = materialize(join_null_safe(keys, known, TRIP_KEY, "left_anti"))
+        # Counts come first: once some of its keys are stored, a repeated batch no longer finds them new.
+        hours.append_once(_trips_per_hour(new_keys), batch.name, Run(run_id), rebalance=True)
+        seen.append_once(new_keys, batch.name, Run(run_id), rebalance=True)
 
     seen.create_if_absent(trips.schema, Run(run_id))
     hours.create_if_absent(_trips_per_hour(trips).schema, Run(run_id))
     return inbox.start(trips, publish)
+
+
+def hourly_activity(warehouse: Warehouse) -> DataFrame:
+    """The trips per zone and pickup hour that :func:`count_hourly_activity` has counted so far, late ones included."""
+    return warehouse.table(HOURLY_TABLE).read().groupBy(ZONE, "hour_start").agg(F.sum("trip_count").alias("trip_count"))

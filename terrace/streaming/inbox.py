@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from terrace.sources.storage import Folder
+
 DEFAULT_FILES_PER_BATCH = 1000
 
 # By default Spark skips a file that is a week older than the newest, as one that is moved in late can be.
@@ -21,13 +23,11 @@ class Batch:
     """One micro-batch.
 
     After a failure Spark hands the last batch over again, under the same ``name``. Publishing a batch
-    must therefore be repeatable. ``may_repeat`` marks the only one for which that can happen: the
-    first after a start.
+    must therefore be repeatable. No other batch, of this stream or another, ever has that name.
     """
 
     rows: DataFrame
     name: str
-    may_repeat: bool
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,10 @@ class Inbox:
 
     def start(self, rows: DataFrame, publish: Callable[[Batch], object], mode: str = "append") -> StreamingQuery:
         """Start handing the batches of ``rows``, which derive from :meth:`stream`, to ``publish``."""
-        since_start = count()
 
         def hand_over(batch: DataFrame, number: int) -> None:
-            publish(Batch(batch, f"{self.checkpoint}#{number}", may_repeat=next(since_start) == 0))
+            stream_id = json.loads(Folder(rows.sparkSession, self.checkpoint).read_text("metadata"))["id"]
+            publish(Batch(batch, f"{stream_id}#{number}"))
 
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)

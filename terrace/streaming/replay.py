@@ -23,7 +23,7 @@ def replay(rows: DataFrame, start_job: Callable[[Inbox], StreamingQuery], delive
     delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.location}/pending")
 
-    files_per_delivery = max(1, *(folder.count(f"pending/delivery={number}/*.parquet") for number in range(deliveries)))
+    files_per_delivery = max(1, *(len(folder.matches(f"pending/delivery={n}/*.parquet")) for n in range(deliveries)))
     inbox = Inbox(f"{folder.location}/inbox", rows.schema, f"{folder.location}/checkpoint", files_per_delivery)
     Folder(rows.sparkSession, inbox.folder).create()
     for arrivals in (range(deliveries // 2), range(deliveries // 2, deliveries)):

@@ -2,66 +2,49 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrace.functions.months import well_formed
-from terrace.operators.bounded import collect_small, distinct_labels
 from terrace.operators.dedup import keep_best
-from terrace.operators.joins import merge_groups, split_by_keys
+from terrace.operators.joins import join_null_safe, split_by_keys
 from terrace.operators.placement import gathered_by
 from terrace.operators.rules import is_valid
 from terrace.plans.bronze import to_bronze
 from terrace.plans.corrections import merge_corrections
-from terrace.plans.silver import with_silver_lineage
+from terrace.plans.partitions import partitions_of, with_partition_columns
+from terrace.plans.silver import to_silver
 from terrace.run import Run, side_by_side
+from terrace.sources.commit_log import MERGE
+from terrace.sources.scratch import materialize
 from terrace.sources.table import Table
-from terrace.sources.warehouse import UNPARTITIONED, Warehouse
+from terrace.sources.warehouse import BY_MONTH_AND_DAY, UNPARTITIONED, Warehouse
 from terrace.streaming.inbox import Batch, Inbox
-from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SOURCE_MONTH, SURVIVOR_ORDER, in_months, trip_rules, valid_trips
+from terrace.trips import MONTH, MONTHLY_TRIP_KEY, SOURCE_MONTH, SURVIVOR_ORDER, trip_rules
 
 MALFORMED_TABLE, LIVE_SILVER_TABLE = "trips_malformed_month", "trips_silver_live"
 
 
-def _take_back(rows: DataFrame, bronze: Table, quarantine: Table, run: Run) -> None:
-    """Remove whatever an interrupted attempt has appended of the files that ``rows`` come from."""
-    month = F.when(well_formed(F.col(MONTH)), F.col(MONTH))
-    deliveries = rows.select("_source_uri", MONTH).distinct()
-    # A batch has a bounded number of files, and there are only so many well-formed months.
-    files, months = deliveries.agg(F.collect_set("_source_uri"), F.collect_set(month)).first()
-    repeated = F.col("_source_uri").isin(files)
-
-    # The attempt may have ended after writing a new month's files and before registering the month.
-    bronze.entry.recover_partitions()
-    if stored_in := distinct_labels(bronze.read(months).where(repeated), MONTH):
-        bronze.replace(bronze.read(stored_in).where(~repeated), stored_in, run)
-    if not quarantine.read().where(repeated).isEmpty():
-        quarantine.rebuild(quarantine.read().where(~repeated), run)
-
-
 def ingest_to_bronze(warehouse: Warehouse, inbox: Inbox, run_id: str) -> StreamingQuery:
     """Append arriving feed files to bronze. Rows whose ``source_month`` is malformed are quarantined.
 
-    Every row names the file that it came from, which is how a repeated batch avoids doubling it.
+    A batch is written once and reads no stored row, not even when it is repeated after a crash.
     """
-    bronze, quarantine = warehouse.bronze, warehouse.table(MALFORMED_TABLE, UNPARTITIONED)
+    bronze = warehouse.folder_table(warehouse.names.bronze)
+    quarantine = warehouse.folder_table(MALFORMED_TABLE, UNPARTITIONED)
     arriving = inbox.stream(warehouse.spark).withColumn("_file_read", F.col("_metadata.file_path"))
 
     def loaded(rows: DataFrame, run: Run) -> DataFrame:
         return to_bronze(rows, F.col("_file_read"), F.col(SOURCE_MONTH), run).drop("_file_read", SOURCE_MONTH)
 
     def publish(batch: Batch) -> None:
-        run = Run(run_id).noting(batch=batch.name)
+        run = Run(run_id).noting_lineage()
         rows, accepted = loaded(batch.rows, run), well_formed(F.col(MONTH))
-        if batch.may_repeat:
-            _take_back(rows, bronze, quarantine, run)
         side_by_side(
             warehouse.spark,
-            lambda: bronze.append(rows.where(accepted), run),
-            lambda: quarantine.append(rows.where(~accepted), run),
+            lambda: bronze.append_once(rows.where(accepted), batch.name, run),
+            lambda: quarantine.append_once(rows.where(~accepted), batch.name, run),
         )
 
     for table in (bronze, quarantine):
@@ -69,32 +52,41 @@ def ingest_to_bronze(warehouse: Warehouse, inbox: Inbox, run_id: str) -> Streami
     return inbox.start(arriving, publish)
 
 
+def _upsert(live: Table, incoming: DataFrame, run: Run) -> None:
+    """Append the trips that are new, and rewrite only the partitions in which a better copy displaces one."""
+    layout, key = live.layout(), MONTHLY_TRIP_KEY
+    delivered = [name for name in incoming.columns if name not in key and not name.startswith("_silver")]
+    merit = F.struct(*dict.fromkeys([*SURVIVOR_ORDER, *delivered]))
+    rivals = split_by_keys(live.read(partitions_of(incoming, layout)), incoming, key, incoming.count()).touched
+    judged = join_null_safe(incoming, rivals.select(*key, merit.alias("_rival")), key, "left")
+    winners = materialize(judged.where(F.isnull("_rival") | (merit > F.col("_rival"))))
+
+    better = winners.where(F.isnotnull("_rival"))
+    changed, winners = partitions_of(better, layout), winners.drop("_rival")
+    if changed:
+        staying = split_by_keys(live.read(changed), better, key, better.count()).untouched
+        entering = gathered_by(winners.where(layout.within(changed)), layout.partition_by)
+        live.replace(staying.unionByName(entering), changed, run, kind=MERGE)
+    live.append(winners.where(~layout.within(changed)), run, rebalance=True)
+
+
 def promote_to_live_silver(warehouse: Warehouse, inbox: Inbox, run_id: str) -> StreamingQuery:
     """Upsert arriving bronze rows into a typed, valid and deduplicated table that has no monthly gate.
 
     A better copy may come at any time, so no watermark could ever close a trip. The stored table is
-    therefore the only state. A batch rewrites the months in which it has a valid row, and shuffles
-    just the stored trips that it has a copy of. Upserting a batch twice changes no trip.
+    therefore the only state. It is partitioned by month and pickup day, and a batch looks only at the
+    days that it names. Upserting a batch twice changes no trip.
     """
-    live = warehouse.table(LIVE_SILVER_TABLE)
+    live = warehouse.table(LIVE_SILVER_TABLE, BY_MONTH_AND_DAY)
     arriving = inbox.stream(warehouse.spark)
 
     def cleaned(rows: DataFrame, run: Run) -> DataFrame:
-        return with_silver_lineage(valid_trips(rows), run)
-
-    def upsert(incoming: DataFrame, months: list[str], incoming_rows: int, run: Run) -> None:
-        base = live.log.count()
-        stored = split_by_keys(live.read(months), incoming, MONTHLY_TRIP_KEY, incoming_rows)
-        best = keep_best(stored.touched.unionByName(incoming), MONTHLY_TRIP_KEY, SURVIVOR_ORDER)
-        if len(months) > 1:
-            best = gathered_by(best, [MONTH])
-        live.replace(stored.untouched.unionByName(best), months, run, based_on=base)
+        return with_partition_columns(to_silver(rows, run), live.layout())
 
     def publish(batch: Batch) -> None:
-        tally = collect_small(batch.rows.groupBy(MONTH, is_valid(trip_rules(batch.rows))).count())
-        run = Run(run_id).noting(batch=batch.name, invalid_rows=sum(rows for _, valid, rows in tally if not valid))
-        for group in merge_groups(Counter({month: rows for month, valid, rows in tally if valid})):
-            upsert(cleaned(in_months(batch.rows, group), run), list(group), group.total(), run)
+        invalid_rows = batch.rows.where(~is_valid(trip_rules(batch.rows))).count()
+        run = Run(run_id).noting(batch=batch.name, invalid_rows=invalid_rows)
+        _upsert(live, materialize(cleaned(batch.rows, run)), run)
 
     live.create_if_absent(cleaned(arriving, Run(run_id)).schema, Run(run_id))
     return inbox.start(arriving, publish)

@@ -18,7 +18,7 @@ from terrace.operators.rules import Rules, valid_rows
 # A row's month is that of the file it came in, which need not be the month of its pickup.
 MONTH = "_partition_month"
 SOURCE_MONTH = "source_month"
-PICKUP_MONTH = "pickup_month"
+PICKUP_MONTH, PICKUP_DAY = "pickup_month", "pickup_day"
 ZONE = "pickup_location_id"
 ROUTE = (ZONE, "dropoff_location_id")
 
@@ -101,16 +101,13 @@ def valid_trips(trips: DataFrame) -> DataFrame:
 
 def silver_checks(as_of: datetime) -> list[gate.Check]:
     """The gate that a month's cleaned trips must pass before they are published."""
-    max_null_rates = {"vendor_id": MAX_NULL_VENDOR_RATE, "pickup_ts": 0.0}
-    ranges = {
-        "total_amount": (SMALLEST_AMOUNT, None),
-        "passenger_count": (MIN_PASSENGERS, MAX_PASSENGERS),
-        "trip_distance": (SMALLEST_AMOUNT, None),
-    }
     return [
         gate.not_empty(),
-        *(gate.null_rate(column, rate) for column, rate in max_null_rates.items()),
-        *(gate.value_range(column, *bounds) for column, bounds in ranges.items()),
+        gate.null_rate("vendor_id", MAX_NULL_VENDOR_RATE),
+        gate.null_rate("pickup_ts"),
+        gate.value_range("total_amount", SMALLEST_AMOUNT),
+        gate.value_range("passenger_count", MIN_PASSENGERS, MAX_PASSENGERS),
+        gate.value_range("trip_distance", SMALLEST_AMOUNT),
         gate.no_future_timestamps("pickup_ts", as_of),
     ]
 
@@ -128,3 +125,9 @@ def duration_minutes() -> Column:
 def pickup_month() -> Column:
     """The month in which a trip began, whichever file delivered it."""
     return month_label(month_number_of(F.col("pickup_ts"))).alias(PICKUP_MONTH)
+
+
+def pickup_day() -> Column:
+    """The day on which a trip began, as text that can name a folder; null outside the years 1 to 9999."""
+    day = F.col("pickup_ts").cast("date")
+    return F.when(F.year(day).between(1, 9999), day.cast("string")).alias(PICKUP_DAY)

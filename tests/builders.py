@@ -95,7 +95,7 @@ def new_warehouse(spark: SparkSession, folder: Path) -> Warehouse:
 def restarted(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new process without a metastore would find it: only its files are left."""
     for name in warehouse.table_names():
-        warehouse.spark.sql(f"DROP TABLE {warehouse.namespace}.{name}")
+        warehouse.spark.sql(f"DROP VIEW IF EXISTS {warehouse.namespace}.{name}")
     return Warehouse(warehouse.spark, warehouse.location, warehouse.namespace)
 
 

@@ -46,9 +46,11 @@ def test_tier_by_tier(spark, warehouse, terrace, template, tmp_path):
     terrace("report", "tier-agreement", "--month", "2024-01", "--output", tmp_path / "report")
     assert column_of(spark.read.parquet(str(tmp_path / "report")), "matching") == [2]
 
+    assert json.loads(terrace("partition-by-day")) == 2
+    assert json.loads(terrace("promote", "--run-id", "nightly"))[0]["kept_rows"] == 2
     write_file(tmp_path / "changes.parquet", [change(1, "delete", 2)], schemas.CORRECTIONS)
     assert json.loads(terrace("correct", "--changes", tmp_path / "changes.parquet"))["deleted"] == 1
-    assert column_of(spark.table(f"{warehouse.namespace}.zone_revenue"), "trip_count") == [1]
+    assert column_of(spark.read.parquet(warehouse.revenue.folder.location), "trip_count") == [1]
     assert "percentile_order" in terrace("test-marts")
     assert json.loads(terrace("rollback", "--to", "2024-06-30")) == ["2024-01"]
     assert "trips_bronze" in terrace("unused-files", "trips_bronze")

@@ -6,11 +6,14 @@ from datetime import datetime
 
 import pytest
 
+from terrace.operators.gate import GateError
 from terrace.plans import corrections, gold
 from terrace.plans.corrections import Merge, merge_corrections
 from terrace.plans.refresh import refresh_stale_months
 from terrace.plans.restatement import restate_revenue
+from terrace.plans.silver import promote_month
 from terrace.reports.marts import zone_revenue
+from terrace.reports.previews import correction_outcomes
 from terrace.run import Run
 from terrace.sources import schemas
 from terrace.trips import MONTH
@@ -67,7 +70,7 @@ def test_corrections_hide_no_stale_month_and_outlast_its_promotion(spark, wareho
         (None, trip(5)["pickup_ts"]),
         (1, trip(9)["pickup_ts"]),
     ]
-    assert corrections.apply_ledger(warehouse, ["2024-01"]) == Merge()
+    assert merge_corrections(warehouse, changes(change(1, "upsert", 9), change(2, "delete", 1))) == Merge()
 
 
 def test_restated_mart_equals_a_full_rebuild(warehouse, changes):
@@ -85,3 +88,48 @@ def test_restated_mart_equals_a_full_rebuild(warehouse, changes):
     assert restate_revenue(warehouse, changes(change(0, "delete", 1))).isEmpty()
     assert rows_of(warehouse.revenue.read()) == rows_of(zone_revenue(warehouse.silver.read()))
     assert column_of(warehouse.revenue.read(), MONTH) == ["2024-01", "2024-02", "2024-03"]
+
+
+@pytest.mark.usefixtures("delivery_size")
+def test_a_delivery_of_any_size_changes_only_the_trips_that_it_names(spark, warehouse, changes):
+    merge_corrections(warehouse, changes(change(1, "delete", 1)))
+    warehouse.silver.replace(frame(spark, [trip(1), trip(2)], schemas.SILVER), ["2024-01"], RUN, widen=True)
+    merge = merge_corrections(warehouse, changes(change(2, "upsert", 2, total_amount=20.0)))
+    assert merge == Merge(updated=1, months=["2024-01"])
+    assert column_of(warehouse.silver.read(["2024-01"]), "total_amount") == [12.0, 20.0]
+
+
+@pytest.mark.usefixtures("delivery_size")
+def test_promotion_alone_keeps_corrections_in_one_commit(spark, warehouse, changes):
+    merge_corrections(warehouse, changes(change(1, "delete", 1), change(2, "upsert", 9, total_amount=30.0)))
+    commits = warehouse.silver.log.count()
+    promote_month(warehouse, "2024-01", RUN, bronze=frame(spark, [trip(1), trip(3)], schemas.BRONZE))
+    assert warehouse.silver.log.count() == commits + 1
+    assert column_of(warehouse.silver.read(["2024-01"]), "pickup_ts") == [trip(3)["pickup_ts"], trip(9)["pickup_ts"]]
+    with pytest.raises(GateError, match="not_empty"):
+        promote_month(warehouse, "2024-01", RUN, bronze=frame(spark, [], schemas.BRONZE))
+
+
+def test_a_second_restatement_builds_on_the_first(warehouse, changes):
+    gold.rebuild_marts(warehouse)
+    assert rows_of(restate_revenue(warehouse, changes(change(1, "delete", 1)))) == [(7, "2024-01", 2, 1, 24.0, 12.0)]
+    second = restate_revenue(warehouse, changes(change(2, "upsert", 3, total_amount=20.0)))
+    assert rows_of(second) == [(7, "2024-01", 1, 1, 12.0, 20.0)]
+
+
+def test_preview_agrees_with_the_merge_that_follows(warehouse, changes):
+    merged_before = change(1, "delete", 1, day=9)
+    merge_corrections(warehouse, changes(merged_before))
+    delivery = changes(
+        merged_before,
+        change(2, "upsert", 1),
+        *[change(3, "upsert", 3)] * 2,
+        change(4, "upsert", 9),
+        change(5, "delete", 2, pickup_location_id=None),
+        change(6, "void"),
+    )
+    ledger = warehouse.table(corrections.LEDGER_TABLE).read()
+    [preview] = correction_outcomes(warehouse.silver.read(), delivery, ledger).collect()
+    assert (preview.delivered, preview.redelivered, preview.superseded, preview.without_effect) == (7, 1, 1, 1)
+    expected = Merge(preview.inserted, preview.updated, preview.deleted, ["2024-01"], preview.set_aside)
+    assert merge_corrections(warehouse, delivery) == expected == Merge(1, 1, 1, ["2024-01"], 1)

@@ -83,7 +83,11 @@ def test_hours_and_microseconds_ignore_the_session_zone(spark):
 
 
 AMOUNTS = st.one_of(
-    st.decimals(-1000, 1000, places=2), st.decimals(-1, 1, places=7), st.decimals(-(10**11), 10**11, places=3)
+    st.decimals(-1000, 1000, places=2),
+    st.decimals(-1, 1, places=7),
+    st.decimals(-1, 1, places=14),
+    st.decimals(-(10**11), 10**11, places=3),
+    st.decimals(-(10**14), 10**14, places=0),
 )
 
 
@@ -91,7 +95,7 @@ AMOUNTS = st.one_of(
 @given(st.lists(st.lists(AMOUNTS, min_size=1, max_size=6), min_size=20, max_size=40))
 def test_sums_and_means_equal_decimal_arithmetic(spark, groups):
     rows = frame(spark, [(n, float(amount)) for n, group in enumerate(groups) for amount in group], "n int, x double")
-    total = money.exact_total(F.col("x"))
+    total = money.exact_total("x")
     result = rows.groupBy("n").agg(money.rounded(total), money.rounded_mean(total, F.count("*")))
     for n, *figures in result.collect():
         exact = (sum(groups[n]), sum(groups[n]) / len(groups[n]))
@@ -104,6 +108,11 @@ def test_sums_and_means_equal_decimal_arithmetic(spark, groups):
         ([1.005], 1.01),
         ([-1.005], -1.01),
         ([0.004, 0.001, None], 0.01),
+        ([1e13, -9999999999999.99], 0.01),
+        ([1.0049999999999], 1.0),
+        ([-0.005, 1e-18], 0.0),
+        ([9.9e12] * 10_000, 9.9e16),
+        ([9e19, 0.015, 9e19, -9e19, -9e19], 0.02),
         ([None], None),
         ([1.0, math.nan], math.nan),
         ([1.0, math.inf], math.inf),
@@ -112,12 +121,12 @@ def test_sums_and_means_equal_decimal_arithmetic(spark, groups):
     ],
 )
 def test_money_sum_of_odd_amounts(spark, amounts, expected):
-    assert repr(evaluated(spark, amounts, "double", money.money_sum)) == repr([expected])
+    assert repr(evaluated(spark, amounts, "double", lambda _: money.money_sum("x"))) == repr([expected])
 
 
 def test_totals_are_rounded_only_after_merging(spark):
     shares = frame(spark, [(n, 0.004) for n in range(4)], "n int, x double").groupBy("n")
-    totals = shares.agg(money.exact_total(F.col("x")).alias("total"))
+    totals = shares.agg(money.exact_total("x").alias("total"))
     assert totals.agg(money.rounded(money.merge_totals(F.col("total")))).first()[0] == 0.02
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import pickle
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from terrace.operators import gate
+from terrace.operators.declared_checks import run_declared_checks
 from terrace.operators.gate import GateError, Violation
 from terrace.sources.exports import Exports
 from terrace.trips import MONTH, silver_checks
@@ -61,6 +62,23 @@ def test_future_is_judged_by_the_given_clock_or_else_by_now(spark):
     ]
 
 
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York", "UTC"])
+@pytest.mark.parametrize("data_type", ["timestamp", "timestamp_ntz"])
+def test_future_does_not_depend_on_the_session_zone(spark, zone, data_type):
+    session, now = spark.newSession(), datetime.now(UTC).replace(tzinfo=None)
+    session.conf.set("spark.sql.session.timeZone", zone)
+    times = [now + timedelta(hours=hours) for hours in (-2, 2)]
+    checks = (gate.no_future_timestamps("x", now), gate.no_future_timestamps("x"))
+    found = violations(session, times, *checks, data_type=data_type)
+    assert found == ["no_future_timestamps(x): 1 row(s) in the future"] * 2
+
+
+def test_declared_checks_give_the_same_in_several_passes(spark, awkward_dir):
+    exports = Exports(spark, awkward_dir)
+    arguments = exports.bronze(), exports.declared_checks(), MONTH, CLOCK
+    assert rows_of(run_declared_checks(*arguments, checks_per_pass=4)) == rows_of(run_declared_checks(*arguments))
+
+
 def test_custom_checks_of_every_kind_are_reported_together(spark):
     checks = (
         gate.row_check("whole", F.col("x") % 1 != 0),

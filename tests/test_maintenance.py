@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from terrace.operators.bounded import rows_per_label
 from terrace.plans import maintenance
 from terrace.sources import schemas
-from terrace.sources.catalog import Layout
+from terrace.sources.layout import Layout
 from terrace.sources.listing import live_files
 from terrace.sources.table import Table
 from terrace.sources.warehouse import UNPARTITIONED

@@ -13,7 +13,7 @@ from terrace.operators.dedup import keep_best
 from terrace.operators.gate import evaluate
 from terrace.operators.joins import merge_groups, split_by_keys
 from terrace.plans.silver import to_silver
-from terrace.reports import marts
+from terrace.reports import duplicates, marts, monitors
 from terrace.sources import schemas
 from terrace.sources.exports import Exports
 from terrace.sources.listing import live_files
@@ -58,6 +58,12 @@ def test_all_checks_of_a_gate_share_one_scan_of_their_columns(exports, plan_of):
     assert columns_read(plan) == {MONTH, "vendor_id", "pickup_ts", "passenger_count", "trip_distance", "total_amount"}
 
 
+def test_reports_with_several_distinct_counts_multiply_no_rows(exports, plan_of, monkeypatch):
+    monkeypatch.setattr(duplicates, "materialize", lambda rows: rows)
+    assert steps(plan_of(duplicates.conflicting_copies(exports.bronze())), "Expand") == 0
+    assert steps(plan_of(evaluate(exports.bronze(), monitors.delivery_checks(), by=MONTH)), "Expand") == 0
+
+
 @pytest.mark.parametrize(
     ("mart", "figures"),
     [(marts.zone_revenue, {"total_amount", "trip_distance"}), (marts.zone_durations, {"pickup_ts", "dropoff_ts"})],

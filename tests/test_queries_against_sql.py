@@ -40,6 +40,7 @@ SQL_TWINS = {
     promotion.bronze_month: promotion_sql.BRONZE_MONTH,
     promotion.valid_bronze_rows: promotion_sql.VALID_BRONZE_ROWS,
     promotion.bronze_as_silver: promotion_sql.BRONZE_AS_SILVER,
+    promotion.clean_trips_for_month: promotion_sql.FEED_AS_ONE_SILVER_MONTH,
     promotion.promote_month_to_silver: promotion_sql.SILVER_AFTER_PROMOTION,
     promotion.promote_all_months: promotion_sql.PROMOTION_OUTCOMES,
     promotion.reject_accounting: promotion_sql.ROW_ACCOUNTS,
@@ -51,6 +52,8 @@ SQL_TWINS = {
     backfills.backfill_all_months: backfills_sql.MARTS_OF_ALL_MONTHS,
     backfills.resume_backfill_after_stop: backfills_sql.TIERS_AFTER_RESUME,
     backfills.refresh_stale_months: backfills_sql.REFRESH_OUTCOMES,
+    backfills.promote_legacy_vintage: backfills_sql.SILVER_WITH_LEGACY_VINTAGE,
+    backfills.publish_to_named_catalog: backfills_sql.CATALOG_ROWS_BY_MONTH,
     marts.staging_trips_view: marts_sql.STAGING_TRIPS,
     marts.zone_revenue: marts_sql.ZONE_REVENUE,
     marts.zone_duration_percentiles_exact: marts_sql.ZONE_DURATIONS,
@@ -117,6 +120,9 @@ OPEN_COLUMNS = {
     expectations.trip_duration_model: ["predicted_minutes"],
 }
 
+# Columns that depend on which of two tied copies survives, and may be null.
+TIED_COLUMNS = {backfills.promote_legacy_vintage: ["passenger_count", "fare_amount"]}
+
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir, request):
@@ -136,4 +142,5 @@ def results(spark, data_dir, request):
 def test_query_equals_its_sql_twin(results, duckdb_session, query):
     result, open_columns = results[query].result(), OPEN_COLUMNS.get(query, [])
     assert all(result[name].null_count == 0 for name in open_columns)
-    assert_same_table(result.drop_columns(open_columns), duckdb_session.sql(SQL_TWINS[query]).to_arrow_table())
+    stated = result.drop_columns(open_columns + TIED_COLUMNS.get(query, []))
+    assert_same_table(stated, duckdb_session.sql(SQL_TWINS[query]).to_arrow_table())

@@ -10,8 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from terrace.plans.corrections import LEDGER_TABLE, REJECTS_TABLE
+from terrace.plans.partitions import with_partition_columns
 from terrace.sources import schemas
 from terrace.sources.commit_log import CREATE, CommitLog
+from terrace.sources.listing import unused_files
+from terrace.sources.storage import Folder
+from terrace.sources.warehouse import BY_MONTH_AND_DAY
 from terrace.streaming import counters, tiers
 from terrace.streaming.inbox import Inbox
 from terrace.trips import MONTH
@@ -28,7 +32,7 @@ def run_with_crash(warehouse, tmp_path, monkeypatch):
 
     def run(job, schema, deliveries, crash_after):
         def add_and_crash(log, commit, logged):
-            doomed = commit.kind != CREATE and f"/{crash_after}/" in commit.table.folder
+            doomed = commit.kind != CREATE and log.location.endswith(f"/{crash_after}")
             if logged or not doomed:
                 add(log, commit)
             if doomed:
@@ -53,21 +57,16 @@ def test_ingest(warehouse, run_with_crash):
     assert column_of(warehouse.table(tiers.MALFORMED_TABLE).read(), MONTH) == [None, "2024-1"]
 
 
-def test_ingest_finds_files_whose_new_month_never_reached_the_metastore(spark, warehouse, tmp_path, monkeypatch):
+def test_ingest_finishes_a_batch_of_which_only_some_files_arrived(warehouse, tmp_path, monkeypatch):
     inbox = Inbox(str(tmp_path / "inbox"), schemas.FEED, str(tmp_path / "checkpoint"))
-    write_file(tmp_path / "inbox/a.parquet", [delivered(trip())], schemas.FEED)
-    append = warehouse.bronze.append
-
-    def append_and_crash(rows, run):
-        append(rows, run)
-        spark.sql(f"ALTER TABLE {warehouse.bronze.entry.identifier} DROP PARTITION ({MONTH} = '2024-01')")
-        raise ConnectionError("made-up crash")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(warehouse.bronze, "append", append_and_crash)
+    write_file(tmp_path / "inbox/a.parquet", [delivered(trip()), delivered(trip(month="2024-02"))], schemas.FEED)
+    move = Folder.move
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="could not move"):
+        patch.setattr(Folder, "move", lambda folder, old, new: "=2024-02" not in new and move(folder, old, new))
         tiers.ingest_to_bronze(warehouse, inbox, "stream").awaitTermination()
     tiers.ingest_to_bronze(warehouse, inbox, "stream").awaitTermination()
-    assert warehouse.bronze.read().count() == 1
+    assert column_of(warehouse.bronze.read(), MONTH) == ["2024-01", "2024-02"]
+    assert unused_files(warehouse.bronze).isEmpty() and warehouse.bronze.log.latest().table_rows == 2
 
 
 def test_a_file_that_was_written_long_before_it_arrived_is_taken(warehouse, tmp_path):
@@ -94,7 +93,7 @@ def test_live_silver(warehouse, run_with_crash):
     run_with_crash(tiers.promote_to_live_silver, schemas.BRONZE, files, crash_after=tiers.LIVE_SILVER_TABLE)
     live = warehouse.table(tiers.LIVE_SILVER_TABLE)
     assert column_of(live.read(), "total_amount") == [5.0, 12.0, 12.0]
-    assert live.log.latest().partitions == ["2024-01"]
+    assert column_of(live.log.read().where("kind = 'merge'"), "partitions") == [["2024-01"]]
     assert tiers.invalid_rows_dropped(warehouse) == 2
 
 
@@ -129,5 +128,44 @@ def test_hourly_activity_takes_late_trips_after_one_dated_ahead(warehouse, run_w
     ahead = trip(24 * 365 * 60)
     files = [[trip(), trip(), ahead], [trip(month="2024-02"), trip(vendor_id=None)]]
     run_with_crash(counters.count_hourly_activity, schemas.FEED, [map(delivered, rows) for rows in files], crash_after)
-    hours = rows_of(warehouse.table(counters.HOURLY_TABLE).read(), "hour_start", "trip_count")
+    hours = rows_of(counters.hourly_activity(warehouse), "hour_start", "trip_count")
     assert hours == [(NOON, 2), (ahead["pickup_ts"], 1)]
+
+
+DAYS, TRIPS_PER_DAY = 12, 10
+
+
+def day_of(make, day: int) -> list[dict]:
+    """A row for each trip of one day of January."""
+    return [make(24 * day + hour) for hour in range(TRIPS_PER_DAY)]
+
+
+def upsert(number: int) -> dict:
+    return change(number, "upsert", number)
+
+
+def feed_row(number: int) -> dict:
+    return delivered(trip(number))
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "table", "make", "late"),
+    [
+        (tiers.promote_to_live_silver, schemas.BRONZE, tiers.LIVE_SILVER_TABLE, trip, trip(1, total_amount=99.0)),
+        (tiers.apply_corrections, schemas.CORRECTIONS, "trips_silver", upsert, change(999, "delete")),
+        (counters.count_hourly_activity, schemas.FEED, counters.HOURLY_TABLE, feed_row, feed_row(11)),
+    ],
+    ids=["live silver", "corrections", "hourly activity"],
+)
+def test_batches_in_time_order_write_about_what_they_bring(spark, warehouse, tmp_path, job, schema, table, make, late):
+    silver = frame(spark, [row for day in range(DAYS) for row in day_of(trip, day)], schemas.SILVER)
+    warehouse.table("trips_silver", BY_MONTH_AND_DAY).append(with_partition_columns(silver, BY_MONTH_AND_DAY), RUN)
+    for day in range(DAYS):
+        path = tmp_path / f"inbox/{day:02d}.parquet"
+        write_file(path, day_of(make, day) + [late] * (day in (5, 9)), schema)
+        os.utime(path, (NOON.timestamp() + day,) * 2)
+
+    inbox = Inbox(str(tmp_path / "inbox"), schema, str(tmp_path / "checkpoint"), files_per_batch=1)
+    job(warehouse, inbox, "stream").awaitTermination()
+    written = column_of(warehouse.table(table).log.read().where("run_id = 'stream'"), "added_rows")
+    assert len(written) >= DAYS and DAYS * TRIPS_PER_DAY <= sum(written) <= (DAYS + 1) * TRIPS_PER_DAY

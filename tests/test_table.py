@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -13,10 +15,12 @@ from terrace.operators.bounded import TooManyRowsError, collect_small
 from terrace.operators.schema import SchemaMismatchError
 from terrace.run import Run
 from terrace.sources import scratch
-from terrace.sources.catalog import Layout, NameConflictError
-from terrace.sources.commit_log import ConcurrentWriteError
+from terrace.sources.catalog import NameConflictError
+from terrace.sources.folder_table import InterruptedSwapError
+from terrace.sources.layout import Layout, LayoutError
 from terrace.sources.listing import live_files, unused_files
-from terrace.sources.table import LayoutError, MissingTableError
+from terrace.sources.storage import Folder
+from terrace.sources.table import MissingTableError
 from terrace.sources.warehouse import UNPARTITIONED, Warehouse
 from tests.awkward_exports import MALFORMED_MONTHS
 from tests.builders import RERUN, RUN, column_of, frame, new_warehouse, restarted, rows_of, write_file
@@ -88,7 +92,7 @@ def test_failed_and_unpublished_writes_stay_invisible(spark, table, rows):
 
 
 def test_an_append_does_not_publish_what_the_tasks_of_a_killed_one_left_behind(table, rows):
-    folder = Path(table.definition().folder.removeprefix("file:"))
+    folder = Path(table.folder.location.removeprefix("file:"))
     write_file(folder / "_temporary/0/task_202401010000_0001_m_000000/p=a/part-0.parquet", [{"x": 99}], "x int")
     table.append(rows(("a", 4)), RERUN)
     assert column_of(table.read(), "x") == [1, 2, 3, 4]
@@ -102,12 +106,18 @@ def test_part_of_a_staged_write_can_be_published(table, rows):
 
 
 def test_no_write_changes_or_removes_an_earlier_file(warehouse, table, rows):
-    before, running_query = stored_files(warehouse), table.read().toLocalIterator()
+    before = stored_files(warehouse)
     table.replace(rows(), ["a"], RERUN)
     table.rebuild(rows(("c", 4)), THIRD_RUN)
     table.rebuild(rows(("c", 0.5), schema="p string, y double"), THIRD_RUN)
-    assert before.items() <= stored_files(warehouse).items()
-    assert sorted(row.x for row in running_query) == [1, 2, 3]
+    kept = {(path.name, content) for path, content in stored_files(warehouse).items()}
+    assert {(path.name, content) for path, content in before.items()} <= kept
+
+
+def test_asking_for_a_table_changes_nothing(spark, warehouse, table):
+    before, reopened = stored_files(warehouse), restarted(warehouse)
+    assert reopened.table("things").exists() and not reopened.table("others").exists()
+    assert (stored_files(warehouse), spark.catalog.tableExists(table.identifier)) == (before, False)
 
 
 def test_log_tells_what_each_commit_did(table, rows):
@@ -121,26 +131,41 @@ def test_log_tells_what_each_commit_did(table, rows):
     assert (table.log.count(), rows_of(table.read())) == (3, [("c", 4)])
 
 
-def test_write_based_on_outdated_rows_is_refused(table, rows):
-    base = table.log.latest()
-    outdated = table.stage(table.read(["a"]), ["a"])
-    table.append(rows(("a", 4)), Run("other job"))
-    with pytest.raises(ConcurrentWriteError):
-        table.publish(outdated, RERUN, based_on=base.commit_number)
-    with pytest.raises(ConcurrentWriteError):
-        table.log.add(base)
-    table.replace(table.read(["b"]), ["b"], RERUN, based_on=base.commit_number)
-    assert column_of(table.read(), "x") == [1, 2, 3, 4]
+def test_a_long_history_is_neither_listed_nor_read(warehouse, table, rows, monkeypatch):
+    latest = table.log.latest()
+    for number in range(2, 2001):
+        row = json.dumps({**vars(latest), "commit_number": number}) if number == 2000 else "never read"
+        Path(table.log.location.removeprefix("file:"), f"{number:010d}.json").write_text(row)
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    assert warehouse.table("things").replace(rows(("a", 9)), ["a"], RERUN).commit_number == 2001
+    assert len(probes) < 100
+    with pytest.raises(FileExistsError):
+        table.log.add(latest)
+
+
+@pytest.mark.parametrize(("moves_before_kill", "survivors"), [(0, [1, 2, 3]), (1, [1, 2, 3]), (2, [3, 9])])
+def test_a_writer_that_is_killed_while_swapping_loses_nothing(table, rows, monkeypatch, moves_before_kill, survivors):
+    staged, move, moves = table.stage(rows(("a", 9)), ["a"]), Folder.move, count()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="could not move"):
+        patch.setattr(Folder, "move", lambda *names: next(moves) < moves_before_kill and move(*names))
+        table.publish(staged, RERUN)
+    if moves_before_kill == 1:
+        with pytest.raises(InterruptedSwapError):
+            table.read()
+    table.append(rows(), THIRD_RUN)
+    assert column_of(table.read(), "x") == survivors
 
 
 def test_any_label_survives_as_a_partition(warehouse, rows):
-    labels = [None, "007", "~41", *MALFORMED_MONTHS]
+    labels = [None, "007", "~41", "x" * 5000, "é" * 300, *MALFORMED_MONTHS]
     table = warehouse.table("things", BY_P)
     table.append(rows(*((label, 1) for label in labels)), RUN)
-    table.replace(rows(("", 2)), ["", None], RERUN)
-    expected = {**dict.fromkeys(labels[1:], 1), "": 2}
+    table.replace(rows(("", 2)), ["", "~41"], RERUN)
+    expected = {label: 2 if label == "" else 1 for label in labels if label != "~41"}
     assert dict(table.read().collect()) == expected
-    assert set(column_of(live_files(table), "partition")) == set(expected)
+    assert all(table.read([label]).collect() == [(label, x)] for label, x in expected.items() if label is not None)
+    assert set(column_of(live_files(table), "partition")) == {None, "007", "2023-13"}
     assert dict(restarted(warehouse).table("things").read().collect()) == expected
 
 
@@ -174,6 +199,7 @@ def test_narrower_numbers_fit_and_wider_ones_widen_to_a_number(table, rows):
         table.append(wider, THIRD_RUN)
     table.append(wider, THIRD_RUN, widen=True)
     assert column_of(table.read(), "x") == [1, 2, 3, 4, 2**40]
+    assert unused_files(table).isEmpty()
 
 
 def test_tasks_that_fail_and_run_again_are_stored_and_counted_once(spark, table):
@@ -189,14 +215,16 @@ def test_tasks_that_fail_and_run_again_are_stored_and_counted_once(spark, table)
     assert column_of(table.read(["c"]), "x") == sorted([*range(1000)] * 2)
 
 
-def test_sql_sees_exactly_the_published_rows(spark, warehouse, table, rows):
+def test_sql_and_plain_parquet_readers_see_exactly_the_published_rows(spark, warehouse, table, rows):
     query = f"SELECT p, x FROM {warehouse.namespace}.things"
+    warehouse.register_views()
     table.replace(rows(("a", 8)), ["a"], RERUN)
     table.stage(rows(("a", 9)), ["a"])
     assert rows_of(spark.sql(query)) == [("a", 8), ("b", 3)]
 
     table.replace(rows(("a", 7, 0.5), schema="p string, x int, y double"), ["a"], THIRD_RUN, widen=True)
     assert rows_of(spark.sql(query.replace("p, x", "p, x, y"))) == [("a", 7, 0.5), ("b", 3, None)]
+    assert rows_of(spark.read.parquet(table.folder.location)) == [("a", 7, 0.5), ("b", 3, None)]
 
 
 def test_tables_outlive_a_catalog_without_metastore(spark, tmp_path, rows):
@@ -212,28 +240,20 @@ def test_tables_outlive_a_catalog_without_metastore(spark, tmp_path, rows):
     expected = [("a", 5), ("a", 6), ("b", 2), ("d", 7)]
     assert rows_of(table.read()) == expected
 
-    assert restarted(warehouse).table_names() == ["flat", "things", "vacant"]
+    reopened = restarted(warehouse)
+    reopened.register_views()
+    assert reopened.table_names() == ["flat", "things", "vacant"]
     assert rows_of(spark.table(f"{warehouse.namespace}.things"), "p", "x") == expected
     assert rows_of(spark.table(f"{warehouse.namespace}.flat")) == [("z", 5)]
     assert spark.table(f"{warehouse.namespace}.vacant").isEmpty()
 
 
-def test_a_session_whose_catalog_has_missed_a_write_catches_up_before_its_own(warehouse, table, rows):
-    outdated = table.definition()
-    table.replace(rows(("a", 8)), ["a"], Run("other session"))
-    table.entry.create_or_replace(outdated)
-    table.entry.set_commit_number(1)
-
-    warehouse.table("things").append(rows(("a", 9)), RERUN)
-    assert column_of(restarted(warehouse).table("things").read(), "x") == [3, 8, 9]
-
-
 def test_names_that_belong_to_others_are_left_alone(spark, warehouse, tmp_path, rows):
     with pytest.raises(NameConflictError, match="lies at"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.namespace)
     rows(("a", 1)).write.saveAsTable(f"{warehouse.namespace}.managed")
-    with pytest.raises(NameConflictError, match="external"):
-        warehouse.table("managed").rebuild(rows(), RUN)
+    with pytest.raises(NameConflictError, match="no table of this warehouse"):
+        warehouse.table("managed", BY_P).rebuild(rows(), RUN)
 
 
 def test_replaced_and_abandoned_files_are_listed_as_unused(spark, table, rows):

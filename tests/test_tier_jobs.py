@@ -9,7 +9,7 @@ import pytest
 from terrace.functions.months import MalformedMonthError, month_range
 from terrace.operators.gate import GateError
 from terrace.operators.schema import SchemaMismatchError
-from terrace.plans import data_tests, gold, silver
+from terrace.plans import data_tests, gold, maintenance, silver
 from terrace.plans.backfill import Tier, TierRows, backfill, run_month, tier_status
 from terrace.plans.bronze import ingest_month, ingest_months
 from terrace.plans.duration_summaries import quarterly_durations, store_duration_summaries
@@ -18,6 +18,7 @@ from terrace.sources import schemas
 from terrace.sources.commit_log import CommitLog
 from terrace.sources.landing import MonthlyFiles
 from terrace.sources.listing import live_files
+from terrace.sources.table import Table
 from terrace.trips import MONTH
 from tests.awkward_exports import LEGACY_SCHEMA
 from tests.builders import (
@@ -253,6 +254,23 @@ def test_refresh_redoes_only_months_with_a_newer_load(warehouse, source, tmp_pat
     assert column_of(warehouse.revenue.read([MARCH]), "trip_count") == [2]
 
 
+def test_refresh_with_nothing_stale_reads_no_trip_even_after_compaction(spark, warehouse, source, monkeypatch):
+    monkeypatch.setattr(silver, "to_silver", lambda *given, clean=silver.to_silver: clean(*given).repartition(2))
+    backfill(warehouse, source, [JANUARY], RUN)
+    assert maintenance.compact(warehouse.silver) == [JANUARY]
+    monkeypatch.setattr(Table, "read", lambda *_: pytest.fail("a table was read"))
+    assert refresh_stale_months(warehouse, RERUN) == {JANUARY: "current"}
+    assert warehouse.revenue.log.count() == 1
+
+
+def test_trips_without_lineage_are_cleaned_into_the_month_named(spark):
+    schema = schemas.BRONZE.partition("_source_uri")[0].replace("_ntz", "") + f"{MONTH} string, remark string"
+    trips = [trip(remark="first"), trip(month=MARCH, total_amount=20.0, remark="dearer"), trip(1, total_amount=0.0)]
+    cleaned = silver.to_silver(frame(spark, trips, schema), RUN, FEBRUARY)
+    assert rows_of(cleaned, MONTH, "remark", "_silver_run_id") == [(FEBRUARY, "dearer", RUN.run_id)]
+    assert rows_of(silver.to_silver(cleaned, RUN, FEBRUARY)) == rows_of(cleaned)
+
+
 def test_one_month_of_duration_summaries_can_be_replaced(spark, warehouse):
     store_duration_summaries(warehouse, silver=frame(spark, [trip(), trip(month=MARCH)], schemas.SILVER))
     slower = [trip(month=MARCH, vendor_id=vendor, dropoff_ts=datetime(2024, 1, 10, 13)) for vendor in (1, 2)]
