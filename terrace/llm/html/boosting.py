@@ -65,7 +65,7 @@ def fit_boosted_trees(
     values: np.ndarray,
     positive: np.ndarray,
     *,
-    trees: int = 60,
+    trees: int = 80,
     depth: int = 6,
     learning_rate: float = 0.3,
     cases_per_tree: int = 8_000,

@@ -19,7 +19,7 @@ from terrace.llm.html.dom import Forest, parse_pages
 from terrace.llm.html.features import node_features
 from terrace.llm.html.layouts import training_pages
 
-TRAINING_PAGES = 2_000
+TRAINING_PAGES = 3_000
 
 # Small batches keep the feature matrix in the processor's cache.
 _BATCH_BYTES = 1 << 19

@@ -55,7 +55,8 @@ def node_features(forest: Forest) -> np.ndarray:
     subtree = [share, link_density, density, runs, controls, headlines]
     features = [is_text, depth, chars, content_tags, *subtree]
     features += [values[ancestor] for ancestor in (parent, parent[parent]) for values in subtree]
-    features += [headlines[root], content_tags[root], total(is_content)[root], headlines_before - headlines_before[root]]
+    features += [headlines[root], content_tags[root], total(is_content)[root]]
+    features += [headlines_before - headlines_before[root]]
 
     # A wrapper may be named after the sidebar that it makes room for. What it holds shows whether the name counts.
     is_surroundings = _has(traits, *_SURROUNDINGS)

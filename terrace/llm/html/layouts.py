@@ -7,6 +7,7 @@ see, so their words are filler. Some use HTML5 elements, some only class names,
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Callable
 
 from terrace.llm.html.dom import ATTRIBUTE_WORDS, LABEL_ATTRIBUTE
@@ -61,7 +62,8 @@ class _Page:
     def _masthead(self) -> str:
         logo = self._random.choice(["<div>{}</div>", "{}", "<p>{}</p>", "<h2>{}</h2>", "<h1>{}</h1>"])
         name = self._link(3) if self._chance(0.5) else self._words(1, 4)
-        return self._box(logo.format(name) + self._any_of(self._menu, lambda: self._blurb(8), each=0.5), "top", "header")
+        rest = self._any_of(self._menu, lambda: self._blurb(8), each=0.5)
+        return self._box(logo.format(name) + rest, "top", "header")
 
     def _advert(self, told: bool = False) -> str:
         element = self._random.choice(["div", "div", "aside"])
@@ -88,11 +90,12 @@ class _Page:
         return self._box(self._caption() + about + widgets, "side", "aside", told=told)
 
     def _comments(self, told: bool = False) -> str:
-        element, signed = self._random.choice(["div", "article", "li"]), self._chance(0.7)
+        element = self._random.choice(["div", "article", "li"])
+        signature = self._random.choice(["<div>{}</div>", "<b>{}</b>", ""])
         purpose = self._random.choice(["comment", "comment", ""])
 
         def comment() -> str:
-            author = f"<div>{self._link() if self._chance(0.5) else self._words(1, 4)}</div>" if signed else ""
+            author = signature.format(self._link() if self._chance(0.3) else self._words(1, 4))
             text = self._some(lambda: self._blurb(60), 1, 2)
             return self._box(author + (self._box(text, "content") if self._chance(0.2) else text), purpose, element)
 
@@ -153,8 +156,17 @@ class _Page:
             return self._box(inner, self._random.choice(["side", "advert", "menu", "comment", "top"]))
         if self._chance(0.25):
             return self._box(inner, "content", self._random.choice(["main", "div"]))
-        shape = self._random.choices(["{}", "<div>{}</div>", "<table><tr><td>{}</table>", "<form>{}</form>"], [30, 9, 2, 1])
-        return shape[0].format(inner)
+        shapes = ["{}", "<div>{}</div>", "<table><tr><td>{}</table>", "<form>{}</form>"]
+        return self._random.choices(shapes, [30, 9, 2, 1])[0].format(inner)
+
+    def _as_table(self, *rows: list[str]) -> str:
+        """Older sites put the parts of a page straight into cells. One without a part holds links."""
+
+        def cell(part: str) -> str:
+            lone_box = re.fullmatch(r"<div([^>]*)>((?:(?!<div).)*)</div>", part)
+            return lone_box.expand(r"<td\1>\2</td>") if lone_box else f"<td>{part or self._links()}</td>"
+
+        return "<table>" + "".join(f"<tr>{''.join(map(cell, row))}</tr>" for row in rows) + "</table>"
 
     def html(self) -> str:
         if self._chance(0.04):
@@ -167,6 +179,8 @@ class _Page:
         self._random.shuffle(columns)
         top = self._any_of(self._masthead, self._menu, each=0.6) + self._any_of(self._notice, self._advert, each=0.3)
         bottom = self._any_of(self._form, self._notice, each=0.15) + self._any_of(self._footer, each=0.9)
+        if self._chance(0.08):
+            return self._as_table([top], columns, [self._blurb(8)])
         page = top + self._wrapped("".join(columns)) + bottom
         return self._wrapped(page) if self._chance(0.3) else page
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.values import named
-from terrace.llm.columns import document_key, let, packed_row, unpacked
+from terrace.llm.columns import document_key, let, packed_row
 from terrace.operators.bounded import broadcast_if_small
 from terrace.sources.scratch import materialize
 

@@ -33,7 +33,8 @@ def _require_plain_byte_bpe(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     unsupported = {
         "a model other than BPE": model.get("type") != "BPE",
-        "a pre-tokenizer other than ByteLevel": splitter.get("type") != "ByteLevel" or splitter.get("use_regex") is False,
+        "a pre-tokenizer other than ByteLevel": splitter.get("type") != "ByteLevel",
+        "no split pattern": splitter.get("use_regex") is False,
         "a normalizer": definition.get("normalizer"),
         "a prefix space": splitter.get("add_prefix_space"),
         "word affixes": model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"),

@@ -122,12 +122,11 @@ class _TrainingSet:
 
     def __init__(self, texts: Sequence[bytes], toxic: Sequence[bool]):
         numbers: dict[bytes, int] = {}
-        entries = [
-            np.array([(document, numbers.setdefault(w, len(numbers)), n) for w, n in Counter(windows).items()], np.int32)
-            for document, windows in enumerate(map(_windows, texts))
-            if windows
-        ]
-        self.document, self.window, self.times = np.vstack([np.empty((0, 3), np.int32), *entries]).T
+        entries = [np.empty((0, 3), np.int32)]
+        for document, counts in enumerate(map(Counter, map(_windows, texts))):
+            rows = [(document, numbers.setdefault(window, len(numbers)), times) for window, times in counts.items()]
+            entries.append(np.array(rows, np.int32).reshape(-1, 3))
+        self.document, self.window, self.times = np.vstack(entries).T
         self.windows, self.toxic = list(numbers), np.array(toxic, bool)
         # Rare forms of one insult count together by their stem. A window that is no longer stands for itself.
         self.stems = []

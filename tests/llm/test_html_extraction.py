@@ -24,12 +24,13 @@ PAGES = {
     "semantic": f"""<!DOCTYPE html><head><title>Tab</title><style>p {{}}</style><script>x = "</p>"</script></head>
         <header><h2>Site</h2><nav><ul>{LINKS}</ul></nav></header><div class="ad">Buy this now.</div>
         <main><article>{BODY}</article></main><aside><p>{OTHER}</p></aside><footer>&copy; Site</footer>""",
-    "named boxes": f"""<div id="cookie-bar">We use cookies. <button>Fine</button></div><div class="topMenu">{LINKS}</div>
+    "named boxes": f"""<div id="cookie-bar">We use cookies. <button>Fine</button></div>
+        <div class="topMenu">{LINKS}</div>
         <div class="wrap has-sidebar"><div class="post">{BODY}</div><div class="sidebar"><p>{OTHER}</div></div>
         <div id="comments"><div class="comment"><p>{OTHER}</p><p>{OTHER}</p></div></div>""",
     "nameless boxes": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{BODY}</div>
         <div class="x3">All rights reserved. <a href="/">Terms</a></div>""",
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td><a href='/'>Home</a> | <a href='/c'>Contact</a></table>",
+    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td><a href='/'>Home</a> | <a href='/c'>Mail</a></table>",
     "clutter inside": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p><div class="advert">{OTHER}</div>
         <p hidden>Unseen</p><p>{SECOND}<span style="display: none">Unseen</span></p>
         <div class="share"><a href="/s">Share</a></div><form><label>Your address</label><input></form>
@@ -81,6 +82,7 @@ def test_odd_rows_and_clashing_columns(spark):
         ((5, "u", f"<article>{BODY}" + f"<p>{SECOND}" * 20_000), ARTICLE + f"\n{SECOND}" * 20_000),
         ((6, "u", f"</div></p><![x <?y ><article>{BODY}</article><script>never closed"), ARTICLE),
     ]
-    pages = with_clashing_columns(literal_frame(spark, [row for row, _ in cases], "page_id long, url string, html string"))
-    found = extract_main_text(pages.withColumnRenamed("key", "text"), general_extractor()).collect()
+    pages = literal_frame(spark, [row for row, _ in cases], "page_id long, url string, html string")
+    pages = with_clashing_columns(pages).withColumnRenamed("key", "text")
+    found = extract_main_text(pages, general_extractor()).collect()
     assert bag(found) == bag((page_id, url, text, len(text)) for (page_id, url, _), text in cases)

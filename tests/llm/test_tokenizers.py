@@ -20,7 +20,7 @@ from terrace.llm.vocabulary import SPLIT_PATTERN, tokenizer_file
 from terrace.sources.literals import literal_frame
 from tests.llm.corpus import bag, documents, odd_rows, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "'", "'s", "ll", "the", "aaa", "7", "²", ".", "。", "夏", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\x1c'7².。夏", "  ", "'s", "ll", "the", "aaa", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs", "Cn"]), max_size=40).map("".join)
 
 UNBROKEN_ROWS = [(1, "ab" * 150_000), (2, " " * 200_000 + "x")]
@@ -78,7 +78,8 @@ def test_odd_rows_survive_the_round_trip(spark, bpe, plain_encoding):
 
 def test_decodes_raw_bytes_and_gives_null_for_unknown_ids(spark, bpe, plain_encoding):
     half_a_character = plain_encoding.encode_single_token(b"\xc3")
-    lists = literal_frame(spark, [([half_a_character],), ([],), (None,), ([None],), ([60_000],), ([-1],)], "ids array<int>")
+    ids = [[half_a_character], [], None, [None], [60_000], [-1]]
+    lists = literal_frame(spark, list(zip(ids)), "ids array<int>")
     decoded, packed = zip(*lists.select(decode_ids(F.col("ids"), bpe), pack_ids(F.col("ids"))).collect())
     assert decoded == (b"\xc3", b"", None, None, None, None)
     assert packed[1:5] == (b"", None, None, struct.pack("<I", 60_000))

@@ -54,8 +54,8 @@ def test_round_trip_over_many_shards_and_files(spark, tmp_path):
     found = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.payload) for r in records]
     assert bag(found) == bag(expected)
 
-    stored = contents(folder)
-    assert {row.file_name: row.sha256 for row in manifest} == {n: hashlib.sha256(c).hexdigest() for n, c in stored.items()}
+    stored = {name: hashlib.sha256(content).hexdigest() for name, content in contents(folder).items()}
+    assert {row.file_name: row.sha256 for row in manifest} == stored
     assert len(stored) > 7 and all(row.file_bytes <= 4000 or row.records == 1 for row in manifest)
     assert len({record.file_name[:10] for record in records if record.refers_to == 100}) >= 3
     keys = [(record.payload_digest, record.page_id) for record in sorted(records, key=lambda record: record.file_name)]
