@@ -111,7 +111,9 @@ def publish_loads(bronze: DataFrame, table: Table) -> int:
     by_load = replace(definition.layout, partition_by=("load", *definition.layout.partition_by))
     loads = tagged.groupBy(*LOAD, "load").agg(F.count("*"), F.min("_ingested_at").alias("arrived"))
     everything, loads = side_by_side(
-        table.spark, lambda: table.stage(tagged, None, layout=by_load), lambda: materialize(loads.sort("arrived", *LOAD))
+        table.spark,
+        lambda: table.stage(tagged, None, layout=by_load),
+        lambda: materialize(loads.sort("arrived", *LOAD)),
     )
     month_rows: Counter[str] = Counter()
     for month, run_id, load, count, _ in loads.toLocalIterator():

@@ -31,7 +31,8 @@ def gate_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     A month without a single valid row is judged too, and fails as empty.
     """
     bronze = Exports(spark, data_dir).bronze().select(*MONTHLY_TRIP_KEY, "_ingested_at", *TRIP_VALUES)
-    return evaluate(to_silver(bronze, FIRST_RUN), silver_checks(AS_OF), by=MONTH, expected=distinct_labels(bronze, MONTH))
+    months = distinct_labels(bronze, MONTH)
+    return evaluate(to_silver(bronze, FIRST_RUN), silver_checks(AS_OF), by=MONTH, expected=months)
 
 
 def gate_violation_report(

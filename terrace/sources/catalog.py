@@ -123,4 +123,5 @@ class CatalogTable(Table):
             fixed = [f"{quoted(name)} = :{value}" for name, value in zip(layout.partition_by, values)]
             spec = ", ".join([*fixed, *map(quoted, layout.partition_by[len(fixed) :])])
             share = rows.where(layout.selecting([partition])).drop(*layout.partition_by[: len(fixed)])
-            self.spark.sql(f"INSERT OVERWRITE {self.identifier} PARTITION ({spec}) TABLE {{share}}", values, share=share)
+            statement = f"INSERT OVERWRITE {self.identifier} PARTITION ({spec}) TABLE {{share}}"
+            self.spark.sql(statement, values, share=share)

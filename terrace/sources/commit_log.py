@@ -71,7 +71,9 @@ class CommitLog:
         number = self.count()
         return Commit(**json.loads(self._folder.read_text(_file_name(number)))) if number else None
 
-    def record(self, kind: str, run: Run, labels: Iterable[str | None] = (), added: int = 0, removed: int = 0) -> Commit:
+    def record(
+        self, kind: str, run: Run, labels: Iterable[str | None] = (), added: int = 0, removed: int = 0
+    ) -> Commit:
         """Add the row of a write that has succeeded."""
         previous = self.latest()
         number, balance = (previous.commit_number, previous.table_rows) if previous else (0, 0)

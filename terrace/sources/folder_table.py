@@ -116,7 +116,8 @@ class FolderTable(Table):
 
     def _widen(self, stored: Definition, schema: StructType, run: Run) -> None:
         """Spark reads old files under added columns and wider numbers. Only a change to text needs a rewrite."""
-        if any(isinstance(schema[name].dataType, StringType) for name in compare_schemas(stored.schema, schema).retyped):
+        retyped = compare_schemas(stored.schema, schema).retyped
+        if any(isinstance(schema[name].dataType, StringType) for name in retyped):
             self.rebuild(fit_schema(self.read(), schema), Run(run.run_id, run.clock))
             return
         draft = self._new_folder()

@@ -75,7 +75,8 @@ class Warehouse:
     def table_names(self) -> list[str]:
         """The tables that have been written."""
         if self.catalog:
-            return sorted(table.name for table in self.spark.catalog.listTables(self.identifier) if not table.isTemporary)
+            tables = self.spark.catalog.listTables(self.identifier)
+            return sorted(table.name for table in tables if not table.isTemporary)
         return [name for name in self._folder.matches("[!_]*") if self.table(name).exists()]
 
     def register_views(self) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrace.functions.months import well_formed
-from terrace.operators.dedup import keep_best
 from terrace.operators.joins import join_null_safe, split_by_keys
 from terrace.operators.placement import gathered_by
 from terrace.operators.rules import is_valid

@@ -55,7 +55,8 @@ def test_bronze_preview_shows_no_refused_month(run):
 
 def test_daily_volume_at_exactly_half_and_twice_the_baseline(run):
     per_day = [4] * 28 + [2, 1, 0, 8, 9]
-    trips = [trip(24 * day + n, f"{NOON + timedelta(day):%Y-%m}") for day, size in enumerate(per_day) for n in range(size)]
+    hours = [24 * day + hour for day, size in enumerate(per_day) for hour in range(size)]
+    trips = [trip(hour, f"{NOON + timedelta(hours=hour):%Y-%m}") for hour in hours]
     days = rows_of(run(quality.gate_daily_volume, trips_silver=[*trips, trip(24 * 30, "2024-03")]))
     assert days[27][1:] == (4, None, "unknown")
     judged = [(2, 4.0, "ok"), (1, 4.0, "low"), (0, 4.0, "low"), (8, 4.0, "ok"), (9, 4.0, "high")]
