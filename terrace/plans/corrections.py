@@ -14,9 +14,8 @@ from terrace.functions.clock import wall_clock
 from terrace.operators.bounded import collect_small, rows_per_label
 from terrace.operators.changes import EFFECT, KEPT, apply_changes, surviving_rows
 from terrace.operators.joins import merge_groups, split_by_keys
-from terrace.operators.placement import gathered_by
 from terrace.operators.rules import rejected_rows
-from terrace.plans.partitions import partitions_of, with_partition_columns
+from terrace.plans.partitions import gathered_for, partitions_of, with_partition_columns
 from terrace.run import Run, side_by_side
 from terrace.sources.commit_log import MERGE
 from terrace.sources.scratch import materialize
@@ -123,7 +122,7 @@ def _merge_group(silver: Table, winners: DataFrame, change_count: int, run: Run)
         return Merge()
     changed = partitions_of(effects, layout)
     untouched = split_by_keys(silver.read(changed), effects, MONTHLY_TRIP_KEY, counts.total()).untouched
-    rows = gathered_by(surviving_rows(effects), layout.partition_by).unionByName(untouched, allowMissingColumns=True)
+    rows = gathered_for(surviving_rows(effects), layout).unionByName(untouched, allowMissingColumns=True)
     return Merge(**counts, months=silver.replace(rows, changed, run, widen=True, kind=MERGE).partitions)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from terrace.operators.bounded import collect_small, distinct_labels
+from terrace.operators.placement import gathered_by
 from terrace.sources.layout import Layout, Partition
 from terrace.trips import MONTH, PICKUP_DAY, pickup_day
 
@@ -14,6 +15,12 @@ def with_partition_columns(trips: DataFrame, layout: Layout) -> DataFrame:
     return trips.withColumn(PICKUP_DAY, pickup_day()) if PICKUP_DAY in layout.partition_by else trips
 
 
+def gathered_for(trips: DataFrame, layout: Layout) -> DataFrame:
+    """Shuffle trips by partition. Days are many and need no salt; Spark splits one that is too large."""
+    by_day = PICKUP_DAY in layout.partition_by
+    return gathered_by(trips, layout.partition_by, salts=1) if by_day else gathered_by(trips, layout.partition_by)
+
+
 def partitions_of(trips: DataFrame, layout: Layout) -> list[Partition]:
     """The smallest partitions of ``layout`` that can hold these trips."""
     if layout.partition_by[:2] == (MONTH, PICKUP_DAY):

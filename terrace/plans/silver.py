@@ -17,11 +17,10 @@ from terrace.operators.bounded import collect_small, rows_per_label
 from terrace.operators.conform import cast_columns
 from terrace.operators.dedup import keep_best
 from terrace.operators.gate import Check, GateError, errors_by_group, evaluate
-from terrace.operators.placement import gathered_by
 from terrace.operators.rules import rejected_rows, valid_rows
 from terrace.operators.schema import compare_schemas
 from terrace.plans.corrections import is_delivered, with_ledger_applied
-from terrace.plans.partitions import with_partition_columns
+from terrace.plans.partitions import gathered_for, with_partition_columns
 from terrace.run import MONTHS_PER_WAVE, Run, side_by_side
 from terrace.sources.literals import literal_frame
 from terrace.sources.table import Table
@@ -90,7 +89,7 @@ def _silver_rows(warehouse: Warehouse, bronze: DataFrame, month_rows: Mapping[st
     def rows_of(months: list[str]) -> DataFrame:
         rows = with_ledger_applied(warehouse, to_silver(in_months(bronze, months), run), months, run)
         rows = with_partition_columns(rows, layout)
-        return gathered_by(rows, layout.partition_by) if len(months) * len(layout.partition_by) > 1 else rows
+        return gathered_for(rows, layout) if len(months) * len(layout.partition_by) > 1 else rows
 
     large = [[month] for month, rows in month_rows.items() if rows >= LARGE_MONTH_ROWS]
     small = [month for month, rows in month_rows.items() if rows < LARGE_MONTH_ROWS]

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.plans.corrections import corrected_trips
-from terrace.plans.partitions import with_partition_columns
+from terrace.plans.partitions import gathered_for, with_partition_columns
 from terrace.queries.sandbox import AS_OF, FIRST_RUN, sandbox
 from terrace.run import Run
 from terrace.sources.exports import Exports
@@ -35,8 +35,8 @@ def stream_promote_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream out-of-order corrections into a copy of silver that is partitioned by day, and return its trips."""
     exports, warehouse = Exports(spark, data_dir), sandbox(spark)
-    silver = with_partition_columns(exports.silver(), BY_MONTH_AND_DAY)
-    warehouse.table(warehouse.names.silver, BY_MONTH_AND_DAY).append(silver, Run("copy"), rebalance=True)
+    silver = gathered_for(with_partition_columns(exports.silver(), BY_MONTH_AND_DAY), BY_MONTH_AND_DAY)
+    warehouse.table(warehouse.names.silver, BY_MONTH_AND_DAY).append(silver, Run("copy"))
     replay(exports.corrections(), partial(tiers.apply_corrections, warehouse, run_id=FIRST_RUN.run_id))
     return corrected_trips(warehouse)
 

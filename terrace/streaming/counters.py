@@ -13,6 +13,7 @@ from terrace.operators.bounded import rows_per_label
 from terrace.operators.gate import no_future_timestamps
 from terrace.operators.joins import join_null_safe, split_by_keys
 from terrace.operators.rules import is_valid
+from terrace.plans.partitions import gathered_for
 from terrace.reports.marts import zone_revenue
 from terrace.run import Run
 from terrace.sources.layout import Layout
@@ -141,7 +142,7 @@ def count_hourly_activity(warehouse: Warehouse, inbox: Inbox, run_id: str) -> St
         new_keys = materialize(join_null_safe(keys, known, TRIP_KEY, "left_anti"))
         # Counts come first: once some of its keys are stored, a repeated batch no longer finds them new.
         hours.append_once(_trips_per_hour(new_keys), batch.name, Run(run_id), rebalance=True)
-        seen.append_once(new_keys, batch.name, Run(run_id), rebalance=True)
+        seen.append_once(gathered_for(new_keys, seen.layout()), batch.name, Run(run_id))
 
     seen.create_if_absent(trips.schema, Run(run_id))
     hours.create_if_absent(_trips_per_hour(trips).schema, Run(run_id))

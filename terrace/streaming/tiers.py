@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from terrace.functions.months import well_formed
 from terrace.operators.joins import join_null_safe, split_by_keys
-from terrace.operators.placement import gathered_by
 from terrace.operators.rules import is_valid
 from terrace.plans.bronze import to_bronze
 from terrace.plans.corrections import merge_corrections
-from terrace.plans.partitions import partitions_of, with_partition_columns
+from terrace.plans.partitions import gathered_for, partitions_of, with_partition_columns
 from terrace.plans.silver import to_silver
 from terrace.run import Run, side_by_side
 from terrace.sources.commit_log import MERGE
@@ -64,9 +63,9 @@ def _upsert(live: Table, incoming: DataFrame, run: Run) -> None:
     changed, winners = partitions_of(better, layout), winners.drop("_rival")
     if changed:
         staying = split_by_keys(live.read(changed), better, key, better.count()).untouched
-        entering = gathered_by(winners.where(layout.within(changed)), layout.partition_by)
+        entering = gathered_for(winners.where(layout.within(changed)), layout)
         live.replace(staying.unionByName(entering), changed, run, kind=MERGE)
-    live.append(winners.where(~layout.within(changed)), run, rebalance=True)
+    live.append(gathered_for(winners.where(~layout.within(changed)), layout), run)
 
 
 def promote_to_live_silver(warehouse: Warehouse, inbox: Inbox, run_id: str) -> StreamingQuery:
