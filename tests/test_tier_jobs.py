@@ -157,6 +157,14 @@ def test_rebuild_drops_groups_that_left_silver_and_replaces_the_view(spark, ware
     assert column_of(spark.table(gold.STAGING_VIEW), "duration_minutes") == [15.0, 21.0]
 
 
+def test_a_rebuild_keeps_to_its_own_silver_when_another_takes_the_view(spark, warehouse, monkeypatch):
+    own, other = (frame(spark, [trip(month=month)], schemas.SILVER) for month in (JANUARY, MARCH))
+    publish = type(own).createOrReplaceTempView
+    monkeypatch.setattr(type(own), "createOrReplaceTempView", lambda _, name: publish(other, name))
+    gold.rebuild_marts(warehouse, silver=own)
+    assert column_of(warehouse.revenue.read(), MONTH) == [JANUARY]
+
+
 def test_data_tests_all_run_and_show_their_failing_rows(spark, warehouse):
     warehouse.silver.append(frame(spark, [trip(total_amount=-1.0), trip(pickup_location_id=1)], schemas.SILVER), RUN)
     gold.rebuild_marts(warehouse)
