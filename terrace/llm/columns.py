@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +36,8 @@ def packed_row(frame: DataFrame) -> Column:
 def unpacked(row: Column, names: Sequence[str]) -> list[Column]:
     """The columns of a :func:`packed_row`."""
     return [row[name].alias(name) for name in names]
+
+
+def select_as(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Select first and name afterwards. Inside an array function, Spark would take an earlier result for an input."""
+    return frame.select(*columns.values()).toDF(*columns)

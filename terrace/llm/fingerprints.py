@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.values import named
-from terrace.llm.columns import let
+from terrace.llm.columns import let, packed_row, select_as
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
@@ -72,6 +72,35 @@ def likeness(left: Column, right: Column) -> Column:
     return F.coalesce(jaccard, (left["checksum"] == right["checksum"]).cast("double"))
 
 
+def compare_texts(
+    docs: DataFrame,
+    others: Sequence[str] = (),
+    *,
+    text_column: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    shingle_words: int = SHINGLE_WORDS,
+    fraction: float = FRACTION,
+) -> DataFrame:
+    """Fingerprint each row's text and compare it with those in the columns ``others``, such as its revisions.
+
+    The ``keep`` columns are followed by the text's ``fingerprint`` and, per other column, by ``<name>_fingerprint``,
+    the :func:`likeness` ``near_<name>`` and the :func:`containment` ``share_in_<name>``. Nothing is shuffled.
+
+    A null text is empty. Rows are compared on their own, so null and repeated ids make no difference. The results
+    replace kept columns of the same names.
+    """
+    prints = F.array(*(fingerprint(named(name), shingle_words, fraction) for name in (text_column, *others)))
+    own, theirs = F.col("prints")[0], {name: F.col("prints")[place] for place, name in enumerate(others, 1)}
+    results = {
+        "fingerprint": to_hex(own),
+        **{f"{name}_fingerprint": to_hex(other) for name, other in theirs.items()},
+        **{f"near_{name}": likeness(own, other) for name, other in theirs.items()},
+        **{f"share_in_{name}": containment(own["sketch"], other["sketch"]) for name, other in theirs.items()},
+    }
+    kept = {name: F.col("row")[name] for name in keep if name.lower() not in map(str.lower, results)}
+    return select_as(docs.select(packed_row(docs).alias("row"), prints.alias("prints")), kept | results)
+
+
 def merge_by(sketches: DataFrame, sketch_column: str, by: Sequence[str] = ()) -> DataFrame:
     """Merge the sketches of each group, or of all rows, into one row per ``hash``, so that no group is too large."""
     return sketches.select(*map(named, by), F.explode(named(sketch_column)).alias("hash")).distinct()
