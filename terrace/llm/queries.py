@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm.byte_bpe import decode_ids, encode_texts, load_byte_bpe, pack_ids
-from terrace.llm.columns import text_or_empty
 from terrace.llm.decontamination import Benchmark, find_contamination
-from terrace.llm.fingerprints import containment, fingerprint, likeness, to_hex
 from terrace.llm.html.extraction import extract_main_text, general_extractor
 from terrace.llm.language_id import fit_language_model, identify_languages
 from terrace.llm.line_dedup import remove_repeated_lines
 from terrace.llm.minhash import MinHash
 from terrace.llm.near_dedup import near_duplicate_groups
-from terrace.llm.ranges import with_predecessor
 from terrace.llm.token_counts import count_tokens, load_token_counter
 from terrace.llm.toxicity import fit_toxicity_model, score_toxicity
 from terrace.llm.vocabulary import tokenizer_file
@@ -46,31 +43,6 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document, and show how well that tells a half-rewritten copy from another document.
-
-    The next document is the one with the next lower id, and the lowest is followed by the highest. The edited text
-    has the beginning of the next one in place of its own second half.
-    """
-    texts = read_table(spark, data_dir, "documents").select("doc_id", text_or_empty("text").alias("text"))
-    paired = with_predecessor(texts.withColumn("own", fingerprint(F.col("text"))), "doc_id", "next")
-    paired = paired.withColumn("n_chars", F.length("text"))
-    half = F.shiftright("n_chars", 1)
-    edited = F.concat(F.left("text", F.col("n_chars") - half), F.left("next.text", half))
-    paired = paired.withColumn("edited_text", edited).withColumn("edited", fingerprint(F.col("edited_text")))
-    own = F.col("own")
-    return paired.select(
-        "doc_id",
-        F.col("n_chars").cast("long"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        to_hex(own).alias("fingerprint"),
-        to_hex(F.col("edited")).alias("edited_fingerprint"),
-        likeness(own, F.col("edited")).alias("near_edited"),
-        likeness(own, F.col("next.own")).alias("near_next"),
-        containment(own["sketch"], F.col("edited.sketch")).alias("share_in_edited"),
-    )
-
-
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and one of the decoded bytes."""
     tokenizer = load_byte_bpe(spark, tokenizer_file(RANK_FILE))

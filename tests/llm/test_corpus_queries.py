@@ -27,7 +27,6 @@ SQL_TWINS = {
 }
 OTHER_QUERIES = (
     queries.deduplicated_lines,
-    queries.fingerprint_likeness,
     queries.token_round_trip,
     queries.page_main_texts,
     queries.predicted_languages,
@@ -58,18 +57,6 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
-def test_fingerprints_tell_edited_texts_from_other_documents(spark, sample_dir):
-    texts = column_by_id(sample_dir, "documents", "text")
-    ids, result = sorted(texts), queries.fingerprint_likeness(spark, sample_dir)
-    rows = sorted(result.collect())
-    assert [row.doc_id for row in rows] == ids and "Python" not in plan_of(result)
-    for place, row in enumerate(rows):
-        text, following = texts[row.doc_id], texts[ids[place - 1]]
-        assert row.edited_sha256 == sha256(text[: len(text) - len(text) // 2] + following[: len(text) // 2])
-    assert sum(row.near_edited > row.near_next for row in rows) > 0.9 * len(rows)
-    assert len({row.fingerprint for row in rows}) == len(set(texts.values()))
-
-
 def test_every_document_is_decoded_as_it_was(spark, sample_dir):
     digests = dict(queries.token_round_trip(spark, sample_dir).select("doc_id", "decoded_sha256").collect())
     assert digests == {doc_id: sha256(text) for doc_id, text in column_by_id(sample_dir, "documents", "text").items()}

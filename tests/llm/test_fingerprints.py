@@ -1,12 +1,20 @@
-"""Scaled sketches against exact shingle sets, and the pairing of each row with the one before it."""
+"""Scaled sketches against exact shingle sets."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from terrace.llm.fingerprints import containment, containment_in_corpus, fingerprint, likeness, merge, merge_by, sketch
-from terrace.llm.ranges import with_predecessor
+from terrace.llm.fingerprints import (
+    compare_texts,
+    containment,
+    containment_in_corpus,
+    fingerprint,
+    likeness,
+    merge,
+    merge_by,
+    sketch,
+)
 from terrace.sources.literals import literal_frame
 from tests.llm.corpus import bag, documents, odd_rows, plan_of, prose, with_clashing_columns, words
 
@@ -61,10 +69,17 @@ def test_merged_sketches_stand_for_all_their_texts(spark):
     assert shares == {1: 1.0, 2: 1.0, 3: pytest.approx(0.5, abs=0.08), None: None}
 
 
-@pytest.mark.parametrize("ids", [[], [7], [None, None, -3, 4, 4, 4, 2**62], [n**3 for n in range(-400, 400)]])
-def test_every_row_gets_the_one_before_it_by_one_shuffle(spark, ids):
-    rows = [(doc_id, f"text {place:04d}") for place, doc_id in enumerate(ids)]
-    paired = with_predecessor(with_clashing_columns(documents(spark, reversed(rows))), "doc_id", "row")
-    assert plan_of(paired).count("Exchange") <= 1 and "SinglePartition" not in plan_of(paired)
-    found = paired.select("doc_id", "text", "row.doc_id", "row.text").collect()
-    assert bag(found) == bag((*row, *rows[place - 1]) for place, row in enumerate(rows))
+def test_comparison_of_whole_sets_is_exact_and_sketches_each_text_once(spark):
+    rows = odd_rows()
+    docs = with_clashing_columns(documents(spark, rows).repartition(2))
+    docs = docs.withColumns({"draft": F.left("text", F.lit(100)), "Near_Draft": F.lit("stale"), "prints": F.lit(0)})
+    compared = compare_texts(docs, ["draft"], keep=["doc_id", "a.b", "Near_Draft", "prints"], fraction=1)
+    assert plan_of(compared).count("regexp_extract_all") == 2
+
+    def exact(text):
+        own, draft = shingles(text), shingles((text or "")[:100])
+        return (len(own & draft) / len(own | draft), len(own & draft) / len(own)) if own else (1.0, None)
+
+    found = compared.select("doc_id", "`a.b`", "prints", "near_draft", "share_in_draft").collect()
+    assert bag(found) == bag((doc_id, "a.b", 0, *exact(text)) for doc_id, text in rows)
+    assert compare_texts(documents(spark, [])).collect() == []
