@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 from terrace.llm.batches import annotate, decoded
 from terrace.llm.vocabulary import CHUNK_CHARS, SPLIT_PATTERN, read_vocabulary, safe_chunks
 
+# Unicode's white space; Python's own class holds four control characters more.
+_SPACE = r"[^\S\x1c-\x1f]"
+_LONG_RUN = 64
+
 
 @dataclass
 class ByteBpe:
@@ -44,9 +49,11 @@ class ByteBpe:
     def _encode_chunk(self, chunk: str) -> list[int]:
         if len(chunk) <= 2 * self.chunk_chars:
             return self._encoding.encode_ordinary(chunk)
-        # A very long run of white space overflows the stack of tiktoken's matcher, so it is split here.
-        pieces = regex.findall(SPLIT_PATTERN, chunk)
-        return [token for piece in pieces for token in self._piece_encoding.encode_ordinary(piece)]
+        # A very long run of white space overflows the stack of tiktoken's matcher, so it is cut out here.
+        # It is one piece, but for its last character if anything follows.
+        parts = re.split(rf"({_SPACE}{{{min(self.chunk_chars, _LONG_RUN)},}})(?={_SPACE}|\Z)", chunk)
+        encodings = cycle((self._encoding, self._piece_encoding))
+        return [token for part, encoding in zip(parts, encodings) for token in encoding.encode_ordinary(part)]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text. Strings that look like special tokens are ordinary text."""

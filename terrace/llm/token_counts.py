@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
 
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm.batches import Memo, annotate, decoded
-from terrace.llm.vocabulary import SPLIT_PATTERN, read_vocabulary, safe_chunks
+from terrace.llm.pieces import PieceSplitter, piece_splitter
+from terrace.llm.vocabulary import read_vocabulary, safe_chunks
 
 # The bytes that byte-level vocabularies write as themselves. The others are written as U+0100 and onwards.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -52,10 +53,11 @@ class TokenCounter:
     """``merges`` maps two adjacent symbols to their rank and the symbol that they make; bytes are symbols 0 to 255."""
 
     merges: dict[tuple[int, int], tuple[int, int]]
+    splitter: PieceSplitter
     added_tokens: Sequence[str] = ()
 
     def __getstate__(self) -> dict:
-        return {"merges": self.merges, "added_tokens": self.added_tokens}
+        return {"merges": self.merges, "splitter": self.splitter, "added_tokens": self.added_tokens}
 
     def count_piece(self, piece: str) -> int:
         """The tokens of one piece, in time n log n for n bytes. Of pairs with equal rank the leftmost goes first."""
@@ -85,16 +87,15 @@ class TokenCounter:
         return Memo(self.count_piece)
 
     @cached_property
-    def _patterns(self) -> tuple[regex.Pattern, regex.Pattern]:
+    def _added_token(self) -> re.Pattern:
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
-        return regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)"), regex.compile(SPLIT_PATTERN)
+        return re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     def count(self, text: str) -> int:
         """The tokens of a whole text. An added token's string counts as one; nothing is put before or after."""
-        added, pieces = self._patterns
-        stretches = added.split(text)
+        stretches = self._added_token.split(text)
         chunks = (chunk for stretch in stretches for chunk in safe_chunks(stretch))
-        ordinary = sum(sum(map(self._piece_counts.__getitem__, pieces.findall(chunk))) for chunk in chunks)
+        ordinary = sum(sum(map(self._piece_counts.__getitem__, self.splitter.pieces(chunk))) for chunk in chunks)
         return ordinary + len(stretches) - 1
 
 
@@ -107,7 +108,7 @@ def load_token_counter(spark: SparkSession, path: str) -> TokenCounter:
         left, right = pair.split(" ") if isinstance(pair, str) else pair
         first, second, merged = (symbols.setdefault(part, len(symbols)) for part in (left, right, left + right))
         merges[first, second] = rank, merged
-    return TokenCounter(merges, [token["content"] for token in definition["added_tokens"]])
+    return TokenCounter(merges, piece_splitter(), [token["content"] for token in definition["added_tokens"]])
 
 
 def count_tokens(

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from terrace.sources.storage import Folder
 
 # How GPT-2 style tokenizers split a text into the pieces that are merged separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
+SPLIT_PATTERN = CONTRACTIONS + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 CHUNK_CHARS = 50_000
 

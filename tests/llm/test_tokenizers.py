@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from terrace.llm.byte_bpe import decode_ids, encode_texts, load_byte_bpe, pack_ids
+from terrace.llm.pieces import piece_splitter
 from terrace.llm.queries import COUNTED_TOKENIZER, RANK_FILE
 from terrace.llm.token_counts import count_tokens, load_token_counter
 from terrace.llm.vocabulary import SPLIT_PATTERN, tokenizer_file
@@ -21,7 +22,7 @@ from terrace.sources.literals import literal_frame
 from tests.llm.corpus import bag, documents, odd_rows, with_clashing_columns
 
 FRAGMENTS = [*" \n\t\xa0\x1c'7².。夏", "  ", "'s", "ll", "the", "aaa", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs", "Cn"]), max_size=40).map("".join)
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"]), max_size=40).map("".join)
 
 UNBROKEN_ROWS = [(1, "ab" * 150_000), (2, " " * 200_000 + "x")]
 
@@ -67,6 +68,20 @@ def test_count_is_that_of_the_library(counter, plain_tokenizer, text):
     assert counter.count(text) == len(plain_tokenizer.encode(text, add_special_tokens=False))
 
 
+@pytest.mark.parametrize("plane", range(4))
+def test_every_character_is_classed_as_each_library_does(finely_cutting_bpe, plain_encoding, plain_tokenizer, plane):
+    points = (point for point in range(plane << 16, plane + 1 << 16) if not 0xD800 <= point < 0xE000)
+    text = "".join(f"a{chr(point)}1" for point in points)
+    expected = [text[start:end] for _, (start, end) in plain_tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    assert piece_splitter().pieces(text) == expected
+    assert finely_cutting_bpe.encode(text).tolist() == plain_encoding.encode_ordinary(text)
+
+
+def test_encodes_more_white_space_than_the_library_can_match(bpe):
+    text = "first" + " " * 1_500_000 + "last"
+    assert bpe.decode(bpe.encode(text)) == text.encode()
+
+
 def test_odd_rows_survive_the_round_trip(spark, bpe, plain_encoding):
     rows = odd_rows() + UNBROKEN_ROWS
     docs = with_clashing_columns(documents(spark, rows))
