@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.values import named
-from terrace.llm.columns import document_key, let, packed_row
+from terrace.llm.columns import document_key, let, packed_row, select_as
 from terrace.operators.bounded import broadcast_if_small
 from terrace.sources.scratch import materialize
 
@@ -155,4 +155,4 @@ def remove_repeated_lines(
         "n_removed": F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
     }
     passed = {name: F.col("row")[name] for name in docs.columns if name.lower() not in ("n_lines", "n_removed")}
-    return rows.select(*(value.alias(name) for name, value in (passed | results).items()))
+    return select_as(rows, passed | results)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from terrace.llm.line_dedup import MIN_FUZZY_CHARS, remove_repeated_lines
 from tests.llm.corpus import CLASHING_NAMES, bag, documents, prose, with_clashing_columns
 
@@ -70,3 +72,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_a_column_before_the_text_may_have_a_working_name(spark):
+    docs = documents(spark, [(1, "own\nshared"), (2, "other\nshared")]).select(F.lit([0]).alias("removed"), "*")
+    assert bag(remove_repeated_lines(docs).collect()) == bag([([0], 1, "own\nshared", 2, 0), ([0], 2, "other", 2, 1)])
