@@ -89,6 +89,25 @@ def encode_texts(
     return annotate(docs, text_column, encode, "token_ids array<int>, n_tokens long", keep=keep)
 
 
+def _packed(ids: np.ndarray) -> bytes:
+    return ids.astype("<u4").tobytes()
+
+
+def round_trip(
+    docs: DataFrame, tokenizer: ByteBpe, *, text_column: str = "text", keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Encode each text and decode its ids in one pass, to show that a vocabulary loses nothing of a corpus.
+
+    The ``keep`` columns are followed by ``n_tokens``, ``packed_ids`` as of :func:`pack_ids`, and the ``decoded``
+    bytes. Odd rows and clashing names are treated as by :func:`encode_texts`.
+    """
+
+    def there_and_back(texts: list[bytes]) -> list[tuple]:
+        return [(len(ids), _packed(ids), tokenizer.decode(ids)) for ids in map(tokenizer.encode, map(decoded, texts))]
+
+    return annotate(docs, text_column, there_and_back, "n_tokens long, packed_ids binary, decoded binary", keep=keep)
+
+
 def _id_arrays(lists: pa.Array) -> Iterator[np.ndarray | None]:
     return (ids.values.to_numpy() if ids.is_valid and not ids.values.null_count else None for ids in lists)
 
@@ -108,7 +127,6 @@ def pack_ids(token_ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def pack(lists: pa.Array) -> pa.Array:
-        packed = [None if ids is None else ids.astype("<u4").tobytes() for ids in _id_arrays(lists)]
-        return pa.array(packed, pa.binary())
+        return pa.array([None if ids is None else _packed(ids) for ids in _id_arrays(lists)], pa.binary())
 
     return pack(token_ids)

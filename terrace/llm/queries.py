@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm.byte_bpe import decode_ids, encode_texts, load_byte_bpe, pack_ids
+from terrace.llm.byte_bpe import load_byte_bpe, round_trip
 from terrace.llm.decontamination import Benchmark, find_contamination
 from terrace.llm.html.extraction import extract_main_text, general_extractor
 from terrace.llm.language_id import fit_language_model, identify_languages
@@ -46,12 +46,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and one of the decoded bytes."""
     tokenizer = load_byte_bpe(spark, tokenizer_file(RANK_FILE))
-    ids = F.col("token_ids")
-    return encode_texts(read_table(spark, data_dir, "documents"), tokenizer).select(
+    return round_trip(read_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         "n_tokens",
-        F.sha2(pack_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(ids, tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from terrace.llm.byte_bpe import decode_ids, encode_texts, load_byte_bpe, pack_ids
+from terrace.llm.byte_bpe import decode_ids, encode_texts, load_byte_bpe, pack_ids, round_trip
 from terrace.llm.pieces import piece_splitter
 from terrace.llm.queries import COUNTED_TOKENIZER, RANK_FILE
 from terrace.llm.token_counts import count_tokens, load_token_counter
@@ -89,6 +89,8 @@ def test_odd_rows_survive_the_round_trip(spark, bpe, plain_encoding):
     found = encoded.select("doc_id", "token_ids", "n_tokens", decode_ids(F.col("token_ids"), bpe), "`a.b`").collect()
     expected = [(doc_id, plain_encoding.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert bag(found) == bag((doc_id, ids, len(ids), text, "a.b") for doc_id, ids, text in expected)
+    packed = ((doc_id, len(ids), struct.pack(f"<{len(ids)}I", *ids), text) for doc_id, ids, text in expected)
+    assert bag(round_trip(docs, bpe, keep=["doc_id", "n_tokens"]).collect()) == bag(packed)
 
 
 def test_decodes_raw_bytes_and_gives_null_for_unknown_ids(spark, bpe, plain_encoding):
