@@ -41,6 +41,36 @@ def _siblings(forest: Forest, chars: np.ndarray) -> list[np.ndarray]:
     return [count, count[parent], _ratio(chars, longest[parent]), _ratio(before - before[parent], chars[parent])]
 
 
+def _likeness_to_siblings(forest: Forest, chars: np.ndarray) -> list[np.ndarray]:
+    """How many siblings are built like the node, as paragraphs or comments are, and their share of the text."""
+    height = np.zeros_like(chars)
+    for nodes in reversed(forest.levels):
+        np.maximum.at(height, forest.parent[nodes], height[nodes] + 1)
+    _, markup = np.unique(forest.traits, return_inverse=True)
+    _, build = np.unique(markup * len(chars) + height, return_inverse=True)
+    _, kin, count = np.unique(forest.parent * len(chars) + build, return_inverse=True, return_counts=True)
+    own = [height, count[kin], _ratio(np.bincount(kin, chars)[kin], chars[forest.parent])]
+    return [*own, *(values[forest.parent] for values in own)]
+
+
+def _relation_to(anchor: np.ndarray, forest: Forest, *of_subtrees: np.ndarray) -> list[np.ndarray]:
+    """Where the ways to the node and to its page's ``anchor`` part, and what the fork and its two branches hold."""
+    node, depth = np.arange(len(anchor)), forest.depth
+    on_the_way = (node <= anchor) & (anchor < forest.end)
+    fork, own_branch = forest.nearest(on_the_way), forest.nearest(on_the_way[forest.parent])
+    onwards, steps = node.copy(), np.flatnonzero(on_the_way & (depth > 0))
+    onwards[forest.parent[steps]] = steps
+    texts_before = np.cumsum(forest.chars > 0)
+    place = [depth - depth[fork], depth[anchor] - depth[fork], texts_before[anchor] - texts_before[fork]]
+    held = [values[part] for part in (fork, own_branch, onwards[fork]) for values in of_subtrees]
+    return [node >= anchor, *place, *held]
+
+
+def _best_of_page(forest: Forest, merit: np.ndarray) -> np.ndarray:
+    """For each node, the first node of its page with the greatest merit."""
+    return np.lexsort((-merit, forest.page))[forest.roots][forest.page]
+
+
 def node_features(forest: Forest) -> np.ndarray:
     """A matrix with a row per feature and a column per node. A page's values do not depend on the other pages."""
     total, depth, traits = forest.subtree_sums, forest.depth, forest.traits
@@ -66,10 +96,10 @@ def node_features(forest: Forest) -> np.ndarray:
     features += [np.sign(depth[content] - depth[surroundings])]
     features += [depth[forest.nearest(is_surroundings & (headlines == 0))] > 0]
 
-    # Without any names, the article is what lies close to the page's last headline in the tree.
-    last_headline = np.maximum.accumulate(np.where(is_headline | (depth == 0), np.arange(len(depth)), 0))
-    headline = last_headline[forest.end[root] - 1]
-    fork = forest.nearest((np.arange(len(depth)) <= headline) & (headline < forest.end))
-    features += [depth - depth[fork], depth[headline] - depth[fork], share[fork], link_density[fork]]
-    features += [np.cumsum(is_text)[headline] - np.cumsum(is_text)[fork], np.arange(len(depth)) >= headline]
-    return np.array([*features, *_markup(forest), *_siblings(forest, chars)], np.float32)
+    # Without any names, the article lies close to the last headline, and to the box with the most text of its own.
+    headline = _best_of_page(forest, is_headline * np.arange(len(depth)))
+    fullest = _best_of_page(forest, np.bincount(parent[parent], forest.chars - forest.link_chars, len(depth)))
+    for anchor in (headline, fullest):
+        features += _relation_to(anchor, forest, share, link_density, runs)
+    features += [*_markup(forest), *_siblings(forest, chars), *_likeness_to_siblings(forest, chars)]
+    return np.array(features, np.float32)

@@ -12,6 +12,13 @@ from collections.abc import Callable
 
 from terrace.llm.html.dom import ATTRIBUTE_WORDS, LABEL_ATTRIBUTE
 
+# Lists, tables and quotations, each with the form of one entry. They occur around articles as well as in them.
+_SERIES = [
+    ("<ol>{}</ol>", "<li>{}</li>"),
+    ("<table>{}</table>", "<tr><td>{}</td></tr>"),
+    ("{}", "<blockquote>{}</blockquote>"),
+]
+
 
 class _Page:
     """Draws one page."""
@@ -86,20 +93,23 @@ class _Page:
 
     def _sidebar(self, told: bool = False) -> str:
         widgets = self._any_of(self._teasers, self._advert, self._form, self._menu, each=0.3)
-        about = self._some(lambda: f"<p>{self._words(5, 90)}</p>", 0 if widgets else 1, 2)
+        rows, row = self._random.choice([("{}", "<p>{}</p>")] * 6 + _SERIES)
+        about = rows.format(self._some(lambda: row.format(self._words(5, 90)), 0 if widgets else 1, 2))
         return self._box(self._caption() + about + widgets, "side", "aside", told=told)
 
     def _comments(self, told: bool = False) -> str:
         element = self._random.choice(["div", "article", "li"])
         signature = self._random.choice(["<div>{}</div>", "<b>{}</b>", ""])
+        rows, row = self._random.choice([("{}", "")] * 4 + _SERIES)
         purpose = self._random.choice(["comment", "comment", ""])
 
         def comment() -> str:
             author = signature.format(self._link() if self._chance(0.3) else self._words(1, 4))
             text = self._some(lambda: self._blurb(60), 1, 2)
-            return self._box(author + (self._box(text, "content") if self._chance(0.2) else text), purpose, element)
+            signed = author + (self._box(text, "content") if self._chance(0.2) else text)
+            return row.format(signed) or self._box(signed, purpose, element)
 
-        thread = self._caption() + self._some(comment, 1, 7) + self._any_of(self._form, each=0.3)
+        thread = self._caption() + rows.format(self._some(comment, 1, 7)) + self._any_of(self._form, each=0.3)
         return self._box(thread, "comment", "section", told=told)
 
     def _footer(self, told: bool = False) -> str:
