@@ -86,15 +86,16 @@ def load_lineage(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         .agg(F.min("_ingested_at").alias("ingested_at"), F.count("*").alias("row_count"))
         .withColumn("load_number", F.row_number().over(arrival_order).cast("bigint"))
     )
-    # Repeats are gone before the window, which then holds at most one row per load.
-    sightings = Window.partitionBy(*times_first(bronze, MONTHLY_TRIP_KEY))
+    # Every task reduces a trip's repeats to the set of its loads, so the one shuffle of trips has no hot key.
+    sightings = F.sort_array(F.collect_set("load_number")).alias("sightings")
     keys = (
         bronze.select(*MONTHLY_TRIP_KEY, "_run_id")
-        .distinct()
         .join(broadcast_if_small(loads.select(*LOAD, "load_number")), list(LOAD))
-        .withColumn("is_new", F.col("load_number") == F.min("load_number").over(sightings))
+        .groupBy(*times_first(bronze, MONTHLY_TRIP_KEY))
+        .agg(sightings)
+        .select(MONTH, F.posexplode("sightings").alias("earlier_loads", "load_number"))
         .groupBy(MONTH, "load_number")
-        .agg(F.count("*").alias("trip_keys"), F.count_if("is_new").alias("new_keys"))
+        .agg(F.count("*").alias("trip_keys"), F.count_if(F.col("earlier_loads") == 0).alias("new_keys"))
     )
     promoted = silver.groupBy(*LOAD).count()
     silver_rows = F.coalesce("count", F.lit(0)).alias("silver_rows")

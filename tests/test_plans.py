@@ -13,7 +13,7 @@ from terrace.operators.dedup import keep_best
 from terrace.operators.gate import evaluate
 from terrace.operators.joins import merge_groups, split_by_keys
 from terrace.plans.silver import to_silver
-from terrace.reports import duplicates, marts, monitors
+from terrace.reports import duplicates, lineage, marts, monitors
 from terrace.sources import schemas
 from terrace.sources.exports import Exports
 from terrace.sources.listing import live_files
@@ -64,6 +64,11 @@ def test_reports_with_several_distinct_counts_multiply_no_rows(exports, plan_of,
     assert steps(plan_of(evaluate(exports.bronze(), monitors.delivery_checks(), by=MONTH)), "Expand") == 0
 
 
+def test_load_lineage_shuffles_the_trips_once(exports, plan_of):
+    plan = plan_of(lineage.load_lineage(exports.bronze(), exports.silver()))
+    assert len(re.findall(r"hashpartitioning\(.*pickup_ts", plan)) == 1 and "partial_collect_set" in plan
+
+
 @pytest.mark.parametrize(
     ("mart", "figures"),
     [(marts.zone_revenue, {"total_amount", "trip_distance"}), (marts.zone_durations, {"pickup_ts", "dropoff_ts"})],
