@@ -12,6 +12,9 @@ from collections.abc import Callable
 
 from terrace.llm.html.dom import ATTRIBUTE_WORDS, LABEL_ATTRIBUTE
 
+# How often a site uses the fitting element, and how often a telling name. Sites with neither are hardest to learn.
+_HABITS = [(1, 0), (1, 1), (1, 0.5), (0, 1), (0.5, 0.8), *[(0, 0)] * 4]
+
 # Lists, tables and quotations, each with the form of one entry. They occur around articles as well as in them.
 _SERIES = [
     ("<ol>{}</ol>", "<li>{}</li>"),
@@ -25,8 +28,7 @@ class _Page:
 
     def __init__(self, seed: int):
         self._random = random.Random(seed)
-        # How often this site uses the fitting element, and how often a telling name.
-        self._semantic, self._named = self._random.choice([(1, 0), (1, 1), (1, 0.5), (0, 1), (0.5, 0.8), (0, 0)])
+        self._semantic, self._named = self._random.choice(_HABITS)
         self._paragraph_words = self._random.choice([4, 15, 60, 150, 600])
 
     def _chance(self, probability: float) -> bool:
@@ -140,9 +142,17 @@ class _Page:
         ]
         return self._random.choice(others)()
 
+    def _citation(self) -> str:
+        """A paragraph of the article that is a link and little else."""
+        return self._main_text("p", self._some(lambda: self._words(1, 4), 0, 1) + self._link(14))
+
     def _article(self) -> str:
         tag = self._random.choice(["p", "p", "p", "div"])
         passages = [self._passage(tag) for _ in range(self._random.randint(1, self._random.choice([1, 4, 10, 24])))]
+        if self._chance(0.2):
+            passages.insert(self._random.randint(1, len(passages)), self._citation())
+        if self._chance(0.15):
+            passages.insert(self._random.randint(0, len(passages)), self._box(self._link(10), "advert"))
         for insert in (self._advert, self._teasers, self._sidebar, self._notice):
             if self._chance(0.12):
                 passages.insert(self._random.randint(0, len(passages)), insert(told=True))
@@ -152,7 +162,8 @@ class _Page:
         elif self._chance(0.35):
             body = self._box(body, "content")
 
-        title = self._main_text(self._random.choice(["h1"] * 6 + ["h2"]), self._words(1, 14))
+        headline = self._link(14) if self._chance(0.1) else self._words(1, 14)
+        title = self._main_text(self._random.choice(["h1"] * 6 + ["h2"]), headline)
         if self._chance(0.15):
             title = self._box(title, "top", "header")
         closing = [lambda make=make: make(told=True) for make in (self._comments, self._footer, self._teasers)]

@@ -32,6 +32,8 @@ PAGES = {
         <div class="x3">All rights reserved. <a href="/">Terms</a></div>""",
     "nameless replies": f"""<div><ul>{LINKS}</ul></div><div>{BODY}</div>
         <div><ol><li><span>Ana</span>: {OTHER}<li><span>Bo</span>: {SECOND}</ol></div><div>Site</div>""",
+    "linked blocks": f"""<nav>{LINKS}</nav>
+        <article><h1><a href="/">{TITLE}</a></h1><p>{FIRST}<p><a href="/source">{SECOND}</a></article>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td><a href='/'>Home</a> | <a href='/c'>Mail</a></table>",
     "clutter inside": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p><div class="advert">{OTHER}</div>
         <p hidden>Unseen</p><p>{SECOND}<span style="display: none">Unseen</span></p>
