@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Waves and micro-batches repeat the same few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams store intermediate results in every batch; Spark removes those that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
