@@ -19,7 +19,7 @@ from terrace.llm.html.dom import Forest, parse_pages
 from terrace.llm.html.features import node_features
 from terrace.llm.html.layouts import training_pages
 
-TRAINING_PAGES = 3_000
+TRAINING_PAGES = 3_200
 
 # Small batches keep the feature matrix in the processor's cache.
 _BATCH_BYTES = 1 << 19
@@ -33,7 +33,7 @@ def fit_extractor(labelled_pages: Sequence[str]) -> BoostedTrees:
 
 @functools.cache
 def general_extractor(pages: int = TRAINING_PAGES) -> BoostedTrees:
-    """A model for pages of any site, fitted in a few seconds on so many composed layouts."""
+    """A model for pages of any site, fitted once per process on so many composed layouts."""
     return fit_extractor(training_pages(pages))
 
 

@@ -53,6 +53,21 @@ def _likeness_to_siblings(forest: Forest, chars: np.ndarray) -> list[np.ndarray]
     return [*own, *(values[forest.parent] for values in own)]
 
 
+def _outline(forest: Forest) -> list[np.ndarray]:
+    """How headings divide the node and its page. A chapter begins with one, as do the chapters beside it."""
+    node, is_heading = np.arange(len(forest.parent)), _has(forest.traits, "<headline>", "<heading>")
+    texts = np.append(np.flatnonzero(forest.chars), len(node))
+    first_text = texts[np.searchsorted(texts, node)]
+    opener = forest.parent[np.minimum(first_text, len(node) - 1)]
+    is_titled = (first_text < forest.end) & is_heading[opener] & (forest.depth > 0)
+    chapters = np.bincount(forest.parent, is_titled, len(node))[forest.parent]
+    most_chapters = chapters * is_titled
+    for nodes in forest.levels:
+        most_chapters[nodes] = np.maximum(most_chapters[nodes], most_chapters[forest.parent[nodes]])
+    headings = forest.subtree_sums(is_heading)
+    return [is_titled, chapters, most_chapters, headings, headings[forest.roots[forest.page]]]
+
+
 def _relation_to(anchor: np.ndarray, forest: Forest, *of_subtrees: np.ndarray) -> list[np.ndarray]:
     """Where the ways to the node and to its page's ``anchor`` part, and what the fork and its two branches hold."""
     node, depth = np.arange(len(anchor)), forest.depth
@@ -101,5 +116,5 @@ def node_features(forest: Forest) -> np.ndarray:
     fullest = _best_of_page(forest, np.bincount(parent[parent], forest.chars - forest.link_chars, len(depth)))
     for anchor in (headline, fullest):
         features += _relation_to(anchor, forest, share, link_density, runs)
-    features += [*_markup(forest), *_siblings(forest, chars), *_likeness_to_siblings(forest, chars)]
+    features += [*_markup(forest), *_siblings(forest, chars), *_likeness_to_siblings(forest, chars), *_outline(forest)]
     return np.array(features, np.float32)

@@ -22,6 +22,8 @@ _SERIES = [
     ("{}", "<blockquote>{}</blockquote>"),
 ]
 
+_PAGES_PER_LONG_READ = 16
+
 
 class _Page:
     """Draws one page."""
@@ -206,6 +208,68 @@ class _Page:
         return self._wrapped(page) if self._chance(0.3) else page
 
 
+def _marked(element: str, label: int) -> str:
+    return element.replace(">", f' {LABEL_ATTRIBUTE}="{label}">', 1)
+
+
+class _LongRead(_Page):
+    """Draws a manual, a report or release notes: chapters of nested sections, lists and listings."""
+
+    def __init__(self, seed: int):
+        super().__init__(seed)
+        self._paragraph_words = self._random.choice([8, 25, 60, 120])
+        self._top_level = self._random.choice([1, 2, 2])
+        self._section_form = self._random.choice(["{}", "<div>{}</div>"] * 2 + ["<section>{}</section>"])
+        self._title_form = self._random.choice(["{}"] * 3 + ["<div><div><div>{}</div></div></div>"])
+        self._share_of_prose = self._random.choice([0.3, 0.6, 0.8])
+
+    def _title(self, level: int) -> str:
+        return self._title_form.format(f"<h{level}>{self._words(1, 7)}</h{level}>")
+
+    def _entry(self, depth: int) -> str:
+        text = self._random.choice(["{}", "<p>{}</p>"]).format(self._prose())
+        return text + (self._block(depth + 1) if self._chance(0.3 / depth) else "")
+
+    def _block(self, depth: int = 1) -> str:
+        if depth > 3 or self._chance(self._share_of_prose / depth):
+            return f"<p>{self._prose()}</p>"
+        form, entry = self._random.choice(
+            [
+                *[("<ul>{}</ul>", lambda: f"<li>{self._entry(depth)}</li>")] * 3,
+                ("<dl>{}</dl>", lambda: f"<dt>{self._words(1, 5)}</dt><dd>{self._entry(depth)}</dd>"),
+                ("<table><tbody>{}</table>", lambda: f"<tr><td>{self._words(1, 3)}<td>{self._entry(3)}"),
+                ("<pre>{}</pre>", lambda: self._words(1, self._random.choice([10, 150]))),
+                ("<table><tr><td><pre>{}</pre></table>", lambda: self._words(1, 150)),
+            ]
+        )
+        boxes = self._random.choice(["{}", "{}", "<div>{}</div>", "<div><div>{}</div></div>"])
+        return boxes.format(form.format(self._some(entry, 1, self._random.choice([2, 4, 12 // depth]))))
+
+    def _section(self, level: int) -> str:
+        most = self._top_level + 3 - level
+        parts = self._some(lambda: self._section(level + 1), 1, most) if most > 1 and self._chance(0.5) else ""
+        return self._section_form.format(self._title(level) + self._some(self._block, 0 if parts else 1, 3) + parts)
+
+    def _chapters(self) -> str:
+        contents = _marked(self._box(self._links(6), "menu", "nav"), 0)
+        opening = self._title(self._random.choice([1, 1, 2, 3])) + (contents if self._chance(0.3) else "")
+        if self._chance(0.25):
+            return opening + self._some(self._block, 2, 12)
+        sections = self._some(lambda: self._section(self._top_level), 2, self._random.choice([4, 9]))
+        return opening + self._some(self._block, 0, 2) + sections
+
+    def _article(self) -> str:
+        return _marked(self._box(self._chapters(), "content", self._random.choice(["article", "main"])), 1)
+
+    def html(self) -> str:
+        if self._chance(0.55):
+            return super().html()
+        above, below = (_marked(part, 0) if self._chance(0.4) else "" for part in (self._menu(), self._footer(True)))
+        chapters = self._random.choice(["{}", "<div>{}</div>"]).format(self._chapters())
+        return _marked(f"<body>{above}{chapters}{below}", 1)
+
+
 def training_pages(count: int, first_seed: int = 0) -> list[str]:
     """Pages whose main text is marked with the label attribute; the same ones for the same seeds."""
-    return [_Page(seed).html() for seed in range(first_seed, first_seed + count)]
+    seeds = range(first_seed, first_seed + count)
+    return [(_Page if seed % _PAGES_PER_LONG_READ else _LongRead)(seed).html() for seed in seeds]

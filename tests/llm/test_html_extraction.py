@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pytest
@@ -49,6 +49,22 @@ def test_finds_the_article(layout):
     assert main_texts([PAGES[layout]], general_extractor()) == [ARTICLE]
 
 
+@pytest.mark.parametrize("frame", ["{}", f"<nav>{LINKS}</nav><main>{{}}</main><aside><p>{OTHER}</aside>"], ids=len)
+@pytest.mark.parametrize(
+    "chapter",
+    [
+        "<h2>{}</h2><p>{}</p><ul><li>{}<ul><li>{}</ul></ul>",
+        "<div class='chapter'><div><h1>{}</h1></div><p>{}</p><div class='sect1'><h2>{}</h2><pre>{}</pre></div></div>",
+        "<section><h2>{}</h2><p>{}</p><dl><dt>{}<dd><p>{}</dl></section>",
+    ],
+    ids=["release notes", "book", "manual"],
+)
+def test_keeps_every_chapter_of_a_long_read(frame, chapter):
+    chapters = [(prose(3, n), prose(30 * n, n + 10), prose(4, n + 20), prose(40, n + 30)) for n in range(1, 8)]
+    page = frame.format(f"<h1>{TITLE}</h1>" + "".join(chapter.format(*blocks) for blocks in chapters))
+    assert main_texts([page], general_extractor()) == ["\n".join([TITLE, *chain.from_iterable(chapters)])]
+
+
 def test_decodes_references_and_collapses_white_space():
     page = "<article><p>\n Fish &amp;amp; <i>ch</i>ips,\t&#233;&nbsp;&lt;b&gt;<!-- no --> </p><p> <p>1 < 2</article>"
     assert main_texts([page], general_extractor()) == ["Fish &amp; chips, é <b>\n1 < 2"]
