@@ -3,10 +3,14 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of exported tables. All but the last
 return the columns that they were given, whatever their names. Documents with a null or empty text pass every stage
 and end without tokens, and an empty table gives an empty one.
+
+As a job: ``spark-submit corpus_pipeline.py --data DIR --out DIR``. The same command resumes a run that was stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +20,10 @@ from terrace.llm.decontamination import Benchmark, drop_contaminated
 from terrace.llm.line_dedup import remove_repeated_lines
 from terrace.llm.near_dedup import drop_near_duplicates
 from terrace.llm.queries import RANK_FILE, read_table
+from terrace.llm.stages import run_stages
 from terrace.llm.toxicity import drop_toxic, fit_toxicity_model
 from terrace.llm.vocabulary import tokenizer_file
+from terrace.session import start_session
 from terrace.sources.scratch import scratch_folder
 
 
@@ -63,9 +69,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the scratch space and read again."""
-    folder = scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    *_, (_, encoded) = run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "corpus"))
+    return encoded
+
+
+def main() -> None:
+    """Run or resume the pipeline in a folder of the caller's, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="the folder that gets a table per stage")
+    arguments = parser.parse_args()
+    for name, kept in run_stages(start_session("corpus pipeline"), STAGES, arguments.data, arguments.out):
+        print(f"{name}: {kept.count()} documents")
+
+
+if __name__ == "__main__":
+    main()
