@@ -34,6 +34,7 @@ from terrace.llm.batches import BATCH_BYTES
 from terrace.llm.columns import text_or_empty
 from terrace.llm.ranges import KeyRanges
 from terrace.llm.warc_records import RECORD_FIELDS, Capture, DamagedArchiveError, info_record, page_record, page_rows
+from terrace.sources.scratch import materialize
 from terrace.sources.storage import Folder
 
 MAX_FILE_BYTES = 1_000_000_000
@@ -144,11 +145,13 @@ def write_archive(
         F.make_valid_utf8(named(url_column)).alias("url"),
     )
     records = pages.select(key.alias("key"), payload.alias("payload"))
-    ranges = KeyRanges.of(records, F.col("key"), shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    records = records.withColumn("shard", ranges.index(F.col("key")))
+    # The shards are planned on the stored keys, so the payloads are read once for that and once to be written.
+    keys = materialize(records.select("key"))
+    ranges = KeyRanges.of(keys, F.col("key"), shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys, records = (frame.withColumn("shard", ranges.index(F.col("key"))) for frame in (keys, records))
 
     # A payload may go on from one shard into the next. Those originals are fetched: one row per shard at most.
-    at_boundary = records.where(F.col("key.digest") == ranges.boundary(F.col("shard"))["digest"])
+    at_boundary = keys.where(F.col("key.digest") == ranges.boundary(F.col("shard"))["digest"])
     firsts = sorted(at_boundary.groupBy("shard").agg(F.min("key")).collect(), key=itemgetter(0))
     originals: dict[str, Capture] = {}
     carried_over = {
