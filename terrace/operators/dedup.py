@@ -1,15 +1,22 @@
-"""Keep one whole row per natural key."""
+"""Keep one whole row per natural key, or count the copies of whole rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.functions.values import quoted
+from terrace.functions.values import quoted, row_hash
 from terrace.operators.joins import times_first
 
+# A task that compares this many whole trips needs about 400 MB.
+ROWS_PER_TASK = 500_000
+
+# The smallest share of the rows by which Spark searches for frequent values.
+_MIN_SUPPORT = 1e-4
+
 
 def keep_best(
     frame: DataFrame,
@@ -38,3 +45,22 @@ def keep_best(
     )
     counted = [F.col("_copies").alias(count_as)] if count_as else []
     return survivors.select("*", "_best.*").select(*map(quoted, frame.columns), *counted)
+
+
+def count_copies(frame: DataFrame, count_as: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Each distinct row once, with the exact number of its copies in ``count_as``. Null and NaN equal themselves.
+
+    A plain grouping holds every distinct row of a file in the task that reads it, at over twenty times the
+    file's size. Here rows are first dealt out, about ``rows_per_task`` to a task. Only those that may have
+    enough copies to crowd a task are reduced before the shuffle. ``frame`` is counted and then scanned
+    three times, so it should be a stored table.
+    """
+    columns, digest = [quoted(name) for name in frame.columns], row_hash(frame.columns)
+    tasks = math.ceil(frame.count() / rows_per_task) or 1
+    [frequent] = frame.select(digest.alias("digest")).freqItems(["digest"], max(1 / tasks, _MIN_SUPPORT)).first()
+    crowding = digest.isin(frequent)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns).agg(F.count("*").alias(count_as))
+
+    return counted(frame.where(~crowding).repartition(tasks, *columns)).union(counted(frame.where(crowding)))

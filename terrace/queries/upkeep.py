@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.clock import wall_clock
 from terrace.functions.money import exact_total, merge_totals, rounded
+from terrace.operators.dedup import count_copies
 from terrace.plans import maintenance
 from terrace.plans.bronze import publish_loads
 from terrace.plans.expiry import plan_expiry
@@ -104,8 +105,8 @@ def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.compact(table, FIRST_RUN)
     files_after = file_counts("files_after")
 
-    versions = table.read().groupBy(*bronze.columns).count()
-    rows = versions.groupBy(MONTH).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+    versions = count_copies(table.read(), "copies")
+    rows = versions.groupBy(MONTH).agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
     return rows.join(files_before, MONTH).join(files_after, MONTH)
 
 

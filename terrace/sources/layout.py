@@ -52,11 +52,15 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
-    def path(self, partition: Partition) -> str:
-        """The folder of a partition, below that of its table."""
+    def folder_labels(self, partition: Partition) -> dict[str, str]:
+        """A partition's labels by column, as its folders spell them."""
         first, *deeper = labels_of(partition)
         labels = [None if is_unfit(first) else first, *deeper]
-        return "/".join(f"{name}={label or DEFAULT_FOLDER}" for name, label in zip(self.partition_by, labels))
+        return {name: label or DEFAULT_FOLDER for name, label in zip(self.partition_by, labels)}
+
+    def path(self, partition: Partition) -> str:
+        """The folder of a partition, below that of its table."""
+        return "/".join(f"{name}={label}" for name, label in self.folder_labels(partition).items())
 
     def within(self, partitions: Partitions) -> Column:
         """True for the rows of ``partitions`` and false for all others."""

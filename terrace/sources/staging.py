@@ -39,6 +39,7 @@ def write_folder(
     """Add ``rows`` to a folder as ``definition`` asks, counting them on the way.
 
     The count is taken in the writing tasks, so it costs no second scan and a retry is not counted twice.
+    Rows outside the ``expected`` partitions may land in a wrong folder, so a write with strays must not be published.
     """
     layout, column = definition.layout, definition.replaceable_by
     if rebalance:
@@ -56,6 +57,9 @@ def write_folder(
         rows = rows.withColumns({UNFIT_LABEL: F.when(fit.isNull(), named(column)), column: fit})
     if layout.sort_by:
         rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+    elif expected is not None and len(expected) == 1:
+        # Unless it sees that the labels are constant, Spark holds all rows of a task in order to sort them by label.
+        rows = rows.withColumns({name: F.lit(label) for name, label in layout.folder_labels(*expected).items()})
     # Under the default attempt id, Hadoop's committer would also publish the task output of a killed job.
     writer = rows.write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
     writer.mode("append").partitionBy(*layout.partition_by).parquet(location)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import math
 import re
+import uuid
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from terrace.operators.bounded import MAX_BROADCAST_ROWS
-from terrace.operators.dedup import keep_best
+from terrace.operators.dedup import count_copies, keep_best
 from terrace.operators.gate import evaluate
 from terrace.operators.joins import merge_groups, split_by_keys
+from terrace.plans.maintenance import compact
 from terrace.plans.silver import to_silver
+from terrace.queries import upkeep
 from terrace.reports import duplicates, lineage, marts, monitors
 from terrace.sources import schemas
 from terrace.sources.exports import Exports
+from terrace.sources.layout import Layout
 from terrace.sources.listing import live_files
 from terrace.trips import MONTH, MONTHLY_TRIP_KEY, ZONE, in_months, silver_checks
 from tests.builders import CLOCK, RUN, column_of, frame, rows_of, trip
@@ -110,3 +115,47 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse):
     table.append(rows, RUN, rebalance=True)
     sizes = column_of(live_files(table), "length")
     assert max(sizes) < 0.6 * sum(sizes)
+
+
+@pytest.mark.parametrize("month", ["2024-01", "no month"])
+@pytest.mark.parametrize("partition_by", [(MONTH,), (MONTH, "vendor_id")])
+def test_compaction_writes_its_rows_without_sorting_them(spark, warehouse, monkeypatch, month, partition_by):
+    table = warehouse.table("trips", Layout(partition_by=partition_by))
+    for number in range(2):
+        table.append(frame(spark, [trip(number, month)], schemas.BRONZE), RUN)
+    before, frames, written = rows_of(table.read()), type(table.read()), []
+    writer_of = frames.write.fget
+    with monkeypatch.context() as patch:
+        patch.setattr(frames, "write", property(lambda rows: written.append(rows) or writer_of(rows)))
+        compact(table)
+    assert rows_of(table.read()) == before
+
+    # Only SQL explains a write, so the same rows are aimed at a table with the same partitions.
+    [rows], twin = written, f"twin_{uuid.uuid4().hex}"
+    spark.createDataFrame([], rows.schema).write.partitionBy(*partition_by).saveAsTable(twin)
+    rows = rows.select(*spark.table(twin).columns)
+    [plan] = spark.sql(f"EXPLAIN FORMATTED INSERT INTO {twin} SELECT * FROM {{rows}}", rows=rows).first()
+    assert (steps(plan, "WriteFiles"), steps(plan, "Sort")) == (1, 0)
+
+
+def test_compacted_rows_are_dealt_out_before_they_are_compared(spark, awkward_dir, plan_of):
+    plan = plan_of(upkeep.compact_bronze(spark, awkward_dir))
+    shuffles = re.findall(r"Exchange\nInput .*pickup_ts.*\nArguments: .*, (\w+), \[plan_id", plan)
+    assert shuffles == ["REPARTITION_BY_NUM", "ENSURE_REQUIREMENTS"]
+
+
+@pytest.mark.parametrize("size", [3_000, 30_000])
+def test_copies_are_counted_in_tasks_that_do_not_grow_with_the_table(spark, size):
+    rows = spark.range(size).selectExpr("if(id % 3 = 0, 0, id) AS x")
+    counted = count_copies(rows, "copies", rows_per_task=1_000)
+    assert rows_of(counted.groupBy("copies").count()) == [(1, size // 3 * 2), (size // 3, 1)]
+    tasks = counted.groupBy(F.spark_partition_id()).agg(F.sum("copies").alias("rows"), F.count("*").alias("kinds"))
+    *ordinary, (_, kinds_reduced_first) = rows_of(tasks, "rows", "kinds")
+    assert max(ordinary)[0] <= 1_000 and kinds_reduced_first <= size // 1_000
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 4, 100])
+def test_copies_are_equal_across_nulls_nan_and_signed_zeros(spark, rows_per_task):
+    values = [(None, None), (1.0, None), (None, 1.0), (math.nan, 0.0), (-math.nan, -0.0)] * 2 + [(2.0, 2.0)]
+    counted = count_copies(frame(spark, values, "a double, b double"), "copies", rows_per_task)
+    assert column_of(counted, "copies") == [1, 2, 2, 2, 4]
